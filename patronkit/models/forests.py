@@ -1,6 +1,6 @@
 """Random forests, grown by MLlib."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -9,8 +9,12 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.functions.numbers import weighted_total
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.models.training import TrainingSet
+from patronkit.runtime import in_parallel
+
+Grove = RandomForestClassificationModel | RandomForestRegressionModel
 
 # MLlib numbers a tree's nodes with 32-bit integers, so a greater depth limit acts as this one.
 DEEPEST_TREE = 30
@@ -44,45 +48,70 @@ class ForestSettings:
             "cacheNodeIds": True,
         }
 
+    def divided(self, parts: int) -> list["ForestSettings"]:
+        """Settings for independent smaller forests that have as many trees together."""
+        shares = np.array_split(range(self.tree_count), min(parts, self.tree_count))
+        seeds = np.random.SeedSequence(self.seed).generate_state(len(shares)).tolist()
+        return [replace(self, tree_count=len(trees), seed=s) for trees, s in zip(shares, seeds)]
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. Without anything to learn it has no ``model`` and gives the mean label."""
+    """A fitted forest, made of groves that were grown side by side.
 
-    model: RandomForestClassificationModel | RandomForestRegressionModel | None
+    Without anything to learn it has no groves and gives the mean label.
+    """
+
+    groves: list[Grove]
     train: TrainingSet
 
     def __call__(self, examples: DataFrame) -> DataFrame:
         """Add ``score``: the probability of label 1, or the estimate of a numeric label."""
-        if self.model is None:
+        if not self.groves:
             return examples.withColumn("score", F.lit(float(self.train.mean_label)))
-        if isinstance(self.model, RandomForestClassificationModel):
-            score = vector_to_array("probability")[1]
-        else:
-            at_least = F.greatest("prediction", F.lit(self.train.least_label))
-            score = F.least(at_least, F.lit(self.train.greatest_label))
-        return self.model.transform(examples).select(*examples.columns, score.alias("score"))
+        voted, votes = examples, []
+        for number, grove in enumerate(self.groves):
+            is_classifier = isinstance(grove, RandomForestClassificationModel)
+            vote = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+            voted = grove.transform(voted).select(*voted.columns, vote.alias(f"_vote_{number}"))
+            votes.append(F.col(f"_vote_{number}"))
+        mean = weighted_total(votes, self._sizes()) / sum(self._sizes())
+        at_least = F.greatest(mean, F.lit(self.train.least_label))
+        score = F.least(at_least, F.lit(self.train.greatest_label))
+        return voted.select(*examples.columns, score.alias("score"))
 
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's decrease in impurity, averaged over the trees."""
-        if self.model is None:
+        if not self.groves:
             return np.zeros(self.train.width)
-        return self.model.featureImportances.toArray()
+        shares = [grove.featureImportances.toArray() for grove in self.groves]
+        total = np.dot(self._sizes(), shares)
+        return total / (total.sum() or 1.0)
 
     def importance_deviations(self) -> np.ndarray:
         """The population standard deviation of those shares among the trees."""
-        if self.model is None:
-            return np.zeros(self.train.width)
-        return np.std([tree.featureImportances.toArray() for tree in self.model.trees], axis=0)
+        shares = [tree.featureImportances.toArray() for part in self.groves for tree in part.trees]
+        return np.std(shares, axis=0) if shares else np.zeros(self.train.width)
+
+    def _sizes(self) -> list[int]:
+        return [grove.getNumTrees for grove in self.groves]
 
 
 def classification_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """Fit a forest for a 0/1 label; each split tries the square root of the features."""
-    estimator = RandomForestClassifier(featureSubsetStrategy="sqrt", **settings.parameters())
-    return Forest(estimator.fit(train.rows) if train.is_learnable else None, train)
+    return _grow(RandomForestClassifier, "sqrt", train, settings)
 
 
 def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """Fit a forest for a numeric label; each split tries every feature."""
-    estimator = RandomForestRegressor(featureSubsetStrategy="all", **settings.parameters())
-    return Forest(estimator.fit(train.rows) if train.is_learnable else None, train)
+    return _grow(RandomForestRegressor, "all", train, settings)
+
+
+def _grow(estimator: type, tried: str, train: TrainingSet, settings: ForestSettings) -> Forest:
+    """Rows that fill the cluster make one grove. With fewer, the spare cores share the trees."""
+
+    def grow(part: ForestSettings) -> Grove:
+        return estimator(featureSubsetStrategy=tried, **part.parameters()).fit(train.rows)
+
+    parts = settings.divided(train.concurrent_fits) if train.is_learnable else []
+    return Forest(in_parallel(train.rows.sparkSession, grow, parts), train)

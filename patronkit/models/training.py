@@ -4,21 +4,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from patronkit.operators.blocks import with_ml_vectors
-from patronkit.runtime import materialize, task_count
+from patronkit.operators.blocks import vector_width, with_ml_vectors
+from patronkit.runtime import CONCURRENT_JOBS, materialize, task_count
 
-# Fits that run side by side fill the cores together, so each does better with fewer tasks.
-LEAST_ROWS_PER_TASK = 2_500
-LEAST_ROWS_PER_TASK_SIDE_BY_SIDE = 15_000
+# A task is worth its fixed cost from so many rows on, or from so many feature values.
+LEAST_ROWS_PER_TASK = 15_000
+LEAST_VALUES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them."""
+    """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them.
+
+    ``concurrent_fits`` is how many fits on these rows it takes to keep all cores busy.
+    """
 
     rows: DataFrame
+    concurrent_fits: int
     size: int
     width: int
     least_label: float
@@ -30,24 +33,31 @@ class TrainingSet:
         """Lay out examples, which are read twice and so should be cheap to compute.
 
         Their order is fixed by ``key``, so that a seed gives the same model for any input order.
+        A set that is used ``side_by_side`` with others need not fill the cores by itself.
         """
-        is_dense = isinstance(examples.schema["features"].dataType, ArrayType)
+        spark = examples.sparkSession
         facts = examples.agg(
             F.count("*"),
-            F.max(F.size("features") if is_dense else "features.size"),
+            F.max(vector_width(examples, "features")),
             F.min("label"),
             F.max("label"),
             F.avg("label"),
         ).first()
-        size, *others = (fact or 0 for fact in facts)
-        least_rows = LEAST_ROWS_PER_TASK_SIDE_BY_SIDE if side_by_side else LEAST_ROWS_PER_TASK
+        size, width, *label_facts = (fact or 0 for fact in facts)
+
+        tasks, concurrent_fits = task_count(spark, size, LEAST_ROWS_PER_TASK), 1
+        if not side_by_side:
+            tasks = max(tasks, task_count(spark, size, LEAST_VALUES_PER_TASK // (width + 1) + 1))
+            idle_share = spark.sparkContext.defaultParallelism // tasks
+            concurrent_fits = min(max(idle_share, 1), CONCURRENT_JOBS)
         arranged = (
             examples.select(key, "label", "features")
-            .repartition(task_count(examples.sparkSession, size, least_rows), key)
+            .repartition(tasks, key)
             .sortWithinPartitions(key, "label", "features")
             .drop(key)
         )
-        return cls(materialize(with_ml_vectors(arranged, "features")), size, *others)
+        rows = materialize(with_ml_vectors(arranged, "features"))
+        return cls(rows, concurrent_fits, size, width, *label_facts)
 
     @property
     def is_learnable(self) -> bool:

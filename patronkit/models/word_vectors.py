@@ -79,7 +79,7 @@ class WordVectors:
                 F.transform(bag["term_count"], lambda count: count / F.size("ids")),
             ),
         )
-        weighted = (
+        weighted = materialize(
             self.vocabulary.look_up(docs, key, F.col("words"), ["term_id"])
             .withColumn("ids", F.array_compact("found.term_id"))
             .withColumns({"known_words": F.size("ids"), "features": shares})

@@ -96,7 +96,10 @@ def row_slices(rows: int, width: int) -> Iterator[slice]:
 
 
 def map_batches(column: Column | str, work: Callable[[pa.Array], object], data_type: str) -> Column:
-    """A column computed batch by batch; ``work`` returns anything that ``to_arrow`` takes."""
+    """A column computed batch by batch; ``work`` returns anything that ``to_arrow`` takes.
+
+    Spark 4.1 can't plan such a call on an expression with nested lambdas, so store that first.
+    """
 
     def apply(batch: pa.Array) -> pa.Array:
         return to_arrow(work(batch))
@@ -146,11 +149,22 @@ def vector_sum(vector: Column | str, weight: Column) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(vector), weight))
 
 
+def is_dense(df: DataFrame, column: str) -> bool:
+    """Whether a column holds dense vectors and not sparse ones."""
+    return isinstance(df.schema[column].dataType, ArrayType)
+
+
+def vector_width(df: DataFrame, column: str) -> Column:
+    """The number of coordinates of a dense or sparse vector."""
+    return F.size(column) if is_dense(df, column) else F.col(column)["size"]
+
+
 def with_ml_vectors(df: DataFrame, column: str) -> DataFrame:
     """Turn a column of dense or sparse vectors into the type that MLlib takes."""
-    if isinstance(df.schema[column].dataType, ArrayType):
+    if is_dense(df, column):
         return df.withColumn(column, array_to_vector(column))
     # SQL has no constructor for MLlib's sparse vectors, but Arrow carries them as this struct.
     stored_form = F.struct(F.lit(0).cast("tinyint").alias("type"), f"{column}.*")
     schema = [StructField(column, VectorUDT()) if f.name == column else f for f in df.schema]
-    return df.withColumn(column, stored_form).mapInArrow(iter, StructType(schema))
+    structs = df.withColumn(column, stored_form)
+    return structs.mapInArrow(lambda batches: batches, StructType(schema))

@@ -10,9 +10,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from patronkit.functions.randomness import DEFAULT_SEED, random_below, uniform
 from patronkit.operators.blocks import (
@@ -22,6 +22,7 @@ from patronkit.operators.blocks import (
     row_slices,
     rows_per_block,
     summarise,
+    vector_width,
 )
 from patronkit.operators.joins import salted_join
 from patronkit.operators.sampling import draw_rows
@@ -98,9 +99,8 @@ def nearest_neighbours(
     numbered = rows.withColumn("copy_no", F.row_number().over(equal_vectors))
     points = materialize(numbered.where(F.col("copy_no") <= count + 1))
 
-    is_dense = isinstance(rows.schema["vector"].dataType, ArrayType)
     size, copies, width = points.agg(
-        F.count("*"), F.max("copy_no"), F.max(F.size("vector") if is_dense else "vector.size")
+        F.count("*"), F.max("copy_no"), F.max(vector_width(rows, "vector"))
     ).first()
     pairs = _search(points.drop("copy_no"), size, width or 0, count, recall, seed)
     if copies == count + 1:
@@ -149,7 +149,8 @@ def _search(
 def _cell_centres(points: DataFrame, size: int, cell_count: int, seed: int) -> np.ndarray:
     """Random rows, moved by a few k-means steps on a sample so that the cells even out."""
     centres = sample_matrix(points, "id", "vector", cell_count, seed)
-    training = points.where(uniform(seed, "cells", "id") < TRAINING_ROWS_PER_CELL * cell_count / size)
+    training_share = TRAINING_ROWS_PER_CELL * cell_count / size
+    training = points.where(uniform(seed, "cells", "id") < training_share)
 
     def totals(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells = closest(block, centres, 1)[:, 0]
@@ -218,10 +219,11 @@ def _search_cells(visits: DataFrame, block_rows: int, count: int) -> DataFrame:
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
 
-    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+    def search(task: pa.Table) -> pa.Table:
+        task = task.sort_by("id")
+        members, visitors = task.filter(pc.field("is_member")), task.filter(~pc.field("is_member"))
         found, distances = np.empty((0, 0), dtype=np.int32), np.empty((0, 0))
         if visitors.num_rows and members.num_rows:
-            visitors, members = visitors.sort_by("id"), members.sort_by("id")
             found, distances = _closest_with_distances(
                 read_matrix(visitors["vector"]), read_matrix(members["vector"]), count
             )
@@ -233,9 +235,11 @@ def _search_cells(visits: DataFrame, block_rows: int, count: int) -> DataFrame:
             }
         )
 
-    task = ["cell", "member_block", "visitor_block"]
-    visitors = in_blocks(visits, "visitor_block", "member_block").groupBy(*task)
-    members = in_blocks(visits.where(is_member), "member_block", "visitor_block").groupBy(*task)
-    return visitors.cogroup(members).applyInArrow(
-        search, "id bigint, neighbour_id bigint, euclidean_distance double"
+    visitors = in_blocks(visits, "visitor_block", "member_block")
+    members = in_blocks(visits.where(is_member), "member_block", "visitor_block")
+    return (
+        members.withColumn("is_member", F.lit(True))
+        .unionByName(visitors.withColumn("is_member", F.lit(False)))
+        .groupBy("cell", "member_block", "visitor_block")
+        .applyInArrow(search, "id bigint, neighbour_id bigint, euclidean_distance double")
     )

@@ -5,10 +5,10 @@ Examples have a unique bigint id, a 0/1 ``label`` and a dense or sparse vector `
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from patronkit.functions.randomness import DEFAULT_SEED, random_below, uniform
 from patronkit.functions.vectors import dense_between, sparse_between
+from patronkit.operators.blocks import is_dense
 from patronkit.operators.joins import salted_join
 from patronkit.operators.neighbours import nearest_neighbours
 from patronkit.operators.ordering import with_position
@@ -25,13 +25,12 @@ def synthetic_rows(examples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> D
     nearest ``neighbour_id`` in the class. A class of fewer than two rows gives none.
     """
     spark = examples.sparkSession
-    vector_type = examples.schema["features"].dataType
     sizes = {0: 0, 1: 0} | class_sizes(examples)
     label = min(sizes, key=sizes.get)
     missing = max(sizes.values()) - sizes[label]
     if sizes[label] < 2 or missing == 0:
         columns = "sample_no bigint, label int, base_id bigint, neighbour_id bigint, gap double"
-        return small_frame(spark, [], f"{columns}, features {vector_type.simpleString()}")
+        return small_frame(spark, [], f"{columns}, features {dict(examples.dtypes)['features']}")
 
     rarer = examples.where(F.col("label") == label).select(F.col(key).alias("base_id"), "features")
     bases = with_position(rarer, ["base_id"], "base_no")
@@ -46,7 +45,7 @@ def synthetic_rows(examples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> D
         (random_below(choices, seed, "neighbour", "id") + 1).cast("int").alias("rank_no"),
         uniform(seed, "gap", "id").alias("gap"),
     )
-    between = dense_between if isinstance(vector_type, ArrayType) else sparse_between
+    between = dense_between if is_dense(examples, "features") else sparse_between
     return draws.join(segments, ["base_no", "rank_no"]).select(
         "sample_no",
         F.lit(label).alias("label"),
