@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.arrays import constant
 from patronkit.functions.dates import day_of_timestamp_text, is_open_on, month_start, snapshot_day
 from patronkit.functions.numbers import flag, row_total
 from patronkit.operators.joins import salted_join
@@ -147,9 +146,12 @@ def household_holdings(
         *_acquisition(household, F.col("service_name"), enrolled, F.least(enrolled, listed_month))
     )
 
-    digital_family = constant(dict(settings.digital_families), "map<string, string>")[code]
+    is_online = code.isin(*settings.online_banking_codes)
+    digital_family = F.when(is_online, "online_banking").otherwise("banking_app")
     digital = recent.where(
-        code.isin(*settings.digital_families) & (F.col("open_code") == OPEN) & opened_in_period
+        (is_online | code.isin(*settings.banking_app_codes))
+        & (F.col("open_code") == OPEN)
+        & opened_in_period
     ).select(*_acquisition(household, digital_family, opened, F.least(opened, listed_month)))
 
     credit_cards = xref.where(code.isin(*settings.credit_card_codes) & opened_in_period).select(

@@ -1,7 +1,6 @@
 """What a cross-sell run covers: its months, products and stores."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -61,9 +60,8 @@ class CrossSellSettings:
     checking_products: tuple[int, ...] = (1101, 1102, 1103, 1104)
     loan_groups: tuple[int, ...] = (31, 32, 33, 34, 35)
     credit_card_codes: tuple[str, ...] = ("CC1", "CC2")
-    digital_families: Mapping[str, str] = field(
-        default_factory=lambda: {"OLB": "online_banking", "APP": "banking_app"}
-    )
+    online_banking_codes: tuple[str, ...] = ("OLB",)
+    banking_app_codes: tuple[str, ...] = ("APP",)
     stores: tuple[str, ...] = ()
     store_prefixes: tuple[str, ...] = ("7",)
 

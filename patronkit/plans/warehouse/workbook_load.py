@@ -13,7 +13,7 @@ from patronkit.plans.warehouse.segments import is_latest_snapshot
 from patronkit.runtime import materialize, spread
 from patronkit.sources.history import History
 from patronkit.sources.tables import SCHEMAS
-from patronkit.sources.workbooks import workbook_rows
+from patronkit.sources.workbooks import read_folder, workbook_rows
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,11 @@ class XrefHistory:
         return self.links.read(self.file_log.runs()).drop("load_no")
 
 
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbook files in a folder, as ``load_workbooks`` takes them."""
+    return read_folder(spark, folder, f"*{WORKBOOK_SUFFIX}")
+
+
 def _is_data_row() -> Column:
     header_rows = F.when(F.col("sheet_no") == 1, 1).otherwise(0)
     return F.col("row_no") > TITLE_ROWS + header_rows

@@ -46,9 +46,13 @@ class RunningJob:
     stream: DataFrame
     target: StreamTarget
 
+    def wait(self) -> None:
+        """Block until the job stops, and raise the error if it failed."""
+        self.query.awaitTermination()
+
     def result(self) -> DataFrame:
         """Wait for the job to stop, and return its table."""
-        self.query.awaitTermination()
+        self.wait()
         reader = self.stream.sparkSession.read.schema(self.stream.schema)
         return reader.parquet(self.target.table).select(*self.stream.columns)
 
