@@ -34,14 +34,12 @@ def tokenize(text: Column, token_pattern: str) -> Column:
 
 def remove_words(words: Column, unwanted: Collection[str]) -> Column:
     """The words that are not listed, in order and with repeats."""
-    listed = lookup_table(dict.fromkeys(sorted(unwanted), True), "boolean")
-    return F.filter(words, lambda word: listed(word).isNull())
+    return F.filter(words, lambda word: ~word.isin(sorted(unwanted)))
 
 
 def keep_words(words: Column, wanted: Collection[str]) -> Column:
     """The words that are listed, in order and with repeats."""
-    listed = lookup_table(dict.fromkeys(sorted(wanted), True), "boolean")
-    return F.filter(words, lambda word: listed(word).isNotNull())
+    return F.filter(words, lambda word: word.isin(sorted(wanted)))
 
 
 def lemmatize(words: Column, lemmas: Mapping[str, str]) -> Column:

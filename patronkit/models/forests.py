@@ -1,5 +1,6 @@
 """Random forests, grown by MLlib."""
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -99,7 +100,7 @@ class Forest:
 
 def classification_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """Fit a forest for a 0/1 label; each split tries the square root of the features."""
-    return _grow(RandomForestClassifier, "sqrt", train, settings)
+    return _grow(RandomForestClassifier, str(math.isqrt(train.width)), train, settings)
 
 
 def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:

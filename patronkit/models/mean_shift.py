@@ -3,6 +3,7 @@
 Points are a stored table with a unique ``key`` and a dense ``vector``.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.operators.blocks import read_matrix, row_slices, rows_per_block, summarise
-from patronkit.operators.neighbours import sample_matrix
+from patronkit.operators.neighbours import nearest_centres, sample_matrix
 from patronkit.runtime import cached, collect_at_most, task_count
 
+log = logging.getLogger(__name__)
+
 BANDWIDTH_SAMPLE_ROWS = 2000
 MAX_MOVES = 300
 # A seed has arrived when it moves less than this share of the bandwidth.
@@ -66,6 +69,21 @@ def find_modes(points: DataFrame, bandwidth: float) -> np.ndarray:
     return np.array(modes)
 
 
+def mean_shift_clusters(points: DataFrame, key: str) -> DataFrame:
+    """Add the estimated ``bandwidth``, and the ``cluster_no`` and ``centre`` of the nearest mode."""
+    bandwidth, centres = 0.0, np.zeros((1, 0))
+    if not points.isEmpty():
+        bandwidth = estimate_bandwidth(points, key)
+        centres = find_modes(points, bandwidth)
+        log.info("%d clusters at bandwidth %.4f", len(centres), bandwidth)
+    centre = constant(centres.tolist(), "array<array<double>>")[F.col("cluster_no")]
+    return (
+        points.withColumn("bandwidth", F.lit(bandwidth))
+        .withColumn("cluster_no", nearest_centres("vector", centres, 1)[0])
+        .withColumn("centre", centre)
+    )
+
+
 def _seeds(vectors: DataFrame, width: int, bandwidth: float) -> np.ndarray:
     node = F.col("vector")
     if bandwidth > 0:

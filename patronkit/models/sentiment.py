@@ -10,22 +10,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.randomness import DEFAULT_SEED
+from patronkit.functions.randomness import DEFAULT_SEED, uniform
 from patronkit.functions.text import keep_words, message_words, words_and_pairs
 from patronkit.models.classifiers import with_prediction
 from patronkit.runtime import materialize, small_frame, task_count
 
 LEAST_ROWS_PER_TASK = 4_000
+MOST_COPIES = 10
+COMMON_TERM_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's size and training. It learns from the first ``max_words`` of each message."""
+    """The network's size and training. It learns from the first ``max_words`` of each message.
+
+    Half of the examples lose a random share of their inputs. That keeps the corpus from being
+    learned by heart and teaches the network short messages. A corpus that is smaller than
+    ``wanted_examples`` is repeated, with other inputs lost each time.
+    """
 
     max_words: int = 26
     input_terms: int = 512
     hidden_units: int = 16
     max_iterations: int = 30
+    wanted_examples: int = 15_000
     seed: int = DEFAULT_SEED
 
 
@@ -64,12 +72,15 @@ class SentimentModel:
             maxIter=settings.max_iterations,
             seed=settings.seed,
         )
+        size = rows.count()
+        copies = min(max(settings.wanted_examples // size, 1), MOST_COPIES)
         arranged = (
-            rows.repartition(task_count(spark, rows.count(), LEAST_ROWS_PER_TASK), "id")
+            rows.repartition(task_count(spark, size * copies, LEAST_ROWS_PER_TASK), "id")
             .sortWithinPartitions("id", "label")
             .withColumn("_terms", _input_terms(F.col("words"), vocabulary))
         )
-        return cls(PipelineModel([encoder, network.fit(encoder.transform(arranged))]))
+        inputs = encoder.transform(_with_dropout(arranged, copies, settings.seed))
+        return cls(PipelineModel([encoder, network.fit(inputs)]))
 
     @classmethod
     def load(cls, path: str) -> "SentimentModel":
@@ -95,18 +106,30 @@ class SentimentModel:
 
 def _input_terms(words: Column, vocabulary: list[str]) -> Column:
     """Unknown words go before pairs are formed, so that they have no effect at all."""
-    return words_and_pairs(keep_words(words, {word for term in vocabulary for word in term.split()}))
+    known = {word for term in vocabulary for word in term.split()}
+    return words_and_pairs(keep_words(words, known))
+
+
+def _with_dropout(rows: DataFrame, copies: int, seed: int) -> DataFrame:
+    """So many copies of each row. A copy keeps all its ``_terms`` or, as often, a random share."""
+    share = 2 * uniform(seed, "share", "copy_no", "id")
+    kept = F.filter("_terms", lambda term: uniform(seed, "drop", "copy_no", "id", term) < share)
+    copied = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    return copied.withColumn("_terms", kept)
 
 
 def _telling_terms(rows: DataFrame, count: int) -> list[str]:
-    """The words and pairs, seen at least twice, that lean most to one label by chi-square."""
+    """The words and pairs, seen at least twice, that lean most to one label by chi-square.
+
+    The commonest terms are taken too: a word such as "not" leans nowhere, yet turns others around.
+    """
     seen, positive = F.count("*"), F.sum("label")
-    terms = (
+    terms = materialize(
         rows.select("label", F.explode(F.array_distinct(words_and_pairs(F.col("words")))))
         .groupBy(F.col("col").alias("term"))
         .agg(seen.alias("seen"), (F.pow(2 * positive - seen, 2) / seen).alias("chi_square"))
         .where(F.col("seen") >= 2)
-        .orderBy(F.desc("chi_square"), "term")
-        .limit(count)
     )
-    return [row.term for row in terms.collect()]
+    commonest = terms.orderBy(F.desc("seen"), "term").take(int(count * COMMON_TERM_SHARE))
+    leaning = terms.orderBy(F.desc("chi_square"), "term").take(count)
+    return list(dict.fromkeys(row.term for row in commonest + leaning))[:count]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.arrays import bind, constant, count_terms
 from patronkit.functions.vectors import sparse_vector, unit_length
-from patronkit.operators.blocks import vector_sum
+from patronkit.operators.blocks import vector_mean
 from patronkit.operators.joins import salted_join
 from patronkit.operators.latent import VectorTable, leading_axes, length_and_direction
 from patronkit.operators.terms import Vocabulary, word_vocabulary
@@ -35,7 +35,7 @@ PIECE_LENGTHS = (3, 4, 5, 6)
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vocabulary, and a stored table of each ``term_id``'s unit ``vector``."""
+    """A vocabulary, and a stored table of each ``term_id``'s ``vector``."""
 
     vocabulary: Vocabulary
     vectors: DataFrame
@@ -50,7 +50,7 @@ class WordVectors:
         window: int = 5,
         dimensions: int = 300,
     ) -> "WordVectors":
-        """Learn from the words up to ``window`` places away; nearer ones weigh more."""
+        """Learn unit vectors from the words up to ``window`` places away; nearer ones weigh more."""
         vocabulary = word_vocabulary(docs, key, least_occurrences)
         encoded = vocabulary.look_up(docs, key, F.col("words"), ["term_id"])
         counts = materialize(_context_counts(encoded.select("found.term_id"), window))
@@ -96,30 +96,33 @@ class WordVectors:
         A piece's vector is the mean over the known words that contain it. The result has ``word,
         piece_count, known_pieces, word_vector``; the vector is null without a known piece.
         """
-        wanted = materialize(spread(words).select("word", _pieces("word")))
-        wanted_pieces = wanted.select("piece").distinct()
-        known = spread(self.vocabulary.table).select("term_id", _pieces("term"))
-        piece_vectors = (
-            salted_join(known, wanted_pieces, ["piece"])
-            .join(self.vectors, "term_id")
-            .groupBy("piece")
-            .agg(vector_sum("vector", F.lit(1.0)).alias("total"), F.count("*").alias("holders"))
-        )
-        sums = (
-            salted_join(wanted, piece_vectors, ["piece"])
-            .groupBy("word")
-            .agg(
-                vector_sum("total", 1 / F.col("holders")).alias("total"),
-                F.count("*").cast("int").alias("known_pieces"),
-            )
+        pieces = _pieces("word").alias("words")
+        spelled = materialize(spread(words).select("word", pieces))
+        embedded = self._of_pieces(spelled).of_documents(
+            spelled.withColumn("piece_count", F.size("words")), "word"
         )
-        piece_counts = wanted.groupBy("word").agg(F.count("*").cast("int").alias("piece_count"))
-        return piece_counts.join(sums, "word", "left").select(
+        return embedded.select(
             "word",
             "piece_count",
-            F.coalesce("known_pieces", F.lit(0)).alias("known_pieces"),
-            F.transform("total", lambda entry: entry / F.col("known_pieces")).alias("word_vector"),
+            F.col("known_words").alias("known_pieces"),
+            F.when(F.col("known_words") > 0, F.col("vector")).alias("word_vector"),
+        )
+
+    def _of_pieces(self, spelled: DataFrame) -> "WordVectors":
+        """Vectors for those pieces of the spelled words that some known word has as well."""
+        wanted = spelled.select(F.explode("words").alias("term")).groupBy("term").count()
+        holders = spread(self.vocabulary.table).select(
+            "term_id", F.explode(_pieces("term")).alias("term")
+        )
+        shared = materialize(salted_join(holders, wanted, ["term"]))
+        means = materialize(
+            spread(shared)
+            .join(self.vectors, "term_id")
+            .groupBy("term", "count")
+            .agg(vector_mean("vector").alias("vector"))
         )
+        vocabulary = Vocabulary.numbered(means, [F.desc("count"), "term"])
+        return WordVectors(vocabulary, vocabulary.table.select("term_id", "vector"), self.dimensions)
 
 
 def _context_counts(encoded: DataFrame, window: int) -> DataFrame:
@@ -166,7 +169,7 @@ def _association_rows(counts: DataFrame) -> DataFrame:
 
 
 def _pieces(word: str) -> Column:
-    """One ``piece`` row per distinct short substring of the word between ``<`` and ``>``."""
+    """The distinct short substrings of the word between ``<`` and ``>``."""
 
     def of_length(wrapped: Column, size: int) -> Column:
         starts = F.sequence(F.lit(1), F.length(wrapped) - size + 1)
@@ -177,4 +180,4 @@ def _pieces(word: str) -> Column:
         F.concat(F.lit("<"), word, F.lit(">")),
         lambda wrapped: F.concat(*(of_length(wrapped, size) for size in PIECE_LENGTHS)),
     )
-    return F.explode(F.array_distinct(pieces)).alias("piece")
+    return F.array_distinct(pieces)

@@ -127,21 +127,34 @@ def summarise(
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
         summaries = iter(summaries)
         for first in summaries:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+            yield pa.record_batch({"summary": [_pack(reduce(merge, summaries, first))]})
 
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merged(of_batch(batch) for batch in batches if batch.num_rows)
 
     def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(item.as_py()) for batch in batches for item in batch["summary"])
+        return merged(_unpack(item.as_py()) for batch in batches for item in batch["summary"])
 
     partials = df.mapInArrow(of_rows, "summary binary")
     tasks = df.rdd.getNumPartitions()
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
         partials = partials.repartition(tasks).mapInArrow(of_summaries, "summary binary")
-    summaries = [pickle.loads(row.summary) for row in partials.collect()]
-    return reduce(merge, summaries) if summaries else None
+    packed = partials.collect()
+    return reduce(merge, (_unpack(row.summary) for row in packed)) if packed else None
+
+
+def _pack(summary: object) -> bytes:
+    """A task's share of a Gram matrix is mostly zeros, so it pays to compress it."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "lz4") as stream:
+        pickle.dump(summary, stream, pickle.HIGHEST_PROTOCOL)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> object:
+    with pa.CompressedInputStream(pa.BufferReader(packed), "lz4") as stream:
+        return pickle.load(stream)
 
 
 def vector_sum(vector: Column | str, weight: Column) -> Column:
@@ -149,6 +162,11 @@ def vector_sum(vector: Column | str, weight: Column) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(vector), weight))
 
 
+def vector_mean(vector: Column | str) -> Column:
+    """An aggregate: the mean of dense vectors, combined map-side."""
+    return vector_to_array(Summarizer.mean(array_to_vector(vector)))
+
+
 def is_dense(df: DataFrame, column: str) -> bool:
     """Whether a column holds dense vectors and not sparse ones."""
     return isinstance(df.schema[column].dataType, ArrayType)

@@ -31,8 +31,8 @@ def salted_join(
     """
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"a salted join must be one of {_SALTABLE_JOINS}, not {how!r}")
-    hot_hashes = _hot_key_hashes(facts if keys_like is None else keys_like, on)
-    if not hot_hashes:
+    profiled = facts if keys_like is None else keys_like
+    if _is_broadcast_anyway(lookup) or not (hot_hashes := _hot_key_hashes(profiled, on)):
         return facts.join(lookup, list(on), how)
 
     salts = min(SALTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
@@ -46,6 +46,12 @@ def salted_join(
     )
 
 
+def _is_broadcast_anyway(lookup: DataFrame) -> bool:
+    """Whether the table is below Spark's own broadcast threshold, so that no key is shuffled."""
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _hot_key_hashes(df: DataFrame, on: Sequence[str]) -> list[int]:
     heaviest = (
         df.select(F.xxhash64(*on).alias("key_hash"))

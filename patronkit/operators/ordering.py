@@ -2,16 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from patronkit.functions.arrays import constant
 from patronkit.functions.numbers import flag, row_total
-from patronkit.runtime import collect_at_most, materialize, small_frame
+from patronkit.runtime import collect_at_most, materialize
 
-MAX_RANGES = 1_000_000
+MAX_RANGES = 500_000
 MAX_GROUPS = 1000
 BUCKETS_PER_PASS = 1024
 
@@ -25,65 +26,54 @@ def with_position(
     the sizes of the earlier ranges. ``order`` must break all ties, which also lets Spark split a
     frequent leading value over several ranges.
     """
-    keys = [*by, *order]
-    ranged = materialize(
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    sizes = ranged.groupBy("_range", *by).agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial")
-    )
-    position = F.col("_rows") + F.col("_serial") - F.col("_first_serial")
-    return _join_earlier_totals(ranged, sizes, ["_rows"], by).select(
-        *df.columns, position.alias(name)
-    )
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranged = _stored_ranges(ordered.withColumn("_serial", F.monotonically_increasing_id()), by)
+    start = _range_start(ranged, {"rows": F.count("*")}, own={"serial": F.min("_serial")})
+    position = start["rows"] + F.col("_serial") - start["serial"]
+    return ranged.select(*df.columns, position.alias(name))
 
 
 def with_running_totals(
     df: DataFrame, order: Sequence[Column | str], amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_<amount>``, the sum of an amount up to and including each row.
+    """Add ``running_<amount>``, the sum of a non-null integer up to and including each row.
 
-    ``order`` must break all ties within each of the few groups ``by``; amounts must not be null.
+    ``order`` must break all ties within each of the few groups ``by``.
     """
-    ranged = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
-    subtotals = ranged.groupBy("_range", *by).agg(
-        *(F.sum(amount).alias(f"_{amount}") for amount in amounts)
-    )
+    ranged = _stored_ranges(df.repartitionByRange(*by, *order), by)
+    start = _range_start(ranged, {amount: F.sum(amount) for amount in amounts}, own={})
     so_far = (
-        Window.partitionBy("_range", *by)
+        Window.partitionBy("_range", "_group")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = [
-        (F.col(f"_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}")
-        for amount in amounts
-    ]
-    joined = _join_earlier_totals(ranged, subtotals, [f"_{amount}" for amount in amounts], by)
-    return joined.select(*df.columns, *running)
+    running = {f"running_{name}": start[name] + F.sum(name).over(so_far) for name in amounts}
+    return ranged.withColumns(running).drop("_range", "_group")
 
 
-def _join_earlier_totals(
-    ranged: DataFrame, subtotals: DataFrame, amounts: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """Join each row to its range's subtotals, with ``amounts`` summed over the earlier ranges."""
-    rows = collect_at_most(subtotals, MAX_RANGES, "the list of sorted ranges")
-    totals: Counter = Counter()
-    offsets = []
-    for row in sorted(rows, key=lambda row: row["_range"]):
-        group = tuple(row[column] for column in by)
-        earlier = {amount: totals[group, amount] for amount in amounts}
-        offsets.append(list((row.asDict() | earlier).values()))
-        totals.update({(group, amount): row[amount] for amount in amounts})
-
-    keys = ["_range", *by]
-    table = small_frame(ranged.sparkSession, offsets, subtotals.schema.toDDL())
-    table = table.withColumnsRenamed({key: f"_of_{key}" for key in keys})
-    same_range = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-    return ranged.join(F.broadcast(table), same_range, "left")
+def _stored_ranges(partitioned: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample, so they must be frozen before anything relies on them."""
+    group = F.to_json(F.struct(*by)) if by else F.lit("")
+    return materialize(partitioned.withColumns({"_range": F.spark_partition_id(), "_group": group}))
+
+
+def _range_start(
+    ranged: DataFrame, carried: Mapping[str, Column], own: Mapping[str, Column]
+) -> Column:
+    """For a row's range and group: its ``own`` aggregates, and the ``carried`` ones before it."""
+    aggregates = [value.alias(name) for name, value in {**carried, **own}.items()]
+    subtotals = ranged.groupBy("_range", "_group").agg(*aggregates)
+    starts: list[dict] = []
+    totals: dict[str, Counter] = defaultdict(Counter)
+    for row in sorted(collect_at_most(subtotals, MAX_RANGES, "the list of sorted ranges")):
+        number, group = row["_range"], row["_group"]
+        starts += [{} for _ in range(len(starts), number + 1)]
+        earlier = {name: totals[group][name] for name in carried}
+        starts[number][group] = earlier | {name: row[name] for name in own}
+        totals[group].update({name: row[name] for name in carried})
+    fields = ", ".join(f"{name}: bigint" for name in (*carried, *own))
+    table = constant(starts, f"array<map<string, struct<{fields}>>>")
+    return table[F.col("_range")][F.col("_group")]
 
 
 @dataclass(frozen=True)

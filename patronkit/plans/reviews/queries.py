@@ -1,13 +1,13 @@
 """The review studies, from a data folder."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.functions.numbers import flag
 from patronkit.models import clustering, metrics
+from patronkit.models.mean_shift import mean_shift_clusters
 from patronkit.operators import profiling, terms
 from patronkit.operators.distributions import histograms
 from patronkit.operators.ordering import with_position
@@ -22,6 +22,7 @@ CATEGORY_COLUMNS = ("division", "department", "class_name", "rating", "recommend
 ITEM_COLUMNS = ("rating", "recommended", "age")
 AGE_EDGES = range(0, 91, 10)
 TOP_TERMS = 25
+MAP_AXES = ("map_x", "map_y", "map_z")
 RECOMMENDING_STARS = 4
 
 
@@ -137,11 +138,21 @@ def review_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select("row_id", "kept_length", F.col("vector").alias("topic_vector"))
 
 
+def review_topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's place along the three strongest topics, to plot beside the recommendation."""
+    vectors = topics.topic_vectors(*_inputs(spark, data_dir), topics=len(MAP_AXES))
+    places = [
+        F.coalesce(F.get("vector", axis) * F.col("kept_length"), F.lit(0.0)).alias(name)
+        for axis, name in enumerate(MAP_AXES)
+    ]
+    return vectors.select("row_id", "recommended", *places)
+
+
 def _topic_clusters(
-    spark: SparkSession, data_dir: str, method: Callable[[DataFrame, str], DataFrame]
+    spark: SparkSession, data_dir: str, method: clustering.ClusteringMethod
 ) -> DataFrame:
-    points = materialize(topics.topic_vectors(*_inputs(spark, data_dir)))
-    return topics.judge_clusters(method(points, "row_id"), scratch_path(spark, "review-clusters"))
+    vectors = topics.topic_vectors(*_inputs(spark, data_dir))
+    return topics.cluster_reviews(vectors, method, scratch_path(spark, "review-clusters"))
 
 
 def review_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +175,11 @@ def review_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _topic_clusters(spark, data_dir, clustering.spectral_clusters)
 
 
+def review_mean_shift_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many topic clusters as mean shift finds by itself, beside the recommendation."""
+    return _topic_clusters(spark, data_dir, mean_shift_clusters)
+
+
 def review_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 terms that matter most in predicting a recommendation."""
     return recommendation.term_importance(*_inputs(spark, data_dir))

@@ -14,12 +14,17 @@ from patronkit.models import regression
 from patronkit.models.forests import ForestSettings, regression_forest
 from patronkit.models.training import TrainingSet
 from patronkit.operators.moments import Moments, grouped_moments, moments
-from patronkit.operators.sampling import consecutive_folds
+from patronkit.operators.sampling import consecutive_folds, repeated_holdouts
 from patronkit.plans.sizing.bodies import CHEST, FEATURES
 from patronkit.plans.sizing.shapes import component_names, with_components
 from patronkit.runtime import small_frame
 
 PENALTIES = {"lasso": regression.lasso, "ridge": regression.ridge}
+LINEAR_MODELS = {
+    "least_squares": regression.least_squares,
+    "ridge": partial(regression.ridge, alpha=0.5),
+    "lasso": partial(regression.lasso, alpha=0.35),
+}
 RESIDUAL_BINS = 10
 
 _TERM_SCHEMA = "alpha decimal(5, 2), term string, coefficient double"
@@ -97,6 +102,19 @@ def component_regression(people: DataFrame, folds: int) -> DataFrame:
     )
 
 
+def holdout_scores(people: DataFrame, splits: int, test_share: float) -> DataFrame:
+    """Each linear model's mean R-squared over random hold-outs, and twice its deviation."""
+    drawn = repeated_holdouts(people, "row_id", splits, test_share)
+    parts = grouped_moments(drawn, [*FEATURES, CHEST], by=["split_no", "is_test"])
+    trials = [(rows, parts[split_no, True]) for (split_no, test), rows in parts.items() if not test]
+    rows = []
+    for name, learner in LINEAR_MODELS.items():
+        if scores := [learner(train).r_squared(test) for train, test in trials]:
+            rows.append((name, np.mean(scores), 2 * np.std(scores)))
+    schema = "model_name string, mean_r2 double, spread double"
+    return small_frame(people.sparkSession, rows, schema)
+
+
 def residuals(people: DataFrame) -> DataFrame:
     """Each person's least-squares estimate and residual, with the residual's histogram bin."""
     estimate = F.lit(0.0)

@@ -1,37 +1,43 @@
 """Predicting a shirt size from the two numbers that people know: their weight and height."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.functions.vectors import dense_vector
-from patronkit.models import metrics, regression
+from patronkit.models import metrics
 from patronkit.models.forests import ForestSettings, regression_forest
 from patronkit.models.training import TrainingSet
+from patronkit.models.validation import ForestGrid, Trial, leave_out, search_forests
 from patronkit.operators.blocks import with_ml_vectors
 from patronkit.operators.distributions import histograms
 from patronkit.operators.moments import grouped_moments
-from patronkit.operators.sampling import holdout_split, in_split
+from patronkit.operators.sampling import consecutive_folds, holdout_split, in_split
 from patronkit.plans.sizing.bodies import CHEST, shirt_size, sized_people
-from patronkit.runtime import materialize, small_frame, spread
+from patronkit.plans.sizing.chest import LINEAR_MODELS
+from patronkit.runtime import in_parallel, materialize, small_frame, spread
 from patronkit.sources.delimited import write_reports
 
 PREDICTORS = ("weight", "stature")
 TEST_SHARE = 0.2
-LINEAR_BASELINES = {
-    "least_squares": regression.least_squares,
-    "ridge": partial(regression.ridge, alpha=0.5),
-    "lasso": partial(regression.lasso, alpha=0.35),
-}
+SEARCH_FOLDS = 3
+FOREST_GRID = ForestGrid(
+    use_bootstrap=(True, False), max_depth=(6, 10), min_leaf_rows=(3, 5), tree_count=(25,)
+)
+
+
+def _examples(measurements: DataFrame) -> DataFrame:
+    people = sized_people(measurements).select(
+        "row_id", "gender_code", "shirt_size", CHEST, *PREDICTORS
+    )
+    return people.withColumns({"label": F.col(CHEST), "features": dense_vector(*PREDICTORS)})
 
 
 def _r_squared_table(scored: DataFrame) -> DataFrame:
     """The forest's ``r2`` on each split, beside that of linear fits to the same training rows."""
     splits = grouped_moments(scored, [*PREDICTORS, CHEST], by=["split_name"])
     train = splits.get(("train",))
-    fits = {name: learner(train) for name, learner in LINEAR_BASELINES.items() if train}
+    fits = {name: learner(train) for name, learner in LINEAR_MODELS.items() if train}
     linear = small_frame(
         scored.sparkSession,
         [(name, *split, fits[name].r_squared(splits[split])) for name in fits for split in splits],
@@ -48,12 +54,7 @@ def run_size_prediction(
     measurements: DataFrame, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train and test a forest, write its reports under ``output``, and return all predictions."""
-    people = sized_people(measurements).select(
-        "row_id", "gender_code", "shirt_size", CHEST, *PREDICTORS
-    )
-    examples = holdout_split(people, "row_id", TEST_SHARE, seed).withColumns(
-        {"label": F.col(CHEST), "features": dense_vector(*PREDICTORS)}
-    )
+    examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, seed)
     train = TrainingSet.of(examples.where(in_split("train")), "row_id")
     settings = ForestSettings(tree_count=200, min_leaf_rows=5, split_candidates=64, seed=seed)
     forest = regression_forest(train, settings)
@@ -75,3 +76,15 @@ def run_size_prediction(
         "predicted_chest",
         shirt_size(F.col("gender_code"), F.col("predicted_chest")).alias("predicted_size"),
     )
+
+
+def search_forest_grid(measurements: DataFrame, grid: ForestGrid = FOREST_GRID) -> DataFrame:
+    """The cross-validated R-squared of a forest for every combination of settings."""
+    folded = consecutive_folds(materialize(_examples(measurements)), "row_id", SEARCH_FOLDS)
+
+    def trial(fold_no: int) -> Trial:
+        return Trial.of(fold_no, "plain", *leave_out(folded, fold_no), "row_id")
+
+    trials = in_parallel(measurements.sparkSession, trial, range(1, SEARCH_FOLDS + 1))
+    found = search_forests(trials, grid, regression_forest, metrics.r_squared)
+    return found.withColumnsRenamed({"fold_scores": "fold_r2", "mean_score": "mean_r2"})

@@ -10,8 +10,7 @@ from patronkit.models.forests import ForestSettings
 from patronkit.operators.cleaning import sparse_column_report
 from patronkit.operators.distributions import describe_approximately
 from patronkit.operators.profiling import pairwise_trends
-from patronkit.plans.sizing import bodies, chest, shapes
-from patronkit.plans.sizing.prediction import run_size_prediction
+from patronkit.plans.sizing import bodies, chest, prediction, shapes
 from patronkit.runtime import scratch_path, spread
 from patronkit.sources.tables import read_table
 
@@ -24,6 +23,7 @@ PATH_ALPHAS = {
 }
 PATH_FOLDS = 10
 COMPONENT_FOLDS = 5
+HOLDOUT_SPLITS = 5
 IMPORTANCE_FOREST = ForestSettings(tree_count=200, min_leaf_rows=4)
 
 
@@ -117,6 +117,11 @@ def chest_component_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return chest.component_regression(_people(spark, data_dir), COMPONENT_FOLDS)
 
 
+def chest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How least-squares, ridge and lasso fits of chest girth score on five random hold-outs."""
+    return chest.holdout_scores(_people(spark, data_dir), HOLDOUT_SPLITS, prediction.TEST_SHARE)
+
+
 def chest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's least-squares estimate of chest girth, with its binned residual."""
     return chest.residuals(_people(spark, data_dir))
@@ -127,6 +132,12 @@ def chest_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return chest.forest_importance(_people(spark, data_dir), IMPORTANCE_FOREST)
 
 
+def chest_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated score of eight settings for the forest on weight and height."""
+    return prediction.search_forest_grid(_measurements(spark, data_dir))
+
+
 def garment_size_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the size model; every person's true and predicted girth and size."""
-    return run_size_prediction(_measurements(spark, data_dir), scratch_path(spark, "garment-size"))
+    output = scratch_path(spark, "garment-size")
+    return prediction.run_size_prediction(_measurements(spark, data_dir), output)

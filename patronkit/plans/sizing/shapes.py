@@ -1,22 +1,16 @@
 """Body shape in a few dimensions: principal components, and the groups that people form there."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.arrays import constant
 from patronkit.functions.vectors import dense_vector
 from patronkit.models.components import PrincipalComponents
-from patronkit.models.mean_shift import estimate_bandwidth, find_modes
+from patronkit.models.mean_shift import mean_shift_clusters
 from patronkit.operators.moments import moments
-from patronkit.operators.neighbours import nearest_centres
 from patronkit.plans.sizing.bodies import FEATURES
 from patronkit.runtime import materialize, small_frame
 
-log = logging.getLogger(__name__)
-
 
 def component_names(count: int) -> list[str]:
     """``pc1`` and so on."""
@@ -45,17 +39,10 @@ def shape_clusters(people: DataFrame) -> DataFrame:
     """Each person's mean shift cluster in the plane of the first two components."""
     position = dense_vector("pc1", "pc2").alias("vector")
     points = materialize(with_components(people, 2).select("row_id", position))
-    bandwidth, centres = 0.0, np.zeros((0, 2))
-    if not points.isEmpty():
-        bandwidth = estimate_bandwidth(points, "row_id")
-        centres = find_modes(points, bandwidth)
-    log.info("%d clusters at bandwidth %.4f", len(centres), bandwidth)
-
-    centre = constant(centres.tolist(), "array<array<double>>")[F.col("cluster_no")]
-    return points.withColumn("cluster_no", nearest_centres("vector", centres, 1)[0]).select(
+    return mean_shift_clusters(points, "row_id").select(
         "row_id",
-        F.lit(bandwidth).alias("bandwidth"),
+        "bandwidth",
         "cluster_no",
-        centre[0].alias("centre_x"),
-        centre[1].alias("centre_y"),
+        F.col("centre")[0].alias("centre_x"),
+        F.col("centre")[1].alias("centre_y"),
     )

@@ -5,6 +5,8 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain, product
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -106,41 +108,37 @@ def _sheet_rows(
     archive: zipfile.ZipFile, member: str, strings: list[str], width: int
 ) -> Iterator[tuple[int, list[str | None]]]:
     """Rows and cells that don't state their address follow the previous one."""
+    spellings = chain.from_iterable(product(ascii_uppercase, repeat=size) for size in (1, 2, 3))
+    place_of = {"".join(letters): place for place, letters in zip(range(width), spellings)}
     row_no = 0
     for row in _elements(archive, member, "row"):
         row_no = int(row.get("r", row_no + 1))
         cells: list[str | None] = [None] * width
-        column_no = 0
+        place = -1
         for cell in row:
-            column_no = _column_no(cell.get("r", "")) or column_no + 1
-            if column_no <= width:
-                cells[column_no - 1] = _cell_text(cell, strings)
-        if any(cell is not None for cell in cells):
+            address = cell.get("r")
+            place = place_of.get(address.rstrip(digits), width) if address else place + 1
+            if place < width:
+                cells[place] = _cell_text(cell, strings)
+        if cells.count(None) < width:
             yield row_no, cells
 
 
 def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
+    in_any_namespace = "}" + tag
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(in_any_namespace) or element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _column_no(address: str) -> int:
-    """1 for ``A7``, 27 for ``AA7``."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
 def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
-    kind = cell.get("t")
+    kind, namespace = cell.get("t"), cell.tag.removesuffix("c")
     if kind == "inlineStr":
-        inline = cell.find("{*}is")
+        inline = cell.find(f"{namespace}is")
         return None if inline is None else _rich_text(inline)
-    value = cell.findtext("{*}v")
+    value = cell.findtext(f"{namespace}v")
     if not value or kind == "e":
         return None
     if kind == "b":
@@ -149,4 +147,9 @@ def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    """The text of a string and of its formatted runs, without phonetic hints."""
+    return "".join(
+        _rich_text(part) if part.tag.endswith("}r") else part.text or ""
+        for part in item
+        if part.tag.endswith(("}t", "}r"))
+    )

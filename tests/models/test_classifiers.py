@@ -21,8 +21,7 @@ def separable(spark, frame=vector_frame):
 
 
 def trial(examples, fold_no: int) -> validation.Trial:
-    train, test = validation.leave_out(examples, fold_no)
-    return validation.Trial(fold_no, "plain", TrainingSet.of(train, "id", side_by_side=True), test)
+    return validation.Trial.of(fold_no, "plain", *validation.leave_out(examples, fold_no), "id")
 
 
 @pytest.mark.parametrize("frame", [vector_frame, sparse_frame], ids=["dense", "sparse"])

@@ -15,8 +15,11 @@ def skewed(spark):
 
 @pytest.fixture
 def lookup(spark):
+    """A table that counts as too large to broadcast."""
     rows = [(0, "first"), (0, "second"), (None, "no key"), *((key, "x") for key in range(1, 500))]
-    return small_frame(spark, rows, "key bigint, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield small_frame(spark, rows, "key bigint, name string")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -29,7 +32,7 @@ def test_salting_does_not_change_the_result(skewed, lookup, how):
 
 
 def test_a_hot_key_reaches_many_tasks(skewed, lookup):
-    joined = salted_join(skewed, lookup.hint("merge"), ["key"])
+    joined = salted_join(skewed, lookup, ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
     hot_rows = [count for _, count in per_task.collect()]
     assert max(hot_rows) <= sum(hot_rows) / 2

@@ -64,16 +64,26 @@ def test_the_network_generalises_and_its_reports_describe_the_test_rows(trained)
     assert read_report(reports / "roc_area").auc[0] == pytest.approx(roc_area_of(test))
     assert read_report(reports / "confusion_matrix").row_count.max() == len(test)
     assert len(read_report(reports / "curves")) == test.score.nunique()
-    assert set(read_report(reports / "log_loss").split_name) == {"train", "validation", "test"}
+    losses = read_report(reports / "log_loss").set_index("split_name").log_loss
+    assert losses[["train", "validation", "test"]].max() < 0.4
 
 
 def test_a_saved_model_ignores_case_punctuation_and_unknown_words(spark, trained):
     # Made-up messages.
-    texts = ["such good work", "RT @x: SUCH qqqqq good... work!", "such bad work", "", None]
+    texts = ["such good work", "RT @x: SUCH qqqqq good... work!", "", None]
     frame = small_frame(spark, [(text,) for text in texts], "note string")
     scored = training.score_texts(frame, "note", f"{trained[0]}/model").collect()
-    assert [row.sentiment for row in scored[:3]] == ["positive", "positive", "negative"]
-    assert scored[0].score == scored[1].score and 0 <= scored[3].score == scored[4].score <= 1
+    assert scored[0].score == scored[1].score and scored[0].sentiment == "positive"
+    assert 0 <= scored[2].score == scored[3].score <= 1
+
+
+def test_the_network_reads_most_opinion_words_on_their_own(spark, data_dir, lexicon, trained):
+    counts = word_counts(data_dir)
+    opinions = [(word, value > 0) for word, value in lexicon.polarities.items() if value]
+    frequent = [opinion for opinion in opinions if counts[opinion[0]] >= 50]
+    frame = small_frame(spark, frequent, "word string, is_positive boolean")
+    scored = training.score_texts(frame, "word", f"{trained[0]}/model").toPandas()
+    assert len(scored) > 10 and ((scored.score > 0.5) == scored.is_positive).mean() >= 0.9
 
 
 def test_an_empty_corpus_gives_a_neutral_model(spark):

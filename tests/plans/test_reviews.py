@@ -41,6 +41,17 @@ def test_topic_vectors_match_a_dense_decomposition(spark, untidy_dir, topics):
     assert np.allclose(projections.T @ projections, np.diag(singular_values[:600] ** 2))
 
 
+def test_the_map_shows_the_three_strongest_topics(spark, untidy_dir, topics):
+    found = queries.review_topic_map(spark, untidy_dir).toPandas().sort_values("row_id")
+    leading = np.stack(topics.topic_vector)[:, :3] * topics[["kept_length"]].to_numpy()
+    assert np.allclose(found[["map_x", "map_y", "map_z"]].abs(), np.abs(leading))
+
+
+def test_mean_shift_sees_one_cloud_in_nearly_orthogonal_vectors(spark, small_dir):
+    found = queries.review_mean_shift_clusters(spark, small_dir).toPandas()
+    assert len(found) > 80 and set(zip(found.cluster_no, found.predicted)) == {(0, 1)}
+
+
 @pytest.mark.parametrize(
     ("query", "least_share"),
     [

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.models.validation import ForestGrid
 from patronkit.plans.sizing import bodies, queries
 from patronkit.plans.sizing.bodies import CHEST, FEATURES
+from patronkit.plans.sizing.prediction import search_forest_grid
+from patronkit.sources.tables import read_table
 from tests.builders import distance_matrix, evaluate, pandas_table
 
 TERMS = [*FEATURES, "intercept"]
@@ -125,6 +128,20 @@ def test_the_component_regression(spark, untidy_dir, components, chest):
     assert found.test_rows.tolist() == list(map(len, np.array_split(chest, 5)))
 
 
+def test_random_holdouts_score_about_as_the_folds_do(spark, untidy_dir, features, chest):
+    found = queries.chest_holdout_scores(spark, untidy_dir).toPandas()
+    assert len(found) == 3 and found.spread.between(1e-6, 0.05).all()
+    assert np.allclose(found.mean_r2, np.mean(fold_scores(features, chest, 5)), atol=0.015)
+
+
+def test_the_best_forest_rivals_least_squares(spark, untidy_dir, people, chest):
+    grid = ForestGrid((True,), max_depth=(1, 6), min_leaf_rows=(5,), tree_count=(10,))
+    found = search_forest_grid(read_table(spark, untidy_dir, "measurements"), grid)
+    (best,) = found.where("is_best").collect()
+    linear = np.mean(fold_scores(people[["weight", "stature"]].to_numpy(), chest, 3))
+    assert best.max_depth == 6 and best.mean_r2 > linear - 0.03
+
+
 def test_residuals_and_their_bins(spark, untidy_dir, features, chest):
     found = by_row(queries.chest_residuals, spark, untidy_dir)
     expected = errors(ridge(features, chest), features, chest)
