@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.functions.arrays import constant
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.operators.blocks import read_matrix, row_slices, rows_per_block, summarise
 from patronkit.operators.neighbours import nearest_centres, sample_matrix
@@ -70,7 +71,7 @@ def find_modes(points: DataFrame, bandwidth: float) -> np.ndarray:
 
 
 def mean_shift_clusters(points: DataFrame, key: str) -> DataFrame:
-    """Add the estimated ``bandwidth``, and the ``cluster_no`` and ``centre`` of the nearest mode."""
+    """Add the estimated ``bandwidth``, and the nearest mode's ``cluster_no`` and ``centre``."""
     bandwidth, centres = 0.0, np.zeros((1, 0))
     if not points.isEmpty():
         bandwidth = estimate_bandwidth(points, key)

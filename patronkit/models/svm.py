@@ -81,7 +81,9 @@ def _evaluate(rows: DataFrame, weights: np.ndarray, c: float) -> _Point:
     )
 
 
-def _column_sums(features: np.ndarray | SparseRows, weights: np.ndarray, power: int = 1) -> np.ndarray:
+def _column_sums(
+    features: np.ndarray | SparseRows, weights: np.ndarray, power: int = 1
+) -> np.ndarray:
     """The weighted sum of a power of each feature, and of the intercept's constant 1."""
     if isinstance(features, SparseRows):
         entries = weights[features.entry_rows()] * features.values**power

@@ -50,7 +50,7 @@ class WordVectors:
         window: int = 5,
         dimensions: int = 300,
     ) -> "WordVectors":
-        """Learn unit vectors from the words up to ``window`` places away; nearer ones weigh more."""
+        """Learn unit vectors from words up to ``window`` places away; nearer ones weigh more."""
         vocabulary = word_vocabulary(docs, key, least_occurrences)
         encoded = vocabulary.look_up(docs, key, F.col("words"), ["term_id"])
         counts = materialize(_context_counts(encoded.select("found.term_id"), window))
@@ -122,7 +122,8 @@ class WordVectors:
             .agg(vector_mean("vector").alias("vector"))
         )
         vocabulary = Vocabulary.numbered(means, [F.desc("count"), "term"])
-        return WordVectors(vocabulary, vocabulary.table.select("term_id", "vector"), self.dimensions)
+        vectors = vocabulary.table.select("term_id", "vector")
+        return WordVectors(vocabulary, vectors, self.dimensions)
 
 
 def _context_counts(encoded: DataFrame, window: int) -> DataFrame:
@@ -151,7 +152,8 @@ def _context_counts(encoded: DataFrame, window: int) -> DataFrame:
 def _association_rows(counts: DataFrame) -> DataFrame:
     """Each word's positive pointwise mutual information with the contexts, at unit length."""
     frequencies = np.zeros(CONTEXT_COLUMNS)
-    for context, count in counts.select(F.inline("cells")).groupBy("context").sum("count").collect():
+    one_row_per_context = counts.select(F.inline("cells")).groupBy("context").sum("count")
+    for context, count in one_row_per_context.collect():
         frequencies[context] = count**CONTEXT_SMOOTHING
     expected = constant((frequencies / (frequencies.sum() or 1.0)).tolist(), "array<double>")
 

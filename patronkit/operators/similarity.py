@@ -16,7 +16,9 @@ def cosines_to(df: DataFrame, key: str, vector: str, query: Sequence[float]) ->
     return df.select(key, cosine(F.col(vector), target).alias("cosine"))
 
 
-def most_similar(cosines: DataFrame, key: str, count: int, decimals: int | None = None) -> DataFrame:
+def most_similar(
+    cosines: DataFrame, key: str, count: int, decimals: int | None = None
+) -> DataFrame:
     """The rows with the greatest ``cosine``, compared at so many decimals, with ties by ``key``."""
     compared = F.col("cosine") if decimals is None else F.round("cosine", decimals)
     return ranked_top(cosines, [-compared, F.col(key)], count)

@@ -39,7 +39,7 @@ def clean_shoppers(shoppers: DataFrame) -> DataFrame:
 
 
 def scaled_features(clean: DataFrame) -> DataFrame:
-    """Every shopper's ``z_score`` in each ``feature`` that varies enough, before scaling, to keep."""
+    """Every shopper's ``z_score`` in each ``feature`` whose unscaled variance is great enough."""
     kept = []
     if learned := moments(clean, FEATURES):
         scores = z_scores([F.col(name) for name in FEATURES], learned)

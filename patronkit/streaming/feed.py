@@ -13,7 +13,7 @@ from patronkit.functions.text import mentions_any
 from patronkit.sources.tables import SCHEMAS
 
 # Variants keep a value's JSON type, and a map tells a missing key from a null value.
-MESSAGE_SCHEMA = "struct<created_ms: variant, text: variant, lang: string, user: map<string, string>>"
+MESSAGE_SCHEMA = "created_ms: variant, text: variant, lang: string, user: map<string, string>"
 REQUIRED_USER_KEYS = ("screen_name", "location")
 
 _STRICT_JSON = {
@@ -54,7 +54,7 @@ def _parsed(payload: Column) -> Column:
     """
     envelope = F.from_json(
         F.concat(F.lit('{"messages": ['), payload, F.lit('], "is_sealed": true}')),
-        f"messages array<{MESSAGE_SCHEMA}>, is_sealed boolean, damage string",
+        f"messages array<struct<{MESSAGE_SCHEMA}>>, is_sealed boolean, damage string",
         _STRICT_JSON,
     )
     return bind(

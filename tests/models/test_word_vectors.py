@@ -38,7 +38,8 @@ def test_words_that_are_used_alike_lie_close(vector_of):
 
 def test_even_a_word_without_company_has_a_full_unit_vector(vector_of):
     assert "alone" in vector_of and "unheard" not in vector_of
-    assert all(len(vector) == 20 and np.isclose(vector @ vector, 1) for vector in vector_of.values())
+    vectors = np.stack(list(vector_of.values()))
+    assert vectors.shape[1] == 20 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
 
 
 @pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "joined"])

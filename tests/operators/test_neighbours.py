@@ -49,7 +49,8 @@ def test_a_small_table_far_from_the_origin_is_searched_exactly(spark):
 def test_with_few_rows_all_others_are_neighbours(spark):
     matrix = np.array([[0.0], [1.0], [1.0]])
     assert recall_of(vector_frame(spark, matrix), matrix) == 1
-    assert neighbours.nearest_neighbours(vector_frame(spark, matrix[:1]), "id", "vector", 5).isEmpty()
+    alone = vector_frame(spark, matrix[:1])
+    assert neighbours.nearest_neighbours(alone, "id", "vector", 5).isEmpty()
 
 
 def examples(spark, matrix: np.ndarray, rare_rows: int):

@@ -92,7 +92,8 @@ def test_the_comparison_predicts_every_shopper_once_per_model(spark, small_dir,
     sizes = shoppers.count(), shoppers.where("label = 1").count()
     assert len(found.groupby(["model_name", "feature_set"])) == 12
     assert set(zip(found.row_count, found.positives)) == {sizes}
-    assert found.balanced_accuracy.max() >= 0.6 and len(read_report(tmp_path / "class_report")) == 48
+    assert found.balanced_accuracy.max() >= 0.6
+    assert len(read_report(tmp_path / "class_report")) == 48
 
 
 def test_the_grid_search_scores_real_rows_of_three_folds(spark, data_dir, clean):

@@ -45,7 +45,8 @@ def test_the_corpus_is_balanced_shuffled_and_reproducible(spark, data_dir, lexic
     rarer = labels.label.value_counts()[[-1, 1]].min()
     assert sorted(rows.shuffle_pos) == list(range(1, 50 * (rarer // 25) + 1))
     assert rows.message_id.is_unique and rows.label.value_counts().max() <= rarer
-    assert rows.label.tolist() == labels.label[rows.message_id].tolist() and 0 not in set(rows.label)
+    assert rows.label.tolist() == labels.label[rows.message_id].tolist()
+    assert set(rows.label) == {-1, 1}
     assert rows[["label", "message_id"]].corrwith(rows.shuffle_pos).abs().max() < 0.1
 
     reordered = read_table(spark, data_dir, "messages").repartition(11)

@@ -62,7 +62,7 @@ def test_mean_shift_sees_one_cloud_in_nearly_orthogonal_vectors(spark, small_dir
     ],
     ids=["k-means", "mini-batch", "hierarchical", "spectral"],
 )
-def test_clusters_are_coherent_and_judged_by_majority(spark, untidy_dir, topics, query, least_share):
+def test_clusters_are_coherent_and_judged(spark, untidy_dir, topics, query, least_share):
     found = query(spark, untidy_dir).toPandas().sort_values("row_id")
     assert found.row_id.tolist() == topics.row_id.tolist() and set(found.cluster_no) == {0, 1}
     vectors = np.stack(topics.topic_vector)

@@ -9,7 +9,7 @@ SCHEMA = "id bigint, x double, first string, last string"
 
 # Made-up texts, built to trip a parser.
 AWKWARD = ["", None, " ", '"', '""', "NULL", "nan", "NA", "\\N", "#x", "a\r\nb", "\r", "\n", "\\"]
-ALPHABET = ['"', "\\", ",", "\t", "\n", "\r", " ", "a", "'", "#", "é", "\U0001f600", "\ufeff"]
+ALPHABET = ['"', "\\", ",", "\t", "\n", "\r", " ", "a", "'", "#", "é", "\U0001f600", "\ufeff", "\0"]
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])

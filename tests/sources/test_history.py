@@ -26,6 +26,6 @@ def test_writing_a_run_again_replaces_only_that_run_even_with_nothing(spark, his
 
 def test_an_unfinished_run_is_not_read(spark, history):
     history.write(spark.range(1), JANUARY)
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{history.path}/as_of={FEBRUARY}")
+    writer = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(f"{history.path}/as_of={FEBRUARY}")
     assert_same_rows(history.read(), [(0, JANUARY)])
