@@ -19,16 +19,16 @@ from patronkit.models.sentiment import SentimentModel
 from patronkit.plans.cross_sell.cohorts import BankTables
 from patronkit.plans.cross_sell.report import run_monthly_report
 from patronkit.plans.cross_sell.settings import CrossSellSettings
-from patronkit.plans.loyalty.prediction import run_prediction
+from patronkit.plans.loyalty import prediction as loyalty
 from patronkit.plans.loyalty.shoppers import read_shopper_csv
 from patronkit.plans.messages import corpus, training
 from patronkit.plans.referrals.campaign import Campaign, ReferralTables
 from patronkit.plans.referrals.payouts import Ledgers, run_payouts
 from patronkit.plans.referrals.status import run_status_report
-from patronkit.plans.reviews.recommendation import run_recommendation
+from patronkit.plans.reviews import recommendation
 from patronkit.plans.reviews.text import load_review_csv
+from patronkit.plans.sizing import prediction as sizing
 from patronkit.plans.sizing.bodies import read_measurement_csv
-from patronkit.plans.sizing.prediction import run_size_prediction
 from patronkit.plans.warehouse import workbook_load
 from patronkit.plans.warehouse.extract import AccountExtract
 from patronkit.session import build_session
@@ -56,11 +56,11 @@ _OPTIONS = {
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
 }
 
-_COMMANDS: list[tuple[Job, Sequence[str], type | None]] = []
+_COMMANDS: list[tuple[Job, Sequence[str], object]] = []
 
 
-def _command(*options: str, settings: type | None = None) -> Callable[[Job], Job]:
-    """Make a function a command. The fields of ``settings`` become options too."""
+def _command(*options: str, settings: object = None) -> Callable[[Job], Job]:
+    """Make a function a command. ``settings`` is a dataclass, or an instance with its defaults."""
 
     def register(job: Job) -> Job:
         _COMMANDS.append((job, options, settings))
@@ -142,11 +142,11 @@ def build_corpus(spark: SparkSession, args: Namespace) -> None:
     corpus.write_corpus(corpus.build_corpus(messages, lexicon, args.seed), args.output)
 
 
-@_command("data", "output", "seed")
+@_command("data", "output", settings=training.NETWORK)
 def train_sentiment(spark: SparkSession, args: Namespace) -> None:
     """Train, test and save the sentiment model."""
     messages, lexicon = read_table(spark, args.data, "messages"), read_lexicon(spark, args.data)
-    training.run_training(messages, lexicon, args.output, args.seed)
+    training.run_training(messages, lexicon, args.output, args.settings)
 
 
 @_command("input", "model", "output", "text-column")
@@ -156,25 +156,26 @@ def score_texts(spark: SparkSession, args: Namespace) -> None:
     training.score_texts(texts, args.text_column, args.model).write.parquet(args.output)
 
 
-@_command("input", "data", "output", "seed")
+@_command("input", "data", "output", settings=recommendation.FOREST)
 def predict_recommendation(spark: SparkSession, args: Namespace) -> None:
     """Train and test the recommendation model on a review CSV."""
     reviews, lexicon = load_review_csv(spark, args.input), read_lexicon(spark, args.data)
-    scored = run_recommendation(reviews, lexicon, args.output, args.seed)
+    scored = recommendation.run_recommendation(reviews, lexicon, args.output, args.settings)
     scored.write.parquet(f"{args.output}/predictions")
 
 
-@_command("input", "output", "seed")
+@_command("input", "output", settings=loyalty.FOREST)
 def predict_loyalty(spark: SparkSession, args: Namespace) -> None:
     """Train and test the loyalty model on a shopper CSV."""
-    scored = run_prediction(read_shopper_csv(spark, args.input), args.output, args.seed)
+    scored = loyalty.run_prediction(read_shopper_csv(spark, args.input), args.output, args.settings)
     scored.write.parquet(f"{args.output}/predictions")
 
 
-@_command("input", "output", "seed")
+@_command("input", "output", settings=sizing.FOREST)
 def predict_size(spark: SparkSession, args: Namespace) -> None:
     """Train and test the shirt size model on a CSV of body measurements."""
-    scored = run_size_prediction(read_measurement_csv(spark, args.input), args.output, args.seed)
+    measurements = read_measurement_csv(spark, args.input)
+    scored = sizing.run_size_prediction(measurements, args.output, args.settings)
     scored.write.parquet(f"{args.output}/predictions")
 
 
@@ -199,20 +200,28 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _add_settings(parser: argparse.ArgumentParser, settings: type) -> None:
+def _parsing(kind: type) -> dict[str, object]:
+    """How argparse reads a setting of this type."""
+    if typing.get_origin(kind) is tuple:
+        return {**_parsing(typing.get_args(kind)[0]), "nargs": "*"}
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": date.fromisoformat if kind is date else kind}
+
+
+def _add_settings(parser: argparse.ArgumentParser, settings: object) -> None:
     group = parser.add_argument_group("settings", inspect.getdoc(settings).replace("``", ""))
     for field in dataclasses.fields(settings):
-        is_list = typing.get_origin(field.type) is tuple
-        kind = typing.get_args(field.type)[0] if is_list else field.type
-        is_required = field.default is dataclasses.MISSING
-        group.add_argument(
-            f"--{field.name.replace('_', '-')}",
-            type=date.fromisoformat if kind is date else kind,
-            nargs="*" if is_list else None,
-            required=is_required,
-            default=field.default,
-            help=None if is_required else "default: %(default)s",
-        )
+        default = {"required": True}
+        if hasattr(settings, field.name):
+            default = {"default": getattr(settings, field.name), "help": "default: %(default)s"}
+        group.add_argument(f"--{field.name.replace('_', '-')}", **_parsing(field.type), **default)
+
+
+def _read_settings(args: Namespace) -> object:
+    kind = args.settings if isinstance(args.settings, type) else type(args.settings)
+    values = [getattr(args, field.name) for field in dataclasses.fields(kind)]
+    return kind(*(tuple(value) if isinstance(value, list) else value for value in values))
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
@@ -231,8 +240,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
     args = parser.parse_args(argv)
     if args.settings:
-        values = [getattr(args, field.name) for field in dataclasses.fields(args.settings)]
-        args.settings = args.settings(*(tuple(v) if isinstance(v, list) else v for v in values))
+        args.settings = _read_settings(args)
     return args
 
 

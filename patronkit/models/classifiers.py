@@ -26,9 +26,12 @@ from patronkit.operators.blocks import map_batches, read_vectors, with_ml_vector
 Scorer = Callable[[DataFrame], DataFrame]
 Learner = Callable[[TrainingSet], Scorer]
 
+# Predictions settle long before coefficients do, so a fit that only predicts stops earlier.
+PREDICTION_TOLERANCE = 1e-5
+
 
 def fit_logistic(
-    train: TrainingSet, c: float = 1.0, tolerance: float = 1e-6
+    train: TrainingSet, c: float = 1.0, tolerance: float = 1e-10
 ) -> LogisticRegressionModel:
     """Minimise ``c`` times the summed log loss plus half the squared, unscaled coefficients."""
     estimator = LogisticRegression(
@@ -44,7 +47,7 @@ def _probabilities(model: ProbabilisticClassificationModel, examples: DataFrame)
 
 def logistic(train: TrainingSet) -> Scorer:
     """Logistic regression with C = 1."""
-    return partial(_probabilities, fit_logistic(train))
+    return partial(_probabilities, fit_logistic(train, tolerance=PREDICTION_TOLERANCE))
 
 
 def gaussian_nb(train: TrainingSet) -> Scorer:
@@ -54,7 +57,7 @@ def gaussian_nb(train: TrainingSet) -> Scorer:
 
 def linear_svm(train: TrainingSet) -> Scorer:
     """A linear support vector classifier with C = 1. Its score is the squashed margin."""
-    fit = fit_linear_svm(train)
+    fit = fit_linear_svm(train, tolerance=PREDICTION_TOLERANCE)
     coefficients, intercept = fit.coefficients, fit.intercept
     margin = map_batches(
         "features", lambda batch: read_vectors(batch) @ coefficients + intercept, "double"

@@ -19,8 +19,6 @@ from patronkit.runtime import cached
 
 MAX_NEWTON_WIDTH = 512
 MAX_SCANS = 200
-# The search ends when a step promises to lower the objective by less than this share.
-TOLERANCE = 1e-6
 REMEMBERED_STEPS = 20
 
 _SUFFICIENT_DECREASE = 1e-4
@@ -36,15 +34,18 @@ class _Point(NamedTuple):
     curvature: np.ndarray
 
 
-def fit_linear_svm(train: TrainingSet, c: float = 1.0) -> LinearFit:
-    """Minimise ``c`` times the summed squared hinge loss plus half the squared coefficients."""
+def fit_linear_svm(train: TrainingSet, c: float = 1.0, tolerance: float = 1e-7) -> LinearFit:
+    """Minimise ``c`` times the summed squared hinge loss plus half the squared coefficients.
+
+    The search ends when a step promises to lower that by less than the share ``tolerance``.
+    """
     steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
     with cached(train.rows.select("features", "label")) as rows:
         best = _evaluate(rows, np.zeros(train.width + 1), c)
         step = _descent(best, steps)
         for _ in range(MAX_SCANS):
             promised = -best.gradient @ step
-            if promised <= TOLERANCE * max(best.value, 1.0):
+            if promised <= tolerance * max(best.value, 1.0):
                 break
             trial = _evaluate(rows, best.weights + step, c)
             if trial.value > best.value - _SUFFICIENT_DECREASE * promised:

@@ -9,8 +9,9 @@ from patronkit.operators.blocks import vector_width, with_ml_vectors
 from patronkit.runtime import CONCURRENT_JOBS, materialize, task_count
 
 # A task is worth its fixed cost from so many rows on, or from so many feature values.
-LEAST_ROWS_PER_TASK = 15_000
-LEAST_VALUES_PER_TASK = 1_000_000
+LEAST_ROWS_PER_TASK = 40_000
+LEAST_VALUES_PER_TASK = 3_000_000
+SIDE_BY_SIDE_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,13 @@ class TrainingSet:
         ).first()
         size, width, *label_facts = (fact or 0 for fact in facts)
 
-        tasks, concurrent_fits = task_count(spark, size, LEAST_ROWS_PER_TASK), 1
-        if not side_by_side:
-            tasks = max(tasks, task_count(spark, size, LEAST_VALUES_PER_TASK // (width + 1) + 1))
-            idle_share = spark.sparkContext.defaultParallelism // tasks
-            concurrent_fits = min(max(idle_share, 1), CONCURRENT_JOBS)
+        values_per_task = LEAST_VALUES_PER_TASK * (SIDE_BY_SIDE_FACTOR if side_by_side else 1)
+        tasks = max(
+            task_count(spark, size, LEAST_ROWS_PER_TASK),
+            task_count(spark, size * width, values_per_task),
+        )
+        spare = spark.sparkContext.defaultParallelism // tasks
+        concurrent_fits = 1 if side_by_side else min(max(spare, 1), CONCURRENT_JOBS)
         arranged = (
             examples.select(key, "label", "features")
             .repartition(tasks, key)

@@ -22,8 +22,6 @@ from patronkit.runtime import small_frame
 
 log = logging.getLogger(__name__)
 
-LOGISTIC_TOLERANCE = 1e-10
-
 
 def _towards_label(log_odds: Column) -> Column:
     """A margin, signed so that it is positive when it points to the row's own label."""
@@ -88,7 +86,7 @@ def logistic_coefficients(clean: DataFrame) -> DataFrame:
     """The terms of a logistic regression with C = 1 on the unscaled features."""
 
     def learner(train: TrainingSet) -> LinearFit:
-        model = fit_logistic(train, tolerance=LOGISTIC_TOLERANCE)
+        model = fit_logistic(train)
         return LinearFit(model.intercept, model.coefficients.toArray())
 
     return _coefficient_table(clean, learner, lambda margin: softplus(-margin))

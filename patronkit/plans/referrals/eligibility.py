@@ -51,6 +51,29 @@ def _referrers(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def referral_pairs(accounts: DataFrame, customers: DataFrame, campaign: Campaign) -> DataFrame:
     """One row per referred account and holder of its code, with the details of both people."""
+    return _paired(accounts, customers, _referrers(accounts, customers), campaign)
+
+
+def decisive_pairs(tables: ReferralTables, campaign: Campaign) -> DataFrame:
+    """Those of the ``referral_pairs`` that can be an account's first, or first with an adult.
+
+    Holders of one code who are adults on the same due dates rank by id alone, so only the first of
+    them matters. That leaves at most one per due date, however many customers share a code.
+    """
+    first_due, last_due = (
+        day + timedelta(days=campaign.tenure_days)
+        for day in (campaign.first_day, campaign.last_day)
+    )
+    of_age = F.date_add("referrer_birth_date", campaign.adult_days)
+    counts_from = F.when(of_age <= last_due, F.greatest(of_age, F.lit(first_due)))
+    holders = _referrers(tables.accounts, tables.customers).withColumn("counts_from", counts_from)
+    first = first_per_key(holders, ["referral_code", "counts_from"], order=["referrer_id"])
+    return _paired(tables.accounts, tables.customers, first.drop("counts_from"), campaign)
+
+
+def _paired(
+    accounts: DataFrame, customers: DataFrame, referrers: DataFrame, campaign: Campaign
+) -> DataFrame:
     referred = accounts.where(
         F.col("product_id").isin(*campaign.products)
         & (F.col("promotion_id") == campaign.promotion_id)
@@ -74,9 +97,7 @@ def referral_pairs(accounts: DataFrame, customers: DataFrame, campaign: Campaign
         "since_date",
     )
     with_friends = salted_join(referred, friends, ["friend_id"])
-    return salted_join(
-        with_friends, _referrers(accounts, customers), ["referral_code"], keys_like=referred
-    )
+    return salted_join(with_friends, referrers, ["referral_code"], keys_like=referred)
 
 
 def is_adult_on(day: Column, birth_date: str, campaign: Campaign) -> Column:
@@ -97,8 +118,8 @@ def choose_candidates(funded_pairs: DataFrame, campaign: Campaign) -> DataFrame:
 
 def referral_candidates(tables: ReferralTables, campaign: Campaign) -> DataFrame:
     """The one referral per friend that can be paid from its ``due_date`` on."""
-    pairs = referral_pairs(tables.accounts, tables.customers, campaign)
-    return choose_candidates(qualifying_deposits(pairs, tables.transactions, campaign), campaign)
+    funded = qualifying_deposits(decisive_pairs(tables, campaign), tables.transactions, campaign)
+    return choose_candidates(funded, campaign)
 
 
 def with_other_checking(

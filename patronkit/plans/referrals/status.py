@@ -11,9 +11,9 @@ from patronkit.plans.accounts import balance_total_and_count, monthly_entries
 from patronkit.plans.referrals.campaign import Campaign, ReferralTables
 from patronkit.plans.referrals.eligibility import (
     choose_candidates,
+    decisive_pairs,
     is_adult_on,
     qualifying_deposits,
-    referral_pairs,
     with_other_checking,
 )
 from patronkit.runtime import materialize
@@ -32,7 +32,7 @@ def referral_status(tables: ReferralTables, campaign: Campaign, as_of: date) ->
     ``eligible`` is about the friend, whichever of their accounts qualifies. An account that closes
     on its last day of tenure has been ``open_90_days`` but is not eligible.
     """
-    pairs = materialize(referral_pairs(tables.accounts, tables.customers, campaign))
+    pairs = materialize(decisive_pairs(tables, campaign))
     funded = materialize(qualifying_deposits(pairs, tables.transactions, campaign))
     deposit_dates = funded.select("account_id", "first_deposit_date").distinct()
     due_dates = choose_candidates(funded, campaign).select("friend_id", "due_date")

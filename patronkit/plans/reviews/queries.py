@@ -191,6 +191,11 @@ def review_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.compare_models(*_inputs(spark, data_dir), output)
 
 
+def review_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated accuracy of eight settings for the recommendation forest."""
+    return recommendation.search_forest_grid(*_inputs(spark, data_dir))
+
+
 def review_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the recommendation forest; every review with its split and score."""
     output = scratch_path(spark, "review-recommendation")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.functions.vectors import dense_vector
 from patronkit.models import metrics
 from patronkit.models.forests import ForestSettings, regression_forest
@@ -20,6 +19,7 @@ from patronkit.sources.delimited import write_reports
 
 PREDICTORS = ("weight", "stature")
 TEST_SHARE = 0.2
+FOREST = ForestSettings(tree_count=200, min_leaf_rows=5, split_candidates=64)
 SEARCH_FOLDS = 3
 FOREST_GRID = ForestGrid(
     use_bootstrap=(True, False), max_depth=(6, 10), min_leaf_rows=(3, 5), tree_count=(25,)
@@ -51,12 +51,11 @@ def _r_squared_table(scored: DataFrame) -> DataFrame:
 
 
 def run_size_prediction(
-    measurements: DataFrame, output: str, seed: int = DEFAULT_SEED
+    measurements: DataFrame, output: str, settings: ForestSettings = FOREST
 ) -> DataFrame:
     """Train and test a forest, write its reports under ``output``, and return all predictions."""
-    examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, seed)
+    examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, settings.seed)
     train = TrainingSet.of(examples.where(in_split("train")), "row_id")
-    settings = ForestSettings(tree_count=200, min_leaf_rows=5, split_candidates=64, seed=seed)
     forest = regression_forest(train, settings)
 
     estimated = forest(with_ml_vectors(spread(examples), "features")).drop("features", "label")

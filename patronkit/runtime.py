@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
-MOST_ROWS_PER_TASK = 1_000_000
+LARGEST_TASK_FACTOR = 32
 
 _folder_lock = threading.Lock()
 
@@ -103,10 +103,12 @@ def in_parallel(
         return [future.result() for future in pending]
 
 
-def task_count(spark: SparkSession, rows: int, least_rows_per_task: int) -> int:
-    """How many partitions suit a table that an iterative fit scans again and again.
+def task_count(spark: SparkSession, work: int, least_per_task: int) -> int:
+    """How many partitions suit the rows or values that an iterative fit scans again and again.
 
-    Every task has a fixed cost in every pass, so a small table uses only some of the cores.
+    Every task has a fixed cost in every pass, so little work uses only some of the cores. Much work
+    uses more tasks than cores, so that no partition outgrows an executor's memory.
     """
-    worthwhile = min(math.ceil(rows / least_rows_per_task), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK), 1)
+    worthwhile = math.ceil(work / least_per_task)
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(worthwhile, cores), math.ceil(worthwhile / LARGEST_TASK_FACTOR), 1)

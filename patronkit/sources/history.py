@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronkit.runtime import small_frame
+from patronkit.sources.locations import Location
 
 Run = date | int | str
 
@@ -29,19 +30,9 @@ class History:
 
     def runs(self) -> list[str]:
         """The finished runs, as they are written in folder names."""
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        file_system = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not file_system.exists(root):
-            return []
-        prefix = f"{self.run_column}="
-        folders = (status.getPath() for status in file_system.listStatus(root))
-        return sorted(
-            folder.getName().removeprefix(prefix)
-            for folder in folders
-            if folder.getName().startswith(prefix)
-            and file_system.exists(hadoop_path(folder, _COMPLETE_MARKER))
-        )
+        prefix, suffix = f"{self.run_column}=", f"/{_COMPLETE_MARKER}"
+        markers = Location(self.spark, self.path).find(f"{prefix}*{suffix}")
+        return sorted(marker.removeprefix(prefix).removesuffix(suffix) for marker in markers)
 
     def write(self, rows: DataFrame, run: Run) -> None:
         """Store the rows of one run; a run without rows is recorded as well."""

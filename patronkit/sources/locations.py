@@ -1,0 +1,25 @@
+"""Looking into folders on any file system that Spark can read, which PySpark has no API for."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A folder, seen through Hadoop's file system layer. It need not exist."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        context = spark.sparkContext
+        self._path_type = context._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_type(folder)
+        self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The folder's path with its scheme, as Spark writes it in front of file names."""
+        return self._files.makeQualified(self._root).toString().rstrip("/")
+
+    def find(self, pattern: str) -> Iterator[str]:
+        """The paths, relative to the folder, that match a glob pattern."""
+        prefix = f"{self.qualified()}/"
+        for status in self._files.globStatus(self._path_type(self._root, pattern)) or ():
+            yield status.getPath().toString().removeprefix(prefix)

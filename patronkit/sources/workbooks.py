@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from patronkit.runtime import small_frame
+from patronkit.sources.locations import Location
+
 _ROW_SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
@@ -39,16 +42,15 @@ _DAMAGE = (
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the matching files, with paths relative to the folder.
+    """``file_path``, relative to the folder, and ``file_bytes`` of the files that match a pattern.
 
-    Files in sub-folders have a ``/`` in their path, by which they can be left out.
+    Sub-folders are not searched, so an archive inside the folder costs nothing.
     """
-    context = spark.sparkContext
-    root = context._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = root.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(root).toString()
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(prefix.rstrip("/")) + 2)).alias("file_path"),
+    location = Location(spark, folder)
+    if not any(location.find(pattern)):
+        return small_frame(spark, [], "file_path string, file_bytes binary")
+    return spark.read.load(f"{folder}/{pattern}", "binaryFile").select(
+        F.substr("path", F.lit(len(location.qualified()) + 2)).alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
 

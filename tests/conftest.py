@@ -9,16 +9,20 @@ from pyspark.sql import SparkSession
 from patronkit.session import build_session
 from patronkit.sources.lexicon import Lexicon, read_lexicon
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        # Tiny shuffles are left in several partitions, as large ones would be.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
-        "spark.driver.memory": "6g",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from patronkit.plans.referrals.campaign import Campaign, ReferralTables
-from patronkit.plans.referrals.eligibility import referral_candidates
+from patronkit.plans.referrals.eligibility import decisive_pairs, referral_candidates
 from patronkit.plans.referrals.payouts import Ledgers, run_payouts
 from patronkit.plans.referrals.status import run_status_report
 from tests.builders import FailingHistory, day, table
@@ -93,6 +93,23 @@ def test_deposit_age_and_tenure_rules_at_their_boundaries(tables):
     assert friends == {PROMPT, JUST_ADULT, LATER, ALSO_LATER, BLOCKED}
 
 
+def test_of_many_holders_of_a_code_the_first_adult_is_the_referrer(spark, tables):
+    births = {60: None, 61: DAY_90 - timedelta(days=6569)}
+    holders = [
+        {"customer_id": i, "birth_date": births.get(i, day("1990-01-01")), "referral_code": "CODE"}
+        for i in range(60, 90)
+    ]
+    accounts = [account(i, i, day("2010-01-01")) for i in range(60, 90)]
+    shared = replace(
+        tables,
+        accounts=tables.accounts.union(table(spark, "accounts", accounts)),
+        customers=tables.customers.union(table(spark, "bank_customers", holders)),
+    )
+    found = dict(referral_candidates(shared, CAMPAIGN).select("friend_id", "referrer_id").collect())
+    assert (found[PROMPT], found[LATER]) == (62, 61)
+    assert decisive_pairs(shared, CAMPAIGN).select("referrer_id").distinct().count() == 3
+
+
 def test_reruns_and_a_restart_between_the_ledgers_pay_nobody_twice(spark, tables, tmp_path):
     ledgers = Ledgers.at(spark, str(tmp_path))
     failing = replace(ledgers, referrers=FailingHistory(**vars(ledgers.referrers)))

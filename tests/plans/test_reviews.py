@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.models.validation import ForestGrid
 from patronkit.plans.reviews import queries, recommendation, sql, text
 from patronkit.sources.delimited import write_csv
 from patronkit.sources.tables import read_table
@@ -117,3 +118,10 @@ def test_the_comparison_predicts_every_review_once_per_model(spark, small_dir, l
     errors = found.false_pos + found.false_neg
     assert np.allclose(found.negative_f1, 2 * found.true_neg / (2 * found.true_neg + errors))
     assert len(read_report(tmp_path / "class_report")) == 32
+
+
+def test_the_grid_search_prefers_trees_that_may_split(spark, data_dir, lexicon):
+    grid = ForestGrid((False,), max_depth=(0, 10), min_leaf_rows=(2,), tree_count=(20,))
+    found = recommendation.search_forest_grid(read_table(spark, data_dir, "reviews"), lexicon, grid)
+    (best,) = found.where("is_best").collect()
+    assert best.max_depth == 10 and best.mean_accuracy > 0.75

@@ -29,6 +29,11 @@ def test_settings_become_options():
     )
 
 
+def test_a_job_keeps_its_own_defaults():
+    args = cli.parse_arguments("predict-size --input i --output o --no-use-bootstrap".split())
+    assert (args.settings.tree_count, args.settings.use_bootstrap) == (200, False)
+
+
 def test_a_setting_without_a_default_is_required():
     with pytest.raises(SystemExit):
         cli.parse_arguments("cross-sell --data d --output o".split())
