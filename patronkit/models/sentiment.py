@@ -24,9 +24,9 @@ COMMON_TERM_SHARE = 0.25
 class NetworkSettings:
     """The network's size and training. It learns from the first ``max_words`` of each message.
 
-    Half of the examples lose a random share of their inputs. That keeps the corpus from being
-    learned by heart and teaches the network short messages. A corpus that is smaller than
-    ``wanted_examples`` is repeated, with other inputs lost each time.
+    Most examples lose a random share of their inputs. That keeps the corpus from being learned by
+    heart and teaches the network short messages. A corpus that is smaller than ``wanted_examples``
+    is repeated, with other inputs lost each time.
     """
 
     max_words: int = 26
@@ -111,8 +111,8 @@ def _input_terms(words: Column, vocabulary: list[str]) -> Column:
 
 
 def _with_dropout(rows: DataFrame, copies: int, seed: int) -> DataFrame:
-    """So many copies of each row. A copy keeps all its ``_terms`` or, as often, a random share."""
-    share = 2 * uniform(seed, "share", "copy_no", "id")
+    """So many copies of each row. Three in ten keep all their ``_terms``; many keep only a few."""
+    share = 2 * F.pow(uniform(seed, "share", "copy_no", "id"), 2)
     kept = F.filter("_terms", lambda term: uniform(seed, "drop", "copy_no", "id", term) < share)
     copied = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     return copied.withColumn("_terms", kept)

@@ -15,6 +15,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, this would be the NUL character, which the parser would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -11,11 +11,11 @@ from patronkit.sources.lexicon import Lexicon, read_lexicon
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "6g",
-    # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
     ),
 }
 

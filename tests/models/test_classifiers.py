@@ -4,11 +4,9 @@ from pyspark.sql import functions as F
 
 from patronkit.models import validation
 from patronkit.models.classifiers import classify, standard_learners, train_classifier
-from patronkit.models.forests import ForestSettings, classification_forest
+from patronkit.models.forests import classification_forest
 from patronkit.models.training import TrainingSet
-from tests.builders import sparse_frame, vector_frame
-
-SMALL_FOREST = ForestSettings(tree_count=10, max_depth=4)
+from tests.builders import SMALL_FOREST, sparse_frame, vector_frame
 
 
 def separable(spark, frame=vector_frame):

@@ -2,11 +2,11 @@
 
 import pytest
 
-LEAST_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+MERGE_SMALL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture(autouse=True)
 def tiny_partitions(spark):
-    spark.conf.set(LEAST_PARTITION_SIZE, "1KB")
+    spark.conf.set(MERGE_SMALL_PARTITIONS, False)
     yield
-    spark.conf.unset(LEAST_PARTITION_SIZE)
+    spark.conf.unset(MERGE_SMALL_PARTITIONS)

@@ -10,7 +10,7 @@ from patronkit.plans.loyalty import prediction, queries
 from patronkit.plans.loyalty.shoppers import FEATURES, read_shopper_csv
 from patronkit.sources.delimited import write_csv
 from patronkit.sources.tables import read_table
-from tests.builders import distance_matrix, read_report, roc_area_of
+from tests.builders import SMALL_FOREST, distance_matrix, read_report, roc_area_of
 
 COLUMNS = list(FEATURES)
 
@@ -88,7 +88,7 @@ def test_the_forest_generalises_from_a_csv_file(spark, data_dir, clean, tmp_path
 
 def test_the_comparison_predicts_every_shopper_once_per_model(spark, small_dir, tmp_path):
     shoppers = queries.loyalty_clean(spark, small_dir)
-    found = prediction.compare_models(shoppers, str(tmp_path)).toPandas()
+    found = prediction.compare_models(shoppers, str(tmp_path), SMALL_FOREST).toPandas()
     sizes = shoppers.count(), shoppers.where("label = 1").count()
     assert len(found.groupby(["model_name", "feature_set"])) == 12
     assert set(zip(found.row_count, found.positives)) == {sizes}
@@ -105,6 +105,7 @@ def test_the_grid_search_scores_real_rows_of_three_folds(spark, data_dir, clean)
 
 
 def test_balancing_finds_more_members(spark, data_dir):
-    found = prediction.balancing_effect(queries.loyalty_clean(spark, data_dir), splits=1).toPandas()
+    shoppers = queries.loyalty_clean(spark, data_dir)
+    found = prediction.balancing_effect(shoppers, splits=2, settings=SMALL_FOREST).toPandas()
     recall = found.set_index("is_balanced").member_recall
     assert recall[True] > recall[False]

@@ -11,6 +11,7 @@ from patronkit.plans.reviews import queries, recommendation, sql, text
 from patronkit.sources.delimited import write_csv
 from patronkit.sources.tables import read_table
 from tests.builders import (
+    SMALL_FOREST,
     pandas_table,
     read_report,
     roc_area_of,
@@ -93,7 +94,8 @@ def test_the_forest_generalises_and_relies_on_telling_terms(spark, data_dir, lex
 
 def test_test_rows_influence_nothing_that_is_fitted(spark, small_dir, lexicon, tmp_path):
     def scored(reviews, name):
-        rows = recommendation.run_recommendation(reviews, lexicon, f"{tmp_path}/{name}")
+        output = f"{tmp_path}/{name}"
+        rows = recommendation.run_recommendation(reviews, lexicon, output, SMALL_FOREST)
         return rows.toPandas().set_index("row_id").sort_index()
 
     reviews = text.complete_reviews(read_table(spark, small_dir, "reviews"))
@@ -111,7 +113,7 @@ def test_test_rows_influence_nothing_that_is_fitted(spark, small_dir, lexicon, t
 
 def test_the_comparison_predicts_every_review_once_per_model(spark, small_dir, lexicon, tmp_path):
     reviews = read_table(spark, small_dir, "reviews")
-    found = recommendation.compare_models(reviews, lexicon, str(tmp_path)).toPandas()
+    found = recommendation.compare_models(reviews, lexicon, str(tmp_path), SMALL_FOREST).toPandas()
     labels = pandas_table(small_dir, "reviews").dropna(subset=text.REQUIRED_COLUMNS).recommended
     assert len(found.groupby(["model_name", "is_balanced"])) == 8
     assert set(zip(found.row_count, found.positives)) == {(labels.count(), labels.sum())}
