@@ -19,6 +19,8 @@ Grove = RandomForestClassificationModel | RandomForestRegressionModel
 
 # MLlib numbers a tree's nodes with 32-bit integers, so a greater depth limit acts as this one.
 DEEPEST_TREE = 30
+# The largest model that is grown in one piece and sent to the executors.
+MAX_FOREST_NODES = 30_000_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,11 @@ class ForestSettings:
             "cacheNodeIds": True,
         }
 
+    def most_nodes(self, rows: int) -> int:
+        """An upper bound on the size of the forest for so many training rows."""
+        leaves = min(2 ** min(self.max_depth, DEEPEST_TREE), rows // self.min_leaf_rows + 1)
+        return 2 * leaves * self.tree_count
+
     def divided(self, parts: int) -> list["ForestSettings"]:
         """Settings for independent smaller forests that have as many trees together."""
         shares = np.array_split(range(self.tree_count), min(parts, self.tree_count))
@@ -110,6 +117,8 @@ def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
 
 def _grow(estimator: type, tried: str, train: TrainingSet, settings: ForestSettings) -> Forest:
     """Rows that fill the cluster make one grove. With fewer, the spare cores share the trees."""
+    if settings.most_nodes(train.size) > MAX_FOREST_NODES:
+        raise ValueError("this forest could grow too large; lower max_depth or raise min_leaf_rows")
 
     def grow(part: ForestSettings) -> Grove:
         return estimator(featureSubsetStrategy=tried, **part.parameters()).fit(train.rows)

@@ -4,11 +4,15 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = frozenset("*?[]{}\\")
+
 
 class Location:
     """A folder, seen through Hadoop's file system layer. It need not exist."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        if _PATTERN_CHARACTERS.intersection(folder):
+            raise ValueError(f"Spark would take the folder name {folder!r} for a pattern")
         context = spark.sparkContext
         self._path_type = context._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_type(folder)

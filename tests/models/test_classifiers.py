@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +50,15 @@ def test_groves_add_up_to_one_forest_that_ignores_the_input_order(spark):
     assert np.allclose(forest.importances(), again.importances())
 
 
-def test_a_grid_search_scores_every_combination_and_marks_one_best(spark):
+def test_only_a_forest_of_bounded_size_is_grown(spark):
+    huge = replace(TrainingSet.of(separable(spark), "id"), size=10**10)
+    assert classification_forest(huge, SMALL_FOREST).groves
+    with pytest.raises(ValueError, match="too large"):
+        classification_forest(huge, replace(SMALL_FOREST, max_depth=100))
+
+
+def test_a_grid_search_scores_every_combination_and_marks_one_best(spark, monkeypatch):
+    monkeypatch.setattr(validation, "BATCH_NODES", 300)
     grid = validation.ForestGrid((True,), max_depth=(0, 100), min_leaf_rows=(3,), tree_count=(2, 5))
     trials = [trial(separable(spark), fold_no) for fold_no in (1, 2)]
     found = validation.search_forests(trials, grid, classification_forest, validation.share_correct)

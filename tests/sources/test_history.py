@@ -16,6 +16,11 @@ def test_a_new_table_is_empty(history):
     assert history.runs() == [] and history.read().collect() == []
 
 
+def test_a_path_that_would_hide_earlier_runs_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        History(spark, f"{tmp_path}/ledger[2020]", "as_of").runs()
+
+
 def test_writing_a_run_again_replaces_only_that_run_even_with_nothing(spark, history):
     history.write(spark.range(1), JANUARY)
     history.write(spark.range(5), FEBRUARY)
