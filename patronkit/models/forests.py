@@ -21,6 +21,7 @@ Grove = RandomForestClassificationModel | RandomForestRegressionModel
 DEEPEST_TREE = 30
 # The largest model that is grown in one piece and sent to the executors.
 MAX_FOREST_NODES = 30_000_000
+LEVELS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,7 @@ class ForestSettings:
             "seed": self.seed,
             # Tasks remember each row's node instead of receiving all trees again at every level.
             "cacheNodeIds": True,
+            "checkpointInterval": LEVELS_PER_CHECKPOINT,
         }
 
     def most_nodes(self, rows: int) -> int:
