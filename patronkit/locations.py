@@ -1,5 +1,6 @@
 """Looking into folders on any file system that Spark can read, which PySpark has no API for."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,10 @@ class Location:
         prefix = f"{self.qualified()}/"
         for status in self._files.globStatus(self._path_type(self._root, pattern)) or ():
             yield status.getPath().toString().removeprefix(prefix)
+
+    def new_temporary_folder(self) -> str:
+        """Make a folder with a fresh name inside this one, to be removed when Spark exits."""
+        made = self._path_type(self._root, f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()

@@ -3,12 +3,14 @@
 ``cohort_month`` is a key of every step, so all cohorts come out of one plan.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.functions.dates import is_open_on, month_start
+from patronkit.functions.numbers import flag, row_total
 from patronkit.operators.joins import first_per_key, reconcile, salted_join
 from patronkit.plans.accounts import (
     balance_total_and_count,
@@ -23,6 +25,7 @@ from patronkit.plans.cross_sell.settings import (
     PRIMARY_OWNER,
     STATEMENTS_DESCRIPTION,
     CrossSellSettings,
+    Month,
 )
 from patronkit.plans.cross_sell.snapshots import consumer_checking_rows, recent_checking_households
 from patronkit.runtime import materialize
@@ -127,39 +130,45 @@ def prior_relationships(
     that month or the cohort month. ``older_open``: the cohort month's own snapshot ties them to an
     open account from before that month.
     """
-    closed = F.col("closed_date")
-    cohort, previous = F.col("cohort_month"), F.add_months("cohort_month", -1)
-    was_open = closed.isNull() | closed.between(previous, F.last_day(cohort))
+    closed, listed = F.col("closed_date"), F.col("snapshot_date")
+
+    def cohorts_where(name: str, test: Callable[[Month], Column]) -> Column:
+        """An aggregate with one bit per cohort, so that all cohorts share one row per key."""
+        bits = (flag(test(month)) * 2**place for place, month in enumerate(settings.cohorts))
+        return F.bit_or(row_total(bits)).alias(name)
+
+    def was_open(month: Month) -> Column:
+        return closed.isNull() | closed.between(month.shifted(-1).first_day, month.last_day)
+
     is_core_consumer = (F.col("source_id") == settings.core_source_id) & (F.col("is_consumer") == 1)
-    # Numbers are reused, so the accounts that share one are summarised first.
     numbers = (
         accounts.where(is_core_consumer & is_checking())
-        .withColumn("cohort_month", F.explode(settings.cohort_months()))
-        .groupBy("account_number", "cohort_month")
+        .groupBy("account_number")
         .agg(
-            F.bool_or(was_open).alias("was_open"),
-            F.bool_or(F.col("open_date") < cohort).alias("is_older"),
+            cohorts_where("was_open", was_open),
+            cohorts_where("is_older", lambda month: F.col("open_date") < month.first_day),
         )
     )
-    links = xref.where(F.col("snapshot_date").isin(settings.snapshot_dates(1))).select(
-        warehouse_account_number(),
-        month_start(F.col("snapshot_date")).alias("listed_month"),
-        (F.col("open_code") == OPEN).alias("is_open"),
-        "household_id",
-        "customer_id",
+    recent = xref.where(listed.isin(settings.snapshot_dates(1)))
+    recent = recent.withColumn("account_number", warehouse_account_number())
+    is_marked_open = F.col("open_code") == OPEN
+    links = recent.groupBy("account_number", "household_id", "customer_id").agg(
+        cohorts_where("was_listed", lambda month: listed == month.shifted(-1).snapshot_date),
+        cohorts_where("is_open", lambda month: is_marked_open & (listed == month.snapshot_date)),
     )
     tests = {
-        "listed_before": (F.col("listed_month") == previous) & F.col("was_open"),
-        "older_open": (F.col("listed_month") == cohort) & F.col("is_open") & F.col("is_older"),
+        "listed_before": F.col("was_listed").bitwiseAND(F.col("was_open")),
+        "older_open": F.col("is_open").bitwiseAND(F.col("is_older")),
     }
     return (
-        salted_join(links.distinct(), numbers, ["account_number"], keys_like=links)
-        .withColumns({name: F.coalesce(test, F.lit(False)) for name, test in tests.items()})
-        .where(F.col("listed_before") | F.col("older_open"))
-        .select("cohort_month", _parties(), *tests)
+        salted_join(links, numbers, ["account_number"], keys_like=recent)
+        .select("*", _parties())
         .where(F.isnotnull("party_id"))
-        .groupBy(*_PARTY_KEY)
-        .agg(*(F.bool_or(name).alias(name) for name in tests))
+        .groupBy("party_kind", "party_id")
+        .agg(*(F.bit_or(bits).alias(name) for name, bits in tests.items()))
+        .select("*", F.posexplode(settings.cohort_months()).alias("place", "cohort_month"))
+        .select(*_PARTY_KEY, *((F.getbit(name, "place") == 1).alias(name) for name in tests))
+        .where(F.col("listed_before") | F.col("older_open"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.operators.sampling import class_sizes, draw_per_class, shuffle_rows
 from patronkit.plans.messages.labelling import LABELS, tweets, with_clean_text, with_sentiment
-from patronkit.runtime import materialize, spread
+from patronkit.runtime import spread, store
 from patronkit.sources.delimited import read_csv, read_tsv, write_csv, write_tsv
 from patronkit.sources.lexicon import Lexicon
 from patronkit.sources.tables import SCHEMAS
@@ -42,7 +42,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def build_corpus(messages: DataFrame, lexicon: Lexicon, seed: int = DEFAULT_SEED) -> DataFrame:
     """Equally many negative and positive messages, cleaned and in random order."""
     labelled = with_sentiment(tweets(messages), lexicon)
-    labelled = materialize(labelled.select("message_id", "tweet", "label", "filtered_label"))
+    labelled = store(labelled.select("message_id", "tweet", "label", "filtered_label"))
     sizes = class_sizes(labelled)
     log.info("messages by label before balancing: %s", sizes)
 

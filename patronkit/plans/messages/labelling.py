@@ -11,7 +11,7 @@ from patronkit.functions.text import (
     remove_words,
     text_lengths,
 )
-from patronkit.runtime import materialize, spread
+from patronkit.runtime import spread, store
 from patronkit.sources.lexicon import Lexicon
 
 LABELS = {"negative": -1, "neutral": 0, "positive": 1}
@@ -39,7 +39,7 @@ def tweets(messages: DataFrame) -> DataFrame:
 def stored_words(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``words`` of every message, stored for several passes."""
     words = message_words(F.col("tweet")).alias("words")
-    return materialize(tweets(messages).select("message_id", words))
+    return store(tweets(messages).select("message_id", words))
 
 
 def with_clean_text(messages: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.arrays import pad_left
+from patronkit.functions.arrays import bind, pad_left
 from patronkit.functions.text import message_words
 from patronkit.operators.terms import word_vocabulary
 from patronkit.plans.messages.labelling import stored_words, tweets
-from patronkit.runtime import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,24 +27,19 @@ def padded_sequences(messages: DataFrame, length: int = SEQUENCE_LENGTH) -> Data
     """Encode every message as ``word_ids``, and check the result."""
     docs = stored_words(messages)
     vocabulary = word_vocabulary(docs, "message_id")
-    word_ids = F.transform("found", lambda entry: entry["term_id"] + 1)
-    sequences = materialize(
-        vocabulary.look_up(docs, "message_id", F.col("words"), ["term_id"]).select(
-            "message_id",
-            F.size("words").alias("word_total"),
-            pad_left(word_ids, length).alias("word_ids"),
-        )
+    padded = pad_left(F.transform("found", lambda entry: entry["term_id"] + 1), length)
+    wrong_length = F.raise_error(f"a sequence does not have {length} ids")
+    word_ids = bind(padded, lambda ids: F.when(F.size(ids) == length, ids).otherwise(wrong_length))
+    sequences = vocabulary.look_up(docs, "message_id", F.col("words"), ["term_id"]).select(
+        "message_id", F.size("words").alias("word_total"), word_ids.alias("word_ids")
     )
+
     total = F.col("word_total")
-    rows, well_formed, empty, shortest, longest = sequences.agg(
-        F.count("*"),
-        F.count_if(F.size("word_ids") == length),
-        F.count_if(total == 0),
-        F.min(total),
-        F.max(total),
+    rows, empty, shortest, longest = sequences.agg(
+        F.count("*"), F.count_if(total == 0), F.min(total), F.max(total)
     ).first()
-    if not rows == well_formed == docs.count():
-        raise ValueError(f"not every message has exactly one sequence of {length} ids")
+    if rows != messages.count():
+        raise ValueError("not every message has exactly one sequence")
     log.info(
         "%d different words; %d empty messages; lengths from %s to %s",
         vocabulary.size,

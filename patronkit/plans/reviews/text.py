@@ -10,7 +10,7 @@ from patronkit.functions.numbers import all_of
 from patronkit.functions.text import lemmatize, review_words, text_lengths, words_and_pairs
 from patronkit.operators.ordering import ranked_top
 from patronkit.operators.terms import TermLimits
-from patronkit.runtime import materialize, spread
+from patronkit.runtime import materialize, spread, store
 from patronkit.sources.delimited import read_csv
 from patronkit.sources.lexicon import Lexicon
 from patronkit.sources.tables import SCHEMAS
@@ -51,7 +51,7 @@ def lemmatized(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 def ngram_bags(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The complete reviews, stored with the ``bag`` of their lemmas and lemma pairs."""
     bag = count_terms(words_and_pairs(F.col("lemmas")))
-    return materialize(lemmatized(reviews, lexicon).withColumn("bag", bag).drop("words", "lemmas"))
+    return store(lemmatized(reviews, lexicon).withColumn("bag", bag).drop("words", "lemmas"))
 
 
 def with_keyword(weighted: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronkit.locations import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,6 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a temporary Parquet table.
+
+    That suits tokens and weights: they take a small fraction of the space of checkpointed rows, and
+    a pass that needs only ids or labels reads only those.
+    """
+    spark = df.sparkSession
+    path = f"{Location(spark, shared_folder(spark)).new_temporary_folder()}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor memory for the passes made inside the block."""

@@ -10,6 +10,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs with many passes and folds repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronkit.locations import Location
 from patronkit.runtime import small_frame
-from patronkit.sources.locations import Location
 
 Run = date | int | str
 

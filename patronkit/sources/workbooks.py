@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from patronkit.locations import Location
 from patronkit.runtime import small_frame
-from patronkit.sources.locations import Location
 
 _ROW_SCHEMA = pa.schema(
     [
