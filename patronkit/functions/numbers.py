@@ -59,7 +59,7 @@ def whole_number(text: Column) -> Column:
 
 def padded_key(number: Column, width: int) -> Column:
     """A number as zero-padded text. A longer one keeps its last digits, unlike with ``lpad``."""
-    return F.right(F.concat(F.lit("0" * width), number.cast("string")), F.lit(width))
+    return F.substring(F.concat(F.lit("0" * width), number.cast("string")), -width, width)
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.arrays import constant
 from patronkit.functions.randomness import DEFAULT_SEED
-from patronkit.operators.blocks import read_matrix, row_slices, rows_per_block, summarise
+from patronkit.operators.blocks import (
+    read_matrix,
+    row_slices,
+    rows_per_block,
+    squared_distances,
+    summarise,
+)
 from patronkit.operators.neighbours import nearest_centres, sample_matrix
 from patronkit.runtime import cached, collect_at_most, task_count
 
@@ -26,17 +32,13 @@ LEAST_MOVE = 1e-3
 LEAST_ROWS_PER_TASK = 10_000
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-
-
 def estimate_bandwidth(
     points: DataFrame, key: str, quantile: float = 0.2, seed: int = DEFAULT_SEED
 ) -> float:
     """The mean distance within which a point finds that share of all points, from a sample."""
     sample = sample_matrix(points, key, "vector", BANDWIDTH_SAMPLE_ROWS, seed)
     place = max(math.floor(quantile * len(sample)), 1) - 1
-    partners = np.argpartition(_squared_distances(sample, sample), place, axis=1)[:, place]
+    partners = np.argpartition(squared_distances(sample, sample), place, axis=1)[:, place]
     return float(np.linalg.norm(sample - sample[partners], axis=1).mean())
 
 
@@ -103,7 +105,7 @@ def _windows(
         block = read_matrix(batch["vector"])
         counts, sums = np.zeros(len(positions)), np.zeros_like(positions)
         for some in row_slices(len(positions), len(block)):
-            is_inside = _squared_distances(positions[some], block) <= bandwidth**2
+            is_inside = squared_distances(positions[some], block) <= bandwidth**2
             counts[some], sums[some] = is_inside.sum(axis=1), is_inside @ block
         return counts, sums
 

@@ -84,6 +84,12 @@ def to_arrow(result: np.ndarray | dict[str, np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, result.ravel())
 
 
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared distance between each row of one matrix and each row of another."""
+    squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
+    return np.maximum(squares - 2 * left @ right.T, 0)
+
+
 def rows_per_block(width: int) -> int:
     """How many rows of this width make one temporary matrix."""
     return max(BLOCK_VALUES // max(width, 1), 1)

@@ -26,8 +26,11 @@ def salted_join(
     """``facts.join(lookup, on, how)``, with each hot key of ``facts`` spread over many tasks.
 
     Only the lookup rows of hot keys are copied, so ``lookup`` may be of any size but should have
-    few rows per key. Finding the hot keys takes one pass over the key columns; when ``facts`` is
-    costly to compute, ``keys_like`` names a cheaper table that has the same hot keys.
+    few rows per key. A fact's salt is a hash of the whole row, which a retried task reproduces;
+    rows that repeat exactly should be aggregated first.
+
+    Finding the hot keys takes one pass over the key columns. When ``facts`` is costly to compute,
+    ``keys_like`` names a cheaper table that has the same hot keys.
     """
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"a salted join must be one of {_SALTABLE_JOINS}, not {how!r}")
@@ -37,7 +40,7 @@ def salted_join(
 
     salts = min(SALTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
     is_hot = F.xxhash64(*on).isin(hot_hashes)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+    own_salt = F.coalesce(F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", own_salt)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.functions.randomness import DEFAULT_SEED
+from patronkit.models.weak_labels import LABELS
 from patronkit.operators.sampling import class_sizes, draw_per_class, shuffle_rows
-from patronkit.plans.messages.labelling import LABELS, tweets, with_clean_text, with_sentiment
+from patronkit.plans.messages.labelling import tweets, with_clean_text, with_sentiment
 from patronkit.runtime import spread, store
 from patronkit.sources.delimited import read_csv, read_tsv, write_csv, write_tsv
 from patronkit.sources.lexicon import Lexicon

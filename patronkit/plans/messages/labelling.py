@@ -1,35 +1,19 @@
 """Cleaning messages and labelling them from a word list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.text import (
     clean_message,
-    mean_polarity,
     message_words,
     polarity_label,
     remove_words,
     text_lengths,
 )
+from patronkit.models.weak_labels import polarity
 from patronkit.runtime import spread, store
 from patronkit.sources.lexicon import Lexicon
 
-LABELS = {"negative": -1, "neutral": 0, "positive": 1}
-
-
-def sentiment_classes() -> dict[str, Column]:
-    """The test of ``label`` for each named class."""
-    return {name: F.col("label") == label for name, label in LABELS.items()}
-
-
-def _polarity(words: Column, lexicon: Lexicon) -> Column:
-    return mean_polarity(words, lexicon.polarities, lexicon.negators)
-
-
-def weak_label(message: Column, lexicon: Lexicon) -> Column:
-    """-1, 0 or 1 for a raw message, by the sign of its words' mean polarity."""
-    return polarity_label(_polarity(message_words(message), lexicon))
-
 
 def tweets(messages: DataFrame) -> DataFrame:
     """Just ``message_id`` and ``tweet``, spread over all cores."""
@@ -62,8 +46,8 @@ def with_sentiment(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     return (
         messages.withColumn("words", message_words(F.col("tweet")))
         .withColumn("filtered_words", remove_words(F.col("words"), lexicon.stopwords))
-        .withColumn("polarity", _polarity(F.col("words"), lexicon))
+        .withColumn("polarity", polarity(F.col("words"), lexicon))
         .withColumn("label", polarity_label(F.col("polarity")))
-        .withColumn("filtered_polarity", _polarity(F.col("filtered_words"), lexicon))
+        .withColumn("filtered_polarity", polarity(F.col("filtered_words"), lexicon))
         .withColumn("filtered_label", polarity_label(F.col("filtered_polarity")))
     )

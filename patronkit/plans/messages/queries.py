@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.text import word_count
 from patronkit.models.sentiment import SentimentModel
+from patronkit.models.weak_labels import LABELS, sentiment_classes, weak_label
 from patronkit.operators.ordering import ranked_top, with_position
 from patronkit.operators.profiling import banded_counts, column_profile, crosstab
 from patronkit.operators.sampling import three_way_split, with_batches
@@ -87,7 +88,7 @@ def message_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stopword_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the labels change when stop words are removed, with totals."""
-    labels = list(labelling.LABELS.values())
+    labels = list(LABELS.values())
     table = crosstab(_labelled(spark, data_dir), "label", "filtered_label", labels)
     return table.withColumnRenamed("row_count", "message_count")
 
@@ -95,7 +96,7 @@ def stopword_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_length_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative, neutral and positive messages by their length in words."""
     measured = _labelled(spark, data_dir).withColumn("length", word_count(F.col("tweet")))
-    bands = banded_counts(measured, "length", LENGTH_EDGES, labelling.sentiment_classes())
+    bands = banded_counts(measured, "length", LENGTH_EDGES, sentiment_classes())
     return bands.withColumnsRenamed({"above": "words_above", "through": "words_through"})
 
 
@@ -110,7 +111,7 @@ def sentiment_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lists = [
         ranked_top(counts.where(in_class), [-F.col("occurrences"), F.col("word")], TOP_WORDS)
-        for in_class in labelling.sentiment_classes().values()
+        for in_class in sentiment_classes().values()
     ]
     return reduce(DataFrame.unionByName, lists).select("label", "rank_no", "word", "occurrences")
 
@@ -166,5 +167,5 @@ def sentiment_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_path(spark, "sentiment-model")
     training.train_and_save(messages, lexicon, model_path)
     scored = training.score_texts(labelling.tweets(messages), "tweet", model_path)
-    label = labelling.weak_label(F.col("tweet"), lexicon).alias("weak_label")
+    label = weak_label(F.col("tweet"), lexicon).alias("weak_label")
     return scored.select("message_id", label, "score", "sentiment")

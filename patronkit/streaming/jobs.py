@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronkit.locations import Location
 from patronkit.models.sentiment import SentimentModel
-from patronkit.plans.messages.labelling import sentiment_classes, weak_label
+from patronkit.models.weak_labels import sentiment_classes, weak_label
+from patronkit.runtime import small_frame
 from patronkit.sources.lexicon import Lexicon
 from patronkit.streaming.feed import Tracking, tracked_messages
 
@@ -53,8 +55,10 @@ class RunningJob:
     def result(self) -> DataFrame:
         """Wait for the job to stop, and return its table."""
         self.wait()
-        reader = self.stream.sparkSession.read.schema(self.stream.schema)
-        return reader.parquet(self.target.table).select(*self.stream.columns)
+        spark, schema = self.stream.sparkSession, self.stream.schema
+        if not any(Location(spark, self.target.table).find("*")):
+            return small_frame(spark, [], schema.toDDL())
+        return spark.read.schema(schema).parquet(self.target.table).select(*schema.names)
 
 
 def _append(stream: DataFrame, target: StreamTarget) -> RunningJob:

@@ -64,3 +64,33 @@ def test_sizes_are_predicted_from_a_csv_file(spark, small_dir, tmp_path):
     run(f"predict-size --input {tmp_path}/raw --output {tmp_path}/run")
     assert len(read_report(tmp_path / "run" / "r_squared")) == 8
     assert spark.read.parquet(f"{tmp_path}/run/predictions").count() > 100
+
+
+def test_the_bank_jobs_write_their_tables(spark, small_dir, tmp_path):
+    common = f"--data {small_dir} --run-date 2020-01-31"
+    run(f"cross-sell {common} --output {tmp_path}/sales --store-prefixes")
+    run(f"referral-payout {common} --output {tmp_path}/ledgers --friend-reward 75")
+    run(f"referral-status {common} --output {tmp_path}/status")
+
+    store_files = (tmp_path / "sales" / "reports").glob("2019/10 Oct/store_cross_sell/*.csv")
+    assert [len(file.read_text().splitlines()) for file in store_files] == [1]
+    assert spark.read.parquet(f"{tmp_path}/ledgers/friends").first().amount_due == 75
+    assert spark.read.parquet(f"{tmp_path}/status").first().as_of == date(2020, 1, 31)
+
+
+def test_the_feed_is_stored_counted_and_scored(spark, small_dir, tmp_path):
+    data, model = f"--data {small_dir}", f"--model {tmp_path}/trained/model"
+    feed = f"--input {small_dir}/raw_messages.parquet --keywords zorvane"
+    run(f"train-sentiment {data} --output {tmp_path}/trained --max-iterations 3")
+    run(f"store-feed {feed} --output {tmp_path}/stored")
+    run(f"count-feed {feed} {data} --output {tmp_path}/counted")
+    run(f"score-feed {feed} {data} {model} --output {tmp_path}/live")
+    run(f"score-texts --input {tmp_path}/stored/table {model} --output {tmp_path}/batch")
+
+    live, batch = (
+        spark.read.parquet(f"{tmp_path}/{name}").select("arrival_id", "score")
+        for name in ("live/table", "batch")
+    )
+    assert_same_rows(live, batch.collect())
+    counted = spark.read.parquet(f"{tmp_path}/counted/table").collect()
+    assert sum(day.negative + day.neutral + day.positive for day in counted) == live.count() > 0
