@@ -104,6 +104,11 @@ def test_the_grid_search_scores_real_rows_of_three_folds(spark, data_dir, clean)
     assert found.mean_accuracy.between(0.65, 0.92).all()
 
 
+def test_the_standard_grid_has_sixteen_combinations():
+    grid = prediction.FOREST_GRID
+    assert len(set(grid.tree_shapes())) * len(grid.tree_count) == 16
+
+
 def test_balancing_finds_more_members(spark, data_dir):
     shoppers = queries.loyalty_clean(spark, data_dir)
     found = prediction.balancing_effect(shoppers, splits=2, settings=SMALL_FOREST).toPandas()
