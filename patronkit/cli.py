@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronkit import plans
 from patronkit.functions.randomness import DEFAULT_SEED
+from patronkit.locations import Location
 from patronkit.models.sentiment import SentimentModel
 from patronkit.plans.cross_sell.cohorts import BankTables
 from patronkit.plans.cross_sell.report import run_monthly_report
@@ -69,6 +70,12 @@ def _command(*options: str, settings: object = None) -> Callable[[Job], Job]:
     return register
 
 
+def _require_unused(spark: SparkSession, folder: str) -> None:
+    """Stop before a long training run whose results could not be written."""
+    if any(Location(spark, folder).find("*")):
+        raise SystemExit(f"{folder} is not empty; name a new output folder")
+
+
 @_command("data", "output", settings=CrossSellSettings)
 def cross_sell(spark: SparkSession, args: Namespace) -> None:
     """Publish the monthly cross-sell report to history tables and files."""
@@ -145,6 +152,7 @@ def build_corpus(spark: SparkSession, args: Namespace) -> None:
 @_command("data", "output", settings=training.NETWORK)
 def train_sentiment(spark: SparkSession, args: Namespace) -> None:
     """Train, test and save the sentiment model."""
+    _require_unused(spark, args.output)
     messages, lexicon = read_table(spark, args.data, "messages"), read_lexicon(spark, args.data)
     training.run_training(messages, lexicon, args.output, args.settings)
 
@@ -159,6 +167,7 @@ def score_texts(spark: SparkSession, args: Namespace) -> None:
 @_command("input", "data", "output", settings=recommendation.FOREST)
 def predict_recommendation(spark: SparkSession, args: Namespace) -> None:
     """Train and test the recommendation model on a review CSV."""
+    _require_unused(spark, args.output)
     reviews, lexicon = load_review_csv(spark, args.input), read_lexicon(spark, args.data)
     scored = recommendation.run_recommendation(reviews, lexicon, args.output, args.settings)
     scored.write.parquet(f"{args.output}/predictions")
@@ -167,6 +176,7 @@ def predict_recommendation(spark: SparkSession, args: Namespace) -> None:
 @_command("input", "output", settings=loyalty.FOREST)
 def predict_loyalty(spark: SparkSession, args: Namespace) -> None:
     """Train and test the loyalty model on a shopper CSV."""
+    _require_unused(spark, args.output)
     scored = loyalty.run_prediction(read_shopper_csv(spark, args.input), args.output, args.settings)
     scored.write.parquet(f"{args.output}/predictions")
 
@@ -174,6 +184,7 @@ def predict_loyalty(spark: SparkSession, args: Namespace) -> None:
 @_command("input", "output", settings=sizing.FOREST)
 def predict_size(spark: SparkSession, args: Namespace) -> None:
     """Train and test the shirt size model on a CSV of body measurements."""
+    _require_unused(spark, args.output)
     measurements = read_measurement_csv(spark, args.input)
     scored = sizing.run_size_prediction(measurements, args.output, args.settings)
     scored.write.parquet(f"{args.output}/predictions")

@@ -8,6 +8,7 @@ from patronkit.functions.vectors import dense_vector
 from patronkit.models.components import varying_positions, z_scores
 from patronkit.operators.cleaning import drop_outliers
 from patronkit.operators.moments import moments
+from patronkit.runtime import store
 from patronkit.sources.delimited import read_csv
 from patronkit.sources.tables import SCHEMAS
 
@@ -20,8 +21,8 @@ LEAST_VARIANCE = 0.16
 
 
 def read_shopper_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw shopper file."""
-    return read_csv(spark, path, SCHEMAS["loyalty_customers"])
+    """Read the raw shopper file. It is parsed once, because cleaning takes several passes."""
+    return store(read_csv(spark, path, SCHEMAS["loyalty_customers"]))
 
 
 def clean_shoppers(shoppers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.numbers import band_label, binary_recode
 from patronkit.operators.cleaning import fully_measured, sparse_columns
+from patronkit.runtime import store
 from patronkit.sources.delimited import read_csv
 from patronkit.sources.tables import SCHEMAS
 
@@ -67,8 +68,8 @@ FEMALE_SIZES = (
 
 
 def read_measurement_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw measurement file."""
-    return read_csv(spark, path, SCHEMAS["measurements"])
+    """Read the raw measurement file. It is parsed once, because a run takes several passes."""
+    return store(read_csv(spark, path, SCHEMAS["measurements"]))
 
 
 def gender_code() -> Column:

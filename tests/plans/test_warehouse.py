@@ -99,6 +99,12 @@ def test_rows_are_typed_by_position_and_enriched(spark, load, tmp_path):
     assert history.file_log.read().collect() == [("a b.xlsx", 3, None, 1)]
 
 
+def test_an_empty_drop_folder_adds_no_load(spark, load, tmp_path):
+    history = XrefHistory.at(spark, f"{tmp_path}/history")
+    load(history)
+    assert history.file_log.runs() == []
+
+
 def test_no_file_is_loaded_twice_and_an_unreadable_one_is_retried(spark, load, tmp_path, caplog):
     (tmp_path / "in box" / "a.xlsx").write_bytes(TWO_TABS)
     (tmp_path / "in box" / "b.xlsx").write_bytes(TWO_TABS[:-200])

@@ -66,6 +66,12 @@ def test_sizes_are_predicted_from_a_csv_file(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/run/predictions").count() > 100
 
 
+def test_training_does_not_start_when_its_output_is_taken(spark, tmp_path):
+    (tmp_path / "earlier.txt").touch()
+    with pytest.raises(SystemExit, match="not empty"):
+        run(f"predict-loyalty --input {tmp_path}/absent.csv --output {tmp_path}")
+
+
 def test_the_bank_jobs_write_their_tables(spark, small_dir, tmp_path):
     common = f"--data {small_dir} --run-date 2020-01-31"
     run(f"cross-sell {common} --output {tmp_path}/sales --store-prefixes")

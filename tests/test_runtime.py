@@ -44,6 +44,13 @@ def test_spread_leaves_a_well_partitioned_table_alone(spark):
     assert runtime.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+def test_stored_rows_are_computed_once(spark):
+    rows = spark.range(20).selectExpr("id", "reflect('java.lang.System', 'nanoTime') AS moment")
+    for keep in (runtime.materialize, runtime.store):
+        kept = keep(rows)
+        assert kept.count() == 20 and kept.exceptAll(kept.repartition(2)).isEmpty()
+
+
 def test_cached_releases_only_what_it_cached(spark):
     own, borrowed = spark.range(11), spark.range(12).cache()
     with runtime.cached(own), runtime.cached(borrowed):
