@@ -26,6 +26,8 @@ LINEAR_MODELS = {
     "lasso": partial(regression.lasso, alpha=0.35),
 }
 RESIDUAL_BINS = 10
+# Residuals that differ by less than this many millimetres are equal but for rounding.
+RESIDUAL_NOISE = 1e-6
 
 _TERM_SCHEMA = "alpha decimal(5, 2), term string, coefficient double"
 
@@ -126,7 +128,8 @@ def residuals(people: DataFrame) -> DataFrame:
     )
     extent = fitted.agg(F.min(residual), F.max(residual)).first()
     low, high = (F.lit(bound).cast("double") for bound in extent)
-    return fitted.withColumn("bin_no", equal_width_bin(residual, low, high, RESIDUAL_BINS))
+    bin_no = equal_width_bin(residual, low, high, RESIDUAL_BINS)
+    return fitted.withColumn("bin_no", F.when(high - low > RESIDUAL_NOISE, bin_no).otherwise(0))
 
 
 def forest_importance(people: DataFrame, settings: ForestSettings) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronkit.models.validation import ForestGrid
 from patronkit.plans.sizing import bodies, queries
 from patronkit.plans.sizing.bodies import CHEST, FEATURES
+from patronkit.plans.sizing.chest import residuals
 from patronkit.plans.sizing.prediction import search_forest_grid
 from patronkit.sources.tables import read_table
 from tests.builders import distance_matrix, evaluate, pandas_table
@@ -149,6 +150,12 @@ def test_residuals_and_their_bins(spark, untidy_dir, features, chest):
     assert np.bincount(found.bin_no).tolist() == np.histogram(expected, 10)[0].tolist()
 
 
+def test_a_perfect_fit_has_all_residuals_in_one_bin(spark, untidy_dir):
+    measured = bodies.modelled_people(read_table(spark, untidy_dir, "measurements"))
+    perfect = residuals(measured.withColumn(CHEST, F.col("weight") + 3 * F.col("stature")))
+    assert perfect.select("bin_no").distinct().collect() == [(0,)]
+
+
 def test_mean_shift_matches_seeds_that_move_one_at_a_time(spark, untidy_dir, components):
     points = components[:, :2]
     found = by_row(queries.measurement_mean_shift, spark, untidy_dir)
