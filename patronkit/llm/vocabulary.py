@@ -115,3 +115,29 @@ def word_by_word(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
         return encode(first) + b"".join(map(after_space, others))
 
     return encode_text
+
+
+def _steps(stage: dict | None, parts: str) -> list[dict]:
+    """The steps of a stage that is absent, a single step or a sequence."""
+    if stage is None:
+        return []
+    return stage[parts] if stage["type"] == "Sequence" else [stage]
+
+
+def _special_tokens(added: Sequence[dict]) -> dict[str, int]:
+    options = ("single_word", "lstrip", "rstrip", "normalized")
+    if any(token[option] for token in added for option in options):
+        raise ValueError("added tokens must be matched exactly as they are written")
+    return {token["content"]: token["id"] for token in added}
+
+
+def _split_pattern(steps: Sequence[dict]) -> str:
+    match steps:
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return BYTE_LEVEL_PATTERN
+        case [
+            {"type": "Split", "pattern": pattern, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if pattern == {"Regex": WORD_PATTERN}:
+            return WORD_PATTERN
+    raise ValueError(f"unsupported pre-tokenizer {steps}")
