@@ -6,6 +6,8 @@ Detectors run on the source and on the normalised text, and the spans found in t
 back, so a redaction covers the disguise exactly.
 """
 
+from __future__ import annotations
+
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -75,7 +77,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         changed = [_redacted(one) for one in texts.filter(cued).to_pylist()]
         return pc.replace_with_mask(texts, cued, pa.array(changed, texts.type))
 
-    return docs.withColumn(text, F.when(F.col(text).isNotNull(), map_texts(text, rewrite, "string")))
+    return docs.withColumn(text, F.when(F.isnotnull(text), map_texts(text, rewrite, "string")))
 
 
 def identifiers(text: str) -> list[Span]:
