@@ -9,9 +9,14 @@ from patronkit.runtime import store
 BROADCAST_ROWS = 500_000
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table of narrow rows has few enough to be sent to every task."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has few; otherwise it is shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Mark a small table for broadcast; a larger one is left to be shuffled."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronkit.llm.batches import whole_text
-from patronkit.llm.graph import broadcast_if_small
+from patronkit.llm.graph import is_small
 from patronkit.locations import Location
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
@@ -122,7 +122,7 @@ class BlobLedger:
             return blobs.dropDuplicates(["blob_id"]).withColumn("rule_versions", wanted)
 
         seen = F.flatten(F.collect_list("rule_versions"))
-        pending = (
+        pending = store(
             paths.select("blob_id", F.lit(True).alias("is_present"))
             .unionByName(entries.drop("findings"), allowMissingColumns=True)
             .groupBy("blob_id")
@@ -130,7 +130,10 @@ class BlobLedger:
             .where(F.col("is_present") & (F.size("due") > 0))
             .select("blob_id", F.col("due").alias("rule_versions"))
         )
-        return blobs.join(broadcast_if_small(store(pending)), "blob_id").dropDuplicates(["blob_id"])
+        # Either way copies collapse before the shuffle. A few new blobs are picked in the scan.
+        if is_small(pending):
+            return blobs.join(F.broadcast(pending), "blob_id").dropDuplicates(["blob_id"])
+        return blobs.dropDuplicates(["blob_id"]).join(pending, "blob_id")
 
 
 def _scan_blobs(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
