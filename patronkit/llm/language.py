@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronkit.functions.arrays import lookup_table
-from patronkit.functions.randomness import DEFAULT_SEED, uniform
+from patronkit.functions.randomness import DEFAULT_SEED, random_below, uniform
 from patronkit.llm.batches import map_texts, whole_text
 from patronkit.runtime import collect_at_most, store
 
@@ -88,8 +88,8 @@ def fit_language_model(
     equations, whose size depends only on the number of landmarks.
     """
     sample = store(_balanced_sample(docs, text, label, max_training_rows, seed))
-    starts = sample.select("label", F.substring("text", 1, PASSAGE_BYTES).alias("text"), "rank")
-    chosen = starts.orderBy("rank", "label").limit(max(landmarks, MAX_LANGUAGES)).collect()
+    excerpts = sample.select("label", "rank", _random_excerpt(seed).alias("text"))
+    chosen = excerpts.orderBy("rank", "label").limit(max(landmarks, MAX_LANGUAGES)).collect()
     languages = tuple(sorted({row.label for row in chosen}))
     if not languages:
         return LanguageModel((), np.zeros((1 << HASH_BITS, 0), np.float32))
@@ -172,6 +172,13 @@ def _predict(
     ]
 
 
+def _random_excerpt(seed: int) -> Column:
+    """A passage from anywhere in a sampled text, to serve as a landmark."""
+    places = F.greatest(F.length("text") - PASSAGE_BYTES + 1, F.lit(1))
+    start = random_below(places, seed, "landmark", "label", "rank").cast("int") + 1
+    return F.substring("text", start, PASSAGE_BYTES)
+
+
 def _balanced_sample(docs: DataFrame, text: str, label: str, rows: int, seed: int) -> DataFrame:
     """``(label, text, rank)`` of equally many random rows of each label, or of all that it has."""
     labelled = docs.where(F.col(label).isNotNull()).select(
