@@ -9,8 +9,9 @@ Link text, and text that the page itself marks as furniture, counts as markup in
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,15 @@ from patronkit.llm.batches import map_texts
 
 FEED_CHARACTERS = 1 << 16
 SMOOTHING_LINES = 1.0
+# A region with less than this share of the heaviest one's dense text is a remark or a teaser.
+LEAST_REGION_SHARE = 0.5
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+CONTAINERS = frozenset("article aside body div footer form main nav td".split())
 BLOCKS = HEADINGS | CONTAINERS | frozenset(
-    """address blockquote caption dd details dialog dl dt fieldset figcaption figure head hgroup hr
-    html li menu ol p pre summary table tbody tfoot th thead tr ul""".split()
+    """address blockquote caption center dd details dialog dl dt fieldset figcaption figure head
+    header hgroup hr html li menu ol p pre section summary table tbody tfoot th thead tr
+    ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
@@ -56,6 +60,8 @@ _ENDED_BY = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _KERNEL_RADIUS = 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_KERNEL_RADIUS, _KERNEL_RADIUS + 1) / SMOOTHING_LINES) ** 2)
 
@@ -73,7 +79,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    reader = _LineReader()
+    # Eight digits are already beyond Unicode, and the parser refuses thousands.
+    html, reader = _LONG_NUMBER.sub(r"&#\1", html), _LineReader()
     for start in range(0, len(html), FEED_CHARACTERS):
         reader.feed(html[start : start + FEED_CHARACTERS])
     reader.close()
@@ -97,11 +104,15 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 
 
 class _Place(NamedTuple):
-    """Where in the page the parser is. Elements are numbered as they open; 0 is none."""
+    """Where in the page the parser is. Elements are numbered as they open; 0 is none.
+
+    ``siblings`` names the containers that have the same parent and class as the innermost one.
+    """
 
     tag: str = ""
     block: str = ""
     container: int = 0
+    siblings: tuple[int, str | None] = (0, None)
     article: int = 0
     is_link: bool = False
     is_unread: bool = False
@@ -126,12 +137,14 @@ class _Line(NamedTuple):
         return max(len(self.text) - self.link_length, 1) / max(self.tags, 1)
 
     @property
-    def region(self) -> int:
-        return self.place.article or self.place.container
+    def region(self) -> Hashable:
+        """Text that lies right in a ``div`` is a paragraph, and belongs with those beside it."""
+        place = self.place
+        return place.article or (place.siblings if place.block == "div" else place.container)
 
 
 def _content(lines: Sequence[_Line]) -> list[_Line]:
-    """The regions that hold dense lines, with their title and the lines between them."""
+    """The regions that hold most dense text, with their title and the lines between them."""
     allowed = [line.is_candidate for line in lines]
     has_article = any(ok and line.place.article for line, ok in zip(lines, allowed))
     if has_article:
@@ -140,11 +153,15 @@ def _content(lines: Sequence[_Line]) -> list[_Line]:
         return []
 
     is_dense = dense_lines(np.array([line.ratio * ok for line, ok in zip(lines, allowed)]))
-    regions = {line.region for line, dense in zip(lines, is_dense) if dense}
-    candidates = [line for line, ok in zip(lines, allowed) if ok]
-    inside = [at for at, line in enumerate(candidates) if line.region in regions]
-    has_title = inside[0] > 0 and candidates[inside[0] - 1].place.block == "h1"
-    return candidates[inside[0] - has_title : inside[-1] + 1]
+    candidates = list(compress(lines, allowed))
+    dense = np.flatnonzero(is_dense[allowed])
+    weights: Counter[Hashable] = Counter()
+    for at in dense:
+        weights[candidates[at].region] += len(candidates[at].text)
+    least = LEAST_REGION_SHARE * max(weights.values())
+    inside = [at for at, line in enumerate(candidates) if weights[line.region] >= least]
+    titles = [at for at in range(inside[0] + 1) if candidates[at].place.block == "h1"]
+    return candidates[max(titles, default=inside[0]) : inside[-1] + 1]
 
 
 class _LineReader(HTMLParser):
@@ -182,7 +199,13 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             self._link_length += len(data.strip()) if place.is_link else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read ``<![`` as browsers do, as a comment; the parser's own way fails on unknown ones."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 
@@ -215,6 +238,7 @@ def _enter(outer: _Place, tag: str, attributes: dict[str, str | None], number: i
         tag=tag,
         block=tag if is_block else outer.block,
         container=number if tag in CONTAINERS else outer.container,
+        siblings=(outer.container, attributes.get("class")) if tag == "div" else outer.siblings,
         article=number if is_article else outer.article,
         is_link=outer.is_link or (tag == "a" and "href" in attributes),
         is_unread=outer.is_unread or is_hidden or tag in UNREAD_TAGS or is_marked and not is_block,
