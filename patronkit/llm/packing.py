@@ -11,6 +11,7 @@ or 1, for each token. A null mask means that every token bears loss.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
+from functools import cached_property
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from patronkit.llm.batches import map_texts, once_per_worker
 from patronkit.llm.vocabulary import (
@@ -33,6 +35,7 @@ from patronkit.llm.vocabulary import (
 
 POOL_SIZE = 1024
 ROWS_PER_BATCH = 512
+LONGEST_QUICK_WORD = 10_000
 
 PIECE_COLUMNS = """
     start bigint, length bigint, loss_tokens bigint, example_tokens bigint, sequence_id bigint,
@@ -127,14 +130,18 @@ def _filled(byte: int, length: Column) -> Column:
 
 
 def _token_ids(spark: SparkSession, tokenizer_json: str, text: str) -> Column:
-    encoder = once_per_worker(spark, tokenizer_json, lambda spec: _Encoder(Vocabulary(spec)))
+    encoder = once_per_worker(spark, tokenizer_json, _Encoder)
     return map_texts(text, lambda texts: list(map(encoder().encode, texts.to_pylist())), "binary")
 
 
 class _Encoder:
-    """Gives the ids of the ``tokenizers`` library, by the much faster merges of ``tiktoken``."""
+    """Gives the ids of the ``tokenizers`` library, by the much faster merges of ``tiktoken``.
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    Those fail on an endless run of characters, which therefore goes to the library itself.
+    """
+
+    def __init__(self, tokenizer_json: str) -> None:
+        vocabulary = Vocabulary(tokenizer_json)
         made = [vocabulary.ids[left + right] for left, right in vocabulary.merges]
         if vocabulary.word_end or vocabulary.pattern != BYTE_LEVEL_PATTERN or made != sorted(made):
             raise ValueError("packing needs a byte-level vocabulary numbered in merge order")
@@ -143,11 +150,20 @@ class _Encoder:
             for token, token_id in vocabulary.ids.items()
             if token not in vocabulary.specials
         }
-        merge = tiktoken.Encoding(
+        self._quick = tiktoken.Encoding(
             "packing", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-        self._vocabulary = vocabulary
-        self._ordinary = word_by_word(lambda text: packed(merge(text)))
+        )
+        self._json, self._vocabulary = tokenizer_json, vocabulary
+        self._ordinary = word_by_word(self._word_ids)
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._json)
+
+    def _word_ids(self, word: str) -> bytes:
+        if len(word) > LONGEST_QUICK_WORD:
+            return packed(self._library.encode(word, add_special_tokens=False).ids)
+        return packed(self._quick.encode_ordinary(word))
 
     def encode(self, text: str) -> bytes:
         normalise = self._vocabulary.normalise
