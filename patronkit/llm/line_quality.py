@@ -71,7 +71,7 @@ def fit_line_model(
     penalty: float = 0.1,
     seed: int = DEFAULT_SEED,
 ) -> LineModel:
-    """Learn from at most ``max_training_rows`` random labelled documents, and as many runs of lines.
+    """Learn from at most ``max_training_rows`` labelled documents, and as many runs of lines.
 
     Labels other than 0 and 1, and those without a document, are ignored. A document with both
     labels is learned as both. Without any label, every line is good with probability one half.

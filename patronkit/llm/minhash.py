@@ -156,8 +156,8 @@ def _keepers(docs: DataFrame, settings: MinHashSettings, id_column: str, text: s
     """Each row's ``address`` and ``n_shingles``, and the least address of its component."""
     sketcher = Sketcher(settings)
     texts = docs.select(_address(id_column, text), F.col(text).alias("text"))
-    sketched = texts.select("address", map_texts("text", sketcher.sketches, _SKETCH_TYPE).alias("s"))
-    rows = store(sketched.select("address", "s.*"))
+    sketch = map_texts("text", sketcher.sketches, _SKETCH_TYPE)
+    rows = store(texts.withColumn("sketch", sketch).select("address", "sketch.*"))
     nodes = store(
         rows.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles")
@@ -309,7 +309,9 @@ class _TileLinker:
         order = np.argsort(-collisions)
         return met[order[collisions[order] >= self._min_collisions]]
 
-    def _connect(self, probe: int, matches: np.ndarray, sets: "_SetTable", roots: np.ndarray) -> None:
+    def _connect(
+        self, probe: int, matches: np.ndarray, sets: "_SetTable", roots: np.ndarray
+    ) -> None:
         """Confirm matches in growing batches, since one link settles its whole component."""
         batch = 1
         while len(matches):

@@ -87,7 +87,8 @@ def near_duplicate_vectors(
     points = store(
         rows.where(F.col("content").isNotNull())
         .groupBy("space", "content")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(F.min("id"), F.count("*"), F.first("vector"))
+        .toDF("space", "content", "id", "copies", "vector")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -106,16 +107,19 @@ def near_duplicate_vectors(
 def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame, float]:
     """The final neighbour lists, pairs that span all links seen, and the audited recall."""
     true_links = _audit(points, settings)
-    steps = [store(_leaf_proposals(points, 0, settings.first_projections, settings))]
-    graph = _best_neighbours(steps[0].withColumn("step", F.lit(0)), settings)
     compare = partial(_propose, settings=settings)
-    recall = 0.0
-    for step in range(1, settings.max_steps + 1):
-        local = _neighbourhoods(graph, step, settings).join(points.select(*_POINT), "node")
-        leaves = _leaf_proposals(points, step, settings.projections_per_step, settings)
-        steps.append(store(map_groups(local, ["pivot"], compare, _PROPOSALS).union(leaves)))
+    steps, graph = [], None
+    for step in range(settings.max_steps + 1):
+        if graph is None:
+            proposals = _leaf_proposals(points, step, settings.first_projections, settings)
+        else:
+            local = _neighbourhoods(graph, step, settings).join(points.select(*_POINT), "node")
+            leaves = _leaf_proposals(points, step, settings.projections_per_step, settings)
+            proposals = map_groups(local, ["pivot"], compare, _PROPOSALS).union(leaves)
+        steps.append(store(proposals))
         offered = steps[-1].withColumn("step", F.lit(step))
-        graph = _best_neighbours(graph.select(*offered.columns).union(offered), settings)
+        known = offered if graph is None else graph.select(*offered.columns).union(offered)
+        graph = _best_neighbours(known, settings)
         recall, is_settled = _progress(graph, step, true_links, settings)
         if is_settled and recall >= settings.recall:
             break
@@ -254,7 +258,7 @@ def _audit(points: DataFrame, settings: DescentSettings) -> dict[int, int]:
                     links = (is_link & (nodes[:, None] != block["node"].to_numpy())).sum(axis=1)
                     yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
-    counts = points.select("space", "node", "vector").mapInArrow(count_links, "node long, links long")
+    counts = points.select(*sample.column_names).mapInArrow(count_links, "node long, links long")
     return dict(counts.groupBy("node").sum("links").collect())
 
 

@@ -224,8 +224,7 @@ def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
 
     def twins(ordered: Column) -> Column:
         return F.filter(
-            ordered,
-            lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
+            ordered, lambda entry, i: key(entry).isin([key(F.get(ordered, i + d)) for d in (-1, 1)])
         )
 
     return bind(F.sort_array(entries), twins)

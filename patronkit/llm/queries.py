@@ -72,10 +72,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with hashes of its ids and of their decoding."""
     tokenizer = read_tokenizer(WORD_TOKENIZER)
     coded = bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer)
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
