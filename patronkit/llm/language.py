@@ -51,10 +51,10 @@ class LanguageModel:
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``language``, a struct of the predicted ``code`` and a ``score`` in [0, 1].
 
-        The score is that language's share of the positive regression outputs. A text that is null
-        or has no letter is ``und`` with score 0, as is every text if nothing was learned. Ties go
-        to the first code in sort order, rows are judged one by one, and an existing ``language``
-        column is replaced.
+        The score is that language's regression output: about 1 for typical text, 0.5 for an even
+        mix of two languages, and near 0 for an unknown one. A text that is null or has no letter is
+        ``und`` with score 0, as is every text if nothing was learned. Ties go to the first code in
+        sort order, rows are judged one by one, and an existing ``language`` column is replaced.
         """
         languages, weights = self.languages, docs.sparkSession.sparkContext.broadcast(self.weights)
         prediction = map_texts(
@@ -65,7 +65,7 @@ class LanguageModel:
         return docs.withColumn("language", prediction)
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.5, text: str = "text"
+        self, docs: DataFrame, min_score: float = 0.3, text: str = "text"
     ) -> DataFrame:
         """The rows, unchanged, that are in a learned language with at least ``min_score``."""
         judged = self.identify(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
@@ -164,8 +164,7 @@ def _predict(
     outputs = np.zeros((len(texts), len(languages)))
     for owners, shares, scores in _products(texts, weights):
         np.add.at(outputs, owners, scores * shares[:, None])
-    support = outputs.clip(min=1e-9)
-    confidence = support.max(axis=1) / support.sum(axis=1)
+    confidence = outputs.max(axis=1).clip(0, 1)
     return [
         (languages[best], score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
         for text, best, score in zip(texts, outputs.argmax(axis=1), confidence)

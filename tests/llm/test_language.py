@@ -74,7 +74,9 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_the_filter_keeps_rows_unchanged_and_repeats_repeated(spark, model):
-    docs = with_clashing(documents(spark, [prose(5, 30, SOUNDS["bb"]), None, "42"]), "language row")
+    mixed = f"{prose(5, 30, SOUNDS['aa'])} {prose(5, 20, SOUNDS['bb'])}"
+    unknown = prose(6, 50, "κα λο με ρι στο νυ".split())
+    docs = with_clashing(documents(spark, [mixed, unknown, None, "42"]), "language row")
     kept = model.keep_identified(docs.union(docs))
     assert kept.collect() == 2 * docs.where("doc_id = 0").collect()
     assert kept.columns == docs.columns
