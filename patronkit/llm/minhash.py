@@ -216,6 +216,10 @@ def _own_block() -> Column:
     return F.pmod(F.xxhash64("node"), F.col("blocks"))
 
 
+def _every_block(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
 def _cell_members(postings: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The postings of cells with two or more nodes, with the cell's ``blocks`` and ``anchor``."""
     cells = (
@@ -228,8 +232,8 @@ def _cell_members(postings: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _anchored_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block of each cell. The cell's anchor is in all of them."""
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(F.col("node") == F.col("anchor"), every_block).otherwise(F.array(_own_block()))
+    is_anchor = F.col("node") == F.col("anchor")
+    tiles = F.when(is_anchor, _every_block("blocks")).otherwise(F.array(_own_block()))
     return members.select(
         "cell", F.explode(tiles).alias("tile"), "node", F.col("node").alias("root"), "prefix"
     )
@@ -250,20 +254,18 @@ def _open_block_pairs(members: DataFrame, settings: MinHashSettings) -> DataFram
     placed = salted_join(members, heavy, ["cell", "root"], "left").fillna(_MIXED, ["part"])
     placed = store(salted_join(placed, parts, ["cell", "part"]).withColumn("block", _own_block()))
 
-    blocks = placed.select("cell", F.struct("part", "block").alias("one")).distinct()
-    one, other = F.col("one"), F.col("other")
-    is_open = (one <= other) & ((one["part"] != other["part"]) | (one["part"] == _MIXED))
-    sides = (
-        blocks.join(blocks.toDF("cell", "other"), "cell")
-        .where(is_open)
-        .select(
-            "cell",
-            F.xxhash64(one, other).alias("tile"),
-            F.inline(F.array_distinct(F.array(one, other))),
-        )
+    one, other = F.struct("part", "block"), F.struct("other_part", "other_block")
+    partners = (
+        parts.join(parts.toDF("cell", "other_part", "other_blocks"), "cell")
+        .where((F.col("part") != F.col("other_part")) | (F.col("part") == _MIXED))
+        .drop("blocks")
+    )
+    return (
+        salted_join(placed, store(partners), ["cell", "part"])
+        .withColumn("other_block", F.explode(_every_block("other_blocks")))
+        .withColumn("tile", F.xxhash64(F.sort_array(F.array(*map(F.xxhash64, (one, other))))))
+        .select("cell", "tile", "node", "root", "prefix")
     )
-    tiles = placed.join(sides, ["cell", "part", "block"])
-    return tiles.select("cell", "tile", "node", "root", "prefix")
 
 
 def _link_tiles(tiles: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
