@@ -6,11 +6,13 @@
    few new projections are added. Every node keeps the best that it has met.
 3. A list that is full of links may be hiding more, so it doubles, up to ``max_neighbours``.
 4. Steps go on until they stop finding links and a brute-force audit shows the wanted recall.
-5. Where a list is still full, the links in its component are counted exactly, block by block. They
-   are never listed, so a huge group of near copies does not become a table of pairs.
+5. Where a list is still full, the links in its component are counted exactly: by the triangle
+   inequality in its core, and block by block around it. They are never listed, so a huge group of
+   near copies does not become a table of pairs.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,8 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronkit.functions.randomness import DEFAULT_SEED, random_key
+from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
 from patronkit.llm.graph import connected_components, with_root
+from patronkit.operators.blocks import vector_mean
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
 
@@ -33,6 +37,7 @@ SETTLED_SHARE = 0.001
 
 # A row without a cosine is no neighbour: it says that links connect the two nodes.
 _PROPOSALS = "node bigint, other bigint, other_copies bigint, cosine double"
+_ROUNDING = 1e-9
 _POINT = ("node", "copies", "vector")
 
 log = logging.getLogger(__name__)
@@ -299,17 +304,26 @@ def _link_counts(
     components = rooted.groupBy("root").agg(
         F.min("id").alias("component_id"),
         (F.max("links") >= settings.max_neighbours).alias("is_saturated"),
-        F.ceil(F.count("*") / settings.block_size).alias("blocks"),
     )
     nodes = store(salted_join(rooted, components, ["root"]))
-    crowded = nodes.where("is_saturated").select("node", "root", "blocks")
-    counted = _count_in_blocks(crowded.join(points.select(*_POINT), "node"), settings)
+    crowded = store(nodes.where("is_saturated").select("node", "root").join(points, "node"))
+    counted = _count_in_blocks(_with_core(crowded, settings), settings)
     n_links = F.coalesce("counted", "listed", F.lit(0)) + F.col("copies") - 1
     return nodes.join(counted, "node", "left").select(
         "content", n_links.alias("n_links"), "component_id"
     )
 
 
+def _with_core(members: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Mark those within half the linking angle of their component's centre; they are all linked."""
+    direction = unit_length(F.col("vector").cast("array<double>"))
+    centres = members.groupBy("root").agg(vector_mean(direction).alias("centre"))
+    least = math.cos(math.acos(settings.threshold) / 2) + _ROUNDING
+    is_core = F.coalesce(cosine(direction, F.col("centre")) >= least, F.lit(False))
+    centred = salted_join(members, centres, ["root"])
+    return store(centred.select("root", *_POINT, is_core.alias("is_core")))
+
+
 def _count_in_blocks(members: DataFrame, settings: DescentSettings) -> DataFrame:
     """``(node, counted)``: the exact number of rows of other nodes that each member links with."""
 
@@ -321,10 +335,25 @@ def _count_in_blocks(members: DataFrame, settings: DescentSettings) -> DataFrame
             is_link &= block[:, None] != block
         return tile["node"].to_numpy(), is_link @ tile["copies"].to_numpy()
 
+    is_core, outer, core = F.col("is_core"), F.col("outer_blocks"), F.col("core_blocks")
+    layouts = members.groupBy("root").agg(
+        F.ceil(F.count_if(~is_core) / settings.block_size).alias("outer_blocks"),
+        F.ceil(F.count_if(is_core) / settings.block_size).alias("core_blocks"),
+        F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
+    )
+    placed = salted_join(members, layouts, ["root"])
+
+    # The outer blocks come first. They meet every block, and core blocks meet only them.
+    draw = F.xxhash64("node")
+    block = F.when(is_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_core, outer).otherwise(outer + core)
     tiles = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed.where(outer > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    counts = map_groups(tiles, ["root", "low", "high"], count, "node bigint, links bigint")
-    return counts.groupBy("node").agg(F.sum("links").alias("counted"))
+    keys = ["root", "low", "high"]
+    counts = map_groups(tiles.select(*keys, "block", *_POINT), keys, count, "node long, links long")
+    in_core = placed.where(is_core).select("node", F.col("core_rows") - F.col("copies"))
+    return counts.union(in_core).groupBy("node").agg(F.sum("links").alias("counted"))

@@ -34,6 +34,7 @@ def test_groups_larger_than_any_list_are_counted_exactly(spark):
     draws = np.random.default_rng(0)
     sizes = [600, 40, 20, 9, 5] + [2] * 100 + [1] * 600
     groups = [draws.normal(size=32) + draws.normal(0, 0.11, (size, 32)) for size in sizes]
+    groups.append(draws.normal(size=32) + draws.normal(0, 0.01, (250, 32)))
     angles = np.arange(20)[:, None] * 0.15
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     matrix = draws.permutation(np.vstack([*groups, chain, groups[0][:1].repeat(300, axis=0)]))
