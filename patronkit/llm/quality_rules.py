@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.arrays import bind
-from patronkit.runtime import collect_at_most, store
+from patronkit.runtime import collect_at_most, materialize
 
 BAD, ABSTAIN, GOOD = VOTES = range(3)
 MAX_VOTE_PATTERNS = 3**11
@@ -113,7 +113,7 @@ def assess(
         # A generator computes the struct once, however many of its fields are used later.
         F.inline(F.array(text_statistics(F.coalesce(text, F.lit(""))))),
     )
-    voted = store(measured.withColumn("votes", F.array(*(rule.vote() for rule in rules))))
+    voted = materialize(measured.withColumn("votes", F.array(*(rule.vote() for rule in rules))))
     patterns = collect_at_most(voted.groupBy("votes").count(), MAX_VOTE_PATTERNS, "the vote table")
     model = fit_label_model({tuple(votes): count for votes, count in sorted(patterns)}, len(rules))
 

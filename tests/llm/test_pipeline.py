@@ -53,3 +53,13 @@ def test_the_sample_corpus_loses_its_junk_and_copies(spark, untidy_dir):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, tmp_path):
+    left_over = small_frame(spark, [(1, "left over", "aa", None, 9)], DOCUMENTS)
+    for name, _ in corpus_pipeline.STAGES[:3]:
+        left_over.write.parquet(f"{tmp_path}/{name}/attempt-1")
+    (tmp_path / "pii" / "attempt-1").mkdir(parents=True)
+    pieces = corpus_pipeline.run_into(spark, small_dir, str(tmp_path)).collect()
+    assert [(piece.doc_id, piece.length) for piece in pieces] == [(1, 3)]
+    assert (tmp_path / "pii" / "attempt-2" / "_SUCCESS").exists()

@@ -70,7 +70,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_no_python_runs_in_tasks(spark, monkeypatch, capsys):
-    monkeypatch.setattr(quality_rules, "store", lambda df: df)
+    monkeypatch.setattr(quality_rules, "materialize", lambda df: df)
     quality_rules.assess(documents(spark, ["some text"])).explain()
     plan = capsys.readouterr().out
     assert "regexp_extract_all" in plan and "Python" not in plan and "Arrow" not in plan
