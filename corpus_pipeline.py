@@ -5,6 +5,8 @@ last return the columns that they were given. Null and empty texts go in the fir
 rows in the third, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from patronkit.llm.minhash import drop_near_duplicates
 from patronkit.llm.pii import redact
 from patronkit.llm.quality_rules import keep_good
 from patronkit.llm.queries import pack_documents, read_corpus_table
-from patronkit.runtime import spread, store
+from patronkit.locations import Location
+from patronkit.runtime import scratch_path, spread
+from patronkit.session import build_session
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +54,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing results on as Parquet in the shared folder."""
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages to ``documents``, and write each result as Parquet under ``output``.
+
+    A stage that has finished there is not run again, so a job that stopped resumes where it was.
+    Every attempt at a stage gets a folder of its own, so nothing is ever overwritten.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        attempts = Location(spark, f"{output}/{name}")
+        if not any(attempts.find("*/_SUCCESS")):
+            number = len(list(attempts.find("*"))) + 1
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}/attempt-{number}")
+        finished = next(attempts.find("*/_SUCCESS")).removesuffix("/_SUCCESS")
+        docs = spark.read.parquet(f"{output}/{name}/{finished}")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed pieces of ``documents``, by way of a new scratch folder."""
+    return run_into(spark, sf_dir, scratch_path(spark, "corpus-pipeline"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run_into.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    args = parser.parse_args()
+    run_into(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
