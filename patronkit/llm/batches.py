@@ -1,5 +1,6 @@
 """Running Python over texts and groups in Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -110,6 +111,8 @@ def once_per_worker(
     def built() -> Built:
         slot = shared.value
         if "built" not in slot:
+            # What was built for an earlier job may still be held by its own reference cycles.
+            gc.collect()
             slot["built"] = build(slot["data"])
         return slot["built"]
 

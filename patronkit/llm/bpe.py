@@ -7,13 +7,13 @@ and forgotten, however long the word or the text.
 """
 
 import codecs
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.llm.batches import bounded_slices, map_texts, once_per_worker
@@ -35,13 +35,10 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFram
     The ids equal those of the ``tokenizers`` library without added special tokens. A null or empty
     text has no ids. Rows are encoded one by one, so repeated rows repeat and none are added.
     """
-    encoder = once_per_worker(
-        docs.sparkSession, tokenizer_json, lambda spec: StreamingEncoder(Vocabulary(spec))
-    )
+    encoder = _shared_encoder(docs.sparkSession, tokenizer_json)
 
     def encode_texts(texts: pa.Array) -> list[np.ndarray]:
-        streams = (encoder().encode(_chunks(whole)) for whole in texts.to_pylist())
-        return [np.frombuffer(b"".join(stream), "<i4") for stream in streams]
+        return list(map(encoder().ids_of, texts.to_pylist()))
 
     return docs.withColumn("token_ids", map_texts(text, encode_texts, "array<int>"))
 
@@ -55,21 +52,42 @@ def decode(
     spaces between them; ``readable`` gives the words instead. Null and unknown ids are skipped, a
     null list gives an empty text, and bytes that are not UTF-8 become U+FFFD.
     """
-    decoder = once_per_worker(
-        rows.sparkSession, tokenizer_json, lambda spec: StreamingDecoder(Vocabulary(spec), readable)
-    )
+    decoder = _shared_decoder(rows.sparkSession, tokenizer_json, readable)
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for lists in bounded_slices(batch, batch.value_lengths()):
                 known = (row.values.drop_null().to_numpy() for row in lists)
-                texts = ["".join(decoder().decode(_chunks(row))) for row in known]
-                yield pa.array(texts, pa.string())
+                yield pa.array(map(decoder().text_of, known), pa.string())
 
     return rows.withColumn("decoded", decode_ids(F.coalesce(ids, F.array().cast("array<int>"))))
 
 
+def round_trip(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
+    """What ``encode`` and then ``decode`` give, with one Python worker per task instead of two."""
+    encoder = _shared_encoder(docs.sparkSession, tokenizer_json)
+    decoder = _shared_decoder(docs.sparkSession, tokenizer_json, readable=False)
+
+    def there_and_back(texts: pa.Array) -> list[tuple[np.ndarray, str]]:
+        return [(ids, decoder().text_of(ids)) for ids in map(encoder().ids_of, texts.to_pylist())]
+
+    both = map_texts(text, there_and_back, "struct<ids: array<int>, text: string>")
+    return docs.withColumn("token_ids", both).withColumns(
+        {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text")}
+    )
+
+
+def _shared_encoder(spark: SparkSession, spec: str) -> Callable[[], "StreamingEncoder"]:
+    return once_per_worker(spark, spec, lambda sent: StreamingEncoder(Vocabulary(sent)))
+
+
+def _shared_decoder(
+    spark: SparkSession, spec: str, readable: bool
+) -> Callable[[], "StreamingDecoder"]:
+    return once_per_worker(spark, spec, lambda sent: StreamingDecoder(Vocabulary(sent), readable))
+
+
 def _chunks(values: Sequence) -> Iterator[Sequence]:
     return (values[start : start + CHUNK] for start in range(0, len(values), CHUNK))
 
@@ -157,6 +175,10 @@ class StreamingEncoder:
             lambda text: b"".join(map(self._piece_ids.__getitem__, self._pieces.findall(text)))
         )
 
+    def ids_of(self, text: str) -> np.ndarray:
+        """All ids of a text that is at hand."""
+        return np.frombuffer(b"".join(self.encode(_chunks(text))), "<i4")
+
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Runs of packed ids, each as soon as no later text can change it."""
         normalise = self._vocabulary.normalise
@@ -220,6 +242,10 @@ class StreamingDecoder:
             is_spaced = self._owes_spaces and (ends_word or not as_bytes)
             self._bytes[token_id] = body + b" " * is_spaced
 
+    def text_of(self, ids: np.ndarray) -> str:
+        """The whole text of ids that are at hand."""
+        return "".join(self.decode(_chunks(ids)))
+
     def decode(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         """The text, as far as each chunk completes it."""
         characters = codecs.getincrementaldecoder("utf-8")(errors="replace")

@@ -70,8 +70,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with hashes of its ids and of their decoding."""
-    tokenizer = read_tokenizer(WORD_TOKENIZER)
-    coded = bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer)
+    coded = bpe.round_trip(_documents(spark, data_dir), read_tokenizer(WORD_TOKENIZER))
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",

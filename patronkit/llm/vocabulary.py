@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED_WORD = 40
 
 # How the format's ByteLevel step splits text when it is not given a pattern.

@@ -93,6 +93,7 @@ def test_byte_level_texts_survive_the_round_trip(spark):
     rows = bpe.decode(bpe.encode(docs.union(docs), spec), spec).collect()
     assert len(rows) == 2 * len(AWKWARD_TEXTS)
     assert all(row.decoded == (row.text or "") for row in rows)
+    assert bpe.round_trip(docs.union(docs), spec).collect() == rows
     assert bpe.decode(bpe.encode(documents(spark, []), spec), spec).collect() == []
 
 
