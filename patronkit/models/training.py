@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.operators.blocks import vector_width, with_ml_vectors
-from patronkit.runtime import CONCURRENT_JOBS, materialize, task_count
+from patronkit.runtime import materialize, task_count
 
 # A task is worth its fixed cost from so many rows on, or from so many feature values.
 LEAST_ROWS_PER_TASK = 40_000
-LEAST_VALUES_PER_TASK = 3_000_000
-SIDE_BY_SIDE_FACTOR = 4
+LEAST_VALUES_PER_TASK = 12_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them.
-
-    ``concurrent_fits`` is how many fits on these rows it takes to keep all cores busy.
-    """
+    """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them."""
 
     rows: DataFrame
-    concurrent_fits: int
     size: int
     width: int
     least_label: float
@@ -30,13 +25,12 @@ class TrainingSet:
     mean_label: float
 
     @classmethod
-    def of(cls, examples: DataFrame, key: str, side_by_side: bool = False) -> "TrainingSet":
+    def of(cls, examples: DataFrame, key: str) -> "TrainingSet":
         """Lay out examples, which are read twice and so should be cheap to compute.
 
-        Their order is fixed by ``key``, so that a seed gives the same model for any input order.
-        A set that is used ``side_by_side`` with others need not fill the cores by itself.
+        Their partitions and order follow from the rows alone, so a seed gives the same model for
+        any input order and on any cluster.
         """
-        spark = examples.sparkSession
         facts = examples.agg(
             F.count("*"),
             F.max(vector_width(examples, "features")),
@@ -46,21 +40,16 @@ class TrainingSet:
         ).first()
         size, width, *label_facts = (fact or 0 for fact in facts)
 
-        values_per_task = LEAST_VALUES_PER_TASK * (SIDE_BY_SIDE_FACTOR if side_by_side else 1)
         tasks = max(
-            task_count(spark, size, LEAST_ROWS_PER_TASK),
-            task_count(spark, size * width, values_per_task),
+            task_count(size, LEAST_ROWS_PER_TASK), task_count(size * width, LEAST_VALUES_PER_TASK)
         )
-        spare = spark.sparkContext.defaultParallelism // tasks
-        concurrent_fits = 1 if side_by_side else min(max(spare, 1), CONCURRENT_JOBS)
         arranged = (
             examples.select(key, "label", "features")
             .repartition(tasks, key)
             .sortWithinPartitions(key, "label", "features")
             .drop(key)
         )
-        rows = materialize(with_ml_vectors(arranged, "features"))
-        return cls(rows, concurrent_fits, size, width, *label_facts)
+        return cls(materialize(with_ml_vectors(arranged, "features")), size, width, *label_facts)
 
     @property
     def is_learnable(self) -> bool:

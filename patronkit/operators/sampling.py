@@ -45,6 +45,19 @@ def holdout_split(
     return df.withColumn("split_name", F.when(segment == 0, "test").otherwise("train"))
 
 
+def validation_split(
+    df: DataFrame, key: str, held_out_share: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like ``holdout_split``, with half of the held-out rows, rounded down, in ``validation``."""
+
+    def cuts(rows: int) -> list[int]:
+        (held_out,) = _holdout_cut(held_out_share)(rows)
+        return [held_out // 2, held_out]
+
+    segment = segment_by_rank(df, random_key(seed, "holdout", key), cuts)
+    return df.withColumn("split_name", F.lit(["validation", "test", "train"])[segment])
+
+
 def repeated_holdouts(
     df: DataFrame, key: str, splits: int, test_share: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -112,6 +125,11 @@ def draw_per_class(
     return df.where(segment_by_rank(df, draw, lambda _: [rows], by=F.col(label)) == 0)
 
 
+def draw_at_most(df: DataFrame, key: str, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A random ``rows`` rows, or all of a smaller table. They stay where they are."""
+    return df.where(segment_by_rank(df, random_key(seed, "bound", key), lambda _: [rows]) == 0)
+
+
 def draw_rows(df: DataFrame, key: str, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A small random sample of at most ``rows`` rows, in random order."""
     return df.orderBy(random_key(seed, "sample", key)).limit(rows)

@@ -5,7 +5,6 @@ import math
 import shutil
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +23,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+SMALL_TASKS = 16
 LARGEST_TASK_FACTOR = 32
 
 _folder_lock = threading.Lock()
@@ -49,8 +49,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there goes when Spark exits."""
+    return f"{Location(spark, shared_folder(spark)).new_temporary_folder()}/{label}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,10 +65,9 @@ def store(df: DataFrame) -> DataFrame:
     That suits tokens and weights: they take a small fraction of the space of checkpointed rows, and
     a pass that needs only ids or labels reads only those.
     """
-    spark = df.sparkSession
-    path = f"{Location(spark, shared_folder(spark)).new_temporary_folder()}/table"
+    path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -117,12 +116,11 @@ def in_parallel(
         return [future.result() for future in pending]
 
 
-def task_count(spark: SparkSession, work: int, least_per_task: int) -> int:
+def task_count(work: int, least_per_task: int) -> int:
     """How many partitions suit the rows or values that an iterative fit scans again and again.
 
-    Every task has a fixed cost in every pass, so little work uses only some of the cores. Much work
-    uses more tasks than cores, so that no partition outgrows an executor's memory.
+    Every task has a fixed cost in every pass, so past a few tasks they grow, up to a size that an
+    executor holds with ease. The cluster plays no part, because learners draw by partition.
     """
     worthwhile = math.ceil(work / least_per_task)
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(worthwhile, cores), math.ceil(worthwhile / LARGEST_TASK_FACTOR), 1)
+    return max(min(worthwhile, SMALL_TASKS), math.ceil(worthwhile / LARGEST_TASK_FACTOR), 1)

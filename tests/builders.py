@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronkit.models.forests import ForestSettings
-from patronkit.runtime import small_frame
+from patronkit.runtime import shared_folder, small_frame
 from patronkit.sources.history import History
 from patronkit.sources.tables import SCHEMAS, table_path
 
@@ -61,6 +61,12 @@ def pandas_table(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def latest_scratch(spark: SparkSession, label: str) -> Path:
+    """The folder to which a report last wrote its by-products."""
+    folders = Path(shared_folder(spark).removeprefix("file:")).glob(f"*/{label}")
+    return max(folders, key=lambda folder: folder.stat().st_mtime)
+
+
 def read_report(folder: Path) -> pd.DataFrame:
     """A report that was written as CSV files."""
     parts = [pd.read_csv(file) for file in sorted(folder.glob("*.csv"))]

@@ -28,20 +28,31 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return sample_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def large_dir() -> str:
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def untidy_dir(data_dir: str) -> str:
     """The sample tables with extra nulls and repeats, where that copy exists."""
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    folder = sample_folder("odd")
     return folder if os.path.isdir(folder) else data_dir
 
 

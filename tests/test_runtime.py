@@ -21,10 +21,17 @@ class StandInContext:
 def test_the_configured_folder_is_used():
     settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
     session = SimpleNamespace(sparkContext=StandInContext("yarn"), conf=settings)
-    assert runtime.scratch_path(session, "job").startswith("hdfs:///shared/job-")
+    assert runtime.shared_folder(session) == "hdfs:///shared"
     assert session.sparkContext.folder == "hdfs:///shared/"
 
 
+def test_scratch_paths_are_fresh_shared_and_removed_at_exit(spark):
+    path, other = (runtime.scratch_path(spark, "job") for _ in range(2))
+    assert path != other and runtime.shared_folder(spark) in path
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
+    assert folder.getFileSystem(spark._jsc.hadoopConfiguration()).cancelDeleteOnExit(folder)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = SimpleNamespace(sparkContext=StandInContext("yarn"), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
