@@ -20,7 +20,7 @@ from patronkit.operators.blocks import (
     squared_distances,
     summarise,
 )
-from patronkit.operators.neighbours import nearest_centres, sample_matrix
+from patronkit.operators.neighbours import nearest_centre, sample_matrix
 from patronkit.runtime import cached, collect_at_most, task_count
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def find_modes(points: DataFrame, bandwidth: float) -> np.ndarray:
     extent of the data and not on its size. All seeds move together, one scan per move.
     """
     size, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    tasks = task_count(points.sparkSession, size, LEAST_ROWS_PER_TASK)
+    tasks = task_count(size, LEAST_ROWS_PER_TASK)
     with cached(points.select("vector").repartition(tasks)) as vectors:
         positions = _seeds(vectors, width, bandwidth)
         if bandwidth == 0:
@@ -82,7 +82,7 @@ def mean_shift_clusters(points: DataFrame, key: str) -> DataFrame:
     centre = constant(centres.tolist(), "array<array<double>>")[F.col("cluster_no")]
     return (
         points.withColumn("bandwidth", F.lit(bandwidth))
-        .withColumn("cluster_no", nearest_centres("vector", centres, 1)[0])
+        .withColumn("cluster_no", nearest_centre("vector", centres))
         .withColumn("centre", centre)
     )
 

@@ -26,6 +26,11 @@ Summary = TypeVar("Summary")
 BLOCK_VALUES = 4_000_000
 # How many partial summaries one task, or the final collect, merges.
 MERGE_FAN_IN = 16
+# The most numbers of all the partial summaries that meet in one place (512 MB).
+MERGED_VALUES = 64_000_000
+
+# Gathered rows are used at once, which is fastest in blocks that are so many times smaller.
+_CACHE_FACTOR = 32
 
 
 @dataclass(frozen=True)
@@ -40,8 +45,26 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.lengths)
 
-    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.entry_rows(), self.values * vector[self.indices], len(self))
+    def __getitem__(self, rows: np.ndarray | slice) -> "SparseRows":
+        entries = _ranges(self._starts()[rows], self.lengths[rows])
+        return SparseRows(
+            self.lengths[rows], self.indices[entries], self.values[entries], self.width
+        )
+
+    def __matmul__(self, table: np.ndarray) -> np.ndarray:
+        """Times a vector or matrix. Equal rows get exactly equal results."""
+        if table.ndim == 1:
+            return np.bincount(self.entry_rows(), self.values * table[self.indices], len(self))
+        starts, sums = self._starts(), np.zeros((len(self), table.shape[1]))
+        for length in np.unique(self.lengths[self.lengths > 0]):
+            alike = np.flatnonzero(self.lengths == length)
+            for part in row_slices(len(alike), length * table.shape[1] * _CACHE_FACTOR):
+                cells = starts[alike[part], None] + np.arange(length)
+                sums[alike[part]] = (self.values[cells][:, None] @ table[self.indices[cells]])[:, 0]
+        return sums
+
+    def _starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
 
     def entry_rows(self) -> np.ndarray:
         """The row that each entry belongs to."""
@@ -53,6 +76,49 @@ class SparseRows:
         matrix[self.entry_rows(), self.indices] = self.values
         return matrix
 
+    def leading_columns(self, width: int) -> "SparseRows":
+        """The first ``width`` columns."""
+        kept = self.indices < width
+        lengths = np.bincount(self.entry_rows()[kept], minlength=len(self))
+        return SparseRows(lengths, self.indices[kept], self.values[kept], width)
+
+    def transposed(self) -> "SparseRows":
+        """The columns as rows."""
+        order = np.argsort(self.indices, kind="stable")
+        lengths = np.bincount(self.indices, minlength=self.width)
+        return SparseRows(lengths, self.entry_rows()[order], self.values[order], len(self))
+
+    def squared_lengths(self) -> np.ndarray:
+        """Each row's dot product with itself."""
+        return np.bincount(self.entry_rows(), self.values**2, len(self))
+
+    def dots_with(self, other: "SparseRows") -> np.ndarray:
+        """Each row's dot product with each row of ``other``, from the columns that they share."""
+        order = np.argsort(other.indices, kind="stable")
+        columns, owners = other.indices[order], other.entry_rows()
+        dots = np.empty((len(self), len(other)))
+        for rows in row_slices(len(self), len(columns)):
+            some = self[rows]
+            first = np.searchsorted(columns, some.indices)
+            meetings = np.searchsorted(columns, some.indices, side="right") - first
+            met = order[_ranges(first, meetings)]
+            cells = np.repeat(some.entry_rows() * len(other), meetings) + owners[met]
+            products = np.repeat(some.values, meetings) * other.values[met]
+            dots[rows].flat = np.bincount(cells, products, len(some) * len(other))
+        return dots
+
+    def distances_to(self, other: "SparseRows") -> np.ndarray:
+        """Each row's Euclidean distance to the same row of ``other``."""
+        cells = [side.entry_rows() * self.width + side.indices for side in (self, other)]
+        filled, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
+        differences = np.bincount(cell_of, np.concatenate([self.values, -other.values]))
+        return np.bincount(filled // max(self.width, 1), differences**2, len(self)) ** 0.5
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
 
 def read_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray | SparseRows:
     """A non-empty Arrow column of dense vectors, or of sparse ones, plain or in MLlib's form."""
@@ -74,8 +140,10 @@ def read_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows.dense() if isinstance(rows, SparseRows) else rows
 
 
-def to_arrow(result: np.ndarray | dict[str, np.ndarray]) -> pa.Array:
+def to_arrow(result: pa.Array | np.ndarray | dict) -> pa.Array:
     """One value per row: a number from a vector, an array from a matrix, a struct from a dict."""
+    if isinstance(result, pa.Array):
+        return result
     if isinstance(result, dict):
         return pa.StructArray.from_arrays(list(map(to_arrow, result.values())), list(result))
     if result.ndim == 1:
@@ -122,13 +190,14 @@ def summarise(
     df: DataFrame,
     of_batch: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary] = add_parts,
-    fan_in: int = MERGE_FAN_IN,
+    values: int = 1,
 ) -> Summary | None:
     """Reduce a stored table to one summary of fixed size; ``None`` if it has no rows.
 
-    The tasks' summaries are merged in a tree, so no more than ``fan_in`` of them ever meet, however
-    many partitions there are.
+    The tasks' summaries are merged in a tree, so only a few of them ever meet, however many
+    partitions there are. The more ``values`` a summary holds, the fewer.
     """
+    fan_in = min(max(MERGED_VALUES // max(values, 1), 2), MERGE_FAN_IN)
 
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
         summaries = iter(summaries)
@@ -183,6 +252,11 @@ def vector_width(df: DataFrame, column: str) -> Column:
     return F.size(column) if is_dense(df, column) else F.col(column)["size"]
 
 
+def stored_entries(df: DataFrame, column: str) -> Column:
+    """How many numbers a dense or sparse vector holds."""
+    return F.size(column if is_dense(df, column) else F.col(column)["values"])
+
+
 def with_ml_vectors(df: DataFrame, column: str) -> DataFrame:
     """Turn a column of dense or sparse vectors into the type that MLlib takes."""
     if is_dense(df, column):

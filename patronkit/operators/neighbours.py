@@ -1,12 +1,17 @@
-"""Nearest neighbours of every row, without comparing all pairs.
+"""Nearest neighbours of every row, from the rows around it.
 
-Space is divided into cells around k-means centres, and a row looks for its neighbours in the cells
-nearest to it. How many cells that takes depends on the data, so it is measured: a sample of rows is
-searched exactly, and all rows then probe as many cells as that sample needed.
+Space is divided into small cells around k-means centres, and a row searches the cells nearest to it
+until it has seen a certain number of candidates. How many that takes depends on the data, so it is
+measured: a sample of rows is searched exactly, and all rows get the budget that this sample needed.
+
+Cells are grouped into districts. A vector is shuffled once to each district that it visits.
 """
 
+import logging
 import math
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,63 +21,60 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.randomness import DEFAULT_SEED, random_below, uniform
 from patronkit.operators.blocks import (
+    SparseRows,
     add_parts,
     map_batches,
     read_matrix,
+    read_vectors,
     row_slices,
     rows_per_block,
+    squared_distances,
+    stored_entries,
     summarise,
+    to_arrow,
     vector_width,
 )
 from patronkit.operators.joins import salted_join
 from patronkit.operators.sampling import draw_rows
-from patronkit.runtime import materialize, spread
+from patronkit.runtime import materialize, small_frame, task_count
+
+log = logging.getLogger(__name__)
+
+Vectors = np.ndarray | SparseRows
 
 DEFAULT_RECALL = 0.96
-CELL_ROWS = 2048
+DISTRICT_ROWS = 2048
+LEAST_DISTRICTS = 8
 CALIBRATION_ROWS = 512
 TRAINING_ROWS_PER_CELL = 64
 CENTRE_PASSES = 2
+# Every row sees at least so many candidates for each neighbour that it is to get.
+LEAST_CANDIDATES = 5
 
-# Up to this many nearest rows, repeated scans for the minimum beat sorting.
-_FEW = 16
-
-
-def closest(points: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the row numbers of its nearest candidates; earlier rows win ties."""
-    count = min(count, len(candidates))
-    # Distances come from dot products, which are only accurate near the origin.
-    origin = np.median(candidates[:_FEW], axis=0)
-    candidates = candidates - origin
-    half_squares = (candidates * candidates).sum(axis=1) / 2
-    found = np.empty((len(points), count), dtype=np.int32)
-    for rows in row_slices(len(points), len(candidates) * _FEW):
-        remoteness = half_squares - (points[rows] - origin) @ candidates.T
-        if count > _FEW:
-            found[rows] = np.argsort(remoteness, axis=1, kind="stable")[:, :count]
-            continue
-        for place in range(count):
-            found[rows, place] = nearest = remoteness.argmin(axis=1)
-            remoteness[np.arange(len(nearest)), nearest] = np.inf
-    return found
-
-
-def _closest_with_distances(
-    points: np.ndarray, candidates: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    found = closest(points, candidates, count)
-    distances = [np.linalg.norm(points - candidates[column], axis=1) for column in found.T]
-    return found, np.column_stack(distances)
+_PAIRS = "id bigint, neighbour_id bigint, euclidean_distance double"
 
 
-def nearest_centres(vector: Column | str, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres nearest to a vector, nearest first."""
+def remoteness(points: Vectors, candidates: Vectors) -> np.ndarray:
+    """The squared distance from each point to each candidate, good enough to rank them."""
+    if not isinstance(points, SparseRows):
+        # Distances come from dot products, which are only accurate near the origin.
+        origin = np.median(candidates[:16], axis=0)
+        return squared_distances(points - origin, candidates - origin)
+    if isinstance(candidates, SparseRows):
+        dots, squares = points.dots_with(candidates), candidates.squared_lengths()
+    else:
+        dots, squares = points @ np.ascontiguousarray(candidates.T), (candidates**2).sum(axis=1)
+    return points.squared_lengths()[:, None] + squares - 2 * dots
+
+
+def nearest_centre(vector: Column | str, centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a vector; the first one on a tie."""
 
     def of_batch(vectors: pa.Array) -> np.ndarray:
-        blocks = row_slices(len(vectors), centres.shape[1])
-        return np.vstack([closest(read_matrix(vectors[rows]), centres, count) for rows in blocks])
+        parts = [remoteness(block, centres).argmin(1) for block in _blocks(vectors, len(centres))]
+        return np.concatenate(parts).astype(np.int32)
 
-    return map_batches(vector, of_batch, "array<int>")
+    return map_batches(vector, of_batch, "int")
 
 
 def sample_matrix(df: DataFrame, key: str, vector: str, rows: int, seed: int) -> np.ndarray:
@@ -98,11 +100,24 @@ def nearest_neighbours(
     equal_vectors = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
     numbered = rows.withColumn("copy_no", F.row_number().over(equal_vectors))
     points = materialize(numbered.where(F.col("copy_no") <= count + 1))
-
-    size, copies, width = points.agg(
-        F.count("*"), F.max("copy_no"), F.max(vector_width(rows, "vector"))
+    size, copies, width, entries = points.agg(
+        F.count("*"),
+        F.max("copy_no"),
+        F.max(vector_width(rows, "vector")),
+        F.ceil(F.avg(stored_entries(rows, "vector"))),
     ).first()
-    pairs = _search(points.drop("copy_no"), size, width or 0, count, recall, seed)
+
+    pairs = small_frame(df.sparkSession, [], _PAIRS)
+    if size:
+        searched = points.drop("copy_no").repartition(task_count(size, DISTRICT_ROWS), "id")
+        cells = _Cells.fit(searched, size, width, entries, count, recall, seed)
+        placed = materialize(searched.withColumn("route", cells.route("vector")))
+        district_rows = max(size // len(cells.centres), DISTRICT_ROWS)
+        pairs = _search_districts(placed, min(2 * district_rows, rows_per_block(entries)), count)
+
+    by_distance = Window.partitionBy("id").orderBy("euclidean_distance", "neighbour_id")
+    pairs = pairs.withColumn("rank_no", F.row_number().over(by_distance))
+    pairs = pairs.where(F.col("rank_no") <= count)
     if copies == count + 1:
         pairs = pairs.unionByName(_neighbours_of_surplus_copies(rows, points, count))
     return pairs.select(F.col("id").alias(key), "rank_no", "neighbour_id", "euclidean_distance")
@@ -122,28 +137,86 @@ def _neighbours_of_surplus_copies(rows: DataFrame, points: DataFrame, count: int
     )
 
 
-def _search(
-    points: DataFrame, size: int, width: int, count: int, recall: float, seed: int
-) -> DataFrame:
-    # Past the square root, choosing a row's cells would cost more than searching them.
-    cell_count = max(min(size // CELL_ROWS, 2 * math.isqrt(size), rows_per_block(width)), 1)
-    if cell_count == 1:
-        placed = points.withColumn("cells", F.array(F.lit(0)))
-    else:
-        points = spread(points)
+def _blocks(vectors: pa.Array, compared_with: int) -> Iterator[Vectors]:
+    return (read_vectors(vectors[rows]) for rows in row_slices(len(vectors), compared_with))
+
+
+def _nearest(squares: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` least entries of each row, in no order, and the labels in their places."""
+    best = np.argpartition(squares, min(count, squares.shape[1]) - 1, axis=1)[:, :count]
+    labels = np.broadcast_to(labels, squares.shape)
+    return np.take_along_axis(squares, best, 1), np.take_along_axis(labels, best, 1)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The cells' centres and sizes, and the number of candidates after which a row stops."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    per_district: int
+    budget: int
+
+    @classmethod
+    def fit(
+        cls,
+        points: DataFrame,
+        size: int,
+        width: int,
+        entries: int,
+        count: int,
+        recall: float,
+        seed: int,
+    ) -> "_Cells":
+        # Past the square root, choosing a row's cells would cost more than searching them.
+        cell_count = min(2 * math.isqrt(size), size, rows_per_block(width))
         centres = _cell_centres(points, size, cell_count, seed)
-        probes = _probes_needed(points, centres, count, recall, seed)
-        placed = materialize(points.withColumn("cells", nearest_centres("vector", centres, probes)))
+        drawn = draw_rows(points, "id", min(CALIBRATION_ROWS, rows_per_block(entries)), seed + 1)
+        sample = read_vectors(drawn.select("vector").toArrow()["vector"])
+        sizes, cells_of_neighbours = _census(points, centres, sample, count)
+
+        seen = _seen_before(remoteness(sample, centres), sizes)
+        needed = np.append(np.take_along_axis(seen, cells_of_neighbours, 1), 0) + 1
+        budget = max(int(np.quantile(needed, recall, method="higher")), LEAST_CANDIDATES * count)
+        candidates = ((seen < budget) @ sizes).mean()
+        log.info("%d rows in %d cells; %.0f candidates per row", size, cell_count, candidates)
+        per_district = min(DISTRICT_ROWS * cell_count // size, cell_count // LEAST_DISTRICTS)
+        return cls(centres, sizes, max(per_district, 1), budget)
+
+    def route(self, vector: str) -> Column:
+        """A row's ``home`` and its ``visits``, each of them a ``district`` and ``cells`` there."""
+        centres, sizes, per_district, budget = vars(self).values()
+
+        def of_block(block: Vectors) -> pa.Array:
+            squares = remoteness(block, centres)
+            home = squares.argmin(axis=1)
+            rows, cells = np.nonzero(_seen_before(squares, sizes) < budget)
+            districts = cells // per_district
+            starts = np.flatnonzero(np.diff(rows * len(centres) + districts, prepend=-1))
+            listed = pa.ListArray.from_arrays(np.append(starts, len(cells)), pa.array(cells))
+            visits = to_arrow({"district": districts[starts], "cells": listed})
+            firsts = np.searchsorted(rows[starts], np.arange(len(block) + 1))
+            return to_arrow(
+                {
+                    "home": {"district": home // per_district, "cells": home[:, None]},
+                    "visits": pa.ListArray.from_arrays(firsts, visits),
+                }
+            )
 
-    visits = placed.select("id", "vector", F.posexplode("cells").alias("probe_no", "cell"))
-    block_rows = min(2 * max(size // cell_count, CELL_ROWS), rows_per_block(width))
-    by_distance = Window.partitionBy("id").orderBy("euclidean_distance", "neighbour_id")
-    return (
-        _search_cells(visits, block_rows, count + 1)
-        .where(F.col("id") != F.col("neighbour_id"))
-        .withColumn("rank_no", F.row_number().over(by_distance))
-        .where(F.col("rank_no") <= count)
-    )
+        stop = "struct<district: bigint, cells: array<bigint>>"
+        return map_batches(
+            vector,
+            lambda vectors: pa.concat_arrays(list(map(of_block, _blocks(vectors, len(centres))))),
+            f"struct<home: {stop}, visits: array<{stop}>>",
+        )
+
+
+def _seen_before(squares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each row and cell, how many rows live in the cells that are nearer to that row."""
+    order = np.argsort(squares, axis=1, kind="stable")
+    seen = np.empty_like(order)
+    np.put_along_axis(seen, order, np.cumsum(sizes[order], axis=1) - sizes[order], axis=1)
+    return seen
 
 
 def _cell_centres(points: DataFrame, size: int, cell_count: int, seed: int) -> np.ndarray:
@@ -152,15 +225,16 @@ def _cell_centres(points: DataFrame, size: int, cell_count: int, seed: int) -> n
     training_share = TRAINING_ROWS_PER_CELL * cell_count / size
     training = points.where(uniform(seed, "cells", "id") < training_share)
 
-    def totals(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = closest(block, centres, 1)[:, 0]
-        sums = np.zeros_like(centres)
-        np.add.at(sums, cells, block)
+    def totals(block: Vectors) -> tuple[np.ndarray, np.ndarray]:
+        cells, sums = remoteness(block, centres).argmin(axis=1), np.zeros_like(centres)
+        if isinstance(block, SparseRows):
+            np.add.at(sums, (cells[block.entry_rows()], block.indices), block.values)
+        else:
+            np.add.at(sums, cells, block)
         return sums, np.bincount(cells, minlength=cell_count)
 
     def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        blocks = row_slices(batch.num_rows, centres.shape[1])
-        return reduce(add_parts, (totals(read_matrix(batch["vector"][rows])) for rows in blocks))
+        return reduce(add_parts, map(totals, _blocks(batch["vector"], cell_count)))
 
     for _ in range(CENTRE_PASSES):
         sums, members = summarise(training, of_batch)
@@ -168,78 +242,77 @@ def _cell_centres(points: DataFrame, size: int, cell_count: int, seed: int) -> n
     return centres
 
 
-def _probes_needed(
-    points: DataFrame, centres: np.ndarray, count: int, recall: float, seed: int
-) -> int:
-    """How many of a row's nearest cells hold the share ``recall`` of the true neighbours."""
-    width = centres.shape[1]
-    sample_size = min(CALIBRATION_ROWS, rows_per_block(width))
-    sample = sample_matrix(points, "id", "vector", sample_size, seed + 1)
+def _census(
+    points: DataFrame, centres: np.ndarray, sample: Vectors, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The size of every cell, and the cells of each sampled row's true nearest neighbours."""
 
-    def nearest_in(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, distances = _closest_with_distances(sample, block, count + 1)
-        return distances, closest(block, centres, 1)[:, 0][found]
+    def of_block(block: Vectors) -> tuple[np.ndarray, ...]:
+        cells = remoteness(block, centres).argmin(axis=1)
+        nearest = _nearest(remoteness(sample, block), cells, count + 1)
+        return np.bincount(cells, minlength=len(centres)), *nearest
 
-    def keep_nearest(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
-        distances, cells = map(np.hstack, zip(left, right))
-        order = np.lexsort((cells, distances))[:, : count + 1]
-        return np.take_along_axis(distances, order, 1), np.take_along_axis(cells, order, 1)
+    def merge(left: tuple, right: tuple) -> tuple[np.ndarray, ...]:
+        squares, cells = map(np.hstack, zip(left[1:], right[1:]))
+        return left[0] + right[0], *_nearest(squares, cells, count + 1)
 
-    def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        blocks = (read_matrix(batch["vector"][rows]) for rows in row_slices(batch.num_rows, width))
-        return reduce(keep_nearest, map(nearest_in, blocks))
+    def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        return reduce(merge, map(of_block, _blocks(batch["vector"], len(centres) + len(sample))))
 
-    _, cells_of_neighbours = summarise(points, of_batch, keep_nearest)
-    needed = []
-    for point, cells in zip(sample, cells_of_neighbours[:, 1:]):
-        distances = np.linalg.norm(centres - point, axis=1)
-        needed += [np.count_nonzero(distances <= distances[cell]) for cell in cells]
-    return int(np.quantile(needed, recall, method="higher"))
+    sizes, squares, cells = summarise(points.sortWithinPartitions("id"), of_batch, merge)
+    # The nearest of all is the sampled row itself.
+    return sizes, np.take_along_axis(cells, np.argsort(squares, axis=1)[:, 1:], 1)
 
 
-def _search_cells(visits: DataFrame, block_rows: int, count: int) -> DataFrame:
-    """The nearest members of a cell for each of its visitors. A member's first visit is its home.
+def _search_districts(placed: DataFrame, block_rows: int, count: int) -> DataFrame:
+    """For each visitor of a district, the nearest of the members in the cells that it probes.
 
-    A crowded cell is cut into blocks of members and blocks of visitors, and each pair of blocks is
-    a task of bounded size. So no candidate is skipped, and no task grows with the cell.
+    A crowded district is cut into blocks of members and blocks of visitors, and each pair of blocks
+    is a task of bounded size. So no candidate is skipped, and no task grows with the district.
     """
-    is_member = F.col("probe_no") == 0
-    one_row_per_cell = visits.groupBy("cell").agg(
+    members = placed.select("id", "vector", "route.home.*", F.lit(True).alias("is_member"))
+    visitors = placed.select("id", "vector", F.inline("route.visits"), F.lit(False))
+    stays = members.union(visitors)
+    is_member = F.col("is_member")
+    one_row_per_district = stays.groupBy("district").agg(
         F.ceil(F.count_if(is_member) / block_rows).alias("member_blocks"),
-        F.ceil(F.count("*") / block_rows).alias("visitor_blocks"),
+        F.ceil(F.count_if(~is_member) / block_rows).alias("visitor_blocks"),
     )
-    visits = visits.join(F.broadcast(one_row_per_cell.where("member_blocks > 0")), "cell")
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "id",
-            "vector",
-            "cell",
-            random_below(F.col(f"{own}s"), 0, own, "id").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-        )
 
-    def search(task: pa.Table) -> pa.Table:
-        task = task.sort_by("id")
-        members, visitors = task.filter(pc.field("is_member")), task.filter(~pc.field("is_member"))
-        found, distances = np.empty((0, 0), dtype=np.int32), np.empty((0, 0))
-        if visitors.num_rows and members.num_rows:
-            found, distances = _closest_with_distances(
-                read_matrix(visitors["vector"]), read_matrix(members["vector"]), count
-            )
-        return pa.table(
-            {
-                "id": np.repeat(visitors["id"].to_numpy(), found.shape[1]),
-                "neighbour_id": members["id"].to_numpy()[found.ravel()],
-                "euclidean_distance": distances.ravel(),
-            }
-        )
+    def blocks(name: str, is_own: Column) -> Column:
+        own = F.array(random_below(F.col(name), 0, name, "id"))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1)))
 
-    visitors = in_blocks(visits, "visitor_block", "member_block")
-    members = in_blocks(visits.where(is_member), "member_block", "visitor_block")
     return (
-        members.withColumn("is_member", F.lit(True))
-        .unionByName(visitors.withColumn("is_member", F.lit(False)))
-        .groupBy("cell", "member_block", "visitor_block")
-        .applyInArrow(search, "id bigint, neighbour_id bigint, euclidean_distance double")
+        stays.join(F.broadcast(one_row_per_district.where("member_blocks > 0")), "district")
+        .withColumn("member_block", blocks("member_blocks", is_member))
+        .withColumn("visitor_block", blocks("visitor_blocks", ~is_member))
+        .groupBy("district", "member_block", "visitor_block")
+        .applyInArrow(lambda task: _search(task, count + 1), _PAIRS)
+        .where(F.col("id") != F.col("neighbour_id"))
     )
+
+
+def _search(task: pa.Table, count: int) -> pa.Table:
+    task = task.sort_by([("id", "ascending"), ("is_member", "ascending")])
+    ids, vectors = task["id"].to_numpy(), read_vectors(task["vector"])
+    rows = pc.list_parent_indices(task["cells"]).to_numpy()
+    cells = pc.list_flatten(task["cells"]).to_numpy()
+    is_home = task["is_member"].to_numpy()[rows]
+
+    least, nearest = np.full((len(ids), count), np.inf), np.full((len(ids), count), -1)
+    keep_nearest = partial(_nearest, count=count)
+    for cell in np.unique(cells[is_home]):
+        members, visitors = rows[(cells == cell) & is_home], rows[(cells == cell) & ~is_home]
+        for part in row_slices(len(visitors), len(members)):
+            some = visitors[part]
+            found = keep_nearest(remoteness(vectors[some], vectors[members]), members)
+            rivals = map(np.hstack, zip((least[some], nearest[some]), found))
+            least[some], nearest[some] = keep_nearest(*rivals)
+
+    own, other = np.nonzero(nearest >= 0)[0], nearest[nearest >= 0]
+    if isinstance(vectors, SparseRows):
+        distances = vectors[own].distances_to(vectors[other])
+    else:
+        distances = np.linalg.norm(vectors[own] - vectors[other], axis=1)
+    return pa.table({"id": ids[own], "neighbour_id": ids[other], "euclidean_distance": distances})

@@ -3,14 +3,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronkit.operators import neighbours
+from patronkit.operators.blocks import read_vectors
 from patronkit.operators.oversampling import balanced, synthetic_rows
 from patronkit.operators.sampling import class_sizes
 from tests.builders import distance_matrix, sparse_frame, vector_frame
 
 
-def recall_of(df, matrix: np.ndarray, count: int = 5) -> float:
+def recall_of(df, matrix: np.ndarray, count: int = 5, **settings) -> float:
     """Check the shape of the result; the share of its pairs that are true nearest neighbours."""
-    pairs = neighbours.nearest_neighbours(df, "id", "vector", count).toPandas()
+    pairs = neighbours.nearest_neighbours(df, "id", "vector", count, **settings).toPandas()
     pairs = pairs.sort_values(["id", "euclidean_distance", "neighbour_id"])
     count = min(count, len(matrix) - 1)
     distances = distance_matrix(matrix, matrix)
@@ -22,28 +23,34 @@ def recall_of(df, matrix: np.ndarray, count: int = 5) -> float:
     return np.mean(pairs.euclidean_distance <= farthest_allowed * (1 + 1e-9))
 
 
-@pytest.fixture
-def small_cells(monkeypatch):
-    """Makes a small table as many cells and blocks as a large one has."""
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
-
-
-@pytest.mark.parametrize("dimensions", [3, 32])
-def test_recall_holds_however_many_dimensions_there_are(spark, small_cells, dimensions):
-    matrix = np.random.default_rng(4).normal(size=(900, dimensions))
+@pytest.mark.parametrize(("dimensions", "most_candidates"), [(3, 200), (32, 1500)])
+def test_recall_holds_without_seeing_all_rows(spark, caplog, dimensions, most_candidates):
+    caplog.set_level("INFO", neighbours.__name__)
+    matrix = np.random.default_rng(4).normal(size=(2500, dimensions))
     assert recall_of(vector_frame(spark, matrix), matrix) >= 0.93
+    assert caplog.records[-1].args[-1] <= most_candidates
 
 
-def test_a_third_of_the_rows_may_be_equal(spark, small_cells):
+def test_a_third_of_the_rows_may_be_equal(spark):
     random = np.random.default_rng(5)
     matrix = random.random((600, 12)) * (random.random((600, 12)) < 0.4)
     matrix[::3] = matrix[0]
     assert recall_of(sparse_frame(spark, matrix, "vector"), matrix) >= 0.93
 
 
-def test_a_small_table_far_from_the_origin_is_searched_exactly(spark):
+def test_crowded_districts_are_cut_without_losing_candidates(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "DISTRICT_ROWS", 1)
     matrix = np.random.default_rng(6).normal(size=(80, 4)) + 1e8
-    assert recall_of(vector_frame(spark, matrix), matrix) == 1
+    assert recall_of(vector_frame(spark, matrix), matrix, recall=1) == 1
+
+
+def test_sparse_products_equal_dense_ones(spark):
+    random = np.random.default_rng(9)
+    matrix = random.normal(size=(40, 15)) * (random.random((40, 15)) < 0.15)
+    rows = read_vectors(sparse_frame(spark, matrix).toArrow()["features"])
+    assert np.allclose(rows[:25].dots_with(rows[25:]), matrix[:25] @ matrix[25:].T)
+    assert np.allclose(rows.transposed() @ matrix, matrix.T @ matrix)
+    assert np.allclose(rows.distances_to(rows[::-1]), np.linalg.norm(matrix - matrix[::-1], axis=1))
 
 
 def test_with_few_rows_all_others_are_neighbours(spark):
