@@ -10,23 +10,20 @@ Documents are a stored table with a unique ``key`` and an array ``words``.
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.arrays import bind, constant, count_terms
-from patronkit.functions.vectors import sparse_vector, unit_length
+from patronkit.functions.arrays import bind, count_terms
+from patronkit.functions.vectors import sparse_vector
 from patronkit.operators.blocks import vector_mean
 from patronkit.operators.joins import salted_join
-from patronkit.operators.latent import VectorTable, leading_axes, length_and_direction
+from patronkit.operators.latent import VectorTable, head_columns, leading_axes, length_and_direction
 from patronkit.operators.terms import Vocabulary, word_vocabulary
-from patronkit.runtime import materialize, spread
+from patronkit.runtime import materialize, spread, store
 
 # Context column 0 is shared by every occurrence, so that even a word that always stands alone has a
-# vector. The most frequent words have a column each, and all rarer ones share the remaining ones.
+# vector. After it, every word of the vocabulary has a column of its own.
 BACKGROUND_CONTEXT = 0
-OWN_CONTEXTS = 1023
-CONTEXT_COLUMNS = 1280
 BACKGROUND_WEIGHT = 0.1
 # Raising context counts to this power damps the inflated information of rare contexts.
 CONTEXT_SMOOTHING = 0.75
@@ -53,14 +50,14 @@ class WordVectors:
         """Learn unit vectors from words up to ``window`` places away; nearer ones weigh more."""
         vocabulary = word_vocabulary(docs, key, least_occurrences)
         encoded = vocabulary.look_up(docs, key, F.col("words"), ["term_id"])
-        counts = materialize(_context_counts(encoded.select("found.term_id"), window))
-        rows = materialize(_association_rows(counts))
-
-        axes = leading_axes(rows, "term_id", CONTEXT_COLUMNS, min(dimensions, vocabulary.size))
-        padded = np.zeros((len(axes.vectors.head), dimensions))
-        padded[:, : len(axes.variances)] = axes.vectors.head
-        projected = VectorTable(padded).project(rows, "term_id")
-        vector = length_and_direction("projection")["direction"].alias("vector")
+        cells = _associations(store(_context_counts(encoded.select("found.term_id"), window)))
+
+        width, count = vocabulary.size + 1, min(dimensions, vocabulary.size)
+        rows = materialize(spread(store(_leading_contexts(cells, head_columns(count)))))
+        axes = leading_axes(rows, "term_id", width, count, cells)
+        projected = materialize(axes.vectors.project(rows, "term_id", cells).drop("features"))
+        padding = F.array_repeat(F.lit(0.0), dimensions - count)
+        vector = F.concat(length_and_direction("projection")["direction"], padding).alias("vector")
         return cls(vocabulary, materialize(projected.select("term_id", vector)), dimensions)
 
     def by_word(self) -> DataFrame:
@@ -127,47 +124,43 @@ class WordVectors:
 
 
 def _context_counts(encoded: DataFrame, window: int) -> DataFrame:
-    """Per ``term_id``, its weighted ``counts`` in the ``contexts`` columns where it occurs."""
+    """The weighted ``count`` of each ``term_id`` in each context ``index`` where it occurs."""
     offset = F.col("offset")
     neighbour = F.get("ids", F.col("place") + offset)
-    shared_column = OWN_CONTEXTS + neighbour % (CONTEXT_COLUMNS - OWN_CONTEXTS - 1)
-    context = F.when(offset == 0, BACKGROUND_CONTEXT).otherwise(
-        1 + F.when(neighbour < OWN_CONTEXTS, neighbour).otherwise(shared_column)
-    )
+    context = F.when(offset == 0, BACKGROUND_CONTEXT).otherwise(1 + neighbour)
     return (
         encoded.toDF("ids")
         .select("ids", F.posexplode_outer("ids").alias("place", "term_id"))
         .withColumn("offset", F.explode(F.sequence(F.lit(-window), F.lit(window))))
-        .groupBy("term_id", context.alias("context"))
+        .groupBy("term_id", context.alias("index"))
         .agg(F.sum(window + 1 - F.abs(offset)).alias("count"))
-        .where(F.isnotnull("term_id") & F.isnotnull("context"))
-        .groupBy("term_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("context", "count"))).alias("cells"),
-            F.sum("count").alias("total"),
-        )
+        .where(F.isnotnull("term_id") & F.isnotnull("index"))
     )
 
 
-def _association_rows(counts: DataFrame) -> DataFrame:
-    """Each word's positive pointwise mutual information with the contexts, at unit length."""
-    frequencies = np.zeros(CONTEXT_COLUMNS)
-    one_row_per_context = counts.select(F.inline("cells")).groupBy("context").sum("count")
-    for context, count in one_row_per_context.collect():
-        frequencies[context] = count**CONTEXT_SMOOTHING
-    expected = constant((frequencies / (frequencies.sum() or 1.0)).tolist(), "array<double>")
+def _associations(counts: DataFrame) -> DataFrame:
+    """``term_id, index, value``: positive pointwise mutual information, at unit length per word."""
+    words = counts.groupBy("term_id").agg(F.sum("count").alias("total"))
+    frequency = F.pow(F.sum("count"), CONTEXT_SMOOTHING).alias("frequency")
+    contexts = store(counts.groupBy("index").agg(frequency))
+    expected = F.col("frequency") / (contexts.agg(F.sum("frequency")).first()[0] or 1.0)
+    information = F.log(F.col("count") / F.col("total") / expected)
+    weight = F.when(F.col("index") == BACKGROUND_CONTEXT, BACKGROUND_WEIGHT).otherwise(information)
+    weights = store(
+        salted_join(salted_join(counts, words, ["term_id"]), contexts, ["index"], keys_like=counts)
+        .select("term_id", "index", weight.alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+    lengths = weights.groupBy("term_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    scaled = salted_join(weights, lengths, ["term_id"])
+    return store(scaled.selectExpr("term_id", "index", "weight / length AS value"))
 
-    def association(cell: Column) -> Column:
-        context = cell["context"]
-        information = F.log(cell["count"] / F.col("total") / expected[context])
-        weight = F.when(context == BACKGROUND_CONTEXT, BACKGROUND_WEIGHT).otherwise(information)
-        return F.struct(context.alias("context"), weight.alias("weight"))
 
-    features = bind(
-        F.filter(F.transform("cells", association), lambda cell: cell["weight"] > 0),
-        lambda kept: sparse_vector(CONTEXT_COLUMNS, kept["context"], unit_length(kept["weight"])),
-    )
-    return counts.select("term_id", features.alias("features"))
+def _leading_contexts(cells: DataFrame, width: int) -> DataFrame:
+    """Each word's first ``width`` columns as ``features``; a common word has too many for a row."""
+    listed = F.sort_array(F.collect_list(F.struct("index", "value")))
+    features = sparse_vector(width, listed["index"], listed["value"])
+    return cells.where(F.col("index") < width).groupBy("term_id").agg(features.alias("features"))
 
 
 def _pieces(word: str) -> Column:

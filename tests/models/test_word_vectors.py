@@ -42,6 +42,17 @@ def test_even_a_word_without_company_has_a_full_unit_vector(vector_of):
     assert vectors.shape[1] == 20 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
 
 
+def test_words_that_differ_only_in_rare_contexts_get_different_vectors(spark, monkeypatch):
+    monkeypatch.setattr(latent, "BROADCAST_VALUES", 20_000)
+    common = [[f"common{n}"] for n in range(1500) for _ in range(4)]
+    rare = [[word, f"{word}{n}"] for word in ("left", "right") for n in range(600)]
+    twin = [["twin", f"left{n}"] for n in range(600)]
+    docs = small_frame(spark, enumerate(common + rare + twin), "id bigint, words array<string>")
+    found = WordVectors.learn(docs, "id", least_occurrences=1, dimensions=8).by_word().toPandas()
+    left, right, same = np.stack(found.set_index("word").word_vector[["left", "right", "twin"]])
+    assert left @ right < 0.5 and left @ same == pytest.approx(1)
+
+
 @pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "joined"])
 def test_a_document_is_the_mean_of_its_known_words(docs, learned, vector_of, monkeypatch, is_large):
     if is_large:
