@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,7 @@ def grouped_moments(
         groups = frame.groupby(list(by)) if by else [((), frame)]
         return {key: _parts(rows[list(columns)].to_numpy(float)) for key, rows in groups}
 
-    def merge(left: dict, right: dict) -> dict:
-        return left | right | {key: _combine(left[key], right[key]) for key in left if key in right}
-
-    found = summarise(df.select(*by, *columns), of_batch, merge) or {}
+    found = summarise(df.select(*by, *columns), of_batch, _merge_by_key) or {}
     return {key: Moments(*parts) for key, parts in sorted(found.items())}
 
 
@@ -59,6 +57,27 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     return grouped_moments(df, columns, by=()).get(())
 
 
+def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], Moments]:
+    """The moments of every pair of columns over the rows that have both, if any do."""
+
+    def of_batch(batch: pa.RecordBatch) -> dict[tuple, _Parts]:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
+        present = {name: ~np.isnan(column) for name, column in values.items()}
+        return {
+            (x, y): _parts(np.column_stack([values[x][both], values[y][both]]))
+            for x, y in combinations(columns, 2)
+            if (both := present[x] & present[y]).any()
+        }
+
+    numbers = df.select(*(df[name].cast("double") for name in columns))
+    found = summarise(numbers, of_batch, _merge_by_key) or {}
+    return {pair: Moments(*parts) for pair, parts in found.items()}
+
+
+def _merge_by_key(left: dict, right: dict) -> dict:
+    return left | right | {key: _combine(left[key], right[key]) for key in left if key in right}
+
+
 def _parts(matrix: np.ndarray) -> _Parts:
     offsets = matrix - matrix[0]
     mean_offset = offsets.mean(axis=0)

@@ -6,8 +6,8 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.arrays import constant
 from patronkit.functions.numbers import flag, interval_index, row_total
+from patronkit.operators.moments import Moments, pairwise_moments
 from patronkit.operators.ordering import with_position
 from patronkit.runtime import small_frame
 
@@ -147,30 +147,20 @@ def pairwise_trends(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each pair uses the rows in which both its values are present. What a constant column leaves
     undefined is null.
     """
-    pairs = small_frame(
+    found = pairwise_moments(df, columns)
+    return small_frame(
         df.sparkSession,
-        [(pair, *names) for pair, names in enumerate(combinations(columns, 2))],
-        "pair int, column_x string, column_y string",
+        [(*pair, *_trend(found.get(pair))) for pair in combinations(columns, 2)],
+        """column_x string, column_y string, pair_count bigint, correlation double, slope double,
+           intercept double""",
     )
-    x_places, y_places = zip(*combinations(range(len(columns)), 2))
-    x, y = (
-        F.col("values")[constant(places, "array<int>")[F.col("pair")]]
-        for places in (x_places, y_places)
-    )
-    points = (
-        df.select(F.array(*columns).cast("array<double>").alias("values"))
-        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(x_places) - 1))))
-        .select("pair", x.alias("x"), y.alias("y"))
-        .dropna()
-    )
-    x_varies, y_varies = F.min("x") < F.max("x"), F.min("y") < F.max("y")
-    covariance, x_variance = F.covar_pop("x", "y"), F.var_pop("x")
-    correlation = F.try_divide(covariance, F.sqrt(x_variance * F.var_pop("y")))
-    slope = F.when(x_varies, F.try_divide(covariance, x_variance))
-    trends = points.groupBy("pair").agg(
-        F.count("*").alias("pair_count"),
-        F.when(x_varies & y_varies, correlation).alias("correlation"),
-        slope.alias("slope"),
-        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
-    )
-    return pairs.join(trends, "pair", "left").drop("pair").fillna(0, ["pair_count"])
+
+
+def _trend(points: Moments | None) -> tuple[int, float | None, float | None, float | None]:
+    if points is None:
+        return 0, None, None, None
+    (xx, xy), (_, yy) = points.scatter
+    if xx == 0:
+        return points.count, None, None, None
+    correlation = xy / (xx * yy) ** 0.5 if yy else None
+    return points.count, correlation, xy / xx, points.mean[1] - xy / xx * points.mean[0]
