@@ -1,129 +1,164 @@
-"""Random forests, grown by MLlib."""
+"""Random forests, grown by MLlib in groves of a few trees.
+
+A grove is let go as soon as it has voted, so memory doesn't depend on the number of trees. Groves
+and their seeds follow from the settings alone, so neither does the result on the cluster's size.
+"""
 
 import math
-from dataclasses import dataclass, replace
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.numbers import weighted_total
+from patronkit.functions.numbers import row_total
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.models.training import TrainingSet
-from patronkit.runtime import in_parallel
+from patronkit.operators.oversampling import balanced
+from patronkit.operators.sampling import draw_at_most
+from patronkit.runtime import CONCURRENT_JOBS, in_parallel, materialize, store
 
 Grove = RandomForestClassificationModel | RandomForestRegressionModel
+Kept = TypeVar("Kept")
 
 # MLlib numbers a tree's nodes with 32-bit integers, so a greater depth limit acts as this one.
 DEEPEST_TREE = 30
-# The largest model that is grown in one piece and sent to the executors.
-MAX_FOREST_NODES = 30_000_000
 LEVELS_PER_CHECKPOINT = 5
 
+_groves_in_memory = threading.BoundedSemaphore(CONCURRENT_JOBS)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
 
-    Every level is a pass over the data, and the model has to fit in each executor. A depth limit
-    keeps both costs independent of the number of rows.
+    A whole tree grows with its training rows and has to fit in each executor. So the forest learns
+    from a random ``max_training_rows`` labelled rows at most, while every row is scored.
     """
 
     tree_count: int = 100
-    max_depth: int = 10
+    max_depth: int = DEEPEST_TREE
     min_leaf_rows: int = 1
     use_bootstrap: bool = True
     split_candidates: int = 32
+    max_training_rows: int = 100_000
+    trees_per_grove: int = 25
     seed: int = DEFAULT_SEED
 
-    def parameters(self) -> dict[str, object]:
-        """The settings under MLlib's names."""
+    def training_rows(self, examples: DataFrame, key: str, balance: bool = False) -> DataFrame:
+        """The examples to learn from, with synthetic rows of the rarer class if ``balance``."""
+        drawn = draw_at_most(examples, key, self.max_training_rows, self.seed)
+        return balanced(drawn, key, self.seed) if balance else drawn
+
+    def groves(self, cuts: Sequence[int] = ()) -> list[range]:
+        """The numbers of each grove's trees. No grove straddles one of the ``cuts``."""
+        bounds = {*range(0, self.tree_count, self.trees_per_grove), *cuts, self.tree_count}
+        return [range(*ends) for ends in pairwise(sorted(bounds))]
+
+    def parameters(self, trees: range) -> dict[str, object]:
+        """One grove's settings under MLlib's names."""
         return {
-            "numTrees": self.tree_count,
+            "numTrees": len(trees),
             "maxDepth": min(self.max_depth, DEEPEST_TREE),
             "minInstancesPerNode": self.min_leaf_rows,
             "bootstrap": self.use_bootstrap,
             "maxBins": self.split_candidates,
-            "seed": self.seed,
+            "seed": np.random.SeedSequence([self.seed, trees.start]).generate_state(1).item(),
             # Tasks remember each row's node instead of receiving all trees again at every level.
             "cacheNodeIds": True,
             "checkpointInterval": LEVELS_PER_CHECKPOINT,
         }
 
-    def most_nodes(self, rows: int) -> int:
-        """An upper bound on the size of the forest for so many training rows."""
-        leaves = min(2 ** min(self.max_depth, DEEPEST_TREE), rows // self.min_leaf_rows + 1)
-        return 2 * leaves * self.tree_count
-
-    def divided(self, parts: int) -> list["ForestSettings"]:
-        """Settings for independent smaller forests that have as many trees together."""
-        shares = np.array_split(range(self.tree_count), min(parts, self.tree_count))
-        seeds = np.random.SeedSequence(self.seed).generate_state(len(shares)).tolist()
-        return [replace(self, tree_count=len(trees), seed=s) for trees, s in zip(shares, seeds)]
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, made of groves that were grown side by side.
+    """A forest that is grown, always alike, whenever it is asked for something.
 
-    Without anything to learn it has no groves and gives the mean label.
+    Without anything to learn it has no trees and gives the mean label.
     """
 
-    groves: list[Grove]
+    estimator: Callable[..., Estimator]
     train: TrainingSet
+    settings: ForestSettings
 
     def __call__(self, examples: DataFrame) -> DataFrame:
         """Add ``score``: the probability of label 1, or the estimate of a numeric label."""
-        if not self.groves:
-            return examples.withColumn("score", F.lit(float(self.train.mean_label)))
-        voted, votes = examples, []
-        for number, grove in enumerate(self.groves):
+        return self.scores_and_importances(examples)[0]
+
+    def scores_and_importances(self, examples: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        """The examples with ``score``, and each feature's mean share of a tree's gain in purity."""
+        return self._poll(examples, {"score": self.settings.tree_count})
+
+    def staged_scores(self, examples: DataFrame, stages: dict[str, int]) -> DataFrame:
+        """Add a column for each stage, with the score of the forest's first so many trees."""
+        return self._poll(examples, stages)[0]
+
+    def tree_importances(self) -> np.ndarray:
+        """A row for each tree, with each feature's share of its gain in purity."""
+        if not self.train.is_learnable:
+            return np.zeros((1, self.train.width))
+
+        def shares(grove: Grove, _trees: range) -> list[np.ndarray]:
+            return [tree.featureImportances.toArray() for tree in grove.trees]
+
+        return np.vstack(self._grow(self.settings.groves(), shares))
+
+    def _poll(self, examples: DataFrame, stages: dict[str, int]) -> tuple[DataFrame, np.ndarray]:
+        if not self.train.is_learnable:
+            constant = dict.fromkeys(stages, F.lit(float(self.train.mean_label)))
+            return examples.withColumns(constant), np.zeros(self.train.width)
+        rows = store(examples.withColumn("_row", F.monotonically_increasing_id()))
+        groves = self.settings.groves(list(stages.values()))
+
+        def vote(grove: Grove, trees: range) -> tuple[DataFrame, np.ndarray]:
             is_classifier = isinstance(grove, RandomForestClassificationModel)
-            vote = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-            voted = grove.transform(voted).select(*voted.columns, vote.alias(f"_vote_{number}"))
-            votes.append(F.col(f"_vote_{number}"))
-        mean = weighted_total(votes, self._sizes()) / sum(self._sizes())
-        at_least = F.greatest(mean, F.lit(self.train.least_label))
-        score = F.least(at_least, F.lit(self.train.greatest_label))
-        return voted.select(*examples.columns, score.alias("score"))
-
-    def importances(self) -> np.ndarray:
-        """Each feature's share of a tree's decrease in impurity, averaged over the trees."""
-        if not self.groves:
-            return np.zeros(self.train.width)
-        shares = [grove.featureImportances.toArray() for grove in self.groves]
-        total = np.dot(self._sizes(), shares)
-        return total / (total.sum() or 1.0)
-
-    def importance_deviations(self) -> np.ndarray:
-        """The population standard deviation of those shares among the trees."""
-        shares = [tree.featureImportances.toArray() for part in self.groves for tree in part.trees]
-        return np.std(shares, axis=0) if shares else np.zeros(self.train.width)
-
-    def _sizes(self) -> list[int]:
-        return [grove.getNumTrees for grove in self.groves]
+            mean = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+            voted = grove.transform(rows.select("_row", "features"))
+            votes = voted.select("_row", (len(trees) * mean).alias(f"votes_{trees.start}"))
+            return materialize(votes), len(trees) * grove.featureImportances.toArray()
 
+        def score(count: int) -> Column:
+            votes = [F.max(f"votes_{trees.start}") for trees in groves if trees.stop <= count]
+            at_least = F.greatest(row_total(votes) / count, F.lit(self.train.least_label))
+            return F.least(at_least, F.lit(self.train.greatest_label))
 
-def classification_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
-    """Fit a forest for a 0/1 label; each split tries the square root of the features."""
-    return _grow(RandomForestClassifier, str(math.isqrt(train.width)), train, settings)
+        votes, shares = zip(*self._grow(groves, vote))
+        scores = (
+            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), votes)
+            .groupBy("_row")
+            .agg(*(score(count).alias(name) for name, count in stages.items()))
+        )
+        return rows.join(scores, "_row").drop("_row"), mean_importances(np.array(shares))
 
+    def _grow(self, groves: list[range], keep: Callable[[Grove, range], Kept]) -> list[Kept]:
+        def grow(trees: range) -> Kept:
+            with _groves_in_memory:
+                estimator = self.estimator(**self.settings.parameters(trees))
+                return keep(estimator.fit(self.train.rows), trees)
 
-def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
-    """Fit a forest for a numeric label; each split tries every feature."""
-    return _grow(RandomForestRegressor, "all", train, settings)
+        return in_parallel(self.train.rows.sparkSession, grow, groves)
 
 
-def _grow(estimator: type, tried: str, train: TrainingSet, settings: ForestSettings) -> Forest:
-    """Rows that fill the cluster make one grove. With fewer, the spare cores share the trees."""
-    if settings.most_nodes(train.size) > MAX_FOREST_NODES:
-        raise ValueError("this forest could grow too large; lower max_depth or raise min_leaf_rows")
+def classification_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
+    """A forest for a 0/1 label; each split tries the square root of the features."""
+    tried = str(math.isqrt(train.width))
+    return Forest(partial(RandomForestClassifier, featureSubsetStrategy=tried), train, settings)
+
+
+def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
+    """A forest for a numeric label; each split tries every feature."""
+    return Forest(partial(RandomForestRegressor, featureSubsetStrategy="all"), train, settings)
 
-    def grow(part: ForestSettings) -> Grove:
-        return estimator(featureSubsetStrategy=tried, **part.parameters()).fit(train.rows)
 
-    parts = settings.divided(train.concurrent_fits) if train.is_learnable else []
-    return Forest(in_parallel(train.rows.sparkSession, grow, parts), train)
+def mean_importances(shares: np.ndarray) -> np.ndarray:
+    """The rows' mean, scaled to sum to 1, since a tree without a split has no shares."""
+    return shares.sum(axis=0) / (shares.sum() or 1.0)

@@ -2,12 +2,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from patronkit import runtime
 from patronkit.models import validation
 from patronkit.models.classifiers import classify, standard_learners, train_classifier
 from patronkit.models.forests import classification_forest
 from patronkit.models.training import TrainingSet
+from patronkit.operators.blocks import with_ml_vectors
 from tests.builders import SMALL_FOREST, sparse_frame, vector_frame
 
 
@@ -39,26 +42,42 @@ def test_a_single_class_gives_a_constant_score(spark):
         assert scored.select("score", "prediction").distinct().collect() == [(1.0, 1)]
 
 
-def test_groves_add_up_to_one_forest_that_ignores_the_input_order(spark):
+def test_a_forest_ignores_the_input_order_and_the_parallelism(spark, monkeypatch):
+    def scores(examples):
+        settings = replace(SMALL_FOREST, max_depth=30, trees_per_grove=4)
+        train = settings.training_rows(examples.where("label = 0 OR id < 200"), "id", balance=True)
+        forest = classification_forest(TrainingSet.of(train, "id"), settings)
+        return dict(classify(forest, examples).select("id", "score").collect())
+
+    noisy = separable(spark).withColumn("label", F.expr("int(id % 2 = 1 AND id % 7 > 0)"))
+    first = scores(noisy)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 13)
+    monkeypatch.setattr(runtime, "CONCURRENT_JOBS", 1)
+    assert scores(noisy.repartition(7)) == first and len(set(first.values())) > 5
+
+
+def test_groves_add_up_to_one_forest(spark):
     examples = separable(spark)
-    forest, again = (
-        classification_forest(TrainingSet.of(rows, "id"), SMALL_FOREST)
-        for rows in (examples, examples.repartition(3))
-    )
-    assert sum(grove.getNumTrees for grove in forest.groves) == 10
-    assert forest.importances().sum() == pytest.approx(1) and forest.importances().argmax() == 0
-    assert np.allclose(forest.importances(), again.importances())
+    train, rows = TrainingSet.of(examples, "id"), with_ml_vectors(examples, "features")
+    forest = classification_forest(train, replace(SMALL_FOREST, trees_per_grove=4))
+    by_tree, (_, importances) = forest.tree_importances(), forest.scores_and_importances(rows)
+    assert by_tree.shape == (10, 3) and importances.argmax() == 0
+    assert np.allclose(importances, by_tree.mean(axis=0)) and importances.sum() == pytest.approx(1)
+
+    first_grove = classification_forest(train, replace(SMALL_FOREST, tree_count=4))
+    staged = forest.staged_scores(rows, {"score": 4, "of_all": 10}).select("id", "score")
+    assert dict(staged.collect()) == dict(first_grove(rows).select("id", "score").collect())
 
 
-def test_only_a_forest_of_bounded_size_is_grown(spark):
-    huge = replace(TrainingSet.of(separable(spark), "id"), size=10**10)
-    assert classification_forest(huge, SMALL_FOREST).groves
-    with pytest.raises(ValueError, match="too large"):
-        classification_forest(huge, replace(SMALL_FOREST, max_depth=100))
+def test_a_forest_learns_from_a_bounded_sample_and_scores_every_row(spark):
+    examples, settings = separable(spark), replace(SMALL_FOREST, max_training_rows=60)
+    train = TrainingSet.of(settings.training_rows(examples, "id"), "id")
+    scored = classify(classification_forest(train, settings), examples).toPandas()
+    assert (train.size, len(scored)) == (60, 400)
+    assert (scored.prediction == scored.label).mean() > 0.95
 
 
-def test_a_grid_search_scores_every_combination_and_marks_one_best(spark, monkeypatch):
-    monkeypatch.setattr(validation, "BATCH_NODES", 300)
+def test_a_grid_search_scores_every_combination_and_marks_one_best(spark):
     grid = validation.ForestGrid((True,), max_depth=(0, 100), min_leaf_rows=(3,), tree_count=(2, 5))
     trials = [trial(separable(spark), fold_no) for fold_no in (1, 2)]
     found = validation.search_forests(trials, grid, classification_forest, validation.share_correct)

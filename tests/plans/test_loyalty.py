@@ -1,6 +1,7 @@
 """The loyalty jobs whose results are open: checked against NumPy and by held-out accuracy."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from patronkit.plans.loyalty import prediction, queries
 from patronkit.plans.loyalty.shoppers import FEATURES, read_shopper_csv
 from patronkit.sources.delimited import write_csv
 from patronkit.sources.tables import read_table
-from tests.builders import SMALL_FOREST, distance_matrix, read_report, roc_area_of
+from tests.builders import distance_matrix, latest_scratch, read_report, roc_area_of
+from tests.comparison import assert_same_rows
 
 COLUMNS = list(FEATURES)
 
@@ -85,15 +87,17 @@ def test_the_forest_generalises_from_a_csv_file(spark, data_dir, clean, tmp_path
     assert read_report(tmp_path / "roc_area").auc[0] == pytest.approx(roc_area_of(test))
     assert roc_area_of(test) >= 0.7
 
+    from_table = queries.loyalty_prediction_run(spark, data_dir)
+    assert from_table.columns == ["row_id", "split_name", "label", "score", "prediction"]
+    assert_same_rows(from_table, list(scored.itertuples(index=False)))
 
-def test_the_comparison_predicts_every_shopper_once_per_model(spark, small_dir, tmp_path):
-    shoppers = queries.loyalty_clean(spark, small_dir)
-    found = prediction.compare_models(shoppers, str(tmp_path), SMALL_FOREST).toPandas()
-    sizes = shoppers.count(), shoppers.where("label = 1").count()
-    assert len(found.groupby(["model_name", "feature_set"])) == 12
-    assert set(zip(found.row_count, found.positives)) == {sizes}
-    assert found.balanced_accuracy.max() >= 0.6
-    assert len(read_report(tmp_path / "class_report")) == 48
+
+def test_the_comparison_predicts_every_shopper_once_per_model(spark, data_dir, clean):
+    found = queries.loyalty_model_comparison(spark, data_dir).toPandas()
+    assert len(found.groupby(["model_name", "feature_set"])) == len(found) == 12
+    assert set(zip(found.row_count, found.positives)) == {(len(clean), clean.label.sum())}
+    assert found.balanced_accuracy.max() >= 0.65
+    assert len(read_report(latest_scratch(spark, "loyalty-comparison") / "class_report")) == 48
 
 
 def test_the_grid_search_scores_real_rows_of_three_folds(spark, data_dir, clean):
@@ -104,13 +108,15 @@ def test_the_grid_search_scores_real_rows_of_three_folds(spark, data_dir, clean)
     assert found.mean_accuracy.between(0.65, 0.92).all()
 
 
-def test_the_standard_grid_has_sixteen_combinations():
-    grid = prediction.FOREST_GRID
-    assert len(set(grid.tree_shapes())) * len(grid.tree_count) == 16
+def test_the_standard_grid_has_sixteen_combinations(spark, small_dir):
+    found = queries.loyalty_forest_grid_search(spark, small_dir).toPandas()
+    settings = found.set_index(["use_bootstrap", "max_depth", "min_leaf_rows", "tree_count"]).index
+    assert sorted(settings) == list(product((False, True), (10, 100), (3, 10), (100, 300)))
+    assert np.allclose(found.mean_accuracy, np.stack(found.fold_accuracy).mean(axis=1))
+    assert found.mean_accuracy[found.is_best].tolist() == [found.mean_accuracy.max()]
 
 
-def test_balancing_finds_more_members(spark, data_dir):
-    shoppers = queries.loyalty_clean(spark, data_dir)
-    found = prediction.balancing_effect(shoppers, splits=2, settings=SMALL_FOREST).toPandas()
+def test_balancing_finds_more_members(spark, small_dir):
+    found = queries.loyalty_balancing_effect(spark, small_dir).toPandas()
     recall = found.set_index("is_balanced").member_recall
     assert recall[True] > recall[False]
