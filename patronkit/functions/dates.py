@@ -28,6 +28,16 @@ def weekday_name(day: Column) -> Column:
     return F.date_format(day, "EEEE")
 
 
+def month_name(day: Column) -> Column:
+    """The full English name of the month, such as ``October``."""
+    return F.date_format(day, "MMMM")
+
+
+def every_day(first: Column | str, last: Column | str) -> Column:
+    """Turns a row into one for each day of a period, both ends included."""
+    return F.explode(F.sequence(first, last))
+
+
 def is_open_on(closed_date: Column, day: Column | date) -> Column:
     """Whether an account is still open at the end of ``day``."""
     return closed_date.isNull() | (closed_date > day)

@@ -1,6 +1,6 @@
 """Measuring, cleaning, tokenising and scoring text."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -32,14 +32,16 @@ def tokenize(text: Column, token_pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token_pattern), 0)
 
 
-def remove_words(words: Column, unwanted: Collection[str]) -> Column:
-    """The words that are not listed, in order and with repeats."""
-    return F.filter(words, lambda word: ~word.isin(sorted(unwanted)))
+def _is_among(listed: Collection[str]) -> Callable[[Column], Column]:
+    """A test for membership in a word list, which goes to the JVM in one piece."""
+    entry_of = lookup_table(dict.fromkeys(sorted(listed), True), "boolean")
+    return lambda word: entry_of(word).isNotNull()
 
 
-def keep_words(words: Column, wanted: Collection[str]) -> Column:
-    """The words that are listed, in order and with repeats."""
-    return F.filter(words, lambda word: word.isin(sorted(wanted)))
+def remove_words(words: Column, unwanted: Collection[str]) -> Column:
+    """The words that are not listed, in order and with repeats."""
+    is_unwanted = _is_among(unwanted)
+    return F.filter(words, lambda word: ~is_unwanted(word))
 
 
 def lemmatize(words: Column, lemmas: Mapping[str, str]) -> Column:
@@ -48,14 +50,16 @@ def lemmatize(words: Column, lemmas: Mapping[str, str]) -> Column:
     return F.transform(words, lambda word: F.coalesce(lemma_of(word), word))
 
 
-def words_and_pairs(words: Column) -> Column:
-    """The words, followed by each pair of adjacent words joined by a space."""
+def word_pairs(words: Column) -> Column:
+    """Each pair of adjacent words joined by a space. ``words`` is read once for every word."""
+    return F.array_compact(
+        F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+    )
 
-    def with_pairs(items: Column) -> Column:
-        pairs = F.transform(items, lambda word, i: F.concat(word, F.lit(" "), F.get(items, i + 1)))
-        return F.concat(items, F.array_compact(pairs))
 
-    return bind(words, with_pairs)
+def words_and_pairs(words: Column) -> Column:
+    """The words, followed by their ``word_pairs``."""
+    return bind(words, lambda items: F.concat(items, word_pairs(items)))
 
 
 def mentions_any(text: Column, keywords: Collection[str]) -> Column:
@@ -107,10 +111,11 @@ def mean_polarity(
     polarity_of = lookup_table(
         {word: int(value * scale) for word, value in polarities.items()}, "bigint"
     )
+    is_negator = _is_among(negators)
 
     def scores(items: Column) -> Column:
         def score(word: Column, i: Column) -> Column:
-            is_negated = F.get(items, i - 1).isin(sorted(negators))
+            is_negated = is_negator(F.get(items, i - 1))
             return polarity_of(word) * F.when(is_negated, NEGATION_FACTOR).otherwise(1.0)
 
         return F.array_compact(F.transform(items, score))

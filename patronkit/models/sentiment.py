@@ -1,51 +1,54 @@
-"""A neural sentiment classifier for short messages."""
+"""A neural sentiment classifier for short messages.
+
+Every word of the training set, and every pair of neighbouring words, has a short vector that says
+how it leans. A message's vectors are pooled by sum, maximum and minimum. So the network has a fixed
+width, while the vocabulary is a table of any size and every term counts.
+"""
 
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronkit.functions.randomness import DEFAULT_SEED, uniform
-from patronkit.functions.text import keep_words, message_words, words_and_pairs
+from patronkit.functions.numbers import flag
+from patronkit.functions.randomness import DEFAULT_SEED, random_below, random_key, uniform
+from patronkit.functions.text import message_words, word_pairs, words_and_pairs
 from patronkit.models.classifiers import with_prediction
-from patronkit.runtime import materialize, small_frame, task_count
+from patronkit.models.training import TrainingSet
+from patronkit.operators.blocks import with_ml_vectors
+from patronkit.operators.joins import salted_join
+from patronkit.runtime import materialize, small_frame, store
 
-LEAST_ROWS_PER_TASK = 4_000
-MOST_COPIES = 10
-COMMON_TERM_SHARE = 0.25
+# The chi-square at which a term's leaning is half believed.
+HALF_TRUST = 10
+# Entries are multiples of this, so their sums are exact in any order.
+_ENTRY_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's size and training. It learns from the first ``max_words`` of each message.
-
-    Most examples lose a random share of their inputs. That keeps the corpus from being learned by
-    heart and teaches the network short messages. A corpus that is smaller than ``wanted_examples``
-    is repeated, with other inputs lost each time.
-    """
+    """The network's size and training. It learns from the first ``max_words`` of each message."""
 
     max_words: int = 26
-    input_terms: int = 512
     hidden_units: int = 16
     max_iterations: int = 30
-    wanted_examples: int = 15_000
     seed: int = DEFAULT_SEED
 
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """A perceptron with one hidden layer over the words and word pairs that a message contains.
+    """A perceptron with one hidden layer, and how many messages of each label hold each ``term``.
 
-    Pairs carry the word order that matters most, such as "not good". The vocabulary and the network
-    are one MLlib pipeline, so they are saved together and score streams as well as tables.
+    Pairs carry the word order that matters most, such as "not good".
     """
 
-    stages: PipelineModel
+    vocabulary: DataFrame
+    network: MultilayerPerceptronClassificationModel
 
     @classmethod
     def train(
@@ -56,80 +59,102 @@ class SentimentModel:
         words = F.slice(message_words(F.col(text)), 1, settings.max_words)
         # One wordless example of each label makes even an empty corpus give a neutral model.
         wordless = [(0, [], 0), (0, [], 1)]
-        rows = materialize(
+        messages = materialize(
             examples.select(F.col(key).alias("id"), words.alias("words"), "label").unionByName(
                 small_frame(spark, wordless, "id bigint, words array<string>, label int")
             )
         )
-        vocabulary = _telling_terms(rows, settings.input_terms) or [""]
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_inputs", binary=True)
+        terms = F.explode(F.array_distinct(words_and_pairs(F.col("words")))).alias("term")
+        vocabulary = store(
+            messages.select("label", terms)
+            .groupBy("term")
+            .agg(F.sum("label").alias("positive"), F.sum(1 - F.col("label")).alias("negative"))
+        )
+        pooled = _pooled(messages.union(_excerpts(messages, settings.seed)), vocabulary)
+        train = TrainingSet.of(materialize(pooled), "id")
         network = MultilayerPerceptronClassifier(
-            featuresCol="_inputs",
-            predictionCol="",
-            rawPredictionCol="",
-            probabilityCol="_probabilities",
-            layers=[len(vocabulary), settings.hidden_units, 2],
+            layers=[train.width, settings.hidden_units, 2],
             maxIter=settings.max_iterations,
             seed=settings.seed,
         )
-        size = rows.count()
-        copies = min(max(settings.wanted_examples // size, 1), MOST_COPIES)
-        arranged = (
-            rows.repartition(task_count(spark, size * copies, LEAST_ROWS_PER_TASK), "id")
-            .sortWithinPartitions("id", "label")
-            .withColumn("_terms", _input_terms(F.col("words"), vocabulary))
-        )
-        inputs = encoder.transform(_with_dropout(arranged, copies, settings.seed))
-        return cls(PipelineModel([encoder, network.fit(inputs)]))
+        return cls(vocabulary, network.fit(train.rows))
 
     @classmethod
     def load(cls, path: str) -> "SentimentModel":
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        vocabulary = SparkSession.active().read.parquet(f"{path}/vocabulary")
+        return cls(vocabulary, MultilayerPerceptronClassificationModel.load(f"{path}/network"))
 
     def save(self, path: str) -> None:
         """Write the vocabulary and the network to a new folder."""
-        self.stages.save(path)
-
-    @cached_property
-    def vocabulary(self) -> list[str]:
-        """The words and word pairs that the network has an input for."""
-        return self.stages.stages[0].vocabulary
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        self.network.save(f"{path}/network")
 
     def score(self, df: DataFrame, text: str) -> DataFrame:
         """Add ``score``, the probability that the whole text is positive, and ``prediction``."""
-        terms = _input_terms(message_words(F.col(text)), self.vocabulary)
-        scored = self.stages.transform(df.withColumn("_terms", terms))
-        score = vector_to_array("_probabilities")[1].alias("score")
-        return with_prediction(scored.select(*df.columns, score))
-
-
-def _input_terms(words: Column, vocabulary: list[str]) -> Column:
-    """Unknown words go before pairs are formed, so that they have no effect at all."""
-    known = {word for term in vocabulary for word in term.split()}
-    return words_and_pairs(keep_words(words, known))
+        messages = materialize(
+            df.select(
+                F.monotonically_increasing_id().alias("id"),
+                message_words(F.col(text)).alias("words"),
+                F.lit(None).cast("int").alias("label"),
+                F.struct("*").alias("row"),
+            )
+        )
+        inputs = with_ml_vectors(_pooled(messages, self.vocabulary), "features")
+        score = vector_to_array("probability")[1].alias("score")
+        scores = self.network.transform(inputs).select("id", score)
+        return with_prediction(messages.join(scores, "id").select("row.*", "score"))
+
+
+def _excerpts(messages: DataFrame, seed: int) -> DataFrame:
+    """A random, mostly short stretch of each message, to teach the network short texts as well."""
+    total = F.size("words")
+    length = F.ceil(total * F.pow(uniform(seed, "excerpt length", "id"), 3)).cast("int")
+    start = random_below(total - length + 1, seed, "excerpt start", "id").cast("int") + 1
+    own_id = random_key(seed, "excerpt", "id")
+    return messages.select(own_id, F.slice("words", start, length), "label")
+
+
+def _pooled(messages: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``id, label, features``. Unknown words go before pairs are formed, so they have no effect."""
+    words = messages.select("id", "label", F.posexplode_outer("words").alias("place", "term"))
+    known = F.collect_list(F.when(F.isnotnull("positive"), F.struct("place", "term")))
+    pairs = (
+        salted_join(words, vocabulary, ["term"], "left")
+        .groupBy("id", "label")
+        .agg(_pools().alias("of_words"), F.sort_array(known)["term"].alias("words"))
+        .withColumn("term", F.explode_outer(word_pairs(F.col("words"))))
+        .drop("words")
+    )
+    raw_pairs = messages.select(F.explode_outer(word_pairs(F.col("words"))).alias("term"))
+    return (
+        salted_join(pairs, vocabulary, ["term"], "left", keys_like=raw_pairs)
+        .groupBy("id", "label", "of_words")
+        .agg(F.concat("of_words", _pools()).alias("features"))
+        .drop("of_words")
+    )
 
 
-def _with_dropout(rows: DataFrame, copies: int, seed: int) -> DataFrame:
-    """So many copies of each row. Three in ten keep all their ``_terms``; many keep only a few."""
-    share = 2 * F.pow(uniform(seed, "share", "copy_no", "id"), 2)
-    kept = F.filter("_terms", lambda term: uniform(seed, "drop", "copy_no", "id", term) < share)
-    copied = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-    return copied.withColumn("_terms", kept)
+def _pools() -> Column:
+    """An aggregate: the sum and both extremes of each entry of the terms' vectors, or zeros."""
+    zero, pools = F.lit(0.0), []
+    for entry in _term_vector():
+        pools += [
+            F.coalesce(F.sum(entry), zero),
+            F.greatest(F.max(entry), zero),
+            F.least(F.min(entry), zero),
+        ]
+    return F.array(*pools)
 
 
-def _telling_terms(rows: DataFrame, count: int) -> list[str]:
-    """The words and pairs, seen at least twice, that lean most to one label by chi-square.
+def _term_vector() -> list[Column]:
+    """A term's log ratio of positive to negative messages, as it is and as far as it is believed.
 
-    The commonest terms are taken too: a word such as "not" leans nowhere, yet turns others around.
+    A training message is left out of its own terms' counts, or a rare term would betray its label.
     """
-    seen, positive = F.count("*"), F.sum("label")
-    terms = materialize(
-        rows.select("label", F.explode(F.array_distinct(words_and_pairs(F.col("words")))))
-        .groupBy(F.col("col").alias("term"))
-        .agg(seen.alias("seen"), (F.pow(2 * positive - seen, 2) / seen).alias("chi_square"))
-        .where(F.col("seen") >= 2)
-    )
-    commonest = terms.orderBy(F.desc("seen"), "term").take(int(count * COMMON_TERM_SHARE))
-    leaning = terms.orderBy(F.desc("chi_square"), "term").take(count)
-    return list(dict.fromkeys(row.term for row in commonest + leaning))[:count]
+    positive = F.col("positive") - flag(F.col("label") == 1)
+    negative = F.col("negative") - flag(F.col("label") == 0)
+    leaning = F.log((positive + 1) / (negative + 1))
+    chi_square = F.pow(positive - negative, 2) / F.greatest(positive + negative, F.lit(1))
+    believed = leaning * chi_square / (chi_square + HALF_TRUST)
+    return [F.rint(entry / _ENTRY_STEP) * _ENTRY_STEP for entry in (leaning, believed)]

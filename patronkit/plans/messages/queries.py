@@ -11,8 +11,8 @@ from patronkit.models.weak_labels import LABELS, sentiment_classes, weak_label
 from patronkit.operators.ordering import ranked_top, with_position
 from patronkit.operators.profiling import banded_counts, column_profile, crosstab
 from patronkit.operators.sampling import three_way_split, with_batches
-from patronkit.plans.messages import corpus, labelling, sequences, topics, training
-from patronkit.runtime import materialize, scratch_path
+from patronkit.plans.messages import corpus, feed_report, labelling, sequences, topics, training
+from patronkit.runtime import materialize, scratch_path, spread
 from patronkit.sources.lexicon import Lexicon, read_lexicon
 from patronkit.sources.tables import read_table, table_path
 from patronkit.streaming import jobs
@@ -46,6 +46,11 @@ def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_messages(_feed(spark, data_dir), TRACKING, _new_target(spark)).result()
 
 
+def message_feed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's arrivals as stored or skipped, and why; days without any are listed too."""
+    return feed_report.daily_report(spread(read_table(spark, data_dir, "raw_messages")), TRACKING)
+
+
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed to its end and return each day's negative, neutral and positive counts."""
     feed, lexicon = _feed(spark, data_dir), read_lexicon(spark, data_dir)
@@ -156,6 +161,12 @@ def message_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_baselines(*_inputs(spark, data_dir))
 
 
+def message_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four classifiers' out-of-fold predictions of every corpus message, from short vectors."""
+    output = scratch_path(spark, "message-validation")
+    return training.cross_validate_baselines(*_inputs(spark, data_dir), output)
+
+
 def sentiment_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and test the neural classifier; the corpus with its splits and scores."""
     return training.run_training(*_inputs(spark, data_dir), scratch_path(spark, "sentiment"))

@@ -168,3 +168,29 @@ DAILY_SENTIMENT = f"""
     FROM arrivals LEFT JOIN ({_polarities("arrivals", "true")}) USING (message_id)
     GROUP BY message_day
 """
+
+FEED_DAILY_REPORT = f"""
+    WITH arrivals AS (
+        SELECT r.received_at::DATE AS feed_day, username,
+               CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+                    WHEN s.arrival_id IS NOT NULL THEN 'stored'
+                    WHEN json_type(body, '$.text') = 'VARCHAR'
+                         AND json_exists(body, '$.user.location')
+                         AND json_exists(body, '$.user.screen_name') THEN 'untracked'
+                    ELSE 'incomplete' END AS outcome
+        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM raw_messages) r
+        LEFT JOIN ({_TRACKED_ARRIVALS}) s ON s.arrival_id = r.arrival_id
+    ), days AS (
+        SELECT unnest(generate_series(date_trunc('month', min(feed_day)), last_day(max(feed_day)),
+                                      INTERVAL 1 DAY))::DATE AS feed_day
+        FROM arrivals
+    )
+    SELECT feed_day, dayname(feed_day) AS weekday_name, count(outcome) AS arrivals,
+           count(*) FILTER (outcome = 'malformed') AS malformed,
+           count(*) FILTER (outcome = 'incomplete') AS incomplete,
+           count(*) FILTER (outcome = 'stored') AS stored,
+           count(*) FILTER (outcome = 'untracked') AS untracked,
+           count(DISTINCT username) AS authors
+    FROM days LEFT JOIN arrivals USING (feed_day)
+    GROUP BY feed_day
+"""

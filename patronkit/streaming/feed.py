@@ -1,6 +1,7 @@
 """Reading the feed of JSON messages and picking out the tracked ones."""
 
 import posixpath
+import secrets
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,7 @@ from patronkit.sources.tables import SCHEMAS
 # Variants keep a value's JSON type, and a map tells a missing key from a null value.
 MESSAGE_SCHEMA = "created_ms: variant, text: variant, lang: string, user: map<string, string>"
 REQUIRED_USER_KEYS = ("screen_name", "location")
+OUTCOMES = ("malformed", "incomplete", "stored", "untracked")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,23 +48,25 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = No
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
-def _parsed(payload: Column) -> Column:
-    """An array of the one message in a payload; null unless it is exactly one whole JSON object.
+def _parsed(payload: Column, fields: str) -> Column:
+    """Some fields of a payload, ``lang`` among them; null unless it is one whole JSON object.
 
-    The parser stops after the first value and salvages what it can of a broken one. Inside an
-    envelope, a payload that is cut off or has something after it spoils the envelope instead.
+    The parser stops after the first value and salvages what it can of a broken one. So the payload
+    goes into an array with a seal behind it, which a cut-off or overlong payload displaces.
+    It can forge neither the seal nor the array, because both are named by a secret.
     """
+    secret = f"seal_{secrets.token_hex()}"
     envelope = F.from_json(
-        F.concat(F.lit('{"messages": ['), payload, F.lit('], "is_sealed": true}')),
-        f"messages array<struct<{MESSAGE_SCHEMA}>>, is_sealed boolean, damage string",
+        F.concat(F.lit(f'{{"{secret}": ['), payload, F.lit(f', {{"lang": "{secret}"}}]}}')),
+        f"{secret} array<struct<{fields}>>, damage string",
         _STRICT_JSON,
     )
-    return bind(
-        envelope,
-        lambda it: F.when(
-            it["is_sealed"] & it["damage"].isNull() & (F.size(it["messages"]) == 1), it["messages"]
-        ),
-    )
+
+    def opened(it: Column) -> Column:
+        is_sealed = (F.size(it[secret]) == 2) & (F.get(it[secret], 1)["lang"] == secret)
+        return F.when(is_sealed & it["damage"].isNull(), F.get(it[secret], 0))
+
+    return bind(envelope, opened)
 
 
 def _utc_day(epoch_milliseconds: Column) -> Column:
@@ -71,26 +75,49 @@ def _utc_day(epoch_milliseconds: Column) -> Column:
     return F.when(in_calendar, F.date_from_unix_date(days.try_cast("int")))
 
 
+def _messages(feed: DataFrame, tracking: Tracking) -> DataFrame:
+    """Every arrival with its decoded fields, and whether it ``is_complete`` and ``is_tracked``."""
+    text, user = F.col("message.text"), F.col("message.user")
+    tweet = F.when(F.schema_of_variant(text) == "STRING", text.cast("string"))
+    has_user = all_of(F.map_contains_key(user, key) for key in REQUIRED_USER_KEYS)
+    in_language = F.col("message.lang").isin(*tracking.languages)
+    written = _utc_day(whole_number(F.to_json("message.created_ms")))
+    # A generator parses the payload once, however many of its fields are used.
+    message = F.explode(F.array(_parsed(F.col("payload"), MESSAGE_SCHEMA)))
+    return feed.withColumn("message", message).withColumns(
+        {
+            "user_location": user["location"],
+            "username": user["screen_name"],
+            "tweet": tweet,
+            "message_day": F.coalesce(written, F.col("received_at").cast("date")),
+            "is_complete": has_user & tweet.isNotNull(),
+            "is_tracked": in_language & mentions_any(tweet, tracking.keywords),
+        }
+    )
+
+
 def tracked_messages(feed: DataFrame, tracking: Tracking) -> DataFrame:
     """The well-formed, tracked arrivals of a feed, which may be a stream or a table.
 
     Gives ``arrival_id, received_at, user_location, username, tweet`` and ``message_day``, the UTC
     day on which the message was written or, failing that, received.
     """
-    text, user = F.col("message.text"), F.col("message.user")
-    tweet = F.when(F.schema_of_variant(text) == "STRING", text.cast("string"))
-    written = _utc_day(whole_number(F.to_json("message.created_ms")))
     return (
-        feed.withColumn("message", F.explode(_parsed(F.col("payload"))))
-        .where(F.col("message.lang").isin(*tracking.languages))
-        .where(all_of(F.map_contains_key(user, key) for key in REQUIRED_USER_KEYS))
-        .where(mentions_any(tweet, tracking.keywords))
-        .select(
-            "arrival_id",
-            "received_at",
-            user["location"].alias("user_location"),
-            user["screen_name"].alias("username"),
-            tweet.alias("tweet"),
-            F.coalesce(written, F.col("received_at").cast("date")).alias("message_day"),
-        )
+        _messages(feed, tracking)
+        .where(F.col("is_tracked") & F.col("is_complete"))
+        .select("arrival_id", "received_at", "user_location", "username", "tweet", "message_day")
+    )
+
+
+def with_outcome(feed: DataFrame, tracking: Tracking) -> DataFrame:
+    """Every arrival with its ``username`` and one of the ``OUTCOMES``.
+
+    A malformed payload is not one JSON object. An incomplete one lacks its text or a user key.
+    """
+    is_object = _parsed(F.col("payload"), "lang: string").isNotNull()
+    outcome = (
+        F.when(F.col("is_complete"), F.when(F.col("is_tracked"), "stored").otherwise("untracked"))
+        .when(is_object, "incomplete")
+        .otherwise("malformed")
     )
+    return _messages(feed, tracking).select(*feed.columns, "username", outcome.alias("outcome"))

@@ -6,7 +6,7 @@ with the same target goes on where it stopped, losing and repeating nothing.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +17,8 @@ from patronkit.runtime import small_frame
 from patronkit.sources.lexicon import Lexicon
 from patronkit.streaming.feed import Tracking, tracked_messages
 
+SCORED_SCHEMA = "arrival_id bigint, weak_label int, score double, prediction int"
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -42,10 +44,11 @@ class StreamTarget:
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started query, the stream that it writes, and where that goes."""
+    """A started query, the schema of the rows that it writes, and where they go."""
 
+    spark: SparkSession
     query: StreamingQuery
-    stream: DataFrame
+    schema: str
     target: StreamTarget
 
     def wait(self) -> None:
@@ -55,20 +58,23 @@ class RunningJob:
     def result(self) -> DataFrame:
         """Wait for the job to stop, and return its table."""
         self.wait()
-        spark, schema = self.stream.sparkSession, self.stream.schema
-        if not any(Location(spark, self.target.table).find("*")):
-            return small_frame(spark, [], schema.toDDL())
-        return spark.read.schema(schema).parquet(self.target.table).select(*schema.names)
+        nothing = small_frame(self.spark, [], self.schema)
+        if not any(Location(self.spark, self.target.table).find("*")):
+            return nothing
+        written = self.spark.read.schema(self.schema).parquet(self.target.table)
+        return written.select(nothing.columns)
 
 
-def _append(stream: DataFrame, target: StreamTarget) -> RunningJob:
-    query = target.start(stream.writeStream.format("parquet").option("path", target.table))
-    return RunningJob(query, stream, target)
+def _replace_partitions(rows: DataFrame, column: str, target: StreamTarget) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(target.table)
 
 
 def store_messages(feed: DataFrame, tracking: Tracking, target: StreamTarget) -> RunningJob:
     """Append every tracked message to the target table."""
-    return _append(tracked_messages(feed, tracking).drop("message_day"), target)
+    stream = tracked_messages(feed, tracking).drop("message_day")
+    query = target.start(stream.writeStream.format("parquet").option("path", target.table))
+    return RunningJob(feed.sparkSession, query, stream.schema.toDDL(), target)
 
 
 def score_messages(
@@ -78,10 +84,20 @@ def score_messages(
     lexicon: Lexicon,
     target: StreamTarget,
 ) -> RunningJob:
-    """Append the model's score of every tracked message, beside its label from the word list."""
-    scored = model.score(tracked_messages(feed, tracking), "tweet")
+    """Append the model's score of every tracked message, beside its label from the word list.
+
+    Scoring joins the vocabulary and regroups by message, so it runs on one batch at a time. Each
+    batch has a partition of its own, which a replay replaces.
+    """
+    messages = tracked_messages(feed, tracking)
     label = weak_label(F.col("tweet"), lexicon).alias("weak_label")
-    return _append(scored.select("arrival_id", label, "score", "prediction"), target)
+
+    def write_scores(batch: DataFrame, batch_id: int) -> None:
+        scored = model.score(batch, "tweet").drop("tweet").withColumn("batch_id", F.lit(batch_id))
+        _replace_partitions(scored, "batch_id", target)
+
+    writer = messages.select("arrival_id", label, "tweet").writeStream.foreachBatch(write_scores)
+    return RunningJob(feed.sparkSession, target.start(writer), SCORED_SCHEMA, target)
 
 
 def count_daily_sentiment(
@@ -100,8 +116,7 @@ def count_daily_sentiment(
     )
 
     def replace_days(totals: DataFrame, _batch_id: int) -> None:
-        writer = totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("message_day").parquet(target.table)
+        _replace_partitions(totals, "message_day", target)
 
     query = target.start(counts.writeStream.outputMode("update").foreachBatch(replace_days))
-    return RunningJob(query, counts, target)
+    return RunningJob(feed.sparkSession, query, counts.schema.toDDL(), target)

@@ -1,17 +1,20 @@
 """The message jobs whose results are open: checked by their properties and held-out accuracy."""
 
+import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from patronkit.models.sentiment import SentimentModel
-from patronkit.plans.messages import corpus, queries, topics, training
+from patronkit.plans.messages import corpus, queries, sequences, topics, training
 from patronkit.plans.similarity import queries as similarity
 from patronkit.runtime import small_frame
 from patronkit.sources.tables import read_table
 from tests.builders import (
     distance_matrix,
+    latest_scratch,
     pandas_table,
     read_report,
     roc_area_of,
@@ -20,6 +23,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 
+LABELLED_TEXTS = "id bigint, text string, label int"
+
 
 @pytest.fixture(scope="module")
 def labels(spark, data_dir):
@@ -27,11 +32,10 @@ def labels(spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_dir, lexicon, tmp_path_factory):
+def trained(spark, data_dir):
     """The output folder and the scored corpus of one training run."""
-    output = tmp_path_factory.mktemp("sentiment")
-    messages = read_table(spark, data_dir, "messages")
-    return output, training.run_training(messages, lexicon, str(output)).toPandas()
+    scored = queries.sentiment_model_run(spark, data_dir).toPandas()
+    return latest_scratch(spark, "sentiment"), scored
 
 
 def word_counts(data_dir) -> Counter:
@@ -55,10 +59,12 @@ def test_the_corpus_is_balanced_shuffled_and_reproducible(spark, data_dir, lexic
 
 def test_the_network_generalises_and_its_reports_describe_the_test_rows(trained):
     output, scored = trained
+    assert list(scored) == "shuffle_pos message_id split_name label score prediction".split()
+    assert sorted(scored.shuffle_pos) == list(range(1, len(scored) + 1))
     assert scored.split_name[scored.shuffle_pos <= 0.8 * len(scored)].eq("train").all()
     test = scored[scored.split_name == "test"]
     accuracy = (test.label == test.prediction).mean()
-    assert len(test) == len(scored) // 10 and accuracy >= 0.8
+    assert len(test) == len(scored) // 10 and accuracy >= 0.88
 
     reports = output / "reports"
     assert read_report(reports / "class_report").accuracy[0] == pytest.approx(accuracy)
@@ -72,8 +78,8 @@ def test_the_network_generalises_and_its_reports_describe_the_test_rows(trained)
 def test_a_saved_model_ignores_case_punctuation_and_unknown_words(spark, trained):
     # Made-up messages.
     texts = ["such good work", "RT @x: SUCH qqqqq good... work!", "", None]
-    frame = small_frame(spark, [(text,) for text in texts], "note string")
-    scored = training.score_texts(frame, "note", f"{trained[0]}/model").collect()
+    frame = small_frame(spark, enumerate(texts), "id int, note string")
+    scored = sorted(training.score_texts(frame, "note", f"{trained[0]}/model").collect())
     assert scored[0].score == scored[1].score and scored[0].sentiment == "positive"
     assert 0 <= scored[2].score == scored[3].score <= 1
 
@@ -87,8 +93,19 @@ def test_the_network_reads_most_opinion_words_on_their_own(spark, data_dir, lexi
     assert len(scored) > 10 and ((scored.score > 0.5) == scored.is_positive).mean() >= 0.9
 
 
+def test_the_rarest_of_thousands_of_opinion_words_still_move_the_score(spark):
+    # Made-up words; the one at place n is positive if n is odd, and rarer the larger n is.
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqr", repeat=3)][:2400]
+    uses = [n for n in range(len(words)) for _ in range(2 + 200 // (n + 10))]
+    rows = [(at, f"that was {words[n]} today", n % 2) for at, n in enumerate(uses, start=1)]
+    model = SentimentModel.train(small_frame(spark, rows, LABELLED_TEXTS), "id", "text")
+    probes = small_frame(spark, [(n, word, n % 2) for n, word in enumerate(words)], LABELLED_TEXTS)
+    scored = model.score(probes, "text").toPandas()
+    assert (scored.score - scored.label).abs().max() < 0.3
+
+
 def test_an_empty_corpus_gives_a_neutral_model(spark):
-    nothing = small_frame(spark, [], "id bigint, text string, label int")
+    nothing = small_frame(spark, [], LABELLED_TEXTS)
     model = SentimentModel.train(nothing, "id", "text")
     scored = model.score(small_frame(spark, [("good",)], "text string"), "text")
     assert scored.first().score == pytest.approx(0.5, abs=0.01)
@@ -113,9 +130,33 @@ def test_baselines_share_one_split_and_beat_chance(spark, data_dir, trained):
     assert results.accuracy.min() >= 0.7
 
 
-def test_topic_clusters_are_a_fixed_point_of_k_means(spark, small_dir, lexicon, tmp_path):
+def test_every_message_is_predicted_out_of_fold(spark, small_dir):
+    found = queries.message_model_cross_validation(spark, small_dir).toPandas()
+    rows = found.drop(columns=["model_name", "prediction"]).drop_duplicates()
+    assert len(found) == 4 * len(rows) and rows.message_id.is_unique
+    assert (rows.fold_no == 0).sum() == math.ceil(len(rows) / 50)
+    for _, own in rows[rows.fold_no > 0].sort_values("shuffle_pos").groupby("label"):
+        assert own.fold_no.tolist() == [5 * number // len(own) + 1 for number in range(len(own))]
+
+    is_right = (found.label == found.prediction)[found.fold_no > 0]
+    accuracy = is_right.groupby([found.model_name, found.fold_no]).mean().groupby(level=0).mean()
+    reported = read_report(latest_scratch(spark, "message-validation") / "mean_accuracy")
+    assert np.allclose(reported.mean_accuracy, accuracy[reported.model_name])
+    assert accuracy.max() >= 0.7
+
+
+def test_the_sequences_are_described_in_the_log(spark, small_dir, caplog):
+    caplog.set_level("INFO", sequences.__name__)
+    queries.message_padded_sequences(spark, small_dir)
+    lengths = [len(words_of(tweet)) for tweet in pandas_table(small_dir, "messages").tweet]
+    expected = len(word_counts(small_dir)), lengths.count(0), min(lengths), max(lengths)
+    assert caplog.records[-1].args == expected
+
+
+def test_topic_clusters_are_a_fixed_point_of_k_means(spark, small_dir, lexicon):
     messages = read_table(spark, small_dir, "messages")
-    found = topics.cluster_opinions(messages, lexicon, str(tmp_path)).toPandas()
+    found = queries.message_topic_clusters(spark, small_dir).toPandas()
+    assert list(found) == ["message_id", "label", "cluster_no", "predicted"]
     cells = topics.holdout_weights(messages, lexicon).toPandas()
     weights = cells.pivot(index="message_id", columns="term", values="weight")
     # With fewer terms than topics, the projection keeps all distances.
@@ -124,7 +165,8 @@ def test_topic_clusters_are_a_fixed_point_of_k_means(spark, small_dir, lexicon,
     assert share_nearest_own_mean(vectors, found.cluster_no.to_numpy()) >= 0.97
     for _, cluster in found.groupby("cluster_no"):
         assert set(cluster.predicted) == {1 if cluster.label.sum() >= 0 else -1}
-    assert read_report(tmp_path / "confusion_matrix").row_count.max() == len(found)
+    reports = latest_scratch(spark, "message-clusters")
+    assert read_report(reports / "confusion_matrix").row_count.max() == len(found)
 
 
 def test_word_vectors_cover_the_common_words_and_reflect_sentiment(spark, data_dir, lexicon):
@@ -147,6 +189,19 @@ def test_word_vectors_cover_the_common_words_and_reflect_sentiment(spark, data_d
         assert np.allclose(rows.cosine, to_query[rows.word])
 
 
+def test_with_many_messages_the_vectors_follow_sentiment(spark, large_dir, lexicon):
+    nearest = similarity.similar_words(spark, large_dir).where("rank_no > 0").collect()
+    polarity = lexicon.polarities
+    assert sum(polarity.get(row.word, 0) * polarity[row.query_word] > 0 for row in nearest) >= 6
+
+    labelled = queries.message_sentiment_labels(spark, large_dir).where("label <> 0")
+    found = similarity.message_vectors(spark, large_dir).join(labelled, "message_id").toPandas()
+    vectors = np.stack(found.message_vector)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    negative, positive = (units[found.label == label].mean(axis=0) for label in (-1, 1))
+    assert min(negative @ negative, positive @ positive) > negative @ positive + 0.03
+
+
 def test_every_rare_word_and_every_message_gets_a_row(spark, small_dir):
     counts = word_counts(small_dir)
     rare = similarity.subword_vectors(spark, small_dir).toPandas()

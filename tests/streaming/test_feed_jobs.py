@@ -2,7 +2,11 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
+from patronkit.models.sentiment import SentimentModel
+from patronkit.plans.messages.feed_report import daily_report
+from patronkit.runtime import small_frame
 from patronkit.streaming import jobs
 from patronkit.streaming.feed import Tracking, read_feed, tracked_messages
 from tests.builders import day, table
@@ -33,6 +37,8 @@ def test_only_whole_tracked_messages_are_kept(spark):
         *(None, "", " ", "null", f"[{good}]", good + good, f"{good},{good}", f"{good} junk"),
         *(good[:length] for length in range(1, len(good))),
         good[:-1] + ', "created_ms":',
+        *(good + tail for tail in ('], "x": [1', '], "is_sealed": true}', ', {"lang": "seal"}]}')),
+        '{}], "messages": [' + good,
         payload().replace('"', "'"),
         *(payload(lang=value) for value in ("EN", None, ...)),
         *(payload(text=value) for value in ("acmeville", None, ..., ["acme"], {"acme": 1})),
@@ -51,6 +57,20 @@ def test_the_day_of_arrival_stands_in_for_an_unusable_creation_time(spark):
     assert [row.message_day for row in found] == expected
 
 
+def test_the_daily_report_accounts_for_every_arrival_and_every_day(spark):
+    malformed = [None, "", "null", "7", '"text"', f"[{payload()}]", payload() + " x", "{"]
+    incomplete = ["{}", payload(text=5), payload(user="ada"), payload(user={"location": None})]
+    nameless = payload(user={"screen_name": None, "location": None})
+    stored = [payload(), f" {payload()}\n", nameless]
+    untracked = [payload(lang=None), payload(text="other")]
+    feed = arrivals(spark, malformed + incomplete + stored + untracked)
+    days = sorted(daily_report(feed, TRACKING).collect())
+    assert [row.feed_day.day for row in days] == list(range(1, 32))
+    assert days[9] == (RECEIVED.date(), "Sunday", 17, 8, 4, 3, 2, 1)
+    assert days[0] == (day("2019-03-01"), "Friday", 0, 0, 0, 0, 0, 0)
+    assert daily_report(arrivals(spark, []), TRACKING).isEmpty()
+
+
 def test_storing_resumes_without_losing_or_repeating(spark, tmp_path):
     source, target = f"{tmp_path}/feed", jobs.StreamTarget(f"{tmp_path}/stored")
 
@@ -64,6 +84,31 @@ def test_storing_resumes_without_losing_or_repeating(spark, tmp_path):
     assert stored_ids() == stored_ids() == [0, 2, 3]
 
 
+def forget_commit(target: jobs.StreamTarget, batch: int) -> None:
+    """Make it look as if the job had died just after writing this batch."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        Path(target.folder, "checkpoint", "commits", name).unlink()
+
+
+def test_scoring_survives_a_replayed_batch(spark, lexicon, tmp_path):
+    source, target = f"{tmp_path}/feed", jobs.StreamTarget(f"{tmp_path}/scored")
+    examples = [(n, "so good" if n % 2 else "so bad", n % 2) for n in range(1, 21)]
+    examples = small_frame(spark, examples, "id bigint, text string, label int")
+    model = SentimentModel.train(examples, "id", "text")
+
+    def scored():
+        job = jobs.score_messages(read_feed(spark, source), TRACKING, model, lexicon, target)
+        return sorted(job.result().collect())
+
+    arrivals(spark, [payload(), payload(text="acme is bad")]).write.parquet(source)
+    assert [row.prediction for row in scored()] == [1, 0]
+    arrivals(spark, [payload()], first_id=2).write.mode("append").parquet(source)
+    rows = scored()
+    assert [row.arrival_id for row in rows] == [0, 1, 2] and rows[0].score == rows[2].score
+    forget_commit(target, batch=1)
+    assert scored() == rows
+
+
 def test_counts_take_late_messages_and_survive_a_replayed_batch(spark, lexicon, tmp_path):
     source, target = f"{tmp_path}/feed", jobs.StreamTarget(f"{tmp_path}/counts")
 
@@ -83,7 +128,5 @@ def test_counts_take_late_messages_and_survive_a_replayed_batch(spark, lexicon,
     expected = [(day("2019-03-04"), 1, 0, 1), (RECEIVED.date(), 0, 1, 2)]
     assert counts() == expected
 
-    # Without its commit record, the last batch looks as if the job had died just after writing it.
-    (tmp_path / "counts" / "checkpoint" / "commits" / "2").unlink()
-    (tmp_path / "counts" / "checkpoint" / "commits" / ".2.crc").unlink()
+    forget_commit(target, batch=2)
     assert counts() == expected
