@@ -114,6 +114,21 @@ def threshold_curves(thresholds: DataFrame) -> DataFrame:
     )
 
 
+def f1_curve_and_peak(scored: DataFrame) -> tuple[DataFrame, float]:
+    """Precision, recall and F1 at every threshold, and the threshold with the greatest F1.
+
+    Of equally good thresholds the greatest wins; without rows it is 0.5.
+    """
+    positives = scored.where(F.col("label") == 1).count()
+    # Two different ratios of counts always differ within these decimals, unlike doubles.
+    twice_correct = (2 * F.col("true_pos")).cast("decimal(38, 24)")
+    f1 = twice_correct / (F.col("true_pos") + F.col("false_pos") + positives).cast("decimal(14, 0)")
+    curve = threshold_curves(threshold_counts(scored))
+    peak = curve.orderBy(f1.desc(), F.desc("threshold")).first()
+    scores = "threshold", "precision_score", "recall_score", f1.cast("double").alias("f1_score")
+    return curve.select(*scores), peak.threshold if peak else 0.5
+
+
 def roc_area(thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From ``threshold_counts``, the share ``auc`` of mixed pairs that the positive row wins."""
     wins = F.col("negatives") * (F.col("true_pos") - F.col("positives") / 2)

@@ -11,7 +11,7 @@ from patronkit.models.mean_shift import mean_shift_clusters
 from patronkit.operators import profiling, terms
 from patronkit.operators.distributions import histograms
 from patronkit.operators.ordering import with_position
-from patronkit.plans.reviews import recommendation, text, topics
+from patronkit.plans.reviews import recommendation, text, topic_map, topics
 from patronkit.runtime import materialize, scratch_path
 from patronkit.sources.lexicon import Lexicon, read_lexicon
 from patronkit.sources.tables import read_table
@@ -24,6 +24,10 @@ AGE_EDGES = range(0, 91, 10)
 TOP_TERMS = 25
 MAP_AXES = ("map_x", "map_y", "map_z")
 RECOMMENDING_STARS = 4
+# Among hundreds of topics all reviews are about equally far apart, so methods that work with a
+# radius look at the strongest few.
+SUMMARY_TREE_TOPICS = 10
+MEAN_SHIFT_TOPICS = 5
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +152,19 @@ def review_topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select("row_id", "recommended", *places)
 
 
+def review_map_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a review's place on a three-dimensional map predicts its recommendation."""
+    vectors = topics.topic_vectors(*_inputs(spark, data_dir))
+    return topic_map.classify_on_map(vectors, scratch_path(spark, "review-map"))
+
+
 def _topic_clusters(
-    spark: SparkSession, data_dir: str, method: clustering.ClusteringMethod
+    spark: SparkSession,
+    data_dir: str,
+    method: clustering.ClusteringMethod,
+    topic_count: int = topics.TOPICS,
 ) -> DataFrame:
-    vectors = topics.topic_vectors(*_inputs(spark, data_dir))
+    vectors = topics.topic_vectors(*_inputs(spark, data_dir), topic_count)
     return topics.cluster_reviews(vectors, method, scratch_path(spark, "review-clusters"))
 
 
@@ -167,7 +180,7 @@ def review_minibatch_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_hierarchical_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two topic clusters merged from a tree of small groups, beside the recommendation."""
-    return _topic_clusters(spark, data_dir, clustering.hierarchical_clusters)
+    return _topic_clusters(spark, data_dir, clustering.hierarchical_clusters, SUMMARY_TREE_TOPICS)
 
 
 def review_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +190,7 @@ def review_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_mean_shift_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many topic clusters as mean shift finds by itself, beside the recommendation."""
-    return _topic_clusters(spark, data_dir, mean_shift_clusters)
+    return _topic_clusters(spark, data_dir, mean_shift_clusters, MEAN_SHIFT_TOPICS)
 
 
 def review_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +205,7 @@ def review_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of eight settings for the recommendation forest."""
+    """The cross-validated accuracy of sixteen settings for the recommendation forest."""
     return recommendation.search_forest_grid(*_inputs(spark, data_dir))
 
 
@@ -200,3 +213,9 @@ def review_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the recommendation forest; every review with its split and score."""
     output = scratch_path(spark, "review-recommendation")
     return recommendation.run_recommendation(*_inputs(spark, data_dir), output)
+
+
+def review_threshold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the forest's decision threshold on validation reviews; every review's prediction."""
+    output = scratch_path(spark, "review-threshold")
+    return recommendation.run_threshold_choice(*_inputs(spark, data_dir), output)

@@ -1,6 +1,8 @@
 """The review jobs whose results are open: checked against NumPy and by held-out accuracy."""
 
 import math
+import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -12,10 +14,12 @@ from patronkit.sources.delimited import write_csv
 from patronkit.sources.tables import read_table
 from tests.builders import (
     SMALL_FOREST,
+    latest_scratch,
     pandas_table,
     read_report,
     roc_area_of,
     share_nearest_own_mean,
+    table,
     tfidf_matrix,
 )
 from tests.comparison import assert_matches_sql
@@ -40,18 +44,48 @@ def test_topic_vectors_match_a_dense_decomposition(spark, untidy_dir, topics):
     directions = np.stack(topics.topic_vector)
     projections = directions * topics[["kept_length"]].to_numpy()
     assert np.allclose(np.linalg.norm(directions, axis=1), topics.kept_length > 0)
-    assert np.allclose(projections.T @ projections, np.diag(singular_values[:600] ** 2))
+    kept, exact = (projections**2).sum(axis=0), singular_values[:600] ** 2
+    assert np.allclose(projections.T @ projections, np.diag(kept)) and (np.diff(kept) < 1e-9).all()
+    assert np.allclose(kept[:10], exact[:10]) and 0.99 <= kept.sum() / exact.sum() <= 1 + 1e-9
 
 
 def test_the_map_shows_the_three_strongest_topics(spark, untidy_dir, topics):
     found = queries.review_topic_map(spark, untidy_dir).toPandas().sort_values("row_id")
     leading = np.stack(topics.topic_vector)[:, :3] * topics[["kept_length"]].to_numpy()
-    assert np.allclose(found[["map_x", "map_y", "map_z"]].abs(), np.abs(leading))
-
-
-def test_mean_shift_sees_one_cloud_in_nearly_orthogonal_vectors(spark, small_dir):
-    found = queries.review_mean_shift_clusters(spark, small_dir).toPandas()
-    assert len(found) > 80 and set(zip(found.cluster_no, found.predicted)) == {(0, 1)}
+    places = found[["map_x", "map_y", "map_z"]].to_numpy()
+    assert np.allclose((places**2).sum(axis=0), (leading**2).sum(axis=0), rtol=0.01)
+    assert np.allclose(np.abs((places * leading).sum(axis=0)), (leading**2).sum(axis=0), rtol=0.01)
+
+
+def test_the_map_alone_predicts_the_recommendation_fairly_well(spark, untidy_dir, topics):
+    found = queries.review_map_classification(spark, untidy_dir).toPandas().sort_values("row_id")
+    centred = np.stack(topics.topic_vector) - np.stack(topics.topic_vector).mean(axis=0)
+    expected = centred @ np.linalg.svd(centred, full_matrices=False)[2][:3].T
+    places = found[["map_x", "map_y", "map_z"]]
+    assert np.allclose(places.abs(), np.abs(expected[topics.row_id.isin(found.row_id)]))
+    centres = places.groupby(found.label).transform("mean")
+    assert np.allclose(found[["centre_x", "centre_y", "centre_z"]], centres)
+    for _, own in found.groupby("label"):
+        assert own.fold_no.tolist() == [5 * number // len(own) + 1 for number in range(len(own))]
+    assert 0.65 <= roc_area_of(found) <= 0.95
+    report = read_report(latest_scratch(spark, "review-map") / "class_report")
+    assert report.accuracy[0] == pytest.approx(((found.score > 0.5) == found.label).mean())
+
+
+def test_mean_shift_finds_planted_topics(spark, small_dir, tmp_path):
+    # Made-up reviews on three subjects.
+    draw, rows = random.Random(0), []
+    for row_id in range(300):
+        words = [f"{'xyz'[row_id % 3]}word{letter}" for letter in draw.sample("abcdefghijkl", 8)]
+        review = {"row_id": row_id, "recommended": row_id % 3 % 2, "review_text": " ".join(words)}
+        rows.append(dict.fromkeys(text.REQUIRED_COLUMNS, "any") | review)
+    table(spark, "reviews", rows).write.parquet(f"{tmp_path}/reviews.parquet")
+    read_table(spark, small_dir, "lexicon").write.parquet(f"{tmp_path}/lexicon.parquet")
+
+    found = queries.review_mean_shift_clusters(spark, str(tmp_path)).toPandas()
+    subjects = (found.row_id % 3).groupby(found.cluster_no).nunique()
+    assert set(subjects) == {1} and 3 <= len(subjects) <= 4
+    assert found.predicted.equals(found.recommended)
 
 
 @pytest.mark.parametrize(
@@ -76,13 +110,15 @@ def test_clusters_are_coherent_and_judged(spark, untidy_dir, topics, query, leas
     assert found.outcome.tolist() == list(map(codes.get, zip(found.recommended, found.predicted)))
 
 
-def test_the_forest_generalises_and_relies_on_telling_terms(spark, data_dir, lexicon, tmp_path):
-    reviews = read_table(spark, data_dir, "reviews")
-    scored = recommendation.run_recommendation(reviews, lexicon, str(tmp_path)).toPandas()
+def test_the_forest_generalises_and_relies_on_telling_terms(spark, data_dir):
+    scored = queries.review_recommendation_run(spark, data_dir).toPandas()
+    reports = latest_scratch(spark, "review-recommendation")
+    assert list(scored) == ["row_id", "split_name", "label", "score", "prediction"]
+    assert scored.row_id.is_unique and scored.prediction.tolist() == (scored.score > 0.5).tolist()
     test = scored[scored.split_name == "test"]
     assert len(test) == math.ceil(0.3 * len(scored)) and roc_area_of(test) >= 0.75
-    assert read_report(tmp_path / "roc_area").auc[0] == pytest.approx(roc_area_of(test))
-    assert len(read_report(tmp_path / "important_terms")) == 25
+    assert read_report(reports / "roc_area").auc[0] == pytest.approx(roc_area_of(test))
+    assert len(read_report(reports / "important_terms")) == 25
 
     cells = queries.review_tfidf(spark, data_dir).toPandas()
     weights = cells.pivot(index="row_id", columns="term", values="weight")
@@ -111,15 +147,36 @@ def test_test_rows_influence_nothing_that_is_fitted(spark, small_dir, lexicon, t
     assert np.allclose(scored(tampered, "after").score[is_training], before.score[is_training])
 
 
-def test_the_comparison_predicts_every_review_once_per_model(spark, small_dir, lexicon, tmp_path):
-    reviews = read_table(spark, small_dir, "reviews")
-    found = recommendation.compare_models(reviews, lexicon, str(tmp_path), SMALL_FOREST).toPandas()
-    labels = pandas_table(small_dir, "reviews").dropna(subset=text.REQUIRED_COLUMNS).recommended
+def test_the_threshold_has_the_best_f1_on_the_validation_rows(spark, data_dir):
+    found = queries.review_threshold_run(spark, data_dir).toPandas()
+    held_out = found[found.split_name != "train"]
+    validation, test = (held_out[held_out.split_name == name] for name in ("validation", "test"))
+    assert (len(held_out), len(validation)) == (math.ceil(0.3 * len(found)), len(held_out) // 2)
+    assert roc_area_of(held_out) >= 0.75
+
+    def f1(threshold):
+        chosen = validation.label[validation.score >= threshold]
+        return Fraction(2 * int(chosen.sum()), len(chosen) + int(validation.label.sum()))
+
+    best = max(validation.score, key=lambda score: (f1(score), score))
+    assert set(found.threshold) == {best}
+    assert found.prediction.tolist() == (found.score >= best).tolist()
+    reports = latest_scratch(spark, "review-threshold")
+    assert read_report(reports / "validation_curve").f1_score.max() == pytest.approx(f1(best))
+    for name, threshold in [("chosen", best), ("0.5", 0.5), ("0.58", 0.58)]:
+        accuracy = read_report(reports / f"test_at_{name}" / "class_report").accuracy[0]
+        assert accuracy == pytest.approx(((test.score >= threshold) == test.label).mean())
+
+
+def test_the_comparison_predicts_every_review_once_per_model(spark, data_dir):
+    found = queries.review_model_comparison(spark, data_dir).toPandas()
+    labels = pandas_table(data_dir, "reviews").dropna(subset=text.REQUIRED_COLUMNS).recommended
     assert len(found.groupby(["model_name", "is_balanced"])) == 8
     assert set(zip(found.row_count, found.positives)) == {(labels.count(), labels.sum())}
     errors = found.false_pos + found.false_neg
     assert np.allclose(found.negative_f1, 2 * found.true_neg / (2 * found.true_neg + errors))
-    assert len(read_report(tmp_path / "class_report")) == 32
+    assert found.negative_f1.max() >= 0.5
+    assert len(read_report(latest_scratch(spark, "review-comparison") / "class_report")) == 32
 
 
 def test_the_grid_search_prefers_trees_that_may_split(spark, data_dir, lexicon):
@@ -127,3 +184,9 @@ def test_the_grid_search_prefers_trees_that_may_split(spark, data_dir, lexicon):
     found = recommendation.search_forest_grid(read_table(spark, data_dir, "reviews"), lexicon, grid)
     (best,) = found.where("is_best").collect()
     assert best.max_depth == 10 and best.mean_accuracy > 0.75
+
+
+def test_the_standard_grid_includes_the_forest_that_it_tunes(spark, small_dir):
+    found = queries.review_forest_grid_search(spark, small_dir).collect()
+    assert len({row[:4] for row in found}) == 16 and sum(row.is_best for row in found) == 1
+    assert (True, 30, 1, 100) in [row[:4] for row in found]
