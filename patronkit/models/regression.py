@@ -66,6 +66,14 @@ def least_squares(rows: Moments) -> LinearFit:
     return ridge(rows, 0.0)
 
 
+def selected_least_squares(rows: Moments, positions: Sequence[int]) -> LinearFit:
+    """Least squares on some varying features, standardised; the fit is in the original units."""
+    scales = np.zeros(len(rows.mean) - 1)
+    scales[positions] = rows.variance[positions] ** -0.5
+    scatter, target = rows.scatter[:-1, :-1] * np.outer(scales, scales), rows.scatter[:-1, -1]
+    return _through_means(rows, scales * _shortest_solution(scatter, scales * target))
+
+
 def lasso_objective(fit: LinearFit, rows: Moments, alpha: float) -> float:
     """Half the mean squared error plus ``alpha`` times the absolute coefficients."""
     penalty = alpha * float(np.abs(fit.coefficients).sum())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patronkit.functions.numbers import equal_width_bin
 from patronkit.functions.vectors import dense_vector
 from patronkit.models import regression
-from patronkit.models.forests import ForestSettings, regression_forest
+from patronkit.models.forests import ForestSettings, mean_importances, regression_forest
 from patronkit.models.training import TrainingSet
 from patronkit.operators.moments import Moments, grouped_moments, moments
 from patronkit.operators.sampling import consecutive_folds, repeated_holdouts
@@ -137,9 +137,10 @@ def forest_importance(people: DataFrame, settings: ForestSettings) -> DataFrame:
     examples = people.select(
         "row_id", F.col(CHEST).alias("label"), dense_vector(*FEATURES).alias("features")
     )
-    forest = regression_forest(TrainingSet.of(examples, "row_id"), settings)
+    train = TrainingSet.of(settings.training_rows(examples, "row_id"), "row_id")
+    by_tree = regression_forest(train, settings).tree_importances()
     ranked = sorted(
-        zip(FEATURES, forest.importances(), forest.importance_deviations()),
+        zip(FEATURES, mean_importances(by_tree), by_tree.std(axis=0)),
         key=lambda entry: (-entry[1], entry[0]),
     )
     return small_frame(

@@ -1,28 +1,35 @@
 """Predicting a shirt size from the two numbers that people know: their weight and height."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.vectors import dense_vector
-from patronkit.models import metrics
+from patronkit.models import metrics, validation
 from patronkit.models.forests import ForestSettings, regression_forest
 from patronkit.models.training import TrainingSet
-from patronkit.models.validation import ForestGrid, Trial, leave_out, search_forests
+from patronkit.models.validation import ForestGrid
 from patronkit.operators.blocks import with_ml_vectors
 from patronkit.operators.distributions import histograms
 from patronkit.operators.moments import grouped_moments
 from patronkit.operators.sampling import consecutive_folds, holdout_split, in_split
 from patronkit.plans.sizing.bodies import CHEST, shirt_size, sized_people
 from patronkit.plans.sizing.chest import LINEAR_MODELS
-from patronkit.runtime import in_parallel, materialize, small_frame, spread
+from patronkit.runtime import materialize, small_frame
 from patronkit.sources.delimited import write_reports
 
 PREDICTORS = ("weight", "stature")
 TEST_SHARE = 0.2
 FOREST = ForestSettings(tree_count=200, min_leaf_rows=5, split_candidates=64)
+VALIDATION_FOLDS = 10
 SEARCH_FOLDS = 3
 FOREST_GRID = ForestGrid(
-    use_bootstrap=(True, False), max_depth=(6, 10), min_leaf_rows=(3, 5), tree_count=(25,)
+    use_bootstrap=(True, False),
+    max_depth=(6, FOREST.max_depth),
+    min_leaf_rows=(3, FOREST.min_leaf_rows),
+    tree_count=(25, FOREST.tree_count),
+    others=FOREST,
 )
 
 
@@ -55,10 +62,10 @@ def run_size_prediction(
 ) -> DataFrame:
     """Train and test a forest, write its reports under ``output``, and return all predictions."""
     examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, settings.seed)
-    train = TrainingSet.of(examples.where(in_split("train")), "row_id")
-    forest = regression_forest(train, settings)
+    train = settings.training_rows(examples.where(in_split("train")), "row_id")
+    forest = regression_forest(TrainingSet.of(train, "row_id"), settings)
 
-    estimated = forest(with_ml_vectors(spread(examples), "features")).drop("features", "label")
+    estimated = forest(with_ml_vectors(examples, "features")).drop("features", "label")
     scored = materialize(estimated.withColumnRenamed("score", "predicted_chest"))
     residual = F.col(CHEST) - F.col("predicted_chest")
     test_residuals = scored.where(in_split("test")).select(residual.alias("residual"))
@@ -77,13 +84,30 @@ def run_size_prediction(
     )
 
 
+def cross_validate(
+    measurements: DataFrame, output: str, settings: ForestSettings = FOREST
+) -> DataFrame:
+    """Every person's girth from a forest of the other nine folds, with their fold's R-squared.
+
+    The folds' mean R-squared and its spread go under ``output``.
+    """
+    folded = consecutive_folds(materialize(_examples(measurements)), "row_id", VALIDATION_FOLDS)
+    trials = validation.fold_trials(folded, "row_id", VALIDATION_FOLDS, settings)
+    learners = {"random_forest": partial(regression_forest, settings=settings)}
+    scored = validation.held_out_scores(trials, learners)
+
+    r2 = metrics.r_squared(F.col(CHEST), F.col("score")).alias("fold_r2")
+    one_row_per_fold = materialize(scored.groupBy("fold_no").agg(r2))
+    summary = one_row_per_fold.agg(*validation.mean_and_spread("fold_r2")).toDF("mean_r2", "spread")
+    write_reports(measurements.sparkSession, output, {"r_squared": summary})
+    return scored.join(F.broadcast(one_row_per_fold), "fold_no").select(
+        "row_id", "fold_no", CHEST, F.col("score").alias("predicted_chest"), "fold_r2"
+    )
+
+
 def search_forest_grid(measurements: DataFrame, grid: ForestGrid = FOREST_GRID) -> DataFrame:
     """The cross-validated R-squared of a forest for every combination of settings."""
     folded = consecutive_folds(materialize(_examples(measurements)), "row_id", SEARCH_FOLDS)
-
-    def trial(fold_no: int) -> Trial:
-        return Trial.of(fold_no, "plain", *leave_out(folded, fold_no), "row_id")
-
-    trials = in_parallel(measurements.sparkSession, trial, range(1, SEARCH_FOLDS + 1))
-    found = search_forests(trials, grid, regression_forest, metrics.r_squared)
+    trials = validation.fold_trials(folded, "row_id", SEARCH_FOLDS, grid.others)
+    found = validation.search_forests(trials, grid, regression_forest, metrics.r_squared)
     return found.withColumnsRenamed({"fold_scores": "fold_r2", "mean_score": "mean_r2"})

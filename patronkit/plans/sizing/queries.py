@@ -10,7 +10,7 @@ from patronkit.models.forests import ForestSettings
 from patronkit.operators.cleaning import sparse_column_report
 from patronkit.operators.distributions import describe_approximately
 from patronkit.operators.profiling import pairwise_trends
-from patronkit.plans.sizing import bodies, chest, prediction, shapes
+from patronkit.plans.sizing import bodies, chest, prediction, selection, shapes
 from patronkit.runtime import scratch_path, spread
 from patronkit.sources.tables import read_table
 
@@ -122,6 +122,12 @@ def chest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return chest.holdout_scores(_people(spark, data_dir), HOLDOUT_SPLITS, prediction.TEST_SHARE)
 
 
+def chest_selected_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for five random hold-outs, from the measurements that are not nearly constant."""
+    people, output = _people(spark, data_dir), scratch_path(spark, "chest-selection")
+    return selection.validate_selected_fits(people, HOLDOUT_SPLITS, prediction.TEST_SHARE, output)
+
+
 def chest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's least-squares estimate of chest girth, with its binned residual."""
     return chest.residuals(_people(spark, data_dir))
@@ -133,10 +139,16 @@ def chest_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chest_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated score of eight settings for the forest on weight and height."""
+    """The cross-validated score of sixteen settings for the forest on weight and height."""
     return prediction.search_forest_grid(_measurements(spark, data_dir))
 
 
+def garment_size_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's chest girth as estimated by a size forest that never saw their fold."""
+    output = scratch_path(spark, "garment-size-validation")
+    return prediction.cross_validate(_measurements(spark, data_dir), output)
+
+
 def garment_size_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the size model; every person's true and predicted girth and size."""
     output = scratch_path(spark, "garment-size")

@@ -11,8 +11,9 @@ from patronkit.plans.sizing import bodies, queries
 from patronkit.plans.sizing.bodies import CHEST, FEATURES
 from patronkit.plans.sizing.chest import residuals
 from patronkit.plans.sizing.prediction import search_forest_grid
+from patronkit.plans.sizing.selection import validate_selected_fits
 from patronkit.sources.tables import read_table
-from tests.builders import distance_matrix, evaluate, pandas_table
+from tests.builders import distance_matrix, evaluate, latest_scratch, pandas_table, read_report
 
 TERMS = [*FEATURES, "intercept"]
 
@@ -48,6 +49,16 @@ def ridge(x, y, alpha=0.0):
     return np.linalg.lstsq(design, np.append(y, np.zeros(x.shape[1])), rcond=None)[0]
 
 
+def lasso(x, y, alpha):
+    """The coefficients and then the intercept, by plain coordinate descent."""
+    centred, terms = x - x.mean(axis=0), np.zeros(x.shape[1])
+    gram, target = centred.T @ centred / len(x), centred.T @ y / len(x)
+    for j in np.tile(range(len(terms)), 2000):
+        pull = target[j] - gram[j] @ terms + gram[j, j] * terms[j]
+        terms[j] = math.copysign(max(abs(pull) - alpha, 0), pull) / gram[j, j]
+    return np.append(terms, y.mean() - x.mean(axis=0) @ terms)
+
+
 def errors(terms, x, y):
     return y - x @ terms[:-1] - terms[-1]
 
@@ -56,9 +67,9 @@ def r_squared(terms, x, y):
     return 1 - np.mean(errors(terms, x, y) ** 2) / y.var()
 
 
-def fold_scores(x, y, folds, alpha=0.0):
+def fold_scores(x, y, folds, alpha=0.0, fit=ridge):
     return [
-        r_squared(ridge(np.delete(x, fold, 0), np.delete(y, fold), alpha), x[fold], y[fold])
+        r_squared(fit(np.delete(x, fold, 0), np.delete(y, fold), alpha), x[fold], y[fold])
         for fold in np.array_split(np.arange(len(x)), folds)
     ]
 
@@ -120,6 +131,8 @@ def test_the_penalty_path(spark, untidy_dir, features, chest):
     for alpha in (0, 390):
         expected = np.mean(fold_scores(features, chest, 10, alpha))
         assert found["ridge", alpha] == pytest.approx(expected, rel=1e-10)
+    expected = np.mean(fold_scores(features, chest, 10, 0.9, lasso))
+    assert found["lasso", 0.9] == pytest.approx(expected, rel=1e-8) != found["lasso", 0]
 
 
 def test_the_component_regression(spark, untidy_dir, components, chest):
@@ -199,3 +212,46 @@ def test_the_size_model_is_about_as_good_as_least_squares(spark, untidy_dir, peo
     forest = (found[CHEST] - found.predicted_chest)[is_test]
     assert forest.abs().median() <= 1.2 * np.median(np.abs(linear))
     assert (found.predicted_size == found.shirt_size)[is_test].mean() > 0.6
+
+
+def test_selected_features_are_fitted_on_each_training_set(spark, untidy_dir, people, tmp_path):
+    all_kept = queries.chest_selected_regression(spark, untidy_dir).toPandas().kept_features
+    assert list(map(tuple, all_kept)) == [FEATURES] * 5 * math.ceil(len(people) / 5)
+
+    # With one woman in ten, the sex is nearly constant.
+    measured = bodies.modelled_people(read_table(spark, untidy_dir, "measurements"))
+    lopsided = measured.withColumn("sex", F.expr("int(row_id % 10 = 0)"))
+    found = validate_selected_fits(lopsided, 5, 0.2, str(tmp_path)).toPandas()
+    reported = read_report(tmp_path / "coefficients").set_index(["split_no", "term"]).coefficient
+    kept = [name for name in FEATURES if name != "sex"]
+    for split_no, rows in found.groupby("split_no"):
+        train, test = people.drop(rows.row_id), people.loc[rows.row_id]
+        fitted, held_out = ((own[kept].to_numpy(), own[CHEST].to_numpy()) for own in (train, test))
+        terms = ridge(*fitted)
+        assert set(map(tuple, rows.kept_features)) == {tuple(kept)}
+        assert np.allclose(rows[CHEST] - rows.predicted_chest, errors(terms, *held_out), atol=1e-7)
+        assert np.allclose(rows.train_r2, r_squared(terms, *fitted))
+        assert np.allclose(rows.test_r2, r_squared(terms, *held_out))
+        assert np.allclose(reported[split_no][kept], terms[:-1] * train[kept].std(ddof=0))
+    assert found.test_r2.nunique() == 5
+    assert read_report(tmp_path / "r_squared").mean_r2[0] == pytest.approx(found.test_r2.mean())
+    assert read_report(tmp_path / "test_residuals").value_count.sum() == len(found)
+
+
+def test_the_size_forest_is_cross_validated_over_consecutive_folds(spark, small_dir):
+    found = by_row(queries.garment_size_cross_validation, spark, small_dir)
+    assert found.index.equals(by_row(queries.garment_size_labels, spark, small_dir).index)
+    sizes = list(map(len, np.array_split(found.index, 10)))
+    assert found.fold_no.tolist() == np.repeat(range(1, 11), sizes).tolist()
+    for _, fold in found.groupby("fold_no"):
+        unexplained = np.mean((fold[CHEST] - fold.predicted_chest) ** 2) / fold[CHEST].var(ddof=0)
+        assert np.allclose(fold.fold_r2, 1 - unexplained)
+    scores = found.groupby("fold_no").fold_r2.first()
+    report = read_report(latest_scratch(spark, "garment-size-validation") / "r_squared")
+    assert np.allclose(report, [scores.mean(), 2 * scores.std(ddof=0)]) and scores.mean() > 0.7
+
+
+def test_the_standard_grid_includes_the_forest_that_it_tunes(spark, small_dir):
+    found = queries.chest_forest_grid_search(spark, small_dir).collect()
+    assert len({row[:4] for row in found}) == 16 and sum(row.is_best for row in found) == 1
+    assert (True, 30, 5, 200) in [row[:4] for row in found]
