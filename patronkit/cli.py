@@ -18,6 +18,7 @@ from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.locations import Location
 from patronkit.models.sentiment import SentimentModel
 from patronkit.plans.cross_sell.cohorts import BankTables
+from patronkit.plans.cross_sell.follow_up import FollowUp
 from patronkit.plans.cross_sell.report import run_monthly_report
 from patronkit.plans.cross_sell.settings import CrossSellSettings
 from patronkit.plans.loyalty import prediction as loyalty
@@ -82,6 +83,14 @@ def cross_sell(spark: SparkSession, args: Namespace) -> None:
     run_monthly_report(BankTables.read(spark, args.data), args.settings, args.output)
 
 
+@_command("input", "data", "output", settings=CrossSellSettings)
+def cross_sell_follow_up(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder's new workbooks, publish the report and add it to the labelled history."""
+    follow_up = FollowUp.at(spark, args.output)
+    workbooks = workbook_load.read_drop_folder(spark, args.input, follow_up.xref)
+    follow_up.run(BankTables.read(spark, args.data), workbooks, args.settings)
+
+
 @_command("data", "output", "run-date", settings=Campaign)
 def referral_payout(spark: SparkSession, args: Namespace) -> None:
     """Add one date's payouts to the friend and referrer ledgers."""
@@ -99,11 +108,12 @@ def referral_status(spark: SparkSession, args: Namespace) -> None:
 @_command("input", "data", "output")
 def load_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Append a drop folder's new workbooks to the cross-reference history."""
+    history = workbook_load.XrefHistory.at(spark, args.output)
     workbook_load.load_workbooks(
-        workbook_load.read_drop_folder(spark, args.input),
+        workbook_load.read_drop_folder(spark, args.input, history),
         read_table(spark, args.data, "bank_customers"),
         read_table(spark, args.data, "household_snapshots"),
-        workbook_load.XrefHistory.at(spark, args.output),
+        history,
     )
 
 
@@ -173,6 +183,15 @@ def predict_recommendation(spark: SparkSession, args: Namespace) -> None:
     scored.write.parquet(f"{args.output}/predictions")
 
 
+@_command("input", "data", "output", settings=recommendation.FOREST)
+def choose_threshold(spark: SparkSession, args: Namespace) -> None:
+    """Train the recommendation model on a review CSV, and choose and test its threshold."""
+    _require_unused(spark, args.output)
+    reviews, lexicon = load_review_csv(spark, args.input), read_lexicon(spark, args.data)
+    scored = recommendation.run_threshold_choice(reviews, lexicon, args.output, args.settings)
+    scored.write.parquet(f"{args.output}/predictions")
+
+
 @_command("input", "output", settings=loyalty.FOREST)
 def predict_loyalty(spark: SparkSession, args: Namespace) -> None:
     """Train and test the loyalty model on a shopper CSV."""

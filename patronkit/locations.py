@@ -29,6 +29,11 @@ class Location:
         for status in self._files.globStatus(self._path_type(self._root, pattern)) or ():
             yield status.getPath().toString().removeprefix(prefix)
 
+    def exactly(self, name: str) -> str:
+        """The path of a file in the folder, written so that readers don't take it for a pattern."""
+        escaped = "".join(f"\\{c}" if c in _PATTERN_CHARACTERS else c for c in name)
+        return f"{self.qualified()}/{escaped}"
+
     def new_temporary_folder(self) -> str:
         """Make a folder with a fresh name inside this one, to be removed when Spark exits."""
         made = self._path_type(self._root, f"temporary-{uuid.uuid4().hex}")

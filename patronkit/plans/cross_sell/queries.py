@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronkit.plans.cross_sell import cohorts, holdings, report, snapshots
 from patronkit.plans.cross_sell.cohorts import BankTables
+from patronkit.plans.cross_sell.follow_up import FollowUp
 from patronkit.plans.cross_sell.settings import CrossSellSettings
 from patronkit.runtime import materialize, scratch_path
 from patronkit.sources.tables import read_table
@@ -14,6 +15,7 @@ from patronkit.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 SETTINGS = CrossSellSettings(run_date=date(2020, 1, 21))
+RUN_DATES = (date(2019, 12, 21), date(2020, 1, 21), date(2020, 2, 21))
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,26 @@ def cross_sell_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report to a scratch folder; services per household by store and associate."""
     tables = BankTables.read(spark, data_dir)
     return report.run_monthly_report(tables, SETTINGS, scratch_path(spark, "cross-sell"))
+
+
+def cross_sell_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three successive months into one labelled history; the last loads the new workbooks."""
+    tables = BankTables.read(spark, data_dir)
+    workbooks = read_table(spark, data_dir, "xref_workbooks")
+    follow_up = FollowUp.at(spark, scratch_path(spark, "cross-sell-history"))
+    for run_date in RUN_DATES:
+        arrived = workbooks if run_date == RUN_DATES[-1] else workbooks.limit(0)
+        follow_up.run(tables, arrived, CrossSellSettings(run_date))
+    return follow_up.matrices.read().select(
+        "run_date",
+        "cohort_month",
+        "household_id",
+        "cohort_age",
+        "report_month",
+        "account_id",
+        "store",
+        "associate_id",
+        "avg_balance",
+        "account_status",
+        "total_services",
+    )

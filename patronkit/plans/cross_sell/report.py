@@ -72,17 +72,22 @@ def product_penetration(matrix: DataFrame, settings: CrossSellSettings) -> DataF
 
 
 def run_monthly_report(tables: BankTables, settings: CrossSellSettings, output: str) -> DataFrame:
-    """Publish one month's report under ``output`` and return its summary.
+    """Compute one month's report, publish it under ``output`` and return its summary."""
+    cohorts, matrix = cohorts_and_matrix(tables, settings)
+    return publish_report(cohorts, materialize(matrix), settings, output)
+
+
+def publish_report(
+    cohorts: DataFrame, matrix: DataFrame, settings: CrossSellSettings, output: str
+) -> DataFrame:
+    """Write a run's stored cohorts and matrix, and their summaries. Returns the summary.
 
     Four tables in ``history/`` each gain the partition of the published cohort's ``report_date``,
     and two tab-separated reports go to ``reports/<year>/<month>/``. Running a month again replaces
     just these.
     """
-    spark = tables.accounts.sparkSession
-    cohort = settings.published_cohort
-    cohorts, matrix = cohorts_and_matrix(tables, settings)
-    matrix = materialize(matrix)
-    summary = cross_sell_summary(matrix, settings)
+    spark, cohort = matrix.sparkSession, settings.published_cohort
+    summary = materialize(cross_sell_summary(matrix, settings))
 
     def summary_of(kind: str, id_column: str) -> DataFrame:
         units = summary.where(F.col("unit_kind") == kind)

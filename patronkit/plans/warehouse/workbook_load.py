@@ -10,7 +10,7 @@ from patronkit.functions.dates import serial_to_date
 from patronkit.functions.numbers import whole_number
 from patronkit.operators.joins import salted_join
 from patronkit.plans.warehouse.segments import is_latest_snapshot
-from patronkit.runtime import materialize, spread
+from patronkit.runtime import materialize, spread, store
 from patronkit.sources.history import History
 from patronkit.sources.tables import SCHEMAS
 from patronkit.sources.workbooks import read_folder, workbook_rows
@@ -65,10 +65,14 @@ class XrefHistory:
         """The links of all finished loads."""
         return self.links.read(self.file_log.runs()).drop("load_no")
 
+    def loaded_files(self) -> DataFrame:
+        """The ``file_path`` of every workbook that a finished load could read."""
+        return self.file_log.read().where(F.isnull("error")).select("file_path")
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbook files in a folder, as ``load_workbooks`` takes them."""
-    return read_folder(spark, folder, f"*{WORKBOOK_SUFFIX}")
+
+def read_drop_folder(spark: SparkSession, folder: str, history: XrefHistory) -> DataFrame:
+    """The workbooks in a folder that the history lacks, as ``load_workbooks`` takes them."""
+    return read_folder(spark, folder, f"*{WORKBOOK_SUFFIX}", history.loaded_files())
 
 
 def _is_data_row() -> Column:
@@ -105,14 +109,14 @@ def load_workbooks(
     still have been uploading.
     """
     path = F.col("file_path")
-    workbooks = spread(files.where(path.endswith(WORKBOOK_SUFFIX) & ~path.contains("/")))
-    loaded = history.file_log.read().where(F.isnull("error"))
-    pending = workbooks.join(loaded, "file_path", "left_anti")
-    rows = materialize(workbook_rows(pending, len(WORKBOOK_COLUMNS)))
-    if rows.isEmpty():
+    workbooks = files.where(path.endswith(WORKBOOK_SUFFIX) & ~path.contains("/"))
+    new = store(workbooks.select(path).join(history.loaded_files(), "file_path", "left_anti"))
+    if new.isEmpty():
         log.info("no new workbooks")
         return
 
+    pending = spread(workbooks).join(new, "file_path", "left_semi")
+    rows = materialize(workbook_rows(pending, len(WORKBOOK_COLUMNS)))
     load_no = max(map(int, history.file_log.runs()), default=0) + 1
     history.links.write(enrich_links(typed_links(rows), customers, snapshots), load_no)
     processed = rows.groupBy("file_path").agg(

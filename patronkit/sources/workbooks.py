@@ -41,15 +41,18 @@ _DAMAGE = (
 )
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, pattern: str, known: DataFrame) -> DataFrame:
     """``file_path``, relative to the folder, and ``file_bytes`` of the files that match a pattern.
 
-    Sub-folders are not searched, so an archive inside the folder costs nothing.
+    A file whose ``file_path`` is ``known`` is not opened. Sub-folders are not searched, so an
+    archive inside the folder costs nothing.
     """
     location = Location(spark, folder)
-    if not any(location.find(pattern)):
+    listed = small_frame(spark, zip(location.find(pattern)), "file_path string")
+    new = listed.join(known, "file_path", "left_anti").collect()
+    if not new:
         return small_frame(spark, [], "file_path string, file_bytes binary")
-    return spark.read.load(f"{folder}/{pattern}", "binaryFile").select(
+    return spark.read.load([location.exactly(file.file_path) for file in new], "binaryFile").select(
         F.substr("path", F.lit(len(location.qualified()) + 2)).alias("file_path"),
         F.col("content").alias("file_bytes"),
     )

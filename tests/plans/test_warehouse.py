@@ -76,7 +76,7 @@ def load(spark, tmp_path):
         {"customer_id": 90, "customer_number": None, "households": extracts},
     ]
     return lambda history: load_workbooks(
-        read_drop_folder(spark, f"{tmp_path}/in box"),
+        read_drop_folder(spark, f"{tmp_path}/in box", history),
         table(spark, "bank_customers", customers),
         table(spark, "household_snapshots", [{"household_id": 1, "snapshot_date": LATEST}]),
         history,
@@ -121,6 +121,17 @@ def test_no_file_is_loaded_twice_and_an_unreadable_one_is_retried(spark, load, t
     assert dict(history.read().groupBy("file_path").count().collect()) == {"a.xlsx": 4, "b.xlsx": 4}
 
 
+def test_a_loaded_file_is_never_opened_again(spark, load, tmp_path):
+    history = XrefHistory.at(spark, f"{tmp_path}/history")
+    (tmp_path / "in box" / "old [1].xlsx").write_bytes(TWO_TABS)
+    load(history)
+    assert history.loaded_files().collect() == [("old [1].xlsx",)]
+
+    (tmp_path / "in box" / "new.xlsx").write_bytes(TWO_TABS)
+    scanned = read_drop_folder(spark, f"{tmp_path}/in box", history).inputFiles()
+    assert [path.rpartition("/")[2] for path in scanned] == ["new.xlsx"]
+
+
 def test_every_data_row_of_the_sample_workbooks_is_loaded(spark, untidy_dir):
     expected = {}
     for path, content in pandas_table(untidy_dir, "xref_workbooks").itertuples(index=False):
