@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys are counted in a sample. A key that is not among the heaviest MAX_HOT_KEYS holds less than
@@ -40,7 +40,7 @@ def salted_join(
 
     salts = min(SALTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
     is_hot = F.xxhash64(*on).isin(hot_hashes)
-    own_salt = F.coalesce(F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))), F.lit(0))
+    own_salt = F.coalesce(F.when(is_hot, F.pmod(_row_hash(facts), F.lit(salts))), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", own_salt)
@@ -49,6 +49,13 @@ def salted_join(
     )
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of all columns. Spark can hash maps and variants only as text."""
+    if any("map<" in kind or "variant" in kind for _, kind in df.dtypes):
+        return F.hash(F.struct("*").cast("string"))
+    return F.hash("*")
+
+
 def _is_broadcast_anyway(lookup: DataFrame) -> bool:
     """Whether the table is below Spark's own broadcast threshold, so that no key is shuffled."""
     threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -31,8 +31,9 @@ def test_salting_does_not_change_the_result(skewed, lookup, how):
     assert fingerprint(salted) == fingerprint(skewed.join(lookup, "key", how))
 
 
-def test_a_hot_key_reaches_many_tasks(skewed, lookup):
-    joined = salted_join(skewed, lookup, ["key"])
+@pytest.mark.parametrize("payload", ["id", "map('id', id)"])
+def test_a_hot_key_reaches_many_tasks(skewed, lookup, payload):
+    joined = salted_join(skewed.selectExpr("key", f"{payload} AS `a.b`"), lookup, ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
     hot_rows = [count for _, count in per_task.collect()]
     assert max(hot_rows) <= sum(hot_rows) / 2
