@@ -28,7 +28,7 @@ FOREST_GRID = ForestGrid(
     use_bootstrap=(True, False),
     max_depth=(6, FOREST.max_depth),
     min_leaf_rows=(3, FOREST.min_leaf_rows),
-    tree_count=(25, FOREST.tree_count),
+    tree_count=(50, FOREST.tree_count),
     others=FOREST,
 )
 

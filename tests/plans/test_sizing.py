@@ -211,7 +211,11 @@ def test_the_size_model_is_about_as_good_as_least_squares(spark, untidy_dir, peo
     linear = errors(ridge(x[~is_test], y[~is_test]), x[is_test], y[is_test])
     forest = (found[CHEST] - found.predicted_chest)[is_test]
     assert forest.abs().median() <= 1.2 * np.median(np.abs(linear))
-    assert (found.predicted_size == found.shirt_size)[is_test].mean() > 0.6
+
+
+def test_most_people_get_exactly_their_size(spark, large_dir):
+    tested = queries.garment_size_run(spark, large_dir).where("split_name = 'test'").toPandas()
+    assert (tested.predicted_size == tested.shirt_size).mean() > 0.6
 
 
 def test_selected_features_are_fitted_on_each_training_set(spark, untidy_dir, people, tmp_path):
