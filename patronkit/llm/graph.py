@@ -1,4 +1,4 @@
-"""Connected components of a link table, and joins with tables whose size is checked."""
+"""Connected components of a link table, and joins that bear large and skewed tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the one row that an aggregation gave for their group, however large that is.
+
+    Hot groups are salted. Storing the aggregate first lets Spark know its size, and split any
+    partition that is still skewed, which it can't when the join shares the aggregation's shuffle.
+    """
+    return salted_join(rows, store(summary), [on], how)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that can reach a smaller one; the root is the smallest.
 
@@ -47,7 +56,7 @@ def least_in_component(nodes: DataFrame, roots: DataFrame, value: str) -> DataFr
         .agg(F.min(value).alias("least"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    joined = salted_join(rooted, least.drop("members"), ["root"], "left")
+    joined = with_summary(rooted, least.drop("members"), "root", "left")
     return joined.withColumn(value, F.coalesce("least", value)).drop("least", "root")
 
 
@@ -61,12 +70,12 @@ def _is_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge on to the smallest neighbour of its smaller end."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-    moved = salted_join(edges, onward, ["root"], "left")
+    moved = with_summary(edges, onward, "root", "left")
     return moved.select("node", F.coalesce("onward", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = store(edges.groupBy("node").agg(F.min("root").alias("least")))
     moved = salted_join(edges, least, ["node"]).where(F.col("root") != F.col("least"))
     return moved.select("root", "least").union(least).toDF("node", "root").distinct()

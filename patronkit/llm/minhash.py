@@ -31,6 +31,7 @@ from patronkit.llm.graph import (
     connected_components,
     least_in_component,
     with_root,
+    with_summary,
 )
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
@@ -227,7 +228,7 @@ def _cell_members(postings: DataFrame, settings: MinHashSettings) -> DataFrame:
         .agg(_block_count(settings), F.min("node").alias("anchor"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    return salted_join(postings, cells.drop("nodes"), ["cell"])
+    return with_summary(postings, cells.drop("nodes"), "cell")
 
 
 def _anchored_blocks(members: DataFrame) -> DataFrame:
