@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from patronkit.functions.randomness import DEFAULT_SEED
-from patronkit.llm.batches import map_groups, map_texts
+from patronkit.llm.batches import map_groups, map_texts, whole_text
 from patronkit.llm.graph import (
     broadcast_if_small,
     connected_components,
@@ -139,9 +139,6 @@ class Sketcher:
             first = rivals[(self._permutations * rivals.astype(np.uint32)).argmin(axis=1)]
         return first
 
-    def sets(self, texts: pa.Array) -> list[bytes]:
-        return [self.shingles(text).tobytes() for text in texts.cast(pa.binary()).to_pylist()]
-
     def sketches(self, texts: pa.Array) -> list[tuple[int, bytes, np.ndarray]]:
         sets = map(self.shingles, texts.cast(pa.binary()).to_pylist())
         return [(len(own), xxh3_128_digest(own.tobytes()), self.signature(own)) for own in sets]
@@ -168,17 +165,18 @@ def _keepers(docs: DataFrame, settings: MinHashSettings, id_column: str, text: s
 
     members = store(_cell_members(_prefix_postings(nodes, settings), settings))
     wanted = store(nodes.select("node", "address").join(members, "node", "left_semi"))
-    sets = store(
+    # Texts are smaller than their shingle sets, so tasks make the sets again to compare them.
+    bodies = store(
         texts.join(broadcast_if_small(wanted), "address")
         .dropDuplicates(["node"])
-        .select("node", map_texts("text", sketcher.sets, "binary").alias("shingles"))
+        .select("node", whole_text("text").cast("binary").alias("text"))
     )
 
-    roots = connected_components(_link_tiles(_anchored_blocks(members), sets, settings))
+    roots = connected_components(_link_tiles(_anchored_blocks(members), bodies, settings))
     cut = members.where(F.col("blocks") > 1)
     if not cut.isEmpty():
-        links = _link_tiles(_open_block_pairs(with_root(cut, roots), settings), sets, settings)
-        roots = connected_components(roots.union(links))
+        tiles = store(_open_block_pairs(with_root(cut, roots), settings))
+        roots = connected_components(roots.union(_link_tiles(tiles, bodies, settings)))
 
     classes = nodes.select("node", "digest", F.col("address").alias("keeper"))
     keepers = least_in_component(classes, roots, "keeper").drop("node")
@@ -269,10 +267,10 @@ def _open_block_pairs(members: DataFrame, settings: MinHashSettings) -> DataFram
     )
 
 
-def _link_tiles(tiles: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _link_tiles(tiles: DataFrame, bodies: DataFrame, settings: MinHashSettings) -> DataFrame:
     linker = _TileLinker(settings)
     return map_groups(
-        tiles.join(sets, "node"), ["cell", "tile"], linker.links, "node bigint, root bigint"
+        tiles.join(bodies, "node"), ["cell", "tile"], linker.links, "node bigint, root bigint"
     )
 
 
@@ -286,7 +284,7 @@ class _TileLinker:
 
     def links(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each known component of the tile with the smallest one that it turns out to reach."""
-        sets = _SetTable([np.frombuffer(own, np.int64) for own in tile["shingles"].to_pylist()])
+        sets = _SetTable([self._sketcher.shingles(text) for text in tile["text"].to_pylist()])
         signatures = np.array([self._sketcher.signature(own) for own in sets.sets])
         before = tile["root"].to_numpy()
         roots = before.copy()
