@@ -39,7 +39,7 @@ _DISGUISED_DOT = r"(?: {0,2}[\[({<] ?(?:dot|\.) ?[\])}>] {0,2}| dot )"
 # A text without any of these cannot hold an identifier, plain or disguised.
 _CUE = (
     r"[0-9@]|[^\x00-\x7F\xC0-\x{17E}]"
-    rf"|(?i:\b(?:dot|{_DIGIT_NAME})\b|[\[({{<] ?at\b)"
+    rf"|(?i:\b(?:dot|{_DIGIT_NAME})\b|[\[({{<] ?(?:at\b|\.))"
 )
 
 

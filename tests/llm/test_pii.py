@@ -70,6 +70,7 @@ DISGUISES = [
     ("email", "jo.doe [at] example [dot] com"),
     ("email", "jo at mail dot example dot org"),
     ("email", "jo(AT)example.com"),
+    ("email", "jo at example[.]com"),
     ("email", "jо@ехаmрlе.соm"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jo​@exam‍ple.com"),
