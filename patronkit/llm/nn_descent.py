@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from patronkit.functions.randomness import DEFAULT_SEED, random_key
 from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
-from patronkit.llm.graph import connected_components, with_root
+from patronkit.llm.graph import connected_components, with_root, with_summary
 from patronkit.operators.blocks import vector_mean
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
@@ -77,7 +77,8 @@ def near_duplicate_vectors(
     or whose vector is null, zero or has a null or non-finite component, links with nothing.
 
     Every row counts, so a repeated row is linked with its copy. A null id names a component only
-    if it has no other. Ties in a neighbour list don't affect the links. Other columns are ignored.
+    if it has no other. Ties in a neighbour list don't affect the links. Other columns are ignored,
+    and an empty table stays empty.
     """
     values = F.col(vector)
     is_finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -305,7 +306,7 @@ def _link_counts(
         F.min("id").alias("component_id"),
         (F.max("links") >= settings.max_neighbours).alias("is_saturated"),
     )
-    nodes = store(salted_join(rooted, components, ["root"]))
+    nodes = store(with_summary(rooted, components, "root"))
     crowded = store(nodes.where("is_saturated").select("node", "root").join(points, "node"))
     counted = _count_in_blocks(_with_core(crowded, settings), settings)
     n_links = F.coalesce("counted", "listed", F.lit(0)) + F.col("copies") - 1
@@ -320,7 +321,7 @@ def _with_core(members: DataFrame, settings: DescentSettings) -> DataFrame:
     centres = members.groupBy("root").agg(vector_mean(direction).alias("centre"))
     least = math.cos(math.acos(settings.threshold) / 2) + _ROUNDING
     is_core = F.coalesce(cosine(direction, F.col("centre")) >= least, F.lit(False))
-    centred = salted_join(members, centres, ["root"])
+    centred = with_summary(members, centres, "root")
     return store(centred.select("root", *_POINT, is_core.alias("is_core")))
 
 
@@ -341,7 +342,7 @@ def _count_in_blocks(members: DataFrame, settings: DescentSettings) -> DataFrame
         F.ceil(F.count_if(is_core) / settings.block_size).alias("core_blocks"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
     )
-    placed = salted_join(members, layouts, ["root"])
+    placed = with_summary(members, layouts, "root")
 
     # The outer blocks come first. They meet every block, and core blocks meet only them.
     draw = F.xxhash64("node")
