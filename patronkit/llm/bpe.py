@@ -20,6 +20,8 @@ from patronkit.llm.batches import bounded_slices, map_texts, once_per_worker
 from patronkit.llm.vocabulary import IdCache, Vocabulary, byte_alphabet, packed, word_by_word
 
 CHUNK = 1 << 14
+# Merging is the slow step, so its results get about 100 MB in each worker.
+CACHED_PIECES = 690_000
 
 # The split patterns decide where a piece ends from at most this many further characters.
 _SPLIT_LOOKAHEAD = 3
@@ -33,7 +35,9 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFram
     """``docs`` with the ``token_ids`` of each whole text, replacing any column of that name.
 
     The ids equal those of the ``tokenizers`` library without added special tokens. A null or empty
-    text has no ids. Rows are encoded one by one, so repeated rows repeat and none are added.
+    text has no ids. Rows are encoded one by one, so repeated rows repeat and an empty table stays
+    empty. A long text is read chunk by chunk. Only characters that are newer than the library's
+    Unicode tables may be split differently.
     """
     encoder = _shared_encoder(docs.sparkSession, tokenizer_json)
 
@@ -170,7 +174,9 @@ class StreamingEncoder:
         self._pieces = regex.compile(vocabulary.pattern)
         self._longest_special = max(map(len, vocabulary.specials), default=0)
         self._transducer = MergeTransducer(vocabulary)
-        self._piece_ids = IdCache(lambda piece: packed(self._transducer.finish(piece.encode())))
+        self._piece_ids = IdCache(
+            lambda piece: packed(self._transducer.finish(piece.encode())), CACHED_PIECES
+        )
         self._settled_ids = word_by_word(
             lambda text: b"".join(map(self._piece_ids.__getitem__, self._pieces.findall(text)))
         )

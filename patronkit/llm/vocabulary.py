@@ -91,14 +91,14 @@ class Vocabulary:
 
 
 class IdCache(dict):
-    """The packed ids of the first ``CACHED_WORDS`` short strings that were looked up."""
+    """The packed ids of the first ``capacity`` short strings that were looked up."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[str], bytes], capacity: int = CACHED_WORDS) -> None:
+        self._encode, self._capacity = encode, capacity
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
-        if len(word) <= LONGEST_CACHED_WORD and len(self) < CACHED_WORDS:
+        if len(word) <= LONGEST_CACHED_WORD and len(self) < self._capacity:
             self[word] = ids
         return ids
 
