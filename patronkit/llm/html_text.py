@@ -72,6 +72,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Character references are decoded, and white space in a block becomes one space. A page that is
     null, empty or all furniture gives an empty text, and broken markup is read as far as it goes.
     Rows are read one by one, so repeated rows repeat, and an existing ``text`` column is replaced.
+    Long pages are read whole, equally dense regions all stay, and an empty table stays empty.
     """
     extracted = map_texts(html, lambda batch: list(map(main_text, batch.to_pylist())), "string")
     return pages.withColumn("text", extracted)

@@ -55,6 +55,7 @@ class LanguageModel:
         mix of two languages, and near 0 for an unknown one. A text that is null or has no letter is
         ``und`` with score 0, as is every text if nothing was learned. Ties go to the first code in
         sort order, rows are judged one by one, and an existing ``language`` column is replaced.
+        Every passage of a long text counts, and an empty table stays empty.
         """
         languages, weights = self.languages, docs.sparkSession.sparkContext.broadcast(self.weights)
         prediction = map_texts(

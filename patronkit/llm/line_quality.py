@@ -45,8 +45,9 @@ class LineModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``quality``: a ``score`` in [0, 1], and ``line_scores`` of non-blank lines.
 
-        A null, empty or blank text scores 0. Rows are scored one by one, so repeated rows repeat,
-        and an existing ``quality`` column is replaced.
+        A null, empty or blank text scores 0, and every line of a long one counts. Rows are scored
+        one by one, so repeated rows repeat and an empty table stays empty. An existing ``quality``
+        column is replaced.
         """
         weights, agreement = self.weights, self.agreement
 

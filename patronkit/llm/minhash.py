@@ -80,7 +80,8 @@ def near_duplicate_groups(
     shingle is one shingle. A null or wordless text has none and is linked with nothing.
 
     Every row is judged by its own text, so repeated rows get equal results. A null id names a
-    component only if it has no other. Other columns are ignored.
+    component only if it has no other. Other columns are ignored. Long texts are compared whole, a
+    pair exactly at the threshold is linked, and an empty table stays empty.
     """
     return _keepers(docs, settings, id_column, text).select(
         F.col("address.id").alias(id_column),
@@ -96,7 +97,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each component: one with its smallest id."""
+    """Exactly one row, unchanged, of each component: one with its smallest id.
+
+    Of rows that agree in id and text one stays. Other columns pass through, whatever their names.
+    """
     exceptions = store(
         _keepers(docs, settings, id_column, text)
         .groupBy("address", (F.col("address") == F.col("keeper")).alias("is_keeper"))

@@ -93,7 +93,7 @@ def pack(
 
     Examples with null or no ids have no piece. A mask of the wrong length is cut or filled up with
     ones. Repeated rows and null ids are packed like any others, ties go to the first place in the
-    pool, and other columns are ignored.
+    pool, and other columns are ignored. An empty table gives no pieces.
     """
     schema = StructType([examples.schema[id_column], *StructType.fromDDL(PIECE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)

@@ -55,8 +55,8 @@ class Span(NamedTuple):
 def find_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the ``identifiers`` in each whole text, by start and then kind.
 
-    A null or empty text has none. Rows are read one by one, so repeated rows repeat, and an
-    existing ``identifiers`` column is replaced.
+    A null or empty text has none, and a long one is read to its end. Rows are read one by one, so
+    repeated rows repeat and an empty table stays empty. An ``identifiers`` column is replaced.
     """
 
     def find(texts: pa.Array) -> list[Sequence[Span]]:
