@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given. Null and empty texts go in the first stage, repeated
-rows in the third, and an empty table passes through every stage.
+last return the columns that they were given, whatever their names and nulls. Every stage reads
+whole texts of any length, and passes an empty table on.
 """
 
 import argparse
@@ -19,29 +19,46 @@ from patronkit.locations import Location
 from patronkit.runtime import scratch_path, spread
 from patronkit.session import build_session
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that ``lang`` names."""
+    """Keep the documents whose text is in one of the languages that ``lang`` names.
+
+    Null, empty and letterless texts go. A null ``lang`` only keeps a row from being learned from.
+    """
     return fit_language_model(docs.select("doc_id", "text", "lang")).keep_identified(spread(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the weighted votes of the quality rules accept."""
+    """Keep the documents that the weighted votes of the quality rules accept.
+
+    Null and empty texts go, like all those of under 50 words. Repeated rows share their verdict.
+    """
     return keep_good(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with a five-word shingle similarity of 0.8."""
+    """Keep the least ``doc_id`` of each group with a five-word shingle similarity of 0.8.
+
+    Of repeated rows one stays. A null id ranks last, and null or empty texts are like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace plain and disguised identifiers by placeholders, and update ``n_chars``."""
+    """Replace plain and disguised identifiers by placeholders, and update ``n_chars``.
+
+    No row goes, and a null text stays null.
+    """
     return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 1,024 tokens."""
+    """Tokenise the documents and place their pieces in sequences of 1,024 tokens.
+
+    A null or empty text is just the end token, a long one is cut, and repeated rows repeat.
+    """
     return pack_documents(spread(docs))
 
 
@@ -65,7 +82,8 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
         attempts = Location(spark, f"{output}/{name}")
         if not any(attempts.find("*/_SUCCESS")):
             number = len(list(attempts.find("*"))) + 1
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}/attempt-{number}")
+            writer = stage(spark, docs, sf_dir).write.option(MARK_SUCCESS, True)
+            writer.parquet(f"{output}/{name}/attempt-{number}")
         finished = next(attempts.find("*/_SUCCESS")).removesuffix("/_SUCCESS")
         docs = spark.read.parquet(f"{output}/{name}/{finished}")
     return docs
