@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronkit.operators import cleaning, distributions, profiling
-from patronkit.operators.blocks import summarise
+from patronkit.operators.blocks import MERGED_VALUES, summarise
 from patronkit.operators.moments import grouped_moments, moments, pooled
 from patronkit.runtime import small_frame
 from tests.comparison import assert_same_rows
@@ -96,7 +96,8 @@ def test_many_partitions_are_merged_in_a_tree(spark):
     def of_batch(batch):
         return batch.num_rows, batch["id"].to_numpy().sum()
 
-    assert summarise(spark.range(1000, numPartitions=20), of_batch, fan_in=3) == (1000, 499_500)
+    rows = spark.range(1000, numPartitions=20)
+    assert summarise(rows, of_batch, values=MERGED_VALUES // 3) == (1000, 499_500)
     assert summarise(spark.range(0), of_batch) is None
 
 
