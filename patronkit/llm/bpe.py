@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.llm.batches import bounded_slices, map_texts, once_per_worker
+from patronkit.llm.characters import compile_like_library
 from patronkit.llm.vocabulary import IdCache, Vocabulary, byte_alphabet, packed, word_by_word
 
 CHUNK = 1 << 14
@@ -36,8 +37,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFram
 
     The ids equal those of the ``tokenizers`` library without added special tokens. A null or empty
     text has no ids. Rows are encoded one by one, so repeated rows repeat and an empty table stays
-    empty. A long text is read chunk by chunk. Only characters that are newer than the library's
-    Unicode tables may be split differently.
+    empty. A long text is read chunk by chunk.
     """
     encoder = _shared_encoder(docs.sparkSession, tokenizer_json)
 
@@ -171,7 +171,7 @@ class StreamingEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._pieces = regex.compile(vocabulary.pattern)
+        self._pieces = compile_like_library(vocabulary.pattern)
         self._longest_special = max(map(len, vocabulary.specials), default=0)
         self._transducer = MergeTransducer(vocabulary)
         self._piece_ids = IdCache(

@@ -8,6 +8,10 @@ import unicodedata
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from tokenizers import normalizers
+
+from patronkit.llm.characters import is_long_established
+
 ID_BYTES = 4
 CACHED_WORDS = 200_000
 LONGEST_CACHED_WORD = 40
@@ -18,6 +22,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LIBRARY_NORMALISERS = {"NFC": normalizers.NFC(), "Lowercase": normalizers.Lowercase()}
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
@@ -62,7 +67,7 @@ class Vocabulary:
         if self.pattern == WORD_PATTERN:
             steps = [step for step in steps if step != _COLLAPSE_SPACE]
         self._normalisers = [step["type"] for step in steps]
-        if not set(self._normalisers) <= {"NFC", "Lowercase"}:
+        if not set(self._normalisers) <= _LIBRARY_NORMALISERS.keys():
             raise ValueError(f"unsupported normalisers {self._normalisers}")
 
         longest_first = sorted(self.specials, key=len, reverse=True)
@@ -75,9 +80,15 @@ class Vocabulary:
         return list(zip(parts[::2], map(self.specials.get, parts[1::2]))), rest
 
     def normalise(self, text: str) -> str:
-        """The text as it is split. Case is lowered letter by letter, with no final sigma."""
+        """The text as it is split. Case is lowered letter by letter, with no final sigma.
+
+        Python's own steps are much faster, so only recent characters go to those of the library.
+        """
+        is_recent = bool(self._normalisers) and not is_long_established(text)
         for step in self._normalisers:
-            if step == "NFC":
+            if is_recent:
+                text = _LIBRARY_NORMALISERS[step].normalize_str(text)
+            elif step == "NFC":
                 text = unicodedata.normalize("NFC", text)
             else:
                 text = text.replace("Σ", "σ").lower()

@@ -18,6 +18,8 @@ BYTES, WORDS = FILES = queries.PACKING_TOKENIZER, queries.WORD_TOKENIZER
 FRAGMENTS = [
     *" \n\t'slE1.-ΣİÅ漢😀̣́한 \x1c\x85 ",
     *("the", "'ll", "'re", "<|endoftext|>", "<|endof", "ing" * 30, " " * 70, "!'" * 40, "7" * 70),
+    # A letter, a capital, a digit and two marks that only recent versions of Unicode have.
+    *"\u088f\ua7cb\U00011de0\u07fd\u0898",
 ]
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -59,6 +61,15 @@ def test_encoding_does_not_depend_on_the_chunks(name, text, size):
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_character_is_normalised_and_split_as_in_the_library(name):
+    library, encoder, _ = coders(name)
+    codes = [*range(0xD800), *range(0xF900, 0x20000), *range(0x20000, 0x110000, 97)]
+    for some in in_chunks(codes, 16):
+        text = " ".join(f"A{chr(code)}\u0301\u0323b" for code in some)
+        assert encoder.ids_of(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", FILES)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 51_000), max_size=30), st.integers(1, 5))
 @REPEATABLE
