@@ -108,6 +108,7 @@ class _Place(NamedTuple):
     """Where in the page the parser is. Elements are numbered as they open; 0 is none.
 
     ``siblings`` names the containers that have the same parent and class as the innermost one.
+    ``article`` and ``furniture`` are the innermost elements of their kind.
     """
 
     tag: str = ""
@@ -115,9 +116,9 @@ class _Place(NamedTuple):
     container: int = 0
     siblings: tuple[int, str | None] = (0, None)
     article: int = 0
+    furniture: int = 0
     is_link: bool = False
     is_unread: bool = False
-    is_furniture: bool = False
     is_form: bool = False
 
 
@@ -128,10 +129,10 @@ class _Line(NamedTuple):
     place: _Place
 
     @property
-    def is_candidate(self) -> bool:
+    def is_running_text(self) -> bool:
         is_prose = self.place.block == "p" or self.place.block in HEADINGS
         is_menu = 2 * self.link_length > len(self.text) and not is_prose
-        return not (self.place.is_furniture or self.place.is_form or is_menu)
+        return not (self.place.is_form or is_menu)
 
     @property
     def ratio(self) -> float:
@@ -144,12 +145,29 @@ class _Line(NamedTuple):
         return place.article or (place.siblings if place.block == "div" else place.container)
 
 
+def _allowed(lines: Sequence[_Line]) -> list[bool]:
+    """Which lines may be content: those outside furniture, and in an article if there is one.
+
+    A wrapper may be named after furniture that it merely makes room for, as in "sidebar-left". So
+    if no article and no title lie outside furniture, a sole article with a title counts anyway.
+    """
+    places = [line.place for line in lines if line.is_running_text]
+    articles = {place.article for place in places if place.article and not place.furniture}
+    titled = {p.article for p in places if p.block == "h1" and p.furniture <= p.article}
+    if not articles and len(titled) == 1:
+        articles = titled - {0}
+
+    def is_inside(place: _Place) -> bool:
+        if articles:
+            return place.article in articles and place.furniture <= place.article
+        return not place.furniture
+
+    return [line.is_running_text and is_inside(line.place) for line in lines]
+
+
 def _content(lines: Sequence[_Line]) -> list[_Line]:
     """The regions that hold most dense text, with their title and the lines between them."""
-    allowed = [line.is_candidate for line in lines]
-    has_article = any(ok and line.place.article for line, ok in zip(lines, allowed))
-    if has_article:
-        allowed = [ok and line.place.article > 0 for line, ok in zip(lines, allowed)]
+    allowed = _allowed(lines)
     if not any(allowed):
         return []
 
@@ -241,9 +259,9 @@ def _enter(outer: _Place, tag: str, attributes: dict[str, str | None], number: i
         container=number if tag in CONTAINERS else outer.container,
         siblings=(outer.container, attributes.get("class")) if tag == "div" else outer.siblings,
         article=number if is_article else outer.article,
+        furniture=0 if is_main else number if is_marked else outer.furniture,
         is_link=outer.is_link or (tag == "a" and "href" in attributes),
         is_unread=outer.is_unread or is_hidden or tag in UNREAD_TAGS or is_marked and not is_block,
-        is_furniture=(outer.is_furniture or is_marked) and not is_main,
         is_form=(outer.is_form or tag == "form") and not is_article,
     )
 

@@ -45,6 +45,9 @@ def test_the_sample_pages_give_their_articles(spark, untidy_dir):
         f"<div>{MENU}</div><div>{STORY.replace('</p>', '')}<a href='cut off",
         f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div><div>{MENU}</div>",
         f"<div>{ASIDE}</div><div>{STORY}</div><div>{f'<div><b>Reader</b>{ASIDE}</div>' * 9}</div>",
+        f'<div class="sidebar-left"><article>{STORY}</article><div>{ASIDE}</div></div><p>© Us</p>',
+        f'<article class="comments-open">{STORY}<div class="comments">{ASIDE * 9}</div></article>',
+        f"<div>{STORY}</div><aside><article><h1>A teaser</h1>{ASIDE}</article></aside>",
     ],
 )
 def test_the_story_is_found_in_any_layout(page):
