@@ -8,7 +8,7 @@ import math
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 from typing import TypeVar
 
@@ -83,10 +83,12 @@ class ForestSettings:
 class Forest:
     """A forest that is grown, always alike, whenever it is asked for something.
 
-    Without anything to learn it has no trees and gives the mean label.
+    Each split chooses among ``tried_features`` random features. Without anything to learn the
+    forest has no trees and gives the mean label.
     """
 
     estimator: Callable[..., Estimator]
+    tried_features: int
     train: TrainingSet
     settings: ForestSettings
 
@@ -107,8 +109,9 @@ class Forest:
         if not self.train.is_learnable:
             return np.zeros((1, self.train.width))
 
-        def shares(grove: Grove, _trees: range) -> list[np.ndarray]:
-            return [tree.featureImportances.toArray() for tree in grove.trees]
+        def shares(grove: Grove, trees: range) -> np.ndarray:
+            grown = [tree.featureImportances.toArray() for tree in grove.trees]
+            return np.broadcast_to(grown, (len(trees), self.train.width))
 
         return np.vstack(self._grow(self.settings.groves(), shares))
 
@@ -140,9 +143,13 @@ class Forest:
         return rows.join(scores, "_row").drop("_row"), mean_importances(np.array(shares))
 
     def _grow(self, groves: list[range], keep: Callable[[Grove, range], Kept]) -> list[Kept]:
+        # Where neither rows nor features are drawn, a grove's trees are equal; one stands for all.
+        trees_differ = self.settings.use_bootstrap or self.tried_features < self.train.width
+
         def grow(trees: range) -> Kept:
+            parameters = self.settings.parameters(trees if trees_differ else trees[:1])
+            estimator = self.estimator(featureSubsetStrategy=str(self.tried_features), **parameters)
             with _groves_in_memory:
-                estimator = self.estimator(**self.settings.parameters(trees))
                 return keep(estimator.fit(self.train.rows), trees)
 
         return in_parallel(self.train.rows.sparkSession, grow, groves)
@@ -150,13 +157,12 @@ class Forest:
 
 def classification_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """A forest for a 0/1 label; each split tries the square root of the features."""
-    tried = str(math.isqrt(train.width))
-    return Forest(partial(RandomForestClassifier, featureSubsetStrategy=tried), train, settings)
+    return Forest(RandomForestClassifier, math.isqrt(train.width), train, settings)
 
 
 def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """A forest for a numeric label; each split tries every feature."""
-    return Forest(partial(RandomForestRegressor, featureSubsetStrategy="all"), train, settings)
+    return Forest(RandomForestRegressor, train.width, train, settings)
 
 
 def mean_importances(shares: np.ndarray) -> np.ndarray:

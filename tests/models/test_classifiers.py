@@ -3,12 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from patronkit import runtime
 from patronkit.models import validation
 from patronkit.models.classifiers import classify, standard_learners, train_classifier
-from patronkit.models.forests import classification_forest
+from patronkit.models.forests import classification_forest, regression_forest
 from patronkit.models.training import TrainingSet
 from patronkit.operators.blocks import with_ml_vectors
 from tests.builders import SMALL_FOREST, sparse_frame, vector_frame
@@ -69,6 +70,20 @@ def test_groves_add_up_to_one_forest(spark):
     assert dict(staged.collect()) == dict(first_grove(rows).select("id", "score").collect())
 
 
+def test_one_tree_stands_for_a_grove_that_draws_nothing(spark):
+    examples = separable(spark).withColumn("label", F.expr("features[0] + sin(id)"))
+    train, rows = TrainingSet.of(examples, "id"), with_ml_vectors(examples, "features")
+    settings = replace(SMALL_FOREST, use_bootstrap=False)
+    (trees,) = settings.groves()
+    every_tree = RandomForestRegressor(featureSubsetStrategy="all", **settings.parameters(trees))
+    grove, forest = every_tree.fit(train.rows), regression_forest(train, settings)
+
+    expected = dict(grove.transform(rows).select("id", "prediction").collect())
+    assert dict(forest(rows).select("id", "score").collect()) == pytest.approx(expected)
+    by_tree = forest.tree_importances()
+    assert len(by_tree) == len(trees) and np.allclose(by_tree, grove.featureImportances.toArray())
+
+
 def test_a_forest_learns_from_a_bounded_sample_and_scores_every_row(spark):
     examples, settings = separable(spark), replace(SMALL_FOREST, max_training_rows=60)
     train = TrainingSet.of(settings.training_rows(examples, "id"), "id")
