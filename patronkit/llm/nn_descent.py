@@ -9,11 +9,14 @@
 5. Where a list is still full, the links in its component are counted exactly: by the triangle
    inequality in its core, and block by block around it. They are never listed, so a huge group of
    near copies does not become a table of pairs.
+
+The search moves *sketches*, vectors rounded to one byte per coordinate. Rounding turns a vector by
+a bounded angle, so only pairs that close to the threshold are compared again as full vectors.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,20 +26,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
+from patronkit.functions.arrays import bind
 from patronkit.functions.randomness import DEFAULT_SEED, random_key
 from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
-from patronkit.llm.graph import connected_components, with_root, with_summary
+from patronkit.llm.graph import broadcast_if_small, connected_components, with_root, with_summary
 from patronkit.operators.blocks import vector_mean
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
 
 SIGN_BITS = 48
+SKETCH_PEAK = 127
 SETTLED_SHARE = 0.001
 
-# A row without a cosine is no neighbour: it says that links connect the two nodes.
-_PROPOSALS = "node bigint, other bigint, other_copies bigint, cosine double"
+# A finding offers a node a neighbour, says that links connect the two, or leaves the node in doubt.
+# Then ``other`` names the group in which it must be compared again.
+_NEIGHBOUR, _CONNECTION, _DOUBT = range(3)
+_FINDINGS = "kind tinyint, node bigint, other bigint, other_copies bigint, cosine double"
 _ROUNDING = 1e-9
 _POINT = ("node", "copies", "vector")
 
@@ -95,7 +103,7 @@ def near_duplicate_vectors(
         .groupBy("space", "content")
         .agg(F.min("id"), F.count("*"), F.first("vector"))
         .toDF("space", "content", "id", "copies", "vector")
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "sketch": _sketch(F.col("vector"))})
     )
 
     graph, connections, recall = _descend(points, settings)
@@ -110,20 +118,28 @@ def near_duplicate_vectors(
     )
 
 
+def _sketch(vector: Column) -> Column:
+    """A vector scaled so that its largest coordinate just fits a byte, and rounded."""
+
+    def scaled(peak: Column) -> Column:
+        return F.transform(vector, lambda x: F.rint(x / peak * SKETCH_PEAK).cast("tinyint"))
+
+    return bind(F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double"), scaled)
+
+
 def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame, float]:
     """The final neighbour lists, pairs that span all links seen, and the audited recall."""
     true_links = _audit(points, settings)
-    compare = partial(_propose, settings=settings)
+    sketches = points.select("space", "content", "node", "copies", "sketch")
     steps, graph = [], None
     for step in range(settings.max_steps + 1):
         if graph is None:
-            proposals = _leaf_proposals(points, step, settings.first_projections, settings)
+            findings = _search_leaves(sketches, step, settings.first_projections, settings)
         else:
-            local = _neighbourhoods(graph, step, settings).join(points.select(*_POINT), "node")
-            leaves = _leaf_proposals(points, step, settings.projections_per_step, settings)
-            proposals = map_groups(local, ["pivot"], compare, _PROPOSALS).union(leaves)
-        steps.append(store(proposals))
-        offered = steps[-1].withColumn("step", F.lit(step))
+            leaves = _search_leaves(sketches, step, settings.projections_per_step, settings)
+            findings = _search_neighbourhoods(sketches, graph, step, settings).union(leaves)
+        steps.append(_without_doubts(store(findings), points, settings))
+        offered = _of_kind(steps[-1], _NEIGHBOUR).withColumn("step", F.lit(step))
         known = offered if graph is None else graph.select(*offered.columns).union(offered)
         graph = _best_neighbours(known, settings)
         recall, is_settled = _progress(graph, step, true_links, settings)
@@ -131,15 +147,20 @@ def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, D
             break
     else:
         log.warning("NN-descent stopped after %d steps at recall %.3f", settings.max_steps, recall)
-    connections = reduce(DataFrame.union, steps).where(F.isnan("cosine"))
+    connections = _of_kind(reduce(DataFrame.union, steps), _CONNECTION)
     return graph, connections.select("node", "other"), recall
 
 
-def _leaf_proposals(
-    points: DataFrame, step: int, projections: int, settings: DescentSettings
+def _of_kind(findings: DataFrame, kind: int) -> DataFrame:
+    return findings.where(F.col("kind") == kind).drop("kind")
+
+
+def _search_leaves(
+    sketches: DataFrame, step: int, projections: int, settings: DescentSettings
 ) -> DataFrame:
-    """Proposals from runs of nodes with similar signs. Sorting leaves no bucket to grow hot."""
-    schema = to_arrow_schema(StructType.fromDDL(_PROPOSALS))
+    """Findings from runs of nodes with similar signs. Sorting leaves no bucket to grow hot."""
+    schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
+    compare = partial(_compare_sketches, settings=settings)
 
     @F.arrow_udf("array<bigint>")
     def sign_codes(vectors: pa.Array) -> pa.Array:
@@ -160,32 +181,81 @@ def _leaf_proposals(
 
     order = ["space", "projection", "code", "content"]
     return (
-        points.select("*", F.posexplode(sign_codes("vector")).alias("projection", "code"))
+        sketches.select("*", F.posexplode(sign_codes("sketch")).alias("projection", "code"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("space", "projection", *_POINT)
-        .mapInArrow(
-            lambda batches: gather((_propose(leaf, settings) for leaf in leaves(batches)), schema),
-            _PROPOSALS,
-        )
+        .drop("code", "content")
+        .mapInArrow(lambda batches: gather(map(compare, leaves(batches)), schema), _FINDINGS)
     )
 
 
-def _neighbourhoods(graph: DataFrame, step: int, settings: DescentSettings) -> DataFrame:
-    """``(pivot, node)`` for the neighbours of each pivot, in both directions.
+def _search_neighbourhoods(
+    sketches: DataFrame, graph: DataFrame, step: int, settings: DescentSettings
+) -> DataFrame:
+    """Findings among the neighbours of each pivot, in both directions.
 
     A hub is on very many lists, so each step follows a new random choice of the edges into it.
     """
     draw = random_key(settings.seed + step, "edges into a node", "node")
     edges = graph.withColumn("turn", F.row_number().over(Window.partitionBy("other").orderBy(draw)))
     followed = edges.where(F.col("turn") <= settings.max_neighbours)
-    return followed.selectExpr("stack(2, node, other, other, node) AS (pivot, node)").distinct()
+    members = followed.selectExpr("stack(2, node, other, other, node) AS (pivot, node)").distinct()
+    local = members.join(sketches.drop("space", "content"), "node")
+    return map_groups(local, ["pivot"], partial(_compare_sketches, settings=settings), _FINDINGS)
 
 
-def _propose(group: pa.RecordBatch, settings: DescentSettings) -> tuple[np.ndarray, ...]:
-    """Each node's nearest and its best links within a bounded group, and what connects them."""
-    nodes, units = group["node"].to_numpy(), _unit_rows(group["vector"])
+def _without_doubts(findings: DataFrame, points: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Stored findings, with each group in doubt replaced by what its full vectors show."""
+
+    def compare(group: pa.RecordBatch) -> list[np.ndarray]:
+        units = _unit_rows(group["vector"])
+        return _stacked(_propose(group, units @ units.T, settings))
+
+    doubts = _of_kind(findings, _DOUBT).select("node", F.col("other").alias("group"))
+    if doubts.isEmpty():
+        return findings
+    wanted = broadcast_if_small(store(doubts.distinct()))
+    members = points.select("space", *_POINT).join(wanted, "node")
+    settled = store(map_groups(members, ["space", "group"], compare, _FINDINGS))
+    return findings.where(F.col("kind") != _DOUBT).union(settled)
+
+
+def _compare_sketches(group: pa.RecordBatch, settings: DescentSettings) -> list[np.ndarray]:
+    """The findings of a bounded group. Every cosine given is on the right side of the threshold."""
+    sketches = group["sketch"].flatten().to_numpy().reshape(len(group), -1).astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", sketches, sketches))
+    units = sketches / lengths[:, None]
     cosines = units @ units.T
+
+    low, high = _doubtful_cosines(settings.threshold, sketches.shape[1], lengths.min())
+    is_doubtful = (cosines >= low) & (cosines <= high)
+    np.fill_diagonal(is_doubtful, False)
+    cosines[is_doubtful] = -np.inf
+    parts = _propose(group, cosines, settings)
+    if is_doubtful.any():
+        doubted = np.sort(group["node"].to_numpy()[is_doubtful.any(axis=1)])
+        name = xxh3_64_intdigest(doubted.tobytes()) >> 1
+        parts.append(_marks(_DOUBT, doubted, np.full(len(doubted), name)))
+    return _stacked(parts)
+
+
+def _doubtful_cosines(threshold: float, width: int, least_length: float) -> tuple[float, float]:
+    """The cosines of two sketches at which their vectors may or may not reach the threshold.
+
+    Rounding moves each coordinate by a half at most, which bounds the angle by which it turns a
+    sketch of at least the given length.
+    """
+    turn = math.asin(min(math.sqrt(width) / 2 / least_length, 1))
+    angle = math.acos(threshold)
+    widest, narrowest = min(angle + 2 * turn, math.pi), max(angle - 2 * turn, 0)
+    return math.cos(widest) - _ROUNDING, math.cos(narrowest) + _ROUNDING
+
+
+def _propose(
+    group: pa.RecordBatch, cosines: np.ndarray, settings: DescentSettings
+) -> list[Sequence[np.ndarray]]:
+    """Each node's nearest and its best links within a bounded group, and what connects them."""
+    nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
     np.fill_diagonal(cosines, -np.inf)
     is_link = cosines >= settings.threshold
     degrees = is_link.sum(axis=1)
@@ -193,16 +263,26 @@ def _propose(group: pa.RecordBatch, settings: DescentSettings) -> tuple[np.ndarr
     wanted = np.minimum(degrees.clip(settings.neighbours, settings.max_neighbours), len(nodes) - 1)
     most = wanted.max()
     best = np.argpartition(-cosines, np.unique(wanted), axis=1)[:, :most]
-    own, rank = np.nonzero(np.arange(most) < wanted[:, None])
-    other = best[own, rank]
-    values = cosines[own, other]
+    is_offered = np.take_along_axis(cosines, best, axis=1) > -np.inf
+    own, rank = np.nonzero(is_offered & (np.arange(most) < wanted[:, None]))
+    other, kinds = best[own, rank], np.full(len(own), _NEIGHBOUR, np.int8)
+    parts = [(kinds, nodes[own], nodes[other], copies[other], cosines[own, other])]
 
     if len(linked := np.flatnonzero(degrees)):
         linked = linked[np.argsort(nodes[linked])]
         first = linked[_first_reachable(is_link[np.ix_(linked, linked)])]
-        own, other = np.append(own, linked), np.append(other, first)
-        values = np.append(values, np.full(len(linked), np.nan))
-    return nodes[own], nodes[other], group["copies"].to_numpy()[other], values
+        parts.append(_marks(_CONNECTION, nodes[linked], nodes[first]))
+    return parts
+
+
+def _marks(kind: int, nodes: np.ndarray, others: np.ndarray) -> Sequence[np.ndarray]:
+    """The columns of findings that need neither copies nor a cosine."""
+    rows = len(nodes)
+    return np.full(rows, kind, np.int8), nodes, others, np.zeros(rows, np.int64), np.zeros(rows)
+
+
+def _stacked(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parts)]
 
 
 def _first_reachable(is_link: np.ndarray) -> np.ndarray:
@@ -223,8 +303,7 @@ def _best_neighbours(proposals: DataFrame, settings: DescentSettings) -> DataFra
     """Each node's list, with the number of its ``links`` and the ``step`` that found each entry."""
     by_node = Window.partitionBy("node")
     ranked = (
-        proposals.where(~F.isnan("cosine"))
-        .repartition("node")
+        proposals.repartition("node")
         .groupBy("node", "other", "other_copies")
         .agg(F.max("cosine").alias("cosine"), F.min("step").alias("step"))
         .withColumn("rank", F.row_number().over(by_node.orderBy(F.desc("cosine"), "other")))
@@ -301,13 +380,14 @@ def _link_counts(
         .groupBy("node")
         .agg(F.sum("other_copies").alias("listed"), F.max("links").alias("links"))
     )
-    rooted = store(with_root(points.drop("vector"), roots).join(listed, "node", "left"))
+    rooted = store(with_root(points.drop("vector", "sketch"), roots).join(listed, "node", "left"))
     components = rooted.groupBy("root").agg(
         F.min("id").alias("component_id"),
         (F.max("links") >= settings.max_neighbours).alias("is_saturated"),
     )
     nodes = store(with_summary(rooted, components, "root"))
-    crowded = store(nodes.where("is_saturated").select("node", "root").join(points, "node"))
+    saturated = broadcast_if_small(nodes.where("is_saturated").select("node", "root"))
+    crowded = store(points.select(*_POINT).join(saturated, "node"))
     counted = _count_in_blocks(_with_core(crowded, settings), settings)
     n_links = F.coalesce("counted", "listed", F.lit(0)) + F.col("copies") - 1
     return nodes.join(counted, "node", "left").select(

@@ -44,6 +44,19 @@ def test_groups_larger_than_any_list_are_counted_exactly(spark):
     assert_same_rows(found.drop("audited_recall"), all_pairs_result(matrix, labels))
 
 
+def test_pairs_too_close_to_the_threshold_for_sketches_are_decided_exactly(spark):
+    draws = np.random.default_rng(2)
+    planes = draws.normal(size=(400, 48, 2))
+    # One dominant coordinate leaves little of the others in a sketch.
+    planes[:100, 0, 0] = 30
+    bases = np.linalg.qr(planes).Q
+    cosines = 0.98 + draws.choice([-1, 1], (400, 1)) * 10 ** draws.uniform(-11, -2, (400, 1))
+    partners = cosines * bases[..., 0] + np.sqrt(1 - cosines**2) * bases[..., 1]
+    matrix, labels = np.vstack([bases[..., 0], partners]), np.tile(np.arange(400) // 100, 2)
+    found = near_duplicate_vectors(frame(spark, matrix, labels))
+    assert_same_rows(found.drop("audited_recall"), all_pairs_result(matrix, labels))
+
+
 def test_neighbours_of_neighbours_mend_a_poor_start_and_the_audit_tells(spark):
     draws = np.random.default_rng(1)
     matrix = draws.normal(size=(60, 16)).repeat(12, axis=0) + draws.normal(0, 0.08, (720, 16))
