@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from patronkit.functions.arrays import bind
-from patronkit.functions.randomness import DEFAULT_SEED, random_key
+from patronkit.functions.randomness import DEFAULT_SEED, random_key, uniform
 from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
 from patronkit.llm.graph import broadcast_if_small, connected_components, with_root, with_summary
@@ -324,7 +324,10 @@ def _capacity(links: Column, settings: DescentSettings) -> Column:
 
 def _audit(points: DataFrame, settings: DescentSettings) -> dict[int, int]:
     """The true number of linked nodes, where there are any, for a bounded sample of nodes."""
-    drawn = points.orderBy(random_key(settings.seed, "audit", "content")).limit(settings.audit_size)
+    # Without the filter, every partition would send a whole sample to the task that picks one.
+    draw = uniform(settings.seed, "audit", "content")
+    shortlist = points.where(draw * points.count() < 2 * settings.audit_size)
+    drawn = shortlist.orderBy(draw).limit(settings.audit_size)
     sample = drawn.select("space", "node", "vector").toArrow().sort_by("space")
     probes = points.sparkSession.sparkContext.broadcast(
         {
