@@ -3,7 +3,7 @@
 1. Equal vectors collapse into one node. Nodes that lie side by side when sorted by the signs of
    random projections give the first neighbour lists.
 2. In each step the neighbours of a node, in both directions, are compared with each other, and a
-   few new projections are added. Every node keeps the best that it has met.
+   few new projections are added. A node is offered only what beats the last entry of its list.
 3. A list that is full of links may be hiding more, so it doubles, up to ``max_neighbours``.
 4. Steps go on until they stop finding links and a brute-force audit shows the wanted recall.
 5. Where a list is still full, the links in its component are counted exactly: by the triangle
@@ -130,9 +130,9 @@ def _sketch(vector: Column) -> Column:
 def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame, float]:
     """The final neighbour lists, pairs that span all links seen, and the audited recall."""
     true_links = _audit(points, settings)
-    sketches = points.select("space", "content", "node", "copies", "sketch")
     steps, graph = [], None
     for step in range(settings.max_steps + 1):
+        sketches = _with_bar(points.drop("id", "vector"), graph, settings)
         if graph is None:
             findings = _search_leaves(sketches, step, settings.first_projections, settings)
         else:
@@ -151,6 +151,18 @@ def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, D
     return graph, connections.select("node", "other"), recall
 
 
+def _with_bar(nodes: DataFrame, graph: DataFrame | None, settings: DescentSettings) -> DataFrame:
+    """``nodes`` with the cosine that a new neighbour must beat: the last one of a full list.
+
+    A list doubles when links fill it, so a bar holds back links only at ``max_neighbours``.
+    """
+    if graph is None:
+        return nodes.withColumn("bar", F.lit(-math.inf))
+    last = graph.where(F.col("rank") == _capacity(F.col("links"), settings))
+    barred = nodes.join(last.select("node", F.col("cosine").alias("bar")), "node", "left")
+    return barred.fillna(-math.inf, ["bar"])
+
+
 def _of_kind(findings: DataFrame, kind: int) -> DataFrame:
     return findings.where(F.col("kind") == kind).drop("kind")
 
@@ -209,7 +221,7 @@ def _without_doubts(findings: DataFrame, points: DataFrame, settings: DescentSet
 
     def compare(group: pa.RecordBatch) -> list[np.ndarray]:
         units = _unit_rows(group["vector"])
-        return _stacked(_propose(group, units @ units.T, settings))
+        return _stacked(_propose(group, units @ units.T, np.full(len(group), -np.inf), settings))
 
     doubts = _of_kind(findings, _DOUBT).select("node", F.col("other").alias("group"))
     if doubts.isEmpty():
@@ -231,7 +243,7 @@ def _compare_sketches(group: pa.RecordBatch, settings: DescentSettings) -> list[
     is_doubtful = (cosines >= low) & (cosines <= high)
     np.fill_diagonal(is_doubtful, False)
     cosines[is_doubtful] = -np.inf
-    parts = _propose(group, cosines, settings)
+    parts = _propose(group, cosines, group["bar"].to_numpy(), settings)
     if is_doubtful.any():
         doubted = np.sort(group["node"].to_numpy()[is_doubtful.any(axis=1)])
         name = xxh3_64_intdigest(doubted.tobytes()) >> 1
@@ -252,9 +264,9 @@ def _doubtful_cosines(threshold: float, width: int, least_length: float) -> tupl
 
 
 def _propose(
-    group: pa.RecordBatch, cosines: np.ndarray, settings: DescentSettings
+    group: pa.RecordBatch, cosines: np.ndarray, bars: np.ndarray, settings: DescentSettings
 ) -> list[Sequence[np.ndarray]]:
-    """Each node's nearest and its best links within a bounded group, and what connects them."""
+    """Each node's nearest and best links above its bar within a group, and what links connect."""
     nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
     np.fill_diagonal(cosines, -np.inf)
     is_link = cosines >= settings.threshold
@@ -263,7 +275,7 @@ def _propose(
     wanted = np.minimum(degrees.clip(settings.neighbours, settings.max_neighbours), len(nodes) - 1)
     most = wanted.max()
     best = np.argpartition(-cosines, np.unique(wanted), axis=1)[:, :most]
-    is_offered = np.take_along_axis(cosines, best, axis=1) > -np.inf
+    is_offered = np.take_along_axis(cosines, best, axis=1) > bars[:, None]
     own, rank = np.nonzero(is_offered & (np.arange(most) < wanted[:, None]))
     other, kinds = best[own, rank], np.full(len(own), _NEIGHBOUR, np.int8)
     parts = [(kinds, nodes[own], nodes[other], copies[other], cosines[own, other])]
