@@ -9,6 +9,8 @@
 5. Where a list is still full, the links in its component are counted exactly: by the triangle
    inequality in its core, and block by block around it. They are never listed, so a huge group of
    near copies does not become a table of pairs.
+6. Full lists also hide links that leave the component. So its blocks meet every other node within
+   its radius plus the linking angle of its centre, and components that touch are merged.
 
 The search moves *sketches*, vectors rounded to one byte per coordinate. Rounding turns a vector by
 a bounded angle, so only pairs that close to the threshold are compared again as full vectors.
@@ -22,7 +24,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,7 +34,13 @@ from patronkit.functions.arrays import bind
 from patronkit.functions.randomness import DEFAULT_SEED, random_key, uniform
 from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
-from patronkit.llm.graph import broadcast_if_small, connected_components, with_root, with_summary
+from patronkit.llm.graph import (
+    broadcast_if_small,
+    connected_components,
+    least_in_component,
+    with_root,
+    with_summary,
+)
 from patronkit.operators.blocks import vector_mean
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
@@ -46,6 +54,7 @@ SETTLED_SHARE = 0.001
 _NEIGHBOUR, _CONNECTION, _DOUBT = range(3)
 _FINDINGS = "kind tinyint, node bigint, other bigint, other_copies bigint, cosine double"
 _ROUNDING = 1e-9
+_ANGLE_ROUNDING = math.acos(1 - _ROUNDING)
 _POINT = ("node", "copies", "vector")
 
 log = logging.getLogger(__name__)
@@ -106,12 +115,14 @@ def near_duplicate_vectors(
         .withColumns({"node": F.monotonically_increasing_id(), "sketch": _sketch(F.col("vector"))})
     )
 
-    graph, connections, recall = _descend(points, settings)
-    found = _link_counts(points, graph, connected_components(connections), settings)
+    audited = _audit(points, settings)
+    graph, connections = _descend(points, {row.node: row.links for row in audited}, settings)
+    found = store(_link_counts(points, graph, connected_components(connections), settings))
+    recall = _final_recall(found, {row.node: row.linked_rows for row in audited})
     component_id = F.coalesce("component_id", "id")
     return salted_join(store(rows.select("id", "content")), found, ["content"], "left").select(
         F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("linked_rows") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.col("id").eqNullSafe(component_id).alias("kept"),
         F.lit(recall).alias("audited_recall"),
@@ -127,9 +138,10 @@ def _sketch(vector: Column) -> Column:
     return bind(F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double"), scaled)
 
 
-def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame, float]:
-    """The final neighbour lists, pairs that span all links seen, and the audited recall."""
-    true_links = _audit(points, settings)
+def _descend(
+    points: DataFrame, true_links: dict[int, int], settings: DescentSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The final neighbour lists, and pairs that span all links seen."""
     steps, graph = [], None
     for step in range(settings.max_steps + 1):
         sketches = _with_bar(points.drop("id", "vector"), graph, settings)
@@ -148,7 +160,7 @@ def _descend(points: DataFrame, settings: DescentSettings) -> tuple[DataFrame, D
     else:
         log.warning("NN-descent stopped after %d steps at recall %.3f", settings.max_steps, recall)
     connections = _of_kind(reduce(DataFrame.union, steps), _CONNECTION)
-    return graph, connections.select("node", "other"), recall
+    return graph, connections.select("node", "other")
 
 
 def _with_bar(nodes: DataFrame, graph: DataFrame | None, settings: DescentSettings) -> DataFrame:
@@ -234,12 +246,10 @@ def _without_doubts(findings: DataFrame, points: DataFrame, settings: DescentSet
 
 def _compare_sketches(group: pa.RecordBatch, settings: DescentSettings) -> list[np.ndarray]:
     """The findings of a bounded group. Every cosine given is on the right side of the threshold."""
-    sketches = group["sketch"].flatten().to_numpy().reshape(len(group), -1).astype(np.float64)
-    lengths = np.sqrt(np.einsum("ij,ij->i", sketches, sketches))
-    units = sketches / lengths[:, None]
+    units, turn = _sketch_directions(group["sketch"])
     cosines = units @ units.T
 
-    low, high = _doubtful_cosines(settings.threshold, sketches.shape[1], lengths.min())
+    low, high = _doubtful_cosines(settings.threshold, turn)
     is_doubtful = (cosines >= low) & (cosines <= high)
     np.fill_diagonal(is_doubtful, False)
     cosines[is_doubtful] = -np.inf
@@ -251,13 +261,19 @@ def _compare_sketches(group: pa.RecordBatch, settings: DescentSettings) -> list[
     return _stacked(parts)
 
 
-def _doubtful_cosines(threshold: float, width: int, least_length: float) -> tuple[float, float]:
-    """The cosines of two sketches at which their vectors may or may not reach the threshold.
+def _sketch_directions(sketches: pa.Array) -> tuple[np.ndarray, float]:
+    """Sketches at unit length, and the widest angle by which rounding may have turned one.
 
-    Rounding moves each coordinate by a half at most, which bounds the angle by which it turns a
-    sketch of at least the given length.
+    Rounding moves each coordinate by a half at most, which turns the shortest sketch furthest.
     """
-    turn = math.asin(min(math.sqrt(width) / 2 / least_length, 1))
+    matrix = sketches.flatten().to_numpy().reshape(len(sketches), -1).astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    turn = math.asin(min(math.sqrt(matrix.shape[1]) / 2 / lengths.min(), 1))
+    return matrix / lengths[:, None], turn
+
+
+def _doubtful_cosines(threshold: float, turn: float) -> tuple[float, float]:
+    """The cosines of two sketches at which their vectors may or may not reach the threshold."""
     angle = math.acos(threshold)
     widest, narrowest = min(angle + 2 * turn, math.pi), max(angle - 2 * turn, 0)
     return math.cos(widest) - _ROUNDING, math.cos(narrowest) + _ROUNDING
@@ -334,8 +350,8 @@ def _capacity(links: Column, settings: DescentSettings) -> Column:
     return capacity
 
 
-def _audit(points: DataFrame, settings: DescentSettings) -> dict[int, int]:
-    """The true number of linked nodes, where there are any, for a bounded sample of nodes."""
+def _audit(points: DataFrame, settings: DescentSettings) -> list[Row]:
+    """The true ``links`` to nodes and ``linked_rows``, if any, for a bounded sample of nodes."""
     # Without the filter, every partition would send a whole sample to the task that picks one.
     draw = uniform(settings.seed, "audit", "content")
     shortlist = points.where(draw * points.count() < 2 * settings.audit_size)
@@ -355,17 +371,29 @@ def _audit(points: DataFrame, settings: DescentSettings) -> dict[int, int]:
                 for start in range(0, len(run) if len(nodes) else 0, settings.block_size):
                     block = run.slice(start, settings.block_size)
                     is_link = units @ _unit_rows(block["vector"]).T >= settings.threshold
-                    links = (is_link & (nodes[:, None] != block["node"].to_numpy())).sum(axis=1)
-                    yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
+                    is_link &= nodes[:, None] != block["node"].to_numpy()
+                    links, rows = is_link.sum(axis=1), is_link @ block["copies"].to_numpy()
+                    tally = pa.record_batch({"node": nodes, "links": links, "linked_rows": rows})
+                    yield tally.filter(links > 0)
+
+    schema = "node long, links long, linked_rows long"
+    counts = points.select("space", *_POINT).mapInArrow(count_links, schema)
+    return counts.groupBy("node").sum("links", "linked_rows").toDF(*counts.columns).collect()
 
-    counts = points.select(*sample.column_names).mapInArrow(count_links, "node long, links long")
-    return dict(counts.groupBy("node").sum("links").collect())
+
+def _final_recall(found: DataFrame, true_rows: dict[int, int]) -> float:
+    """The mean share of all their linked rows that the result gives the audited nodes."""
+    audited = found.where(F.col("node").isin(list(true_rows))).select("node", "linked_rows")
+    return float(np.mean([rows / true_rows[node] for node, rows in audited.collect()] or [1]))
 
 
 def _progress(
     graph: DataFrame, step: int, true_links: dict[int, int], settings: DescentSettings
 ) -> tuple[float, bool]:
-    """The audited nodes' mean recall, and whether the step added next to nothing to open lists."""
+    """The audited nodes' mean recall, and whether the step added next to nothing to open lists.
+
+    A full list needs no more steps, because all links of its node are counted afterwards.
+    """
     is_open = F.col("links") < settings.max_neighbours
     tallies = (
         graph.where(F.col("cosine") >= settings.threshold)
@@ -379,7 +407,7 @@ def _progress(
     )
     found = {row.audited: row.links for row in tallies}
     recalls = [
-        min(found.get(node, 0) / min(links, settings.max_neighbours), 1)
+        1 if found.get(node, 0) >= settings.max_neighbours else found.get(node, 0) / links
         for node, links in true_links.items()
     ]
     is_settled = sum(row.new for row in tallies) <= SETTLED_SHARE * sum(row.open for row in tallies)
@@ -389,67 +417,150 @@ def _progress(
 def _link_counts(
     points: DataFrame, graph: DataFrame, roots: DataFrame, settings: DescentSettings
 ) -> DataFrame:
-    """``(content, n_links, component_id)`` for every node."""
+    """Every node with its ``component_id`` and the ``linked_rows`` of other nodes."""
     listed = (
         graph.where(F.col("cosine") >= settings.threshold)
         .groupBy("node")
         .agg(F.sum("other_copies").alias("listed"), F.max("links").alias("links"))
     )
     rooted = store(with_root(points.drop("vector", "sketch"), roots).join(listed, "node", "left"))
-    components = rooted.groupBy("root").agg(
-        F.min("id").alias("component_id"),
-        (F.max("links") >= settings.max_neighbours).alias("is_saturated"),
+    components = store(
+        rooted.groupBy("root").agg(
+            F.min("id").alias("component_id"),
+            (F.count_if(F.col("links") >= settings.max_neighbours) > 0).alias("is_saturated"),
+        )
     )
-    nodes = store(with_summary(rooted, components, "root"))
+    nodes = store(salted_join(rooted, components.drop("component_id"), ["root"]))
     saturated = broadcast_if_small(nodes.where("is_saturated").select("node", "root"))
-    crowded = store(points.select(*_POINT).join(saturated, "node"))
-    counted = _count_in_blocks(_with_core(crowded, settings), settings)
-    n_links = F.coalesce("counted", "listed", F.lit(0)) + F.col("copies") - 1
-    return nodes.join(counted, "node", "left").select(
-        "content", n_links.alias("n_links"), "component_id"
+    crowded = store(points.select("space", *_POINT).join(saturated, "node"))
+    members, balls = _around_centres(crowded, settings)
+    compared = members.unionByName(_visitors(points, nodes, balls, settings))
+    counts = store(_count_in_blocks(compared, settings))
+
+    bridges = connected_components(counts.select("root", "home"))
+    parts = components.select(F.col("root").alias("node"), "component_id")
+    names = least_in_component(parts, bridges, "component_id").withColumnRenamed("node", "root")
+    counted = counts.groupBy("node").agg(F.sum("links").alias("counted"))
+    # A list holds only links within its component, and blocks have counted a saturated one anew.
+    uncounted = F.when(~F.col("is_saturated"), F.col("listed"))
+    linked_rows = (F.zeroifnull("counted") + F.zeroifnull(uncounted)).alias("linked_rows")
+    return (
+        with_summary(nodes, names, "root")
+        .join(counted, "node", "left")
+        .select("node", "content", "copies", linked_rows, "component_id")
+    )
+
+
+def _around_centres(members: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame]:
+    """The members with ``is_core``, and a ball for each component that holds all it can link with.
+
+    The core lies within half the linking angle of the centre, so its members are all linked. A ball
+    has the ``sketch`` of the centre, and the angle ``reach`` around it.
+    """
+    direction, centre = unit_length(F.col("vector").cast("array<double>")), F.col("centre")
+    means = members.groupBy("root").agg(vector_mean(direction).alias("centre"))
+    # Where the members cancel out, any direction serves.
+    has_direction, ones = F.exists(centre, lambda x: x != 0), F.transform(centre, lambda x: x + 1)
+    centres = store(means.withColumn("centre", F.when(has_direction, centre).otherwise(ones)))
+
+    angle = F.acos(F.coalesce(cosine(direction, centre), F.lit(-1.0))) + _ANGLE_ROUNDING
+    centred = salted_join(members, centres, ["root"])
+    placed = store(centred.select(*members.columns, angle.alias("angle")))
+    linking = math.acos(settings.threshold)
+    is_core = (F.col("angle") <= linking / 2).alias("is_core")
+    reaches = placed.groupBy("space", "root").agg((F.max("angle") + linking).alias("reach"))
+    return (
+        placed.select("root", F.col("root").alias("home"), *_POINT, is_core),
+        store(reaches.join(centres.select("root", _sketch(centre).alias("sketch")), "root")),
     )
 
 
-def _with_core(members: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Mark those within half the linking angle of their component's centre; they are all linked."""
-    direction = unit_length(F.col("vector").cast("array<double>"))
-    centres = members.groupBy("root").agg(vector_mean(direction).alias("centre"))
-    least = math.cos(math.acos(settings.threshold) / 2) + _ROUNDING
-    is_core = F.coalesce(cosine(direction, F.col("centre")) >= least, F.lit(False))
-    centred = with_summary(members, centres, "root")
-    return store(centred.select("root", *_POINT, is_core.alias("is_core")))
+def _visitors(
+    points: DataFrame, nodes: DataFrame, balls: DataFrame, settings: DescentSettings
+) -> DataFrame:
+    """The points in the ball of each ``root`` that belong to another component, their ``home``.
+
+    A link between two saturated components lies in both balls, so only one visits the other.
+    """
+    homes = nodes.select("node", F.col("root").alias("home"), "is_saturated")
+    is_visit = ~F.col("is_saturated") | (F.col("home") > F.col("root"))
+    visits = _in_balls(points, balls, settings).join(homes, "node").where(is_visit)
+    wanted = broadcast_if_small(store(visits.drop("is_saturated")))
+    return points.select(*_POINT).join(wanted, "node").withColumn("is_core", F.lit(False))
+
+
+def _in_balls(points: DataFrame, balls: DataFrame, settings: DescentSettings) -> DataFrame:
+    """``(root, node)`` wherever a node may lie in a ball. Blocks of both meet within a space."""
+
+    def inside(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        units, turn = _sketch_directions(tile["sketch"])
+        names, reach = tile["node"].to_numpy(), tile["reach"].to_numpy(zero_copy_only=False)
+        is_ball = ~np.isnan(reach)
+        least = np.cos(np.minimum(reach[is_ball] + 2 * turn, math.pi)) - _ROUNDING
+        ball, node = np.nonzero(units[is_ball] @ units[~is_ball].T >= least[:, None])
+        return names[is_ball][ball], names[~is_ball][node]
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("space").agg(F.ceil(F.count("*") / settings.block_size).alias(side))
+
+    layouts = store(blocks(balls, "ball_block").join(blocks(points, "node_block"), "space"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            salted_join(rows, layouts, ["space"])
+            .withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    tiles = dealt(balls.withColumnRenamed("root", "node"), "ball_block", "node_block").unionByName(
+        dealt(points.select("space", "node", "sketch"), "node_block", "ball_block"),
+        allowMissingColumns=True,
+    )
+    return map_groups(tiles, ["space", "ball_block", "node_block"], inside, "root long, node long")
+
 
+def _count_in_blocks(compared: DataFrame, settings: DescentSettings) -> DataFrame:
+    """``(root, home, node, links)``: the exact number of rows of other nodes that each links with.
 
-def _count_in_blocks(members: DataFrame, settings: DescentSettings) -> DataFrame:
-    """``(node, counted)``: the exact number of rows of other nodes that each member links with."""
+    Members count members and visitors of their ``root``, and visitors count its members.
+    """
 
-    def count(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def count(tile: pa.RecordBatch) -> list[np.ndarray]:
         units, block = _unit_rows(tile["vector"]), tile["block"].to_numpy()
         is_link = units @ units.T >= settings.threshold
         np.fill_diagonal(is_link, False)
         if tile["low"][0] != tile["high"][0]:
             is_link &= block[:, None] != block
-        return tile["node"].to_numpy(), is_link @ tile["copies"].to_numpy()
-
-    is_core, outer, core = F.col("is_core"), F.col("outer_blocks"), F.col("core_blocks")
-    layouts = members.groupBy("root").agg(
-        F.ceil(F.count_if(~is_core) / settings.block_size).alias("outer_blocks"),
+        links = is_link @ tile["copies"].to_numpy()
+        return [*(tile[name].to_numpy()[links > 0] for name in names), links[links > 0]]
+
+    names = ["root", "home", "node"]
+    is_core, is_visitor = F.col("is_core"), F.col("home") != F.col("root")
+    visiting, outer, core = F.col("visiting_blocks"), F.col("outer_blocks"), F.col("core_blocks")
+    layouts = compared.groupBy("root").agg(
+        F.ceil(F.count_if(is_visitor) / settings.block_size).alias("visiting_blocks"),
+        F.ceil(F.count_if(~is_core & ~is_visitor) / settings.block_size).alias("outer_blocks"),
         F.ceil(F.count_if(is_core) / settings.block_size).alias("core_blocks"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
     )
-    placed = with_summary(members, layouts, "root")
+    placed = with_summary(compared, layouts, "root")
 
-    # The outer blocks come first. They meet every block, and core blocks meet only them.
+    # Visiting, outer and core blocks follow in that order. Only outer blocks meet their own kind.
     draw = F.xxhash64("node")
-    block = F.when(is_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
-    partners = F.when(is_core, outer).otherwise(outer + core)
+    block = (
+        F.when(is_visitor, F.pmod(draw, visiting))
+        .when(is_core, visiting + outer + F.pmod(draw, core))
+        .otherwise(visiting + F.pmod(draw, outer))
+    )
+    first = F.when(is_visitor, visiting).otherwise(0)
+    last = visiting + outer + F.when(is_core, 0).otherwise(core) - 1
     tiles = (
-        placed.where(outer > 0)
+        placed.where(visiting + outer > 0)
         .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(F.sequence(first, last)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    keys = ["root", "low", "high"]
-    counts = map_groups(tiles.select(*keys, "block", *_POINT), keys, count, "node long, links long")
-    in_core = placed.where(is_core).select("node", F.col("core_rows") - F.col("copies"))
-    return counts.union(in_core).groupBy("node").agg(F.sum("links").alias("counted"))
+    keys, schema = ["root", "low", "high"], "root long, home long, node long, links long"
+    counts = map_groups(tiles.select(*keys, "block", "home", *_POINT), keys, count, schema)
+    in_core = placed.where(is_core).select(*names, F.col("core_rows") - F.col("copies"))
+    return counts.union(in_core).groupBy(*names).agg(F.sum("links").alias("links"))

@@ -44,6 +44,21 @@ def test_groups_larger_than_any_list_are_counted_exactly(spark):
     assert_same_rows(found.drop("audited_recall"), all_pairs_result(matrix, labels))
 
 
+def test_crowded_groups_that_touch_in_one_pair_are_merged(spark):
+    def on_arc(angles):
+        return np.cos(angles)[:, None] * np.eye(32)[0] + np.sin(angles)[:, None] * np.eye(32)[1]
+
+    # Links span 0.2003 radians: 0.01 and 0.21 join two crowds, and 0.2295 just misses 0.4305.
+    draws = np.random.default_rng(3)
+    crowds = on_arc(np.repeat([0, 0.22, 0.44], 500)) + draws.normal(0, 0.001, (1500, 32))
+    edges = on_arc(np.array([0.01, 0.01, 0.21, 0.2295, 0.4305]))
+    matrix = draws.permutation(np.vstack([crowds, edges]))
+    labels = np.zeros(len(matrix), int)
+    settings = DescentSettings(leaf_size=40, block_size=128)
+    found = near_duplicate_vectors(frame(spark, matrix, labels), settings)
+    assert_same_rows(found, [(*row, 1.0) for row in all_pairs_result(matrix, labels)])
+
+
 def test_pairs_too_close_to_the_threshold_for_sketches_are_decided_exactly(spark):
     draws = np.random.default_rng(2)
     planes = draws.normal(size=(400, 48, 2))
