@@ -8,10 +8,11 @@ Link text, and text that the page itself marks as furniture, counts as markup in
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import compress
+from statistics import median
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,6 @@ from patronkit.llm.batches import map_texts
 
 FEED_CHARACTERS = 1 << 16
 SMOOTHING_LINES = 1.0
-# A region with less than this share of the heaviest one's dense text is a remark or a teaser.
-LEAST_REGION_SHARE = 0.5
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body div footer form main nav td".split())
@@ -85,7 +84,7 @@ def main_text(html: str) -> str:
     for start in range(0, len(html), FEED_CHARACTERS):
         reader.feed(html[start : start + FEED_CHARACTERS])
     reader.close()
-    return "\n".join(line.text for line in _content(reader.lines))
+    return "\n".join(line.text for line in _content(reader.lines, reader.boxes))
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
@@ -107,14 +106,12 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 class _Place(NamedTuple):
     """Where in the page the parser is. Elements are numbered as they open; 0 is none.
 
-    ``siblings`` names the containers that have the same parent and class as the innermost one.
-    ``article`` and ``furniture`` are the innermost elements of their kind.
+    ``container``, ``article`` and ``furniture`` are the innermost elements of their kind.
     """
 
     tag: str = ""
     block: str = ""
     container: int = 0
-    siblings: tuple[int, str | None] = (0, None)
     article: int = 0
     furniture: int = 0
     is_link: bool = False
@@ -138,11 +135,16 @@ class _Line(NamedTuple):
     def ratio(self) -> float:
         return max(len(self.text) - self.link_length, 1) / max(self.tags, 1)
 
-    @property
-    def region(self) -> Hashable:
-        """Text that lies right in a ``div`` is a paragraph, and belongs with those beside it."""
-        place = self.place
-        return place.article or (place.siblings if place.block == "div" else place.container)
+
+@dataclass(slots=True)
+class _Box:
+    """A container with its class ``name``. It holds the lines from ``start`` up to ``stop``."""
+
+    tag: str = ""
+    name: str | None = None
+    parent: int = 0
+    start: int = 0
+    stop: int = 0
 
 
 def _allowed(lines: Sequence[_Line]) -> list[bool]:
@@ -165,30 +167,99 @@ def _allowed(lines: Sequence[_Line]) -> list[bool]:
     return [line.is_running_text and is_inside(line.place) for line in lines]
 
 
-def _content(lines: Sequence[_Line]) -> list[_Line]:
-    """The regions that hold most dense text, with their title and the lines between them."""
+def _content(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[_Line]:
+    """The title, every region with dense text that continues it, and the lines between them."""
     allowed = _allowed(lines)
-    if not any(allowed):
+    candidates = [at for at, ok in enumerate(allowed) if ok]
+    if not candidates:
         return []
 
     is_dense = dense_lines(np.array([line.ratio * ok for line, ok in zip(lines, allowed)]))
-    candidates = list(compress(lines, allowed))
-    dense = np.flatnonzero(is_dense[allowed])
-    weights: Counter[Hashable] = Counter()
-    for at in dense:
-        weights[candidates[at].region] += len(candidates[at].text)
-    least = LEAST_REGION_SHARE * max(weights.values())
-    inside = [at for at, line in enumerate(candidates) if weights[line.region] >= least]
-    titles = [at for at in range(inside[0] + 1) if candidates[at].place.block == "h1"]
-    return candidates[max(titles, default=inside[0]) : inside[-1] + 1]
+    dense_text = np.cumsum(is_dense * [len(line.text) for line in lines])
+    middle = np.searchsorted(dense_text, dense_text[-1] / 2)
+    regions = _regions(lines, boxes)
+    chosen = {region for at in np.flatnonzero(is_dense) for region in regions[at]}
+    inside = [at for at in candidates if not chosen.isdisjoint(regions[at])]
+
+    first = inside[0]
+    if titles := [at for at in candidates if at <= middle and lines[at].place.block == "h1"]:
+        # Earlier titles head parts of the story, unless they stand alone, like the site's name.
+        heading = chosen | regions[titles[-1]]
+        title = next(at for at in titles if not heading.isdisjoint(regions[at]))
+        home = lines[title].place
+        box = boxes[home.article or home.container]
+        first = min(title, next(at for at in inside if at >= box.start))
+
+    apart = _threads(lines, boxes, is_dense, first)
+    last = max(at for at in inside if at not in apart)
+    return [lines[at] for at in candidates if first <= at <= last]
+
+
+def _regions(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[set[Hashable]]:
+    """The regions of each line: its container, and all containers of the same parent and class.
+
+    A container of a single line only wraps a paragraph, and counts with those beside it.
+    """
+    menus = {line.place.container for line in lines if not line.is_running_text}
+    own: dict[int, Hashable] = {}
+    wrappers = set()
+    for number, box in boxes.items():
+        own[number] = number
+        if number and box.stop - box.start == 1:
+            wrappers.add(number)
+            is_named = box.tag == "div" and box.name and box.parent not in wrappers
+            own[number] = (box.parent, box.name) if is_named else own[box.parent]
+
+    def regions(place: _Place) -> set[Hashable]:
+        if place.article:
+            return {place.article}
+        box = boxes[place.container]
+        siblings, is_loose = (box.parent, box.name), place.block == "div"
+        if is_loose and place.container in wrappers and box.parent not in wrappers:
+            return {siblings}
+        if (box.name or is_loose) and place.container not in menus:
+            return {own[place.container], siblings}
+        return {own[place.container]}
+
+    return [regions(line.place) for line in lines]
+
+
+def _threads(
+    lines: Sequence[_Line], boxes: dict[int, _Box], is_dense: np.ndarray, first: int
+) -> set[int]:
+    """The lines of unmarked comments on the story that begins at ``first``.
+
+    They are like containers that each open with a byline, in a parent of their own after the story.
+    Sections under a mere lead look the same, so they stay if they usually have as many lines as it.
+    """
+    families = defaultdict(list)
+    for box in boxes.values():
+        if box.stop - box.start > 1 and boxes[box.parent].start > first and box.tag != "td":
+            families[box.parent, box.tag, box.name].append(box)
+
+    def is_byline(at: int) -> bool:
+        line = lines[at]
+        is_loose = line.place.block in CONTAINERS or line.place.block in ("address", "header")
+        return is_loose and not is_dense[at]
+
+    dense_so_far, found = np.cumsum(is_dense[first:]), set()
+    for (parent, *_), entries in families.items():
+        story_lines = dense_so_far[boxes[parent].start - first - 1]
+        is_signed = len(entries) > 1 and all(is_byline(box.start) for box in entries)
+        if is_signed and median(box.stop - box.start - 1 for box in entries) < story_lines:
+            # Replies lie within the entry that they answer, which is found before them.
+            fresh = [box for box in entries if box.start not in found]
+            found.update(*(range(box.start, box.stop) for box in fresh))
+    return found
 
 
 class _LineReader(HTMLParser):
-    """Folds parser events into lines, keeping only the stack of open elements."""
+    """Folds parser events into lines, and notes which lines each container holds."""
 
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[_Line] = []
+        self.boxes = {0: _Box()}
         self._stack = [_Place()]
         self._open: Counter[str] = Counter()
         self._elements = self._tags = self._link_length = 0
@@ -205,7 +276,11 @@ class _LineReader(HTMLParser):
         if tag not in VOID_TAGS:
             self._elements += 1
             self._open[tag] += 1
-            self._stack.append(_enter(self._stack[-1], tag, dict(attrs), self._elements))
+            outer, attributes = self._stack[-1], dict(attrs)
+            self._stack.append(_enter(outer, tag, attributes, self._elements))
+            if self._stack[-1].container == self._elements:
+                name, start = attributes.get("class"), len(self.lines)
+                self.boxes[self._elements] = _Box(tag, name, outer.container, start)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -227,6 +302,8 @@ class _LineReader(HTMLParser):
             self.rawdata = ""
         super().close()
         self._end_line()
+        for place in self._stack:
+            self.boxes[place.container].stop = len(self.lines)
 
     def _leave(self, tag: str) -> None:
         """Close the innermost ``tag``, and whatever was left open inside it."""
@@ -234,6 +311,7 @@ class _LineReader(HTMLParser):
         while closed != tag:
             if self._stack[-1].tag in BLOCKS:
                 self._end_line()
+            self.boxes[self._stack[-1].container].stop = len(self.lines)
             closed = self._stack.pop().tag
             self._open[closed] -= 1
 
@@ -250,14 +328,15 @@ def _enter(outer: _Place, tag: str, attributes: dict[str, str | None], number: i
     is_block = tag in BLOCKS
     is_main = tag == "main" or attributes.get("role") == "main"
     is_article = is_main or tag == "article"
+    # Within an article a table holds data; outside, its cells may lay out the page.
+    is_container = is_article or tag in CONTAINERS and not (tag == "td" and outer.article)
     is_page_header = (tag == "header" or "header" in words) and not outer.article
     is_marked = tag in FURNITURE_TAGS or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
     is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
     return _Place(
         tag=tag,
         block=tag if is_block else outer.block,
-        container=number if tag in CONTAINERS else outer.container,
-        siblings=(outer.container, attributes.get("class")) if tag == "div" else outer.siblings,
+        container=number if is_container else outer.container,
         article=number if is_article else outer.article,
         furniture=0 if is_main else number if is_marked else outer.furniture,
         is_link=outer.is_link or (tag == "a" and "href" in attributes),

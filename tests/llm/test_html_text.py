@@ -15,6 +15,7 @@ BLOCKS = ["The title", prose(1, 27), "Short.", prose(2, 27), prose(3, 27), "The
 STORY = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p><p>{}</p><p>{}</p>".format(*BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 ASIDE = f"<p>{prose(4, 27)}</p>"
+LONG = [prose(seed, 27) for seed in range(10, 24)]
 
 
 def article_of(page):
@@ -54,6 +55,40 @@ def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == "\n".join(BLOCKS)
 
 
+def paragraphs(texts, pattern="<p>{}</p>"):
+    return "".join(map(pattern.format, texts))
+
+
+@pytest.mark.parametrize(
+    "rest",
+    ['<div class="ad">Buy</div><div>{}</div>', '<div class="part"><div class="two">{}</div></div>'],
+)
+def test_a_short_second_part_continues_the_story(rest):
+    page = f"<div><h1>Title</h1>{paragraphs(LONG[:10])}</div>{rest.format(paragraphs(LONG[10:]))}"
+    assert main_text(page).split("\n") == ["Title", *LONG]
+
+
+@pytest.mark.parametrize(
+    "wrapper", ["<div><p>{}</p></div>", '<div class="block"><div class="in"><p>{}</p></div></div>']
+)
+def test_wrapped_paragraphs_are_kept_to_the_last(wrapper):
+    texts = [" ".join(LONG[:6]), *LONG[6:9], "The end."]
+    page = f"<div><h1>Title</h1>{paragraphs(texts, wrapper)}</div><div><p>© Us</p></div>"
+    assert main_text(page).split("\n") == ["Title", *texts]
+
+
+def test_comments_are_told_by_their_form_however_long_they_are():
+    thread = paragraphs([LONG[0], " ".join(LONG), LONG[1]], "<div><b>Reader</b><p>{}</p></div>")
+    page = f"<div><h1>Title</h1>{paragraphs(LONG)}</div><div>{thread}</div>"
+    assert main_text(page).split("\n") == ["Title", *LONG]
+
+
+def test_labelled_sections_under_a_lead_are_not_comments():
+    parts = paragraphs([paragraphs(LONG[1:9]), paragraphs(LONG[9:])], "<div><b>Part</b>{}</div>")
+    page = f"<div><h1>Title</h1><p>{LONG[0]}</p></div><div>{parts}</div>"
+    assert main_text(page).split("\n") == ["Title", LONG[0], "Part", *LONG[1:9], "Part", *LONG[9:]]
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp;\n chips,\t<b>bo</b>ld <a href="/">link</a> &#233;&lt;p&gt; </p>'
     assert main_text(page) == "Fish & chips, bold link é<p>"
