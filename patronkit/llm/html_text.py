@@ -4,7 +4,8 @@ The events of the standard library's parser are folded into lines, one for each
 is built. Each line gets its ratio of text to tags. The ratios are smoothed with a Gaussian and
 clustered into high and low, and the high lines mark the regions that are returned.
 
-Link text, and text that the page itself marks as furniture, counts as markup in the ratio.
+Link text, and text that the page itself marks as furniture, counts as markup in the ratio. Text in
+``article`` or ``main`` weighs more, but competes with all other text of the page.
 """
 
 import re
@@ -22,6 +23,7 @@ from patronkit.llm.batches import map_texts
 
 FEED_CHARACTERS = 1 << 16
 SMOOTHING_LINES = 1.0
+ARTICLE_WEIGHT = 2
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body div footer form main nav td".split())
@@ -133,7 +135,8 @@ class _Line(NamedTuple):
 
     @property
     def ratio(self) -> float:
-        return max(len(self.text) - self.link_length, 1) / max(self.tags, 1)
+        weight = ARTICLE_WEIGHT if self.place.article else 1
+        return weight * max(len(self.text) - self.link_length, 1) / max(self.tags, 1)
 
 
 @dataclass(slots=True)
@@ -148,7 +151,7 @@ class _Box:
 
 
 def _allowed(lines: Sequence[_Line]) -> list[bool]:
-    """Which lines may be content: those outside furniture, and in an article if there is one.
+    """Which lines may be content: those outside furniture.
 
     A wrapper may be named after furniture that it merely makes room for, as in "sidebar-left". So
     if no article and no title lie outside furniture, a sole article with a title counts anyway.
@@ -156,13 +159,10 @@ def _allowed(lines: Sequence[_Line]) -> list[bool]:
     places = [line.place for line in lines if line.is_running_text]
     articles = {place.article for place in places if place.article and not place.furniture}
     titled = {p.article for p in places if p.block == "h1" and p.furniture <= p.article}
-    if not articles and len(titled) == 1:
-        articles = titled - {0}
+    wrapped = titled - {0} if not articles and len(titled) == 1 else set()
 
     def is_inside(place: _Place) -> bool:
-        if articles:
-            return place.article in articles and place.furniture <= place.article
-        return not place.furniture
+        return not place.furniture or place.article in wrapped and place.furniture <= place.article
 
     return [line.is_running_text and is_inside(line.place) for line in lines]
 
@@ -181,7 +181,7 @@ def _content(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[_Line]:
     chosen = {region for at in np.flatnonzero(is_dense) for region in regions[at]}
     inside = [at for at in candidates if not chosen.isdisjoint(regions[at])]
 
-    first = inside[0]
+    first, apart = inside[0], set()
     if titles := [at for at in candidates if at <= middle and lines[at].place.block == "h1"]:
         # Earlier titles head parts of the story, unless they stand alone, like the site's name.
         heading = chosen | regions[titles[-1]]
@@ -189,8 +189,9 @@ def _content(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[_Line]:
         home = lines[title].place
         box = boxes[home.article or home.container]
         first = min(title, next(at for at in inside if at >= box.start))
+        apart = _other_pieces(lines, boxes, title, middle)
 
-    apart = _threads(lines, boxes, is_dense, first)
+    apart |= _threads(lines, boxes, is_dense, first)
     last = max(at for at in inside if at not in apart)
     return [lines[at] for at in candidates if first <= at <= last]
 
@@ -211,8 +212,6 @@ def _regions(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[set[Hashabl
             own[number] = (box.parent, box.name) if is_named else own[box.parent]
 
     def regions(place: _Place) -> set[Hashable]:
-        if place.article:
-            return {place.article}
         box = boxes[place.container]
         siblings, is_loose = (box.parent, box.name), place.block == "div"
         if is_loose and place.container in wrappers and box.parent not in wrappers:
@@ -224,6 +223,27 @@ def _regions(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[set[Hashabl
     return [regions(line.place) for line in lines]
 
 
+def _other_pieces(
+    lines: Sequence[_Line], boxes: dict[int, _Box], title: int, middle: int
+) -> set[int]:
+    """The lines past the ``middle`` of the dense text that the page sets apart from the story.
+
+    An article that holds both the title and the middle ends the story. After a story that is in no
+    article, one that opens with its own heading or byline is a teaser or a comment.
+    """
+    marked = [box for box in boxes.values() if box.tag in ("article", "main")]
+    if around := [box.stop for box in marked if box.start <= title and middle < box.stop]:
+        return set(range(max(around), len(lines)))
+    if any(box.tag == "article" and box.start <= middle < box.stop for box in marked):
+        return set()
+    found = set()
+    for box in marked:
+        is_later = box.tag == "article" and middle < box.start < box.stop
+        if is_later and box.start not in found and lines[box.start].place.block != "p":
+            found.update(range(box.start, box.stop))
+    return found
+
+
 def _threads(
     lines: Sequence[_Line], boxes: dict[int, _Box], is_dense: np.ndarray, first: int
 ) -> set[int]:
@@ -280,7 +300,8 @@ class _LineReader(HTMLParser):
             self._stack.append(_enter(outer, tag, attributes, self._elements))
             if self._stack[-1].container == self._elements:
                 name, start = attributes.get("class"), len(self.lines)
-                self.boxes[self._elements] = _Box(tag, name, outer.container, start)
+                kind = "main" if attributes.get("role") == "main" else tag
+                self.boxes[self._elements] = _Box(kind, name, outer.container, start)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1

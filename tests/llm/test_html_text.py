@@ -89,6 +89,25 @@ def test_labelled_sections_under_a_lead_are_not_comments():
     assert main_text(page).split("\n") == ["Title", LONG[0], "Part", *LONG[1:9], "Part", *LONG[9:]]
 
 
+@pytest.mark.parametrize("layout", ["{story}{teaser}", "{teaser}{story}"])
+def test_a_small_article_does_not_displace_a_plain_story(layout):
+    story = f"<div><h1>Title</h1>{paragraphs(LONG)}</div>"
+    teaser = f'<div class="more"><article><h2>Next</h2>{ASIDE}</article></div>'
+    assert main_text(layout.format(story=story, teaser=teaser)).split("\n") == ["Title", *LONG]
+
+
+def test_a_story_runs_on_past_an_article_that_holds_only_its_lead():
+    lead = f"<article><h1>Title</h1><p>{LONG[0]}</p></article>"
+    assert main_text(f"{lead}<div>{paragraphs(LONG[1:])}</div>").split("\n") == ["Title", *LONG]
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_ratios_choose_regions_within_an_article_too(tag):
+    counters = "<p><i></i><span>12</span> <span>views</span></p>" * 4
+    page = f'<{tag}>{STORY}<div class="counters">{counters}</div></{tag}><div>{ASIDE}</div>'
+    assert main_text(page) == "\n".join(BLOCKS)
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp;\n chips,\t<b>bo</b>ld <a href="/">link</a> &#233;&lt;p&gt; </p>'
     assert main_text(page) == "Fish & chips, bold link é<p>"
