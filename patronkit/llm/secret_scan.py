@@ -66,10 +66,11 @@ GENERIC_RULES = (
 # The published shapes of key files, signed tokens and credentials in HTTP.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("web_token", r"\beyJ[\w-]{8,512}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # A lone header matches too and is dropped, or each "-eyJ" in it would be read to its end again.
+    Rule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{8,}|)", value_group=1, min_length=1),
     Rule("service_token", r"\b(?:gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_|AIza)[\w-]{20,}"),
     Rule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +[\w.~+/-]{16,}=*"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s/:@]+:[^\s/@]{3,}@"),
 )
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
