@@ -7,7 +7,7 @@ and their seeds follow from the settings alone, so neither does the result on th
 import math
 import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 from typing import TypeVar
@@ -41,8 +41,9 @@ _groves_in_memory = threading.BoundedSemaphore(CONCURRENT_JOBS)
 class ForestSettings:
     """How a forest is grown.
 
-    A whole tree grows with its training rows and has to fit in each executor. So the forest learns
-    from a random ``max_training_rows`` labelled rows at most, while every row is scored.
+    A whole tree grows with its training rows and has to fit in each executor. So a tree learns
+    from ``max_training_rows`` labelled rows: one sample for all trees with ``training_rows``, or
+    slices that together cover every row with ``whole_training_set``.
     """
 
     tree_count: int = 100
@@ -59,10 +60,24 @@ class ForestSettings:
         drawn = draw_at_most(examples, key, self.max_training_rows, self.seed)
         return balanced(drawn, key, self.seed) if balance else drawn
 
-    def groves(self, cuts: Sequence[int] = ()) -> list[range]:
-        """The numbers of each grove's trees. No grove straddles one of the ``cuts``."""
+    def whole_training_set(
+        self, examples: DataFrame, key: str, balance: bool = False
+    ) -> TrainingSet:
+        """All examples, with a slice for every ``max_training_rows`` of them before balancing."""
+        train = TrainingSet.of(balanced(examples, key, self.seed) if balance else examples, key)
+        labelled = examples.count() if balance else train.size
+        return replace(train, slice_count=max(math.ceil(labelled / self.max_training_rows), 1))
+
+    def groves(self, cuts: Sequence[int] = (), slice_count: int = 1) -> list[range]:
+        """The numbers of each grove's trees. No grove straddles one of the ``cuts``.
+
+        Trees take the slices in turn, so a grove steps by their number. Where the trees before a
+        cut are too few for that, the slices become fewer and larger, and still hold every row.
+        """
         bounds = {*range(0, self.tree_count, self.trees_per_grove), *cuts, self.tree_count}
-        return [range(*ends) for ends in pairwise(sorted(bounds))]
+        step = min(slice_count, *cuts, self.tree_count)
+        spans = [range(*ends) for ends in pairwise(sorted(bounds))]
+        return [span[turn::step] for span in spans for turn in range(min(step, len(span)))]
 
     def parameters(self, trees: range) -> dict[str, object]:
         """One grove's settings under MLlib's names."""
@@ -113,14 +128,14 @@ class Forest:
             grown = [tree.featureImportances.toArray() for tree in grove.trees]
             return np.broadcast_to(grown, (len(trees), self.train.width))
 
-        return np.vstack(self._grow(self.settings.groves(), shares))
+        return np.vstack(self._grow(self.settings.groves((), self.train.slice_count), shares))
 
     def _poll(self, examples: DataFrame, stages: dict[str, int]) -> tuple[DataFrame, np.ndarray]:
         if not self.train.is_learnable:
             constant = dict.fromkeys(stages, F.lit(float(self.train.mean_label)))
             return examples.withColumns(constant), np.zeros(self.train.width)
         rows = store(examples.withColumn("_row", F.monotonically_increasing_id()))
-        groves = self.settings.groves(list(stages.values()))
+        groves = self.settings.groves(list(stages.values()), self.train.slice_count)
 
         def vote(grove: Grove, trees: range) -> tuple[DataFrame, np.ndarray]:
             is_classifier = isinstance(grove, RandomForestClassificationModel)
@@ -145,12 +160,13 @@ class Forest:
     def _grow(self, groves: list[range], keep: Callable[[Grove, range], Kept]) -> list[Kept]:
         # Where neither rows nor features are drawn, a grove's trees are equal; one stands for all.
         trees_differ = self.settings.use_bootstrap or self.tried_features < self.train.width
+        slices = self.train.slices(groves[0].step, self.settings.seed)
 
         def grow(trees: range) -> Kept:
             parameters = self.settings.parameters(trees if trees_differ else trees[:1])
             estimator = self.estimator(featureSubsetStrategy=str(self.tried_features), **parameters)
             with _groves_in_memory:
-                return keep(estimator.fit(self.train.rows), trees)
+                return keep(estimator.fit(slices[trees.start % trees.step]), trees)
 
         return in_parallel(self.train.rows.sparkSession, grow, groves)
 

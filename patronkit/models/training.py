@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.functions.randomness import random_key
 from patronkit.operators.blocks import vector_width, with_ml_vectors
+from patronkit.operators.ordering import segment_by_rank
 from patronkit.runtime import materialize, task_count
 
 # A task is worth its fixed cost from so many rows on, or from so many feature values.
@@ -15,7 +17,10 @@ LEAST_VALUES_PER_TASK = 12_000_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them."""
+    """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them.
+
+    A forest shares the rows out among its trees in ``slice_count`` slices.
+    """
 
     rows: DataFrame
     size: int
@@ -23,6 +28,7 @@ class TrainingSet:
     least_label: float
     greatest_label: float
     mean_label: float
+    slice_count: int = 1
 
     @classmethod
     def of(cls, examples: DataFrame, key: str) -> "TrainingSet":
@@ -51,6 +57,15 @@ class TrainingSet:
         )
         return cls(materialize(with_ml_vectors(arranged, "features")), size, width, *label_facts)
 
+    def slices(self, count: int, seed: int) -> list[DataFrame]:
+        """All rows, dealt at random into ``count`` disjoint parts of equal size."""
+        if count == 1:
+            return [self.rows]
+        rows = materialize(self.rows.withColumn("row_no", F.monotonically_increasing_id()))
+        cuts = [self.size * part // count for part in range(1, count)]
+        slice_no = segment_by_rank(rows, random_key(seed, "slice", "row_no"), lambda _: cuts)
+        return [rows.where(slice_no == part).drop("row_no") for part in range(count)]
+
     @property
     def is_learnable(self) -> bool:
         """Whether there are features and more than one label; otherwise only the mean is known."""

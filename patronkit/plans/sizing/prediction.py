@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from patronkit.functions.vectors import dense_vector
 from patronkit.models import metrics, validation
 from patronkit.models.forests import ForestSettings, regression_forest
-from patronkit.models.training import TrainingSet
 from patronkit.models.validation import ForestGrid
 from patronkit.operators.blocks import with_ml_vectors
 from patronkit.operators.distributions import histograms
@@ -62,8 +61,8 @@ def run_size_prediction(
 ) -> DataFrame:
     """Train and test a forest, write its reports under ``output``, and return all predictions."""
     examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, settings.seed)
-    train = settings.training_rows(examples.where(in_split("train")), "row_id")
-    forest = regression_forest(TrainingSet.of(train, "row_id"), settings)
+    train = settings.whole_training_set(examples.where(in_split("train")), "row_id")
+    forest = regression_forest(train, settings)
 
     estimated = forest(with_ml_vectors(examples, "features")).drop("features", "label")
     scored = materialize(estimated.withColumnRenamed("score", "predicted_chest"))
@@ -92,7 +91,7 @@ def cross_validate(
     The folds' mean R-squared and its spread go under ``output``.
     """
     folded = consecutive_folds(materialize(_examples(measurements)), "row_id", VALIDATION_FOLDS)
-    trials = validation.fold_trials(folded, "row_id", VALIDATION_FOLDS, settings)
+    trials = validation.whole_fold_trials(folded, "row_id", VALIDATION_FOLDS, settings)
     learners = {"random_forest": partial(regression_forest, settings=settings)}
     scored = validation.held_out_scores(trials, learners)
 
@@ -108,6 +107,6 @@ def cross_validate(
 def search_forest_grid(measurements: DataFrame, grid: ForestGrid = FOREST_GRID) -> DataFrame:
     """The cross-validated R-squared of a forest for every combination of settings."""
     folded = consecutive_folds(materialize(_examples(measurements)), "row_id", SEARCH_FOLDS)
-    trials = validation.fold_trials(folded, "row_id", SEARCH_FOLDS, grid.others)
+    trials = validation.whole_fold_trials(folded, "row_id", SEARCH_FOLDS, grid.others)
     found = validation.search_forests(trials, grid, regression_forest, metrics.r_squared)
     return found.withColumnsRenamed({"fold_scores": "fold_r2", "mean_score": "mean_r2"})

@@ -92,6 +92,21 @@ def test_a_forest_learns_from_a_bounded_sample_and_scores_every_row(spark):
     assert (scored.prediction == scored.label).mean() > 0.95
 
 
+def test_every_row_shapes_a_forest_that_is_grown_on_slices(spark):
+    examples = vector_frame(spark, np.arange(30.0)[:, None], "features")
+    examples = examples.withColumn("label", F.expr("double(id % 2)"))
+    settings = replace(SMALL_FOREST, max_training_rows=10, max_depth=30, use_bootstrap=False)
+    train = settings.whole_training_set(examples, "id")
+    slices = [[row.features[0] for row in part.collect()] for part in train.slices(3, seed=1)]
+    assert train.slice_count == 3 and list(map(len, slices)) == [10] * 3
+    assert sorted(np.concatenate(slices)) == list(range(30))
+
+    # A whole tree repeats the labels that it saw, so each row gets at least one right vote.
+    forest = regression_forest(train, replace(settings, tree_count=4))
+    staged = forest.staged_scores(with_ml_vectors(examples, "features"), {"few": 2, "all": 4})
+    assert [abs(row.few - row.label) <= 0.5 for row in staged.collect()] == [True] * 30
+
+
 def test_a_grid_search_scores_every_combination_and_marks_one_best(spark):
     grid = validation.ForestGrid((True,), max_depth=(0, 100), min_leaf_rows=(3,), tree_count=(2, 5))
     trials = [trial(separable(spark), fold_no) for fold_no in (1, 2)]

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.models.forests import ForestSettings
 from patronkit.models.validation import ForestGrid
 from patronkit.plans.sizing import bodies, queries
 from patronkit.plans.sizing.bodies import CHEST, FEATURES
-from patronkit.plans.sizing.chest import residuals
+from patronkit.plans.sizing.chest import forest_importance, residuals
 from patronkit.plans.sizing.prediction import search_forest_grid
 from patronkit.plans.sizing.selection import validate_selected_fits
 from patronkit.sources.tables import read_table
@@ -259,3 +260,12 @@ def test_the_standard_grid_includes_the_forest_that_it_tunes(spark, small_dir):
     found = queries.chest_forest_grid_search(spark, small_dir).collect()
     assert len({row[:4] for row in found}) == 16 and sum(row.is_best for row in found) == 1
     assert (True, 30, 5, 200) in [row[:4] for row in found]
+
+
+def test_importances_draw_on_rows_beyond_the_bound_of_a_tree(spark):
+    # Each feature sets one person apart, so it matters only to a forest that has seen that person.
+    marks = [f"double(id = {n}) AS {name}" for n, name in enumerate(FEATURES)]
+    girth = f"double(700 + 100 * int(id < {len(marks)})) AS {CHEST}"
+    people = spark.range(60).selectExpr("id AS row_id", girth, *marks)
+    settings = ForestSettings(tree_count=3, use_bootstrap=False, max_training_rows=20)
+    assert all(row.importance > 0 for row in forest_importance(people, settings).collect())
