@@ -24,9 +24,8 @@ AGE_EDGES = range(0, 91, 10)
 TOP_TERMS = 25
 MAP_AXES = ("map_x", "map_y", "map_z")
 RECOMMENDING_STARS = 4
-# Among hundreds of topics all reviews are about equally far apart, so methods that work with a
-# radius look at the strongest few.
-SUMMARY_TREE_TOPICS = 10
+# Among hundreds of topics all reviews are about equally far apart, so mean shift, which works with
+# a fixed radius, looks at the strongest few.
 MEAN_SHIFT_TOPICS = 5
 
 
@@ -180,7 +179,7 @@ def review_minibatch_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_hierarchical_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two topic clusters merged from a tree of small groups, beside the recommendation."""
-    return _topic_clusters(spark, data_dir, clustering.hierarchical_clusters, SUMMARY_TREE_TOPICS)
+    return _topic_clusters(spark, data_dir, clustering.hierarchical_clusters)
 
 
 def review_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
