@@ -1,17 +1,24 @@
 """Reports that run each corpus operator over a whole table of a data folder."""
 
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronkit.functions.arrays import constant
 from patronkit.llm import bpe, packing, pii, quality_rules
+from patronkit.llm.additive import score_texts
+from patronkit.llm.centroids import cluster_vectors
 from patronkit.llm.html_text import extract_main_text
 from patronkit.llm.language import fit_language_model
 from patronkit.llm.line_quality import fit_line_model
 from patronkit.llm.minhash import MinHashSettings, near_duplicate_groups
 from patronkit.llm.nn_descent import near_duplicate_vectors
+from patronkit.llm.ppm import PpmSettings, bits_per_symbol, fit_ppm_model
+from patronkit.llm.resampling import resample
 from patronkit.llm.secret_scan import DEFAULT_RULES, GENERIC_RULES, BlobLedger
+from patronkit.llm.unigram import fit_unigram_model
 from patronkit.llm.vocabulary import read_tokenizer
 from patronkit.runtime import scratch_path, spread
 from patronkit.sources.tables import table_path
@@ -24,7 +31,7 @@ GOOD_QUALITY_FROM = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``pages`` or ``embeddings`` with all its columns."""
+    """Scan one of the corpus tables, such as ``documents``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -126,13 +133,52 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.drop("audited_recall")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by partial matching, beside that of a word model.
+
+    Neither model has seen the held-out fifth.
+    """
+    docs, is_held_out = _documents(spark, data_dir), _is_held_out(folds=5, fold=1)
+    training = docs.where(~is_held_out)
+    words = fit_unigram_model(training)
+    models = {"words": words, "bytes": fit_ppm_model(training, settings=PpmSettings(as_words=True))}
+    return score_texts(docs, models).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        F.col("words.units").alias("n_tokens"),
+        F.col("words.hits").alias("n_known"),
+        F.lit(words.tokens).cast("bigint").alias("train_tokens"),
+        F.col("words.log10").alias("base_score"),
+        F.col("bytes.log10").alias("score"),
+        bits_per_symbol(F.col("bytes")).alias("bits_per_byte"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the ranks of a tenth drawn by it."""
+    return resample(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def embedding_centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among sixteen, with the inertias and a hash of its centroid."""
+    found = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digests = [sha256(",".join(map(str, each)).encode()).hexdigest() for each in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": constant(found.inertias, "array<bigint>")[F.col("cluster")],
+            "inertia": F.lit(sum(found.inertias)).cast("bigint"),
+            "centroid_sha256": constant(digests, "array<string>")[F.col("cluster")],
+        }
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _is_held_out() -> Column:
-    """A fixed quarter of the ids, which models are tested on and never learn from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def _is_held_out(folds: int = 4, fold: int = 2) -> Column:
+    """One fixed fold of the ids, which models are tested on and never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def _span_report(
