@@ -22,6 +22,7 @@ from patronkit.plans.cross_sell.follow_up import FollowUp
 from patronkit.plans.cross_sell.report import run_monthly_report
 from patronkit.plans.cross_sell.settings import CrossSellSettings
 from patronkit.plans.loyalty import prediction as loyalty
+from patronkit.plans.loyalty import scoring as loyalty_scoring
 from patronkit.plans.loyalty.shoppers import read_shopper_csv
 from patronkit.plans.messages import corpus, training
 from patronkit.plans.referrals.campaign import Campaign, ReferralTables
@@ -47,7 +48,7 @@ _OPTIONS = {
     "data": {"help": "folder of the input tables"},
     "input": {"help": "file or folder to read"},
     "output": {"help": "folder to write to"},
-    "model": {"help": "folder of a saved sentiment model"},
+    "model": {"help": "folder of a saved model"},
     "name": {"help": "a report's name, as the README lists them"},
     "url": {"help": "JDBC URL of the database"},
     "run-date": {"type": date.fromisoformat, "help": "the day of the run, as YYYY-MM-DD"},
@@ -200,6 +201,21 @@ def predict_loyalty(spark: SparkSession, args: Namespace) -> None:
     scored.write.parquet(f"{args.output}/predictions")
 
 
+@_command("input", "model", settings=loyalty.FOREST)
+def train_loyalty(spark: SparkSession, args: Namespace) -> None:
+    """Fit the loyalty forest on a shopper CSV and save it; a fit that stopped is resumed."""
+    shoppers = read_shopper_csv(spark, args.input)
+    examples = loyalty_scoring.split_examples(shoppers, args.settings.seed)
+    loyalty_scoring.fit_loyalty_forest(examples, args.model, args.settings)
+
+
+@_command("input", "model", "output")
+def score_shoppers(spark: SparkSession, args: Namespace) -> None:
+    """Score every line of a shopper CSV with a saved loyalty forest."""
+    shoppers = read_shopper_csv(spark, args.input)
+    loyalty_scoring.score_shoppers(shoppers, args.model).write.parquet(args.output)
+
+
 @_command("input", "output", settings=sizing.FOREST)
 def predict_size(spark: SparkSession, args: Namespace) -> None:
     """Train and test the shirt size model on a CSV of body measurements."""
@@ -209,6 +225,12 @@ def predict_size(spark: SparkSession, args: Namespace) -> None:
     scored.write.parquet(f"{args.output}/predictions")
 
 
+@_command("input", "model", "output")
+def estimate_chests(spark: SparkSession, args: Namespace) -> None:
+    """Add a saved size forest's chest girth to a Parquet table of weights and heights."""
+    sizing.estimate_chests(spark.read.parquet(args.input), args.model).write.parquet(args.output)
+
+
 @_command("name", "data", "output")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write any one report as Parquet."""

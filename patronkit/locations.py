@@ -1,7 +1,10 @@
 """Looking into folders on any file system that Spark can read, which PySpark has no API for."""
 
+import json
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +32,49 @@ class Location:
         for status in self._files.globStatus(self._path_type(self._root, pattern)) or ():
             yield status.getPath().toString().removeprefix(prefix)
 
-    def exactly(self, name: str) -> str:
-        """The path of a file in the folder, written so that readers don't take it for a pattern."""
-        escaped = "".join(f"\\{c}" if c in _PATTERN_CHARACTERS else c for c in name)
-        return f"{self.qualified()}/{escaped}"
-
-    def new_temporary_folder(self) -> str:
-        """Make a folder with a fresh name inside this one, to be removed when Spark exits."""
-        made = self._path_type(self._root, f"temporary-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of every file directly in the folder."""
+        for status in self._files.listStatus(self._root):
+            if status.isFile():
+                yield status.getPath().getName(), status.getLen()
+
+    def size_of(self, name: str) -> int | None:
+        """The size of a file in the folder; ``None`` if there is none."""
+        path = self._path_type(self._root, name)
+        return self._files.getFileStatus(path).getLen() if self._files.exists(path) else None
+
+    def read_bytes(self, name: str) -> bytes:
+        """The whole of one file in the folder."""
+        with closing(self._files.open(self._path_type(self._root, name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def read_json(self, name: str) -> Any:
+        """The value in a small JSON file; ``None`` if there is no such file."""
+        return None if self.size_of(name) is None else json.loads(self.read_bytes(name))
+
+    def write_json_once(self, name: str, value: Any) -> Any:
+        """Write a small JSON file unless it exists, and return what the file then holds.
+
+        It gets its name only when it is whole, so it can mark a piece of work as finished.
+        """
+        if self.size_of(name) is None:
+            draft = self._path_type(self._root, f"{name}.{uuid.uuid4().hex}.draft")
+            with closing(self._files.create(draft, False)) as stream:
+                stream.write(json.dumps(value, indent=2).encode())
+            if not self._files.rename(draft, self._path_type(self._root, name)):
+                raise OSError(f"could not write {name} in {self.qualified()}")
+        return self.read_json(name)
+
+
+class TemporaryFolder(Location):
+    """A new folder with a fresh name inside another one. It is removed when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+        self.path: str = self._root.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)

@@ -1,38 +1,61 @@
-"""Random forests, grown by MLlib in groves of a few trees.
+"""Random forests, grown by MLlib in groves of a few trees and kept in a folder.
 
-A grove is let go as soon as it has voted, so memory doesn't depend on the number of trees. Groves
-and their seeds follow from the settings alone, so neither does the result on the cluster's size.
+::
+
+    recipe.json                        the settings, feature names and a fingerprint of the rows
+    groves/first_tree=0/attempt-.../   one grove, as MLlib saves it
+    groves/first_tree=0/grove.json     which attempt finished, and the sizes of its trees
+    manifest.json                      the recipe and all groves; written last
+
+A grove is let go as soon as it is saved, so memory doesn't depend on the number of trees, and a fit
+that stopped grows only what is missing. Every tree draws from all training rows. Groves and their
+seeds follow from the settings and the rows alone, so the result is the same on any cluster.
 """
 
+import logging
 import math
 import threading
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import pairwise
-from typing import TypeVar
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronkit.functions.numbers import row_total
+from patronkit.functions.arrays import array_sum, constant
 from patronkit.functions.randomness import DEFAULT_SEED
+from patronkit.locations import Location
 from patronkit.models.training import TrainingSet
+from patronkit.models.tree_nodes import Pruning, TreeNodes
+from patronkit.operators.blocks import with_ml_vectors
 from patronkit.operators.oversampling import balanced
 from patronkit.operators.sampling import draw_at_most
-from patronkit.runtime import CONCURRENT_JOBS, in_parallel, materialize, store
+from patronkit.runtime import CONCURRENT_JOBS, in_parallel, materialize, scratch_path
+
+log = logging.getLogger(__name__)
 
 Grove = RandomForestClassificationModel | RandomForestRegressionModel
-Kept = TypeVar("Kept")
 
+CLASSIFICATION, REGRESSION = "classification", "regression"
 # MLlib numbers a tree's nodes with 32-bit integers, so a greater depth limit acts as this one.
 DEEPEST_TREE = 30
 LEVELS_PER_CHECKPOINT = 5
+# Large trees come in smaller groves, down to one, so that a grove has no more nodes than this.
+GROVE_NODES = 1_000_000
+
+RECIPE, MANIFEST, GROVE_RECORD = "recipe.json", "manifest.json", "grove.json"
+_ESTIMATORS = {CLASSIFICATION: RandomForestClassifier, REGRESSION: RandomForestRegressor}
+_SAVED_NODES = """
+    first_tree int, treeID int, nodeData struct<
+        id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, gain: double,
+        leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>
+"""
 
 _groves_in_memory = threading.BoundedSemaphore(CONCURRENT_JOBS)
 
@@ -41,14 +64,15 @@ _groves_in_memory = threading.BoundedSemaphore(CONCURRENT_JOBS)
 class ForestSettings:
     """How a forest is grown.
 
-    A whole tree grows with its training rows and has to fit in each executor. So a tree learns
-    from ``max_training_rows`` labelled rows: one sample for all trees with ``training_rows``, or
-    slices that together cover every row with ``whole_training_set``.
+    A node is split only if it has ``min_split_rows``, and both parts get ``min_leaf_rows``.
+    ``max_training_rows`` bounds the labelled rows that ``training_rows`` draws for a classifier
+    that then scores every row. Regressions and importance reports learn from all rows.
     """
 
     tree_count: int = 100
     max_depth: int = DEEPEST_TREE
     min_leaf_rows: int = 1
+    min_split_rows: int = 2
     use_bootstrap: bool = True
     split_candidates: int = 32
     max_training_rows: int = 100_000
@@ -60,24 +84,12 @@ class ForestSettings:
         drawn = draw_at_most(examples, key, self.max_training_rows, self.seed)
         return balanced(drawn, key, self.seed) if balance else drawn
 
-    def whole_training_set(
-        self, examples: DataFrame, key: str, balance: bool = False
-    ) -> TrainingSet:
-        """All examples, with a slice for every ``max_training_rows`` of them before balancing."""
-        train = TrainingSet.of(balanced(examples, key, self.seed) if balance else examples, key)
-        labelled = examples.count() if balance else train.size
-        return replace(train, slice_count=max(math.ceil(labelled / self.max_training_rows), 1))
-
-    def groves(self, cuts: Sequence[int] = (), slice_count: int = 1) -> list[range]:
-        """The numbers of each grove's trees. No grove straddles one of the ``cuts``.
-
-        Trees take the slices in turn, so a grove steps by their number. Where the trees before a
-        cut are too few for that, the slices become fewer and larger, and still hold every row.
-        """
-        bounds = {*range(0, self.tree_count, self.trees_per_grove), *cuts, self.tree_count}
-        step = min(slice_count, *cuts, self.tree_count)
-        spans = [range(*ends) for ends in pairwise(sorted(bounds))]
-        return [span[turn::step] for span in spans for turn in range(min(step, len(span)))]
+    def groves(self, rows: int) -> list[range]:
+        """The numbers of each grove's trees, for a training set of so many rows."""
+        most_nodes = 2 * min(rows // self.min_leaf_rows + 1, 2**self.max_depth)
+        size = min(max(GROVE_NODES // most_nodes, 1), self.trees_per_grove)
+        trees = range(self.tree_count)
+        return [trees[first : first + size] for first in trees[::size]]
 
     def parameters(self, trees: range) -> dict[str, object]:
         """One grove's settings under MLlib's names."""
@@ -93,94 +105,185 @@ class ForestSettings:
             "checkpointInterval": LEVELS_PER_CHECKPOINT,
         }
 
+    def covers(self, pruning: Pruning) -> bool:
+        """Whether a forest of these settings holds all the nodes that a pruning keeps."""
+        return (
+            pruning.tree_count <= self.tree_count
+            and min(pruning.max_depth, DEEPEST_TREE) <= self.max_depth
+        )
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest that is grown, always alike, whenever it is asked for something.
+    """A finished forest. One that had nothing to learn has no nodes, and gives the mean label."""
 
-    Each split chooses among ``tried_features`` random features. Without anything to learn the
-    forest has no trees and gives the mean label.
-    """
-
-    estimator: Callable[..., Estimator]
-    tried_features: int
-    train: TrainingSet
+    nodes: TreeNodes | None
     settings: ForestSettings
+    feature_names: Sequence[str]
+    width: int
+    least_label: float
+    greatest_label: float
+    mean_label: float
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+        """Open a saved forest without reading its trees. An unfinished one is an error."""
+        manifest = Location(spark, folder).read_json(MANIFEST)
+        if manifest is None:
+            raise FileNotFoundError(f"{folder} holds no finished forest")
+        recipe, groves, nodes = manifest["recipe"], manifest["groves"], None
+        if groves:
+            table = _node_table(spark, folder, [grove["path"] for grove in groves], recipe["task"])
+            sizes = [size for grove in groves for size in grove["tree_sizes"]]
+            nodes = TreeNodes(table, sizes, recipe["width"])
+        settings = ForestSettings(**recipe["settings"])
+        return cls(nodes, settings, recipe["feature_names"], recipe["width"], **manifest["labels"])
 
     def __call__(self, examples: DataFrame) -> DataFrame:
         """Add ``score``: the probability of label 1, or the estimate of a numeric label."""
-        return self.scores_and_importances(examples)[0]
-
-    def scores_and_importances(self, examples: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        """The examples with ``score``, and each feature's mean share of a tree's gain in purity."""
-        return self._poll(examples, {"score": self.settings.tree_count})
-
-    def staged_scores(self, examples: DataFrame, stages: dict[str, int]) -> DataFrame:
-        """Add a column for each stage, with the score of the forest's first so many trees."""
-        return self._poll(examples, stages)[0]
+        own = self.settings
+        whole = Pruning(own.tree_count, own.max_depth, own.min_split_rows)
+        return self.pruned_scores(examples, [whole], "score").withColumn("score", F.col("score")[0])
+
+    def pruned_scores(
+        self, examples: DataFrame, prunings: Sequence[Pruning], name: str = "scores"
+    ) -> DataFrame:
+        """Add an array with the score of the dense or sparse ``features`` under each pruning."""
+        if not all(map(self.settings.covers, prunings)):
+            raise ValueError("a pruning can't have more or deeper trees than the forest")
+        if self.nodes is None:
+            return examples.withColumn(name, F.array_repeat(F.lit(self.mean_label), len(prunings)))
+        voters = [min(pruning.tree_count, len(self.nodes.tree_sizes)) for pruning in prunings]
+        least, greatest = F.lit(self.least_label), F.lit(self.greatest_label)
+        means = F.zip_with(
+            name,
+            constant(voters, "array<int>"),
+            lambda votes, trees: F.least(F.greatest(votes / trees, least), greatest),
+        )
+        return self.nodes.with_votes(examples, prunings, name).withColumn(name, means)
 
     def tree_importances(self) -> np.ndarray:
         """A row for each tree, with each feature's share of its gain in purity."""
-        if not self.train.is_learnable:
-            return np.zeros((1, self.train.width))
-
-        def shares(grove: Grove, trees: range) -> np.ndarray:
-            grown = [tree.featureImportances.toArray() for tree in grove.trees]
-            return np.broadcast_to(grown, (len(trees), self.train.width))
-
-        return np.vstack(self._grow(self.settings.groves((), self.train.slice_count), shares))
-
-    def _poll(self, examples: DataFrame, stages: dict[str, int]) -> tuple[DataFrame, np.ndarray]:
-        if not self.train.is_learnable:
-            constant = dict.fromkeys(stages, F.lit(float(self.train.mean_label)))
-            return examples.withColumns(constant), np.zeros(self.train.width)
-        rows = store(examples.withColumn("_row", F.monotonically_increasing_id()))
-        groves = self.settings.groves(list(stages.values()), self.train.slice_count)
-
-        def vote(grove: Grove, trees: range) -> tuple[DataFrame, np.ndarray]:
-            is_classifier = isinstance(grove, RandomForestClassificationModel)
-            mean = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-            voted = grove.transform(rows.select("_row", "features"))
-            votes = voted.select("_row", (len(trees) * mean).alias(f"votes_{trees.start}"))
-            return materialize(votes), len(trees) * grove.featureImportances.toArray()
-
-        def score(count: int) -> Column:
-            votes = [F.max(f"votes_{trees.start}") for trees in groves if trees.stop <= count]
-            at_least = F.greatest(row_total(votes) / count, F.lit(self.train.least_label))
-            return F.least(at_least, F.lit(self.train.greatest_label))
-
-        votes, shares = zip(*self._grow(groves, vote))
-        scores = (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), votes)
-            .groupBy("_row")
-            .agg(*(score(count).alias(name) for name, count in stages.items()))
-        )
-        return rows.join(scores, "_row").drop("_row"), mean_importances(np.array(shares))
-
-    def _grow(self, groves: list[range], keep: Callable[[Grove, range], Kept]) -> list[Kept]:
-        # Where neither rows nor features are drawn, a grove's trees are equal; one stands for all.
-        trees_differ = self.settings.use_bootstrap or self.tried_features < self.train.width
-        slices = self.train.slices(groves[0].step, self.settings.seed)
-
-        def grow(trees: range) -> Kept:
-            parameters = self.settings.parameters(trees if trees_differ else trees[:1])
-            estimator = self.estimator(featureSubsetStrategy=str(self.tried_features), **parameters)
-            with _groves_in_memory:
-                return keep(estimator.fit(slices[trees.start % trees.step]), trees)
-
-        return in_parallel(self.train.rows.sparkSession, grow, groves)
+        if self.nodes is None:
+            return np.zeros((1, self.width))
+        gains = self.nodes.gains(self.settings.min_split_rows)
+        totals = gains.sum(axis=1, keepdims=True)
+        shares = gains / np.where(totals > 0, totals, 1)
+        return np.broadcast_to(shares, (self.settings.tree_count, self.width))
+
+
+def grow_forest(
+    task: str,
+    train: TrainingSet,
+    settings: ForestSettings,
+    folder: str | None = None,
+    feature_names: Sequence[str] = (),
+    before_saving: Callable[[Grove], None] | None = None,
+) -> Forest:
+    """Grow a forest into ``folder``, or into a scratch folder, and open it.
+
+    A fit that stopped there is resumed, and a finished one is just opened. A folder that was begun
+    with other rows or settings is refused; nothing in it is ever overwritten.
+    """
+    spark = train.rows.sparkSession
+    folder = folder or scratch_path(spark, "forest")
+    home = Location(spark, folder)
+    recipe = {
+        "task": task,
+        "settings": asdict(settings),
+        "feature_names": list(feature_names),
+        "width": train.width,
+        "training_rows": train.size,
+        "fingerprint": train.fingerprint,
+    }
+    if home.write_json_once(RECIPE, recipe) != recipe:
+        raise ValueError(f"{folder} holds a forest of other rows or settings; name a new folder")
+
+    tried_features = math.isqrt(train.width) if task == CLASSIFICATION else train.width
+    estimator = partial(_ESTIMATORS[task], featureSubsetStrategy=str(tried_features))
+
+    def grown(trees: range) -> dict:
+        plot = f"groves/first_tree={trees.start}"
+        if finished := home.read_json(f"{plot}/{GROVE_RECORD}"):
+            log.info("trees %d to %d are already in %s", trees[0], trees[-1], folder)
+            return finished
+        path = f"{plot}/attempt-{uuid.uuid4().hex}"
+        with _groves_in_memory:
+            grove = estimator(**settings.parameters(trees)).fit(train.rows)
+            if before_saving:
+                before_saving(grove)
+            grove.save(f"{folder}/{path}")
+            sizes = [tree.numNodes for tree in grove.trees]
+        return home.write_json_once(f"{plot}/{GROVE_RECORD}", {"path": path, "tree_sizes": sizes})
+
+    # Where neither rows nor features are drawn, the trees are equal; one stands for all.
+    trees_differ = settings.use_bootstrap or tried_features < train.width
+    planned = settings.groves(train.size) if trees_differ else [range(1)]
+    groves = in_parallel(spark, grown, planned if train.is_learnable else [])
+    names = "least_label", "greatest_label", "mean_label"
+    labels = {name: float(getattr(train, name)) for name in names}
+    home.write_json_once(MANIFEST, {"recipe": recipe, "labels": labels, "groves": groves})
+    return Forest.load(spark, folder)
 
 
 def classification_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """A forest for a 0/1 label; each split tries the square root of the features."""
-    return Forest(RandomForestClassifier, math.isqrt(train.width), train, settings)
+    return grow_forest(CLASSIFICATION, train, settings)
 
 
 def regression_forest(train: TrainingSet, settings: ForestSettings) -> Forest:
     """A forest for a numeric label; each split tries every feature."""
-    return Forest(RandomForestRegressor, train.width, train, settings)
+    return grow_forest(REGRESSION, train, settings)
 
 
 def mean_importances(shares: np.ndarray) -> np.ndarray:
     """The rows' mean, scaled to sum to 1, since a tree without a split has no shares."""
     return shares.sum(axis=0) / (shares.sum() or 1.0)
+
+
+class ControlScores:
+    """What groves say about some rows while MLlib still holds them, to test a saved forest by.
+
+    Pass it as ``before_saving`` to a fit that starts anew and has no split minimum.
+    """
+
+    def __init__(self, examples: DataFrame, key: str) -> None:
+        self._rows = materialize(with_ml_vectors(examples.select(key, "features"), "features"))
+        self._key = key
+        self._votes = [self._rows.select(key, F.lit(0).alias("trees"), F.lit(0.0).alias("mean"))]
+
+    def __call__(self, grove: Grove) -> None:
+        is_classifier = isinstance(grove, RandomForestClassificationModel)
+        mean = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+        votes = grove.transform(self._rows).select(self._key, F.lit(grove.getNumTrees), mean)
+        self._votes.append(materialize(votes))
+
+    def scores(self, without_trees: float) -> DataFrame:
+        """Each row's key and its ``score`` from all groves."""
+        mean = F.try_divide(F.sum(F.col("trees") * F.col("mean")), F.sum("trees"))
+        score = F.coalesce(mean, F.lit(without_trees)).alias("score")
+        return reduce(DataFrame.union, self._votes).groupBy(self._key).agg(score)
+
+
+def _node_table(spark: SparkSession, folder: str, groves: Sequence[str], task: str) -> DataFrame:
+    """The groves' files, which MLlib writes as Parquet, in the columns of ``TreeNodes``."""
+    paths = [f"{folder}/{grove}/data" for grove in groves]
+    saved = spark.read.load(paths, "parquet", _SAVED_NODES, basePath=f"{folder}/groves")
+    # A node's statistics are the weights of its classes, or its weight, sum and sum of squares.
+    node, statistics = F.col("nodeData"), F.col("nodeData.impurityStats")
+    if task == CLASSIFICATION:
+        weight = array_sum(statistics)
+        value = F.zeroifnull(F.try_divide(statistics[1], weight))
+    else:
+        weight, value = statistics[0], node.prediction
+    return saved.select(
+        (F.col("first_tree") + F.col("treeID")).alias("tree_no"),
+        node.id.alias("node_no"),
+        node.rawCount.alias("row_count"),
+        value.alias("value"),
+        node.split.featureIndex.alias("feature"),
+        F.get(node.split.leftCategoriesOrThreshold, 0).alias("threshold"),
+        node.leftChild.alias("left"),
+        node.rightChild.alias("right"),
+        (node.gain * weight).alias("gain"),
+    )

@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.randomness import random_key
 from patronkit.operators.blocks import vector_width, with_ml_vectors
-from patronkit.operators.ordering import segment_by_rank
 from patronkit.runtime import materialize, task_count
 
 # A task is worth its fixed cost from so many rows on, or from so many feature values.
@@ -19,7 +17,7 @@ LEAST_VALUES_PER_TASK = 12_000_000
 class TrainingSet:
     """Stored rows of ``label`` and MLlib ``features``, with what learners ask about them.
 
-    A forest shares the rows out among its trees in ``slice_count`` slices.
+    The ``fingerprint`` is a sum of the rows' hashes, by which a resumed fit knows them again.
     """
 
     rows: DataFrame
@@ -28,7 +26,7 @@ class TrainingSet:
     least_label: float
     greatest_label: float
     mean_label: float
-    slice_count: int = 1
+    fingerprint: str
 
     @classmethod
     def of(cls, examples: DataFrame, key: str) -> "TrainingSet":
@@ -43,8 +41,9 @@ class TrainingSet:
             F.min("label"),
             F.max("label"),
             F.avg("label"),
+            F.sum(F.xxhash64(key, "label", "features").cast("decimal(20)")),
         ).first()
-        size, width, *label_facts = (fact or 0 for fact in facts)
+        size, width, *label_facts, hashes = (fact or 0 for fact in facts)
 
         tasks = max(
             task_count(size, LEAST_ROWS_PER_TASK), task_count(size * width, LEAST_VALUES_PER_TASK)
@@ -55,16 +54,8 @@ class TrainingSet:
             .sortWithinPartitions(key, "label", "features")
             .drop(key)
         )
-        return cls(materialize(with_ml_vectors(arranged, "features")), size, width, *label_facts)
-
-    def slices(self, count: int, seed: int) -> list[DataFrame]:
-        """All rows, dealt at random into ``count`` disjoint parts of equal size."""
-        if count == 1:
-            return [self.rows]
-        rows = materialize(self.rows.withColumn("row_no", F.monotonically_increasing_id()))
-        cuts = [self.size * part // count for part in range(1, count)]
-        slice_no = segment_by_rank(rows, random_key(seed, "slice", "row_no"), lambda _: cuts)
-        return [rows.where(slice_no == part).drop("row_no") for part in range(count)]
+        rows = materialize(with_ml_vectors(arranged, "features"))
+        return cls(rows, size, width, *label_facts, str(hashes))
 
     @property
     def is_learnable(self) -> bool:

@@ -10,7 +10,7 @@ from patronkit.models import metrics
 from patronkit.operators import distributions, sampling
 from patronkit.operators.oversampling import synthetic_rows
 from patronkit.operators.profiling import pairwise_trends
-from patronkit.plans.loyalty import linear_models, prediction, shoppers
+from patronkit.plans.loyalty import linear_models, prediction, scoring, shoppers
 from patronkit.plans.loyalty.shoppers import FEATURES, NUMBERS
 from patronkit.runtime import scratch_path, small_frame
 from patronkit.sources.tables import read_table
@@ -139,3 +139,8 @@ def loyalty_balancing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def loyalty_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the loyalty forest; every clean shopper with split and score."""
     return prediction.run_prediction(_raw(spark, data_dir), scratch_path(spark, "loyalty"))
+
+
+def loyalty_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the loyalty forest, load it again, and score every line of the shopper file."""
+    return scoring.save_and_score(_raw(spark, data_dir), scratch_path(spark, "loyalty-model"))

@@ -25,16 +25,30 @@ def read_shopper_csv(spark: SparkSession, path: str) -> DataFrame:
     return store(read_csv(spark, path, SCHEMAS["loyalty_customers"]))
 
 
+def is_complete() -> Column:
+    """Whether a shopper has all five attributes, with finite numbers."""
+    are_known = all_of(map(F.isnotnull, (*NUMBERS, "gender", "card_on_file")))
+    return are_known & all_of(is_finite(F.col(name)) for name in NUMBERS)
+
+
+def is_possible() -> Column:
+    """Whether all of a shopper's numbers can be true."""
+    return all_of(F.col(name) > bound for name, bound in LOWER_BOUNDS.items())
+
+
+def coded_features() -> dict[str, Column]:
+    """The features by name, from the attributes as they stand in the shopper file."""
+    return {name: F.col(name) for name in NUMBERS} | {
+        "gender_code": binary_recode(F.col("gender"), "female"),
+        "card_code": binary_recode(F.col("card_on_file"), "no"),
+    }
+
+
 def clean_shoppers(shoppers: DataFrame) -> DataFrame:
     """``row_id``, the features and a 0/1 ``label`` of complete, possible, unexceptional rows."""
-    is_possible = all_of(
-        is_finite(F.col(name)) & (F.col(name) > bound) for name, bound in LOWER_BOUNDS.items()
-    )
-    return drop_outliers(shoppers.dropna().where(is_possible), NUMBERS).select(
+    return drop_outliers(shoppers.dropna().where(is_complete() & is_possible()), NUMBERS).select(
         "row_id",
-        *NUMBERS,
-        binary_recode(F.col("gender"), "female").alias("gender_code"),
-        binary_recode(F.col("card_on_file"), "no").alias("card_code"),
+        *(feature.alias(name) for name, feature in coded_features().items()),
         flag(F.col("loyalty")).alias("label"),
     )
 

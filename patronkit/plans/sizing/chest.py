@@ -12,6 +12,7 @@ from patronkit.functions.numbers import equal_width_bin
 from patronkit.functions.vectors import dense_vector
 from patronkit.models import regression
 from patronkit.models.forests import ForestSettings, mean_importances, regression_forest
+from patronkit.models.training import TrainingSet
 from patronkit.operators.moments import Moments, grouped_moments, moments
 from patronkit.operators.sampling import consecutive_folds, repeated_holdouts
 from patronkit.plans.sizing.bodies import CHEST, FEATURES
@@ -136,8 +137,7 @@ def forest_importance(people: DataFrame, settings: ForestSettings) -> DataFrame:
     examples = people.select(
         "row_id", F.col(CHEST).alias("label"), dense_vector(*FEATURES).alias("features")
     )
-    train = settings.whole_training_set(examples, "row_id")
-    by_tree = regression_forest(train, settings).tree_importances()
+    by_tree = regression_forest(TrainingSet.of(examples, "row_id"), settings).tree_importances()
     ranked = sorted(
         zip(FEATURES, mean_importances(by_tree), by_tree.std(axis=0)),
         key=lambda entry: (-entry[1], entry[0]),

@@ -5,17 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.functions.numbers import all_of, is_finite
 from patronkit.functions.vectors import dense_vector
 from patronkit.models import metrics, validation
-from patronkit.models.forests import ForestSettings, regression_forest
+from patronkit.models.forests import (
+    REGRESSION,
+    Forest,
+    ForestSettings,
+    grow_forest,
+    regression_forest,
+)
+from patronkit.models.training import TrainingSet
 from patronkit.models.validation import ForestGrid
-from patronkit.operators.blocks import with_ml_vectors
 from patronkit.operators.distributions import histograms
 from patronkit.operators.moments import grouped_moments
 from patronkit.operators.sampling import consecutive_folds, holdout_split, in_split
 from patronkit.plans.sizing.bodies import CHEST, shirt_size, sized_people
 from patronkit.plans.sizing.chest import LINEAR_MODELS
-from patronkit.runtime import materialize, small_frame
+from patronkit.runtime import materialize, small_frame, spread
 from patronkit.sources.delimited import write_reports
 
 PREDICTORS = ("weight", "stature")
@@ -25,9 +32,10 @@ VALIDATION_FOLDS = 10
 SEARCH_FOLDS = 3
 FOREST_GRID = ForestGrid(
     use_bootstrap=(True, False),
-    max_depth=(6, FOREST.max_depth),
+    max_depth=(6, 8, 12, FOREST.max_depth),
     min_leaf_rows=(3, FOREST.min_leaf_rows),
-    tree_count=(50, FOREST.tree_count),
+    tree_count=(25, 50, 100, FOREST.tree_count),
+    min_split_rows=(FOREST.min_split_rows, 12, 50, 200),
     others=FOREST,
 )
 
@@ -59,12 +67,12 @@ def _r_squared_table(scored: DataFrame) -> DataFrame:
 def run_size_prediction(
     measurements: DataFrame, output: str, settings: ForestSettings = FOREST
 ) -> DataFrame:
-    """Train and test a forest, write its reports under ``output``, and return all predictions."""
+    """Train and test a forest; it and its reports go under ``output``. Returns all predictions."""
     examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, settings.seed)
-    train = settings.whole_training_set(examples.where(in_split("train")), "row_id")
-    forest = regression_forest(train, settings)
+    train = TrainingSet.of(examples.where(in_split("train")), "row_id")
+    forest = grow_forest(REGRESSION, train, settings, f"{output}/model", PREDICTORS)
 
-    estimated = forest(with_ml_vectors(examples, "features")).drop("features", "label")
+    estimated = forest(spread(examples)).drop("features", "label")
     scored = materialize(estimated.withColumnRenamed("score", "predicted_chest"))
     residual = F.col(CHEST) - F.col("predicted_chest")
     test_residuals = scored.where(in_split("test")).select(residual.alias("residual"))
@@ -83,6 +91,22 @@ def run_size_prediction(
     )
 
 
+def estimate_chests(people: DataFrame, model: str) -> DataFrame:
+    """Add a saved size forest's ``predicted_chest`` to any table with its features.
+
+    It is null where a feature is missing or not positive. Nothing is fitted.
+    """
+    forest = Forest.load(people.sparkSession, model)
+    features = [F.col(name).cast("double") for name in forest.feature_names]
+    rows = people.drop("predicted_chest").select(
+        F.struct("*").alias("row"),
+        all_of(is_finite(feature) & (feature > 0) for feature in features).alias("is_measured"),
+        dense_vector(*map(F.zeroifnull, features)).alias("features"),
+    )
+    estimate = F.when(F.col("is_measured"), F.col("score"))
+    return forest(rows).select("row.*", estimate.alias("predicted_chest"))
+
+
 def cross_validate(
     measurements: DataFrame, output: str, settings: ForestSettings = FOREST
 ) -> DataFrame:
@@ -91,7 +115,7 @@ def cross_validate(
     The folds' mean R-squared and its spread go under ``output``.
     """
     folded = consecutive_folds(materialize(_examples(measurements)), "row_id", VALIDATION_FOLDS)
-    trials = validation.whole_fold_trials(folded, "row_id", VALIDATION_FOLDS, settings)
+    trials = validation.whole_fold_trials(folded, "row_id", VALIDATION_FOLDS)
     learners = {"random_forest": partial(regression_forest, settings=settings)}
     scored = validation.held_out_scores(trials, learners)
 
@@ -107,6 +131,6 @@ def cross_validate(
 def search_forest_grid(measurements: DataFrame, grid: ForestGrid = FOREST_GRID) -> DataFrame:
     """The cross-validated R-squared of a forest for every combination of settings."""
     folded = consecutive_folds(materialize(_examples(measurements)), "row_id", SEARCH_FOLDS)
-    trials = validation.whole_fold_trials(folded, "row_id", SEARCH_FOLDS, grid.others)
+    trials = validation.whole_fold_trials(folded, "row_id", SEARCH_FOLDS)
     found = validation.search_forests(trials, grid, regression_forest, metrics.r_squared)
     return found.withColumnsRenamed({"fold_scores": "fold_r2", "mean_score": "mean_r2"})

@@ -139,7 +139,7 @@ def chest_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chest_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated score of sixteen settings for the forest on weight and height."""
+    """The cross-validated score of 256 settings for the forest on weight and height."""
     return prediction.search_forest_grid(_measurements(spark, data_dir))
 
 

@@ -5,6 +5,7 @@ import math
 import shutil
 import tempfile
 import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronkit.locations import Location
+from patronkit.locations import TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there goes when Spark exits."""
-    return f"{Location(spark, shared_folder(spark)).new_temporary_folder()}/{label}"
+    return f"{TemporaryFolder(spark, shared_folder(spark)).path}/{label}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,11 +66,28 @@ def store(df: DataFrame) -> DataFrame:
     That suits tokens and weights: they take a small fraction of the space of checkpointed rows, and
     a pass that needs only ids or labels reads only those.
     """
-    path = scratch_path(df.sparkSession, "table")
+    return _written(df, scratch_path(df.sparkSession, "table"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Succession:
+    """A ``store`` for the tables of a loop, which frees each one when the next is written."""
+
+    def __init__(self) -> None:
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self._folders.append(TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession)))
+        stored = _written(df, f"{self._folders[-1].path}/table")
+        while len(self._folders) > 1:
+            self._folders.popleft().remove()
+        return stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor memory for the passes made inside the block."""

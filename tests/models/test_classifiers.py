@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from patronkit import runtime
 from patronkit.models import validation
 from patronkit.models.classifiers import classify, standard_learners, train_classifier
-from patronkit.models.forests import classification_forest, regression_forest
+from patronkit.models.forests import classification_forest, mean_importances, regression_forest
 from patronkit.models.training import TrainingSet
+from patronkit.models.tree_nodes import Pruning
 from patronkit.operators.blocks import with_ml_vectors
 from tests.builders import SMALL_FOREST, sparse_frame, vector_frame
 
@@ -61,12 +62,13 @@ def test_groves_add_up_to_one_forest(spark):
     examples = separable(spark)
     train, rows = TrainingSet.of(examples, "id"), with_ml_vectors(examples, "features")
     forest = classification_forest(train, replace(SMALL_FOREST, trees_per_grove=4))
-    by_tree, (_, importances) = forest.tree_importances(), forest.scores_and_importances(rows)
+    by_tree = forest.tree_importances()
+    importances = mean_importances(by_tree)
     assert by_tree.shape == (10, 3) and importances.argmax() == 0
     assert np.allclose(importances, by_tree.mean(axis=0)) and importances.sum() == pytest.approx(1)
 
     first_grove = classification_forest(train, replace(SMALL_FOREST, tree_count=4))
-    staged = forest.staged_scores(rows, {"score": 4, "of_all": 10}).select("id", "score")
+    staged = forest.pruned_scores(rows, [Pruning(4, 4, 2)]).selectExpr("id", "scores[0]")
     assert dict(staged.collect()) == dict(first_grove(rows).select("id", "score").collect())
 
 
@@ -74,7 +76,7 @@ def test_one_tree_stands_for_a_grove_that_draws_nothing(spark):
     examples = separable(spark).withColumn("label", F.expr("features[0] + sin(id)"))
     train, rows = TrainingSet.of(examples, "id"), with_ml_vectors(examples, "features")
     settings = replace(SMALL_FOREST, use_bootstrap=False)
-    (trees,) = settings.groves()
+    (trees,) = settings.groves(train.size)
     every_tree = RandomForestRegressor(featureSubsetStrategy="all", **settings.parameters(trees))
     grove, forest = every_tree.fit(train.rows), regression_forest(train, settings)
 
@@ -92,19 +94,15 @@ def test_a_forest_learns_from_a_bounded_sample_and_scores_every_row(spark):
     assert (scored.prediction == scored.label).mean() > 0.95
 
 
-def test_every_row_shapes_a_forest_that_is_grown_on_slices(spark):
+def test_every_regression_tree_learns_from_all_rows_whatever_the_bound(spark):
     examples = vector_frame(spark, np.arange(30.0)[:, None], "features")
     examples = examples.withColumn("label", F.expr("double(id % 2)"))
     settings = replace(SMALL_FOREST, max_training_rows=10, max_depth=30, use_bootstrap=False)
-    train = settings.whole_training_set(examples, "id")
-    slices = [[row.features[0] for row in part.collect()] for part in train.slices(3, seed=1)]
-    assert train.slice_count == 3 and list(map(len, slices)) == [10] * 3
-    assert sorted(np.concatenate(slices)) == list(range(30))
-
-    # A whole tree repeats the labels that it saw, so each row gets at least one right vote.
-    forest = regression_forest(train, replace(settings, tree_count=4))
-    staged = forest.staged_scores(with_ml_vectors(examples, "features"), {"few": 2, "all": 4})
-    assert [abs(row.few - row.label) <= 0.5 for row in staged.collect()] == [True] * 30
+
+    # A whole tree repeats the labels that it saw.
+    forest = regression_forest(TrainingSet.of(examples, "id"), settings)
+    first_tree = forest.pruned_scores(examples, [Pruning(1, 30, 2)])
+    assert [row.scores == [row.label] for row in first_tree.collect()] == [True] * 30
 
 
 def test_a_grid_search_scores_every_combination_and_marks_one_best(spark):

@@ -188,5 +188,5 @@ def test_the_grid_search_prefers_trees_that_may_split(spark, data_dir, lexicon):
 
 def test_the_standard_grid_includes_the_forest_that_it_tunes(spark, small_dir):
     found = queries.review_forest_grid_search(spark, small_dir).collect()
-    assert len({row[:4] for row in found}) == 16 and sum(row.is_best for row in found) == 1
-    assert (True, 30, 1, 100) in [row[:4] for row in found]
+    assert len({row[:5] for row in found}) == 512 and sum(row.is_best for row in found) == 1
+    assert (True, 30, 1, 100, 2) in [row[:5] for row in found]

@@ -258,8 +258,8 @@ def test_the_size_forest_is_cross_validated_over_consecutive_folds(spark, small_
 
 def test_the_standard_grid_includes_the_forest_that_it_tunes(spark, small_dir):
     found = queries.chest_forest_grid_search(spark, small_dir).collect()
-    assert len({row[:4] for row in found}) == 16 and sum(row.is_best for row in found) == 1
-    assert (True, 30, 5, 200) in [row[:4] for row in found]
+    assert len({row[:5] for row in found}) == 256 and sum(row.is_best for row in found) == 1
+    assert (True, 30, 5, 200, 2) in [row[:5] for row in found]
 
 
 def test_importances_draw_on_rows_beyond_the_bound_of_a_tree(spark):

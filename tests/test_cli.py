@@ -63,7 +63,24 @@ def test_sizes_are_predicted_from_a_csv_file(spark, small_dir, tmp_path):
     write_csv(read_table(spark, small_dir, "measurements"), f"{tmp_path}/raw")
     run(f"predict-size --input {tmp_path}/raw --output {tmp_path}/run")
     assert len(read_report(tmp_path / "run" / "r_squared")) == 8
-    assert spark.read.parquet(f"{tmp_path}/run/predictions").count() > 100
+    predictions = spark.read.parquet(f"{tmp_path}/run/predictions")
+    assert predictions.count() > 100
+
+    people, model = f"{small_dir}/measurements.parquet", f"{tmp_path}/run/model"
+    run(f"estimate-chests --input {people} --model {model} --output {tmp_path}/later")
+    later = spark.read.parquet(f"{tmp_path}/later").toPandas().set_index("row_id")
+    assert later.predicted_chest.notna().equals((later.weight > 0) & (later.stature > 0))
+    assert all(later.predicted_chest[p.row_id] == p.predicted_chest for p in predictions.collect())
+
+
+def test_shoppers_are_scored_by_a_forest_that_another_command_saved(spark, small_dir, tmp_path):
+    shoppers = read_table(spark, small_dir, "loyalty_customers")
+    write_csv(shoppers, f"{tmp_path}/raw")
+    common = f"--input {tmp_path}/raw --model {tmp_path}/model"
+    run(f"train-loyalty {common} --tree-count 3 --max-depth 3 --min-split-rows 20")
+    run(f"score-shoppers {common} --output {tmp_path}/scored")
+    scored = spark.read.parquet(f"{tmp_path}/scored")
+    assert scored.count() == shoppers.count() > scored.where("score IS NULL").count() > 0
 
 
 def test_training_does_not_start_when_its_output_is_taken(spark, tmp_path):
