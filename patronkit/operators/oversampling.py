@@ -1,6 +1,7 @@
 """Balancing two classes with synthetic rows between near neighbours (SMOTE, Chawla et al. 2002).
 
-Examples have a unique bigint id, a 0/1 ``label`` and a dense or sparse vector ``features``.
+Examples have a unique bigint id, a 0/1 ``label`` and a vector ``features``. Dense vectors are near by
+their distance, and sparse ones, which hold term weights, by their cosine.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from patronkit.operators.joins import salted_join
 from patronkit.operators.neighbours import nearest_neighbours
 from patronkit.operators.ordering import with_position
 from patronkit.operators.sampling import class_sizes
+from patronkit.operators.term_neighbours import SearchSettings, cosine_neighbours
 from patronkit.runtime import materialize, small_frame
 
 NEIGHBOURS = 5
@@ -35,7 +37,7 @@ def synthetic_rows(examples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> D
     rarer = examples.where(F.col("label") == label).select(F.col(key).alias("base_id"), "features")
     bases = with_position(rarer, ["base_id"], "base_no")
     ends = bases.select(F.col("base_id").alias("neighbour_id"), F.col("features").alias("end"))
-    pairs = materialize(nearest_neighbours(bases, "base_id", "features", NEIGHBOURS, seed=seed))
+    pairs = materialize(_neighbours(bases, seed))
     segments = salted_join(pairs, ends, ["neighbour_id"]).join(bases, "base_id")
 
     choices = min(NEIGHBOURS, sizes[label] - 1)
@@ -56,6 +58,25 @@ def synthetic_rows(examples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> D
     )
 
 
+def _neighbours(bases: DataFrame, seed: int) -> DataFrame:
+    """``base_id, rank_no, neighbour_id``, with equally many neighbours for every row."""
+    if is_dense(bases, "features"):
+        return nearest_neighbours(bases, "base_id", "features", NEIGHBOURS, seed=seed)
+
+    found = cosine_neighbours(bases, "base_id", "features", NEIGHBOURS, SearchSettings(seed=seed))
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "neighbour_id")))["neighbour_id"]
+    lists = found.pairs.groupBy("base_id").agg(in_order.alias("similar"))
+    # Rows that share no term with a row are all equally far, so the first few fill up its list.
+    firsts = [row.base_id for row in bases.where(F.col("base_no") <= NEIGHBOURS).collect()]
+    spares = F.array_remove(F.lit(sorted(firsts)).cast("array<bigint>"), F.col("base_id"))
+    filled = F.slice(F.array_union(F.coalesce("similar", spares), spares), 1, NEIGHBOURS)
+    return (
+        bases.join(lists, "base_id", "left")
+        .select("base_id", F.posexplode(filled).alias("rank_no", "neighbour_id"))
+        .withColumn("rank_no", F.col("rank_no") + 1)
+    )
+
+
 def balanced(examples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The examples and their synthetic rows, whose ``key`` is just their own running number."""
     added = synthetic_rows(examples, key, seed).withColumnRenamed("sample_no", key)

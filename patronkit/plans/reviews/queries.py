@@ -11,7 +11,7 @@ from patronkit.models.mean_shift import mean_shift_clusters
 from patronkit.operators import profiling, terms
 from patronkit.operators.distributions import histograms
 from patronkit.operators.ordering import with_position
-from patronkit.plans.reviews import recommendation, text, topic_map, topics
+from patronkit.plans.reviews import recommendation, similar, text, topic_map, topics
 from patronkit.runtime import materialize, scratch_path
 from patronkit.sources.lexicon import Lexicon, read_lexicon
 from patronkit.sources.tables import read_table
@@ -135,6 +135,11 @@ def review_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.top_terms(terms.weight_cells(weighted), weighted.count(), TOP_TERMS)
 
 
+def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's five most similar reviews of the same outcome, by their term weights."""
+    return similar.most_similar_reviews(*_inputs(spark, data_dir))
+
+
 def review_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as a unit vector of up to 600 latent topics."""
     vectors = topics.topic_vectors(*_inputs(spark, data_dir))
@@ -204,7 +209,7 @@ def review_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of sixteen settings for the recommendation forest."""
+    """The cross-validated accuracy of 512 settings for the recommendation forest."""
     return recommendation.search_forest_grid(*_inputs(spark, data_dir))
 
 
