@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronkit.plans.referrals import eligibility
 from patronkit.plans.referrals.campaign import Campaign, ReferralTables
 from patronkit.plans.referrals.payouts import Ledgers, run_payouts
+from patronkit.plans.referrals.segments import run_segment_report
 from patronkit.plans.referrals.status import run_status_report
 from patronkit.runtime import scratch_path
 from patronkit.sources.tables import read_table
@@ -73,3 +74,13 @@ def referral_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every referred account with the conditions that it met at the end of February 2020."""
     tables = ReferralTables.read(spark, data_dir)
     return run_status_report(tables, CAMPAIGN, STATUS_DATE, scratch_path(spark, "referral-status"))
+
+
+def referral_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every referral with the current segments of the friend's and the referrer's households."""
+    return run_segment_report(
+        referral_pairs(spark, data_dir),
+        read_table(spark, data_dir, "account_xref"),
+        read_table(spark, data_dir, "household_snapshots"),
+        scratch_path(spark, "referral-segments"),
+    )

@@ -1,5 +1,7 @@
 """The referral queries in DuckDB SQL, rule by rule and with no regard for speed."""
 
+from patronkit.plans.warehouse.sql import HOUSEHOLD_SEGMENT_VERSIONS
+
 QUALIFYING_DEPOSITS = """
     SELECT account_id, open_date, min(posting_date) AS first_deposit_date
     FROM accounts JOIN account_transactions USING (account_id)
@@ -99,3 +101,23 @@ REFERRAL_STATUS = f"""
     JOIN bank_customers f ON f.customer_id = p.friend_id
     LEFT JOIN means m ON m.account_id = p.account_id
 """
+
+REFERRAL_SEGMENTS = f"""
+    WITH homes AS (
+        SELECT customer_id, min(household_id) AS household_id
+        FROM account_xref
+        WHERE primary_code = 'P' AND snapshot_date = (SELECT max(snapshot_date) FROM account_xref)
+        GROUP BY customer_id
+    ), segments AS (
+        FROM homes
+        LEFT JOIN (FROM ({HOUSEHOLD_SEGMENT_VERSIONS}) WHERE is_current) USING (household_id)
+    )
+    SELECT account_id, referrer_id, friend_id,
+           f.household_id AS friend_household_id, f.business_line AS friend_line,
+           f.household_type AS friend_type, f.valid_from AS friend_since,
+           r.household_id AS referrer_household_id, r.business_line AS referrer_line,
+           r.household_type AS referrer_type, r.valid_from AS referrer_since
+    FROM ({REFERRAL_PAIRS})
+    LEFT JOIN segments f ON f.customer_id = friend_id
+    LEFT JOIN segments r ON r.customer_id = referrer_id
+"""

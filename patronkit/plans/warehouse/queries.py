@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronkit.operators.profiling import approximate_column_profile
+from patronkit.plans.warehouse.segment_history import SegmentHistory, links_by_line_then_and_now
 from patronkit.plans.warehouse.segments import links_by_current_segment
 from patronkit.plans.warehouse.workbook_load import XrefHistory, load_workbooks
 from patronkit.runtime import scratch_path
@@ -27,6 +28,19 @@ def xref_current_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return links_by_current_segment(xref, read_table(spark, data_dir, "household_snapshots"))
 
 
+def household_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the versions of every household's segment to a scratch folder, and return them."""
+    history = SegmentHistory.at(spark, scratch_path(spark, "segment-history"))
+    history.update(read_table(spark, data_dir, "household_snapshots"))
+    return history.read()
+
+
+def xref_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-reference history, counted by each household's business line then and now."""
+    versions = household_segment_history(spark, data_dir)
+    return links_by_line_then_and_now(read_table(spark, data_dir, "account_xref"), versions)
+
+
 def xref_column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and an estimated distinct count for every cross-reference column."""
     return approximate_column_profile(read_table(spark, data_dir, "account_xref"))

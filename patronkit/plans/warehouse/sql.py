@@ -16,3 +16,44 @@ XREF_CURRENT_SEGMENTS = """
     WHERE x.snapshot_date IS NOT NULL
     GROUP BY 1, 2, 3
 """
+
+_SNAPSHOT_DAY = "(last_day({day}) - greatest(isodow(last_day({day})) - 5, 0)::INT)"
+
+# Within a run of one segment, a month's number and its rank in that segment rise together.
+HOUSEHOLD_SEGMENT_VERSIONS = f"""
+    WITH monthly AS (
+        FROM household_snapshots
+        WHERE snapshot_date = {_SNAPSHOT_DAY.format(day="snapshot_date")}
+        QUALIFY row_number() OVER (
+            PARTITION BY household_id, snapshot_date
+            ORDER BY business_line NULLS LAST, household_type NULLS LAST) = 1
+    ), marked AS (
+        SELECT *, 12 * year(snapshot_date) + month(snapshot_date) - row_number() OVER (
+            PARTITION BY household_id, business_line, household_type ORDER BY snapshot_date) AS run
+        FROM monthly
+    ), runs AS (
+        SELECT household_id, business_line, household_type, min(snapshot_date) AS valid_from,
+               last_day(max(snapshot_date)) + 1 AS next_month,
+               max(snapshot_date) = (SELECT max(snapshot_date) FROM monthly) AS is_current
+        FROM marked GROUP BY household_id, business_line, household_type, run
+    )
+    SELECT household_id,
+           row_number() OVER (PARTITION BY household_id ORDER BY valid_from)::INT AS version_no,
+           business_line, household_type, valid_from,
+           CASE WHEN NOT is_current THEN {_SNAPSHOT_DAY.format(day="next_month")} END AS valid_to,
+           is_current
+    FROM runs
+"""
+
+XREF_SEGMENT_DRIFT = f"""
+    WITH versions AS ({HOUSEHOLD_SEGMENT_VERSIONS})
+    SELECT x.snapshot_date, was.business_line AS line_then, now.business_line AS line_now,
+           count(*) AS link_rows, count(DISTINCT x.household_id) AS households
+    FROM account_xref x
+    LEFT JOIN versions now ON now.household_id = x.household_id AND now.is_current
+    LEFT JOIN versions was ON was.household_id = x.household_id
+        AND was.valid_from <= x.snapshot_date
+        AND x.snapshot_date < coalesce(was.valid_to, DATE 'infinity')
+    WHERE x.snapshot_date IS NOT NULL
+    GROUP BY 1, 2, 3
+"""

@@ -1,6 +1,6 @@
 """Parquet tables that grow by one partition per run."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,13 +34,13 @@ class History:
         markers = Location(self.spark, self.path).find(f"{prefix}*{suffix}")
         return sorted(marker.removeprefix(prefix).removesuffix(suffix) for marker in markers)
 
-    def write(self, rows: DataFrame, run: Run) -> None:
+    def write(self, rows: DataFrame, run: Run, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of one run; a run without rows is recorded as well."""
         (
             rows.drop(self.run_column)
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self._folder(run))
+            .parquet(self._folder(run), partitionBy=list(partition_by) or None)
         )
 
     def read(self, runs: Iterable[Run] | None = None) -> DataFrame:
