@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronkit.models.cluster_tree import TreeSettings
 from patronkit.models.forests import ForestSettings
 from patronkit.runtime import shared_folder, small_frame
 from patronkit.sources.history import History
@@ -106,3 +107,12 @@ def share_nearest_own_mean(vectors: np.ndarray, clusters: np.ndarray) -> float:
     distances = distance_matrix(vectors, means)
     own = distances[np.arange(len(vectors)), clusters]
     return float(np.mean(own <= distances.min(axis=1) + 1e-12))
+
+
+def assert_is_tight_tree(paths: Sequence[tuple], matrix: np.ndarray, tree: TreeSettings) -> None:
+    """The rows' group paths form a tree of the given branching, with leaves of its radius."""
+    assert len(paths) == len(matrix)
+    groups = pd.DataFrame(matrix).groupby(pd.Series(paths))
+    assert groups.var(ddof=0).sum(axis=1).max() <= tree.radius**2 + 1e-9
+    assert all(0 <= child < tree.branching for path in paths for child in path)
+    assert {path[:depth] for path in paths for depth in range(len(path))}.isdisjoint(paths)

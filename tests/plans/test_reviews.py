@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.models.cluster_tree import TreeSettings
 from patronkit.models.validation import ForestGrid
 from patronkit.plans.reviews import queries, recommendation, sql, text
 from patronkit.sources.delimited import write_csv
 from patronkit.sources.tables import read_table
 from tests.builders import (
     SMALL_FOREST,
+    assert_is_tight_tree,
     latest_scratch,
     pandas_table,
     read_report,
@@ -103,6 +105,14 @@ def test_clusters_are_coherent_and_judged(spark, untidy_dir, topics, query, leas
     assert found.row_id.tolist() == topics.row_id.tolist() and set(found.cluster_no) == {0, 1}
     vectors = np.stack(topics.topic_vector)
     assert share_nearest_own_mean(vectors, found.cluster_no.to_numpy()) >= least_share
+    if "group_path" in found:
+        paths = list(map(tuple, found.group_path))
+        assert_is_tight_tree(paths, vectors, TreeSettings(radius=0.5, branching=50))
+        assert len({*zip(paths, found.cluster_no)}) == len({*paths}) < len({*map(tuple, vectors)})
+        centred = vectors - vectors.mean(axis=0)
+        parts = [centred[found.cluster_no == number] for number in (0, 1)]
+        between = sum(len(part) * (part.mean(axis=0) ** 2).sum() for part in parts)
+        assert between >= np.linalg.norm(centred, 2) ** 2 / 2
 
     for _, cluster in found.groupby("cluster_no"):
         assert set(cluster.predicted) == {int(cluster.recommended.mean() >= 0.5)}
