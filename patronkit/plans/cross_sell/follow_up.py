@@ -34,6 +34,10 @@ class FollowUp:
         Running a date again loads no file twice and replaces only that date's rows.
         """
         load_workbooks(workbooks, tables.customers, tables.snapshots, self.xref)
+        self.report(tables, settings)
+
+    def report(self, tables: BankTables, settings: CrossSellSettings) -> None:
+        """Publish and record one date's report on the links loaded so far."""
         links = tables.xref.unionByName(self.xref.read().select(*tables.xref.columns))
         cohorts, matrix = cohorts_and_matrix(replace(tables, xref=links), settings)
         matrix = materialize(matrix)

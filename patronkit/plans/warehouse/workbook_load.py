@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.dates import serial_to_date
 from patronkit.functions.numbers import whole_number
+from patronkit.locations import Location
 from patronkit.operators.joins import salted_join
 from patronkit.plans.warehouse.segments import is_latest_snapshot
 from patronkit.runtime import materialize, spread, store
+from patronkit.sources.drop_folder import DropFolder
 from patronkit.sources.history import History
 from patronkit.sources.tables import SCHEMAS
-from patronkit.sources.workbooks import read_folder, workbook_rows
+from patronkit.sources.workbooks import workbook_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,10 @@ WORKBOOK_COLUMNS = {
 }
 
 LINK_SCHEMA = f"file_path string, sheet_no int, row_no int, {SCHEMAS['account_xref']}, load_no int"
-FILE_LOG_SCHEMA = "file_path string, data_rows bigint, error string, load_no int"
+FILE_LOG_SCHEMA = """
+    file_path string, data_rows bigint, error string, file_size bigint, history_rows bigint,
+    unmatched_rows bigint, run_no int, batch_no bigint, load_no int
+"""
 
 _CONVERSIONS = {"number": whole_number, "date": serial_to_date, "text": lambda cell: cell}
 
@@ -50,6 +55,7 @@ class XrefHistory:
     half-way are never read, and the next load takes their place.
     """
 
+    folder: str
     links: History
     file_log: History
 
@@ -57,6 +63,7 @@ class XrefHistory:
     def at(cls, spark: SparkSession, folder: str) -> "XrefHistory":
         """The history in a folder; it starts out empty."""
         return cls(
+            folder,
             links=History(spark, f"{folder}/links", "load_no", LINK_SCHEMA),
             file_log=History(spark, f"{folder}/file_log", "load_no", FILE_LOG_SCHEMA),
         )
@@ -69,10 +76,12 @@ class XrefHistory:
         """The ``file_path`` of every workbook that a finished load could read."""
         return self.file_log.read().where(F.isnull("error")).select("file_path")
 
-
-def read_drop_folder(spark: SparkSession, folder: str, history: XrefHistory) -> DataFrame:
-    """The workbooks in a folder that the history lacks, as ``load_workbooks`` takes them."""
-    return read_folder(spark, folder, f"*{WORKBOOK_SUFFIX}", history.loaded_files())
+    def file_outcomes(self) -> DataFrame:
+        """Each file's last entry in the log: the run that opened it, and what that added."""
+        status = F.when(F.isnull("error"), "loaded").otherwise("unreadable").alias("status")
+        entry = F.struct("run_no", status, "history_rows", "unmatched_rows")
+        last = F.max_by(entry, "load_no").alias("last")
+        return self.file_log.read().groupBy("file_path").agg(last).select("file_path", "last.*")
 
 
 def _is_data_row() -> Column:
@@ -116,13 +125,65 @@ def load_workbooks(
         return
 
     pending = spread(workbooks).join(new, "file_path", "left_semi")
-    rows = materialize(workbook_rows(pending, len(WORKBOOK_COLUMNS)))
+    _append(workbook_rows(pending, len(WORKBOOK_COLUMNS)), customers, snapshots, history)
+
+
+def follow_drop_folder(
+    folder: str, customers: DataFrame, snapshots: DataFrame, history: XrefHistory
+) -> None:
+    """One run: find the folder's new workbooks, append them, and account for each in the log.
+
+    Sub-folders are skipped, and no file is opened that an earlier run finished. An unreadable one
+    is tried again only once its size has changed, as when it was still uploading. A run that
+    stopped is completed by the next, under the same number. One history follows one folder.
+    """
+    spark = customers.sparkSession
+    drop, home = DropFolder(spark, folder, f"*{WORKBOOK_SUFFIX}"), Location(spark, history.folder)
+    run_no = len(list(home.find("runs/*.json"))) + 1
+
+    def append_batch(files: DataFrame, batch_no: int) -> None:
+        if history.file_log.read().where(F.col("batch_no") == batch_no).isEmpty():
+            rows = workbook_rows(files, len(WORKBOOK_COLUMNS))
+            # The history may also have been loaded from a table of the same files.
+            new = rows.join(history.loaded_files(), "file_path", "left_anti")
+            _append(new, customers, snapshots, history, run_no, batch_no)
+
+    drop.take_new(f"{history.folder}/discovery", append_batch)
+
+    unreadable = history.file_outcomes().where(F.col("status") == "unreadable").toLocalIterator()
+    for files in drop.strays(history.file_log.read(), (file.file_path for file in unreadable)):
+        _append(workbook_rows(files, len(WORKBOOK_COLUMNS)), customers, snapshots, history, run_no)
+    home.write_json_once(f"runs/{run_no}.json", {"folder": folder})
+
+
+def _append(
+    rows: DataFrame,
+    customers: DataFrame,
+    snapshots: DataFrame,
+    history: XrefHistory,
+    run_no: int | None = None,
+    batch_no: int | None = None,
+) -> None:
+    """One load of workbook rows: their links, and then the log that makes them count."""
+    rows = materialize(rows)
     load_no = max(map(int, history.file_log.runs()), default=0) + 1
     history.links.write(enrich_links(typed_links(rows), customers, snapshots), load_no)
-    processed = rows.groupBy("file_path").agg(
-        F.count_if(_is_data_row()).alias("data_rows"), F.max("error").alias("error")
+
+    is_unmatched = F.isnull("customer_id").alias("is_unmatched")
+    written = history.links.read([load_no]).select("file_path", is_unmatched)
+    processed = (
+        rows.unionByName(written, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.count_if(_is_data_row()).alias("data_rows"),
+            F.max("error").alias("error"),
+            F.max("file_size").alias("file_size"),
+            F.count("is_unmatched").alias("history_rows"),
+            F.count_if("is_unmatched").alias("unmatched_rows"),
+        )
     )
-    history.file_log.write(processed, load_no)
+    origin = {"run_no": F.lit(run_no).cast("int"), "batch_no": F.lit(batch_no).cast("bigint")}
+    history.file_log.write(processed.withColumns(origin), load_no)
 
     log.info("load %d finished; its files are listed in %s", load_no, history.file_log.path)
     for file in history.file_log.read([load_no]).where(F.isnotnull("error")).toLocalIterator():

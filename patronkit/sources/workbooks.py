@@ -10,13 +10,9 @@ from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patronkit.locations import Location
-from patronkit.runtime import small_frame
-
 _ROW_SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
@@ -24,6 +20,7 @@ _ROW_SCHEMA = pa.schema(
         ("row_no", pa.int32()),
         ("cells", pa.list_(pa.string())),
         ("error", pa.string()),
+        ("file_size", pa.int64()),
     ]
 )
 _ROWS_PER_BATCH = 10_000
@@ -41,28 +38,11 @@ _DAMAGE = (
 )
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str, known: DataFrame) -> DataFrame:
-    """``file_path``, relative to the folder, and ``file_bytes`` of the files that match a pattern.
-
-    A file whose ``file_path`` is ``known`` is not opened. Sub-folders are not searched, so an
-    archive inside the folder costs nothing.
-    """
-    location = Location(spark, folder)
-    listed = small_frame(spark, zip(location.find(pattern)), "file_path string")
-    new = listed.join(known, "file_path", "left_anti").collect()
-    if not new:
-        return small_frame(spark, [], "file_path string, file_bytes binary")
-    return spark.read.load([location.exactly(file.file_path) for file in new], "binaryFile").select(
-        F.substr("path", F.lit(len(location.qualified()) + 2)).alias("file_path"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def workbook_rows(files: DataFrame, width: int) -> DataFrame:
     """The first ``width`` cells, as text, of every row with a value on every tab.
 
-    Gives ``file_path, sheet_no, row_no, cells, error``. Each file also gives one closing row
-    without cells, whose ``error`` says why the file was unreadable; such a file has no other rows.
+    Gives ``file_path, sheet_no, row_no, cells``. Each file also gives one closing row with its
+    ``file_size``, whose ``error`` says why the file was unreadable; such a file has no other rows.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +59,7 @@ def workbook_rows(files: DataFrame, width: int) -> DataFrame:
 
 
 def _file_rows(path: str, content: bytes, width: int) -> list[dict]:
+    closing = {"file_path": path, "file_size": len(content)}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheets, strings = _sheets_and_strings(archive)
@@ -88,8 +69,8 @@ def _file_rows(path: str, content: bytes, width: int) -> list[dict]:
                 for row_no, cells in _sheet_rows(archive, member, strings, width)
             ]
     except _DAMAGE as damage:
-        return [{"file_path": path, "error": f"{type(damage).__name__}: {damage}"}]
-    return [*rows, {"file_path": path}]
+        return [closing | {"error": f"{type(damage).__name__}: {damage}"}]
+    return [*rows, closing]
 
 
 def _sheets_and_strings(archive: zipfile.ZipFile) -> tuple[list[str], list[str]]:

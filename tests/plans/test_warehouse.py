@@ -1,16 +1,18 @@
 """Workbook loads and database extracts. The workbooks are made up, the broken one included."""
 
 import io
+import os
 import re
 import uuid
 import zipfile
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from patronkit.plans.warehouse import queries
 from patronkit.plans.warehouse.extract import AccountExtract
-from patronkit.plans.warehouse.workbook_load import XrefHistory, load_workbooks, read_drop_folder
+from patronkit.plans.warehouse.workbook_load import XrefHistory, follow_drop_folder
 from patronkit.sources.jdbc import Database
 from tests.builders import FailingHistory, day, pandas_table, table
 
@@ -75,8 +77,8 @@ def load(spark, tmp_path):
         {"customer_id": 80, "customer_number": 8, "households": extracts[:1]},
         {"customer_id": 90, "customer_number": None, "households": extracts},
     ]
-    return lambda history: load_workbooks(
-        read_drop_folder(spark, f"{tmp_path}/in box", history),
+    return lambda history: follow_drop_folder(
+        f"{tmp_path}/in box",
         table(spark, "bank_customers", customers),
         table(spark, "household_snapshots", [{"household_id": 1, "snapshot_date": LATEST}]),
         history,
@@ -96,7 +98,8 @@ def test_rows_are_typed_by_position_and_enriched(spark, load, tmp_path):
         (2, 4, 2, None, None, None, None),
         (2, 9, 3, None, None, None, None),
     ]
-    assert history.file_log.read().collect() == [("a b.xlsx", 3, None, 1)]
+    (entry,) = history.file_log.read().collect()
+    assert entry == ("a b.xlsx", 3, None, len(TWO_TABS), 4, 2, 1, 0, 1)
 
 
 def test_an_empty_drop_folder_adds_no_load(spark, load, tmp_path):
@@ -109,7 +112,7 @@ def test_no_file_is_loaded_twice_and_an_unreadable_one_is_retried(spark, load, t
     (tmp_path / "in box" / "a.xlsx").write_bytes(TWO_TABS)
     (tmp_path / "in box" / "b.xlsx").write_bytes(TWO_TABS[:-200])
     history = XrefHistory.at(spark, f"{tmp_path}/history")
-    with pytest.raises(OSError, match="stopped here"):
+    with pytest.raises(StreamingQueryException, match="stopped here"):
         load(replace(history, file_log=FailingHistory(**vars(history.file_log))))
     assert history.read().isEmpty()
 
@@ -127,9 +130,41 @@ def test_a_loaded_file_is_never_opened_again(spark, load, tmp_path):
     load(history)
     assert history.loaded_files().collect() == [("old [1].xlsx",)]
 
+    (tmp_path / "in box" / "old [1].xlsx").write_bytes(b"unreadable, if it were opened")
+    load(history)
     (tmp_path / "in box" / "new.xlsx").write_bytes(TWO_TABS)
-    scanned = read_drop_folder(spark, f"{tmp_path}/in box", history).inputFiles()
-    assert [path.rpartition("/")[2] for path in scanned] == ["new.xlsx"]
+    os.utime(tmp_path / "in box" / "new.xlsx", (1, 1))
+    load(history)
+    log = history.file_log.read().select("file_path", "run_no", "error")
+    assert sorted(log.collect()) == [("new.xlsx", 3, None), ("old [1].xlsx", 1, None)]
+
+
+def test_a_run_that_stopped_after_its_log_repeats_nothing(spark, load, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("the job stopped here")
+
+    history = XrefHistory.at(spark, f"{tmp_path}/history")
+    (tmp_path / "in box" / "a.xlsx").write_bytes(TWO_TABS)
+    (tmp_path / "in box" / "b.xlsx").write_bytes(TWO_TABS[:99])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("patronkit.plans.warehouse.workbook_load.log.info", stop)
+        load(history)
+    load(history)
+    assert history.file_log.runs() == ["1"] and history.read().count() == 4
+
+
+def test_every_oddly_named_or_empty_workbook_is_accounted_for(spark, load, tmp_path, caplog):
+    history, box = XrefHistory.at(spark, f"{tmp_path}/history"), tmp_path / "in box"
+    names = ["100% é+{x}.xlsx", "_draft.xlsx", ".hidden.xlsx"]
+    for name in [*names, "year=2019/old.xlsx", "folder.xlsx/in.xlsx", "LOUD.XLSX", "9:30.xlsx"]:
+        (box / name).parent.mkdir(exist_ok=True)
+        (box / name).write_bytes(TWO_TABS)
+    (box / "empty.xlsx").touch()
+    load(history)
+    load(history)
+    expected = [("empty.xlsx", 1, "unreadable", 0, 0), *((n, 1, "loaded", 4, 2) for n in names)]
+    assert sorted(history.file_outcomes().collect()) == sorted(expected)
+    assert history.file_log.read().count() == 4 and "9:30.xlsx can't be opened" in caplog.text
 
 
 def test_every_data_row_of_the_sample_workbooks_is_loaded(spark, untidy_dir):
