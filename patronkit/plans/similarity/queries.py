@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.functions.vectors import has_direction
+from patronkit.models.graph_cut import neighbour_graph_clusters
 from patronkit.models.word_vectors import WordVectors
 from patronkit.operators.neighbours import nearest_neighbours
 from patronkit.operators.similarity import cosines_to, most_similar
@@ -71,3 +72,9 @@ def embedding_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame
     """Five near neighbours of every stored vector, with their exact distances."""
     vectors = _usable_embeddings(spark, data_dir)
     return nearest_neighbours(vectors, "vec_id", "embedding", NEIGHBOURS)
+
+
+def embedding_graph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two clusters of the stored vectors, cut where their neighbour graph is thinnest."""
+    vectors = _usable_embeddings(spark, data_dir)
+    return neighbour_graph_clusters(vectors, "vec_id", "embedding", NEIGHBOURS)

@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -71,3 +72,12 @@ def test_parallel_results_keep_their_order_and_errors_surface(spark):
     assert runtime.in_parallel(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         runtime.in_parallel(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_a_succession_frees_each_table_when_the_next_is_written(spark):
+    stored, kept = runtime.Succession(), runtime.store(spark.range(2))
+    first = stored(spark.range(3))
+    first_files = [file.removeprefix("file://") for file in first.inputFiles()]
+    assert all(map(os.path.exists, first_files))
+    assert stored(first.union(kept)).count() == 5 and kept.count() == 2
+    assert not any(map(os.path.exists, first_files))
