@@ -5,6 +5,7 @@ how it leans. A message's vectors are pooled by sum, maximum and minimum. So the
 width, while the vocabulary is a table of any size and every term counts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -55,6 +56,16 @@ class SentimentModel:
         cls, examples: DataFrame, key: str, text: str, settings: NetworkSettings = NetworkSettings()
     ) -> "SentimentModel":
         """Fit on texts with a 0/1 ``label``; the two classes should be about equal in size."""
+        return next(cls.train_in_rounds(examples, key, text, settings))
+
+    @classmethod
+    def train_in_rounds(
+        cls, examples: DataFrame, key: str, text: str, settings: NetworkSettings
+    ) -> Iterator["SentimentModel"]:
+        """The model after each round of ``max_iterations`` passes, for as long as it is asked.
+
+        A round goes on from the weights of the last. All rounds share one vocabulary.
+        """
         spark = examples.sparkSession
         words = F.slice(message_words(F.col(text)), 1, settings.max_words)
         # One wordless example of each label makes even an empty corpus give a neutral model.
@@ -77,7 +88,10 @@ class SentimentModel:
             maxIter=settings.max_iterations,
             seed=settings.seed,
         )
-        return cls(vocabulary, network.fit(train.rows))
+        while True:
+            fitted = network.fit(train.rows)
+            yield cls(vocabulary, fitted)
+            network.setInitialWeights(fitted.weights)
 
     @classmethod
     def load(cls, path: str) -> "SentimentModel":
@@ -92,6 +106,10 @@ class SentimentModel:
 
     def score(self, df: DataFrame, text: str) -> DataFrame:
         """Add ``score``, the probability that the whole text is positive, and ``prediction``."""
+        return self.score_encoded(self.encode(df, text))
+
+    def encode(self, df: DataFrame, text: str) -> DataFrame:
+        """Each ``row`` with its ``features``, which suit every network of this vocabulary."""
         messages = materialize(
             df.select(
                 F.monotonically_increasing_id().alias("id"),
@@ -101,9 +119,12 @@ class SentimentModel:
             )
         )
         inputs = with_ml_vectors(_pooled(messages, self.vocabulary), "features")
+        return messages.join(inputs, "id").select("row", "features")
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """The rows that ``encode`` was given, with ``score`` and ``prediction``."""
         score = vector_to_array("probability")[1].alias("score")
-        scores = self.network.transform(inputs).select("id", score)
-        return with_prediction(messages.join(scores, "id").select("row.*", "score"))
+        return with_prediction(self.network.transform(encoded).select("row.*", score))
 
 
 def _excerpts(messages: DataFrame, seed: int) -> DataFrame:

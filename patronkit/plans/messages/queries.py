@@ -12,6 +12,7 @@ from patronkit.operators.ordering import ranked_top, with_position
 from patronkit.operators.profiling import banded_counts, column_profile, crosstab
 from patronkit.operators.sampling import three_way_split, with_batches
 from patronkit.plans.messages import corpus, feed_report, labelling, sequences, topics, training
+from patronkit.plans.messages.rounds import run_training_rounds
 from patronkit.runtime import materialize, scratch_path, spread
 from patronkit.sources.lexicon import Lexicon, read_lexicon
 from patronkit.sources.tables import read_table, table_path
@@ -172,6 +173,11 @@ def sentiment_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_training(*_inputs(spark, data_dir), scratch_path(spark, "sentiment"))
 
 
+def sentiment_training_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the classifier in four rounds and save the best; every round's scores and losses."""
+    return run_training_rounds(*_inputs(spark, data_dir), scratch_path(spark, "sentiment-rounds"))
+
+
 def sentiment_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, then score every message, neutral ones included."""
     messages, lexicon = _inputs(spark, data_dir)
