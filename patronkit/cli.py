@@ -24,9 +24,11 @@ from patronkit.plans.cross_sell.settings import CrossSellSettings
 from patronkit.plans.loyalty import prediction as loyalty
 from patronkit.plans.loyalty import scoring as loyalty_scoring
 from patronkit.plans.loyalty.shoppers import read_shopper_csv
-from patronkit.plans.messages import corpus, training
+from patronkit.plans.messages import corpus, rounds, training
 from patronkit.plans.referrals.campaign import Campaign, ReferralTables
+from patronkit.plans.referrals.eligibility import referral_pairs
 from patronkit.plans.referrals.payouts import Ledgers, run_payouts
+from patronkit.plans.referrals.segments import run_segment_report
 from patronkit.plans.referrals.status import run_status_report
 from patronkit.plans.reviews import recommendation
 from patronkit.plans.reviews.text import load_review_csv
@@ -34,7 +36,9 @@ from patronkit.plans.sizing import prediction as sizing
 from patronkit.plans.sizing.bodies import read_measurement_csv
 from patronkit.plans.warehouse import workbook_load
 from patronkit.plans.warehouse.extract import AccountExtract
+from patronkit.plans.warehouse.segment_history import SegmentHistory
 from patronkit.session import build_session
+from patronkit.sources.history import History
 from patronkit.sources.jdbc import Database
 from patronkit.sources.lexicon import read_lexicon
 from patronkit.sources.tables import read_table
@@ -56,6 +60,7 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat, "help": "end of the period"},
     "text-column": {"default": "tweet", "help": "the column that holds the text"},
     "interval": {"default": None, "help": 'keep running, such as every "30 seconds"'},
+    "rounds": {"type": int, "default": rounds.ROUNDS, "help": "rounds of training"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
 }
 
@@ -88,8 +93,9 @@ def cross_sell(spark: SparkSession, args: Namespace) -> None:
 def cross_sell_follow_up(spark: SparkSession, args: Namespace) -> None:
     """Load a folder's new workbooks, publish the report and add it to the labelled history."""
     follow_up = FollowUp.at(spark, args.output)
-    workbooks = workbook_load.read_drop_folder(spark, args.input, follow_up.xref)
-    follow_up.run(BankTables.read(spark, args.data), workbooks, args.settings)
+    tables = BankTables.read(spark, args.data)
+    workbook_load.follow_drop_folder(args.input, tables.customers, tables.snapshots, follow_up.xref)
+    follow_up.report(tables, args.settings)
 
 
 @_command("data", "output", "run-date", settings=Campaign)
@@ -106,12 +112,29 @@ def referral_status(spark: SparkSession, args: Namespace) -> None:
     run_status_report(tables, args.settings, args.run_date, args.output)
 
 
+@_command("data", "output", "run-date", settings=Campaign)
+def referral_segments(spark: SparkSession, args: Namespace) -> None:
+    """Store the new months of links and segments, and record one date's referrals by segment."""
+    names = "accounts", "bank_customers", "account_xref", "household_snapshots"
+    accounts, customers, xref, snapshots = (read_table(spark, args.data, name) for name in names)
+    pairs = referral_pairs(accounts, customers, args.settings)
+    report = run_segment_report(pairs, xref, snapshots, args.output)
+    History(spark, f"{args.output}/reports", "run_date").write(report, args.run_date)
+
+
+@_command("data", "output")
+def update_segments(spark: SparkSession, args: Namespace) -> None:
+    """Carry the versioned dimension of household segments on through the new snapshots."""
+    snapshots = read_table(spark, args.data, "household_snapshots")
+    SegmentHistory.at(spark, args.output).update(snapshots)
+
+
 @_command("input", "data", "output")
 def load_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Append a drop folder's new workbooks to the cross-reference history."""
     history = workbook_load.XrefHistory.at(spark, args.output)
-    workbook_load.load_workbooks(
-        workbook_load.read_drop_folder(spark, args.input, history),
+    workbook_load.follow_drop_folder(
+        args.input,
         read_table(spark, args.data, "bank_customers"),
         read_table(spark, args.data, "household_snapshots"),
         history,
@@ -168,6 +191,14 @@ def train_sentiment(spark: SparkSession, args: Namespace) -> None:
     training.run_training(messages, lexicon, args.output, args.settings)
 
 
+@_command("data", "output", "rounds", settings=rounds.ROUND_NETWORK)
+def train_sentiment_rounds(spark: SparkSession, args: Namespace) -> None:
+    """Train the sentiment model in rounds, record their losses and save the best round."""
+    _require_unused(spark, args.output)
+    messages, lexicon = read_table(spark, args.data, "messages"), read_lexicon(spark, args.data)
+    rounds.run_training_rounds(messages, lexicon, args.output, args.rounds, args.settings)
+
+
 @_command("input", "model", "output", "text-column")
 def score_texts(spark: SparkSession, args: Namespace) -> None:
     """Score a Parquet table of texts with a saved sentiment model."""
