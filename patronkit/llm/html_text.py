@@ -4,16 +4,16 @@ The events of the standard library's parser are folded into lines, one for each
 is built. Each line gets its ratio of text to tags. The ratios are smoothed with a Gaussian and
 clustered into high and low, and the high lines mark the regions that are returned.
 
-Link text, and text that the page itself marks as furniture, counts as markup in the ratio. Text in
-``article`` or ``main`` weighs more, but competes with all other text of the page.
+What a page says about its parts only weighs the ratios. Text in an article weighs more.
+Link lists, elements named as furniture, and pieces that stand apart from the story weigh far less.
+An element that may just wrap the story, such as a form, is not held against the page's chief text.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from statistics import median
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,14 @@ from patronkit.llm.batches import map_texts
 
 FEED_CHARACTERS = 1 << 16
 SMOOTHING_LINES = 1.0
+# Any text has the least ratio, and from the greatest on a line is plainly prose.
+RATIO_RANGE = 1, 200
+# Where no weighted ratio reaches this, a page has no high cluster.
+LEAST_DENSE_RATIO = 0.5
 ARTICLE_WEIGHT = 2
+FURNITURE_WEIGHT = 1 / 256
+# In the search for the chief text, a title counts so much for a place, and a wrapper against it.
+TITLE_WEIGHT = 8
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body div footer form main nav td".split())
@@ -40,12 +47,23 @@ UNREAD_TAGS = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # Words by which class names, ids and roles commonly announce what is not the article.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments
+    contentinfo cookie cookies footer masthead nav navbar newsletter pager pagination popup promo
+    signup sponsored subscribe toolbar""".split()
 )
+# These also name subjects, as in "social-history", so they count only as a name's last noun.
+EVERYDAY_WORDS = frozenset(
+    """advertising alert banner complementary consent copyright dialog gdpr menu modal navigation
+    notice related replies reply share sharing social sponsor""".split()
+)
+# Words that tell only an element's shape or position.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content icons info inner item items
+    left links list main media message overlay panel posts primary right section stories text this
+    tools top warning wrap wrapper""".split()
+)
+# Furniture after which the element that holds the story is often named too.
+WRAPPER_WORDS = frozenset(["sidebar", "widget"])
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name furniture.
 QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -59,6 +77,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_BYLINE_BLOCKS = CONTAINERS - {"td"} | {"address", "header"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -71,7 +90,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with the article as ``text``: its blocks in page order, one on each line.
 
     Character references are decoded, and white space in a block becomes one space. A page that is
-    null, empty or all furniture gives an empty text, and broken markup is read as far as it goes.
+    null or has no dense text gives an empty text, and broken markup is read as far as it goes.
     Rows are read one by one, so repeated rows repeat, and an existing ``text`` column is replaced.
     Long pages are read whole, equally dense regions all stay, and an empty table stays empty.
     """
@@ -86,11 +105,11 @@ def main_text(html: str) -> str:
     for start in range(0, len(html), FEED_CHARACTERS):
         reader.feed(html[start : start + FEED_CHARACTERS])
     reader.close()
-    return "\n".join(line.text for line in _content(reader.lines, reader.boxes))
+    return "\n".join(line.text for line in _content(reader.lines, reader.boxes, reader.furniture))
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
-    """Which lines fall into the high cluster of smoothed ratios, some of which must be positive.
+    """Which lines fall into the high cluster of smoothed ratios.
 
     Roots keep one huge paragraph from dwarfing the others. A line cannot score above its own
     ratio, so a menu does not pass by standing beside the article. The clusters are two means with
@@ -99,9 +118,9 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     roots = np.sqrt(ratios)
     smoothed = np.convolve(roots, _KERNEL / _KERNEL.sum())[_KERNEL_RADIUS:-_KERNEL_RADIUS]
     scores = np.minimum(roots, smoothed)
-    is_high = scores > 0
-    while (is_high != (still_high := is_high & (scores >= scores[is_high].mean() / 2))).any():
-        is_high = still_high
+    is_high = ratios >= LEAST_DENSE_RATIO
+    while is_high.any() and scores[is_high].min() < (threshold := scores[is_high].mean() / 2):
+        is_high &= scores >= threshold
     return is_high
 
 
@@ -109,6 +128,7 @@ class _Place(NamedTuple):
     """Where in the page the parser is. Elements are numbered as they open; 0 is none.
 
     ``container``, ``article`` and ``furniture`` are the innermost elements of their kind.
+    ``is_aside`` marks links and inline furniture, which count as markup but stay in their line.
     """
 
     tag: str = ""
@@ -116,27 +136,31 @@ class _Place(NamedTuple):
     container: int = 0
     article: int = 0
     furniture: int = 0
-    is_link: bool = False
+    is_aside: bool = False
     is_unread: bool = False
-    is_form: bool = False
 
 
 class _Line(NamedTuple):
     text: str
-    link_length: int
+    aside_length: int
     tags: int
     place: _Place
 
     @property
-    def is_running_text(self) -> bool:
-        is_prose = self.place.block == "p" or self.place.block in HEADINGS
-        is_menu = 2 * self.link_length > len(self.text) and not is_prose
-        return not (self.place.is_form or is_menu)
+    def is_menu(self) -> bool:
+        is_prose = self.place.block in ("p", "pre") or self.place.block in HEADINGS
+        return 2 * self.aside_length > len(self.text) and not is_prose
 
     @property
     def ratio(self) -> float:
-        weight = ARTICLE_WEIGHT if self.place.article else 1
-        return weight * max(len(self.text) - self.link_length, 1) / max(self.tags, 1)
+        return (len(self.text) - self.aside_length) / max(self.tags, 1)
+
+
+class _Furniture(NamedTuple):
+    """An element that is announced as furniture, and the next such element around it."""
+
+    outer: int
+    may_wrap: bool
 
 
 @dataclass(slots=True)
@@ -150,50 +174,69 @@ class _Box:
     stop: int = 0
 
 
-def _allowed(lines: Sequence[_Line]) -> list[bool]:
-    """Which lines may be content: those outside furniture.
+def _content(
+    lines: Sequence[_Line], boxes: dict[int, _Box], furniture: dict[int, _Furniture]
+) -> list[_Line]:
+    """The title, every region with a line in the high cluster, and the plain lines between them."""
+    if not lines:
+        return []
+    weights = [ARTICLE_WEIGHT if line.place.article else 1 for line in lines]
+    ratios = np.clip([line.ratio for line in lines], *RATIO_RANGE) * weights
+    wrappers = _wrappers(lines, boxes, furniture)
+    is_lowered = np.array([line.is_menu or line.place.furniture not in wrappers for line in lines])
+
+    # The first clustering shows where the story is, and so what stands apart from it.
+    is_dense = dense_lines(np.where(is_lowered, FURNITURE_WEIGHT, 1) * ratios)
+    if not is_dense.any():
+        return []
+    regions = _regions(lines, boxes)
+    title, is_apart = _story_bounds(lines, boxes, regions, is_dense, is_lowered)
+    if (is_apart & ~is_lowered).any():
+        is_lowered |= is_apart
+        is_dense = dense_lines(np.where(is_lowered, FURNITURE_WEIGHT, 1) * ratios)
 
-    A wrapper may be named after furniture that it merely makes room for, as in "sidebar-left". So
-    if no article and no title lie outside furniture, a sole article with a title counts anyway.
-    """
-    places = [line.place for line in lines if line.is_running_text]
-    articles = {place.article for place in places if place.article and not place.furniture}
-    titled = {p.article for p in places if p.block == "h1" and p.furniture <= p.article}
-    wrapped = titled - {0} if not articles and len(titled) == 1 else set()
+    chosen = {region for at in np.flatnonzero(is_dense) for region in regions[at]}
+    candidates = np.flatnonzero(is_dense | ~is_lowered)
+    inside = [title, *(at for at in candidates if not chosen.isdisjoint(regions[at]))]
+    first, last = min(inside), max(inside)
+    return [lines[at] for at in candidates if first <= at <= last]
 
-    def is_inside(place: _Place) -> bool:
-        return not place.furniture or place.article in wrapped and place.furniture <= place.article
 
-    return [line.is_running_text and is_inside(line.place) for line in lines]
+def _title_tag(lines: Sequence[_Line]) -> str:
+    """``h1``, unless the page has none and its first article opens with a lower heading."""
+    opening = next((line.place.block for line in lines if line.place.article), "")
+    has_h1 = any(line.place.block == "h1" for line in lines)
+    return opening if opening in HEADINGS and not has_h1 else "h1"
 
 
-def _content(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[_Line]:
-    """The title, every region with dense text that continues it, and the lines between them."""
-    allowed = _allowed(lines)
-    candidates = [at for at, ok in enumerate(allowed) if ok]
-    if not candidates:
-        return []
+def _wrappers(
+    lines: Sequence[_Line], boxes: dict[int, _Box], furniture: dict[int, _Furniture]
+) -> set[int]:
+    """The page itself, 0, and the seeming furniture around its chief text.
 
-    is_dense = dense_lines(np.array([line.ratio * ok for line, ok in zip(lines, allowed)]))
-    dense_text = np.cumsum(is_dense * [len(line.text) for line in lines])
-    middle = np.searchsorted(dense_text, dense_text[-1] / 2)
-    regions = _regions(lines, boxes)
-    chosen = {region for at in np.flatnonzero(is_dense) for region in regions[at]}
-    inside = [at for at in candidates if not chosen.isdisjoint(regions[at])]
+    Only an element that may wrap a story, or that holds a title, can be such a wrapper.
+    """
 
-    first, apart = inside[0], set()
-    if titles := [at for at in candidates if at <= middle and lines[at].place.block == "h1"]:
-        # Earlier titles head parts of the story, unless they stand alone, like the site's name.
-        heading = chosen | regions[titles[-1]]
-        title = next(at for at in titles if not heading.isdisjoint(regions[at]))
-        home = lines[title].place
-        box = boxes[home.article or home.container]
-        first = min(title, next(at for at in inside if at >= box.start))
-        apart = _other_pieces(lines, boxes, title, middle)
-
-    apart |= _threads(lines, boxes, is_dense, first)
-    last = max(at for at in inside if at not in apart)
-    return [lines[at] for at in candidates if first <= at <= last]
+    def around(number: int, known: set[int]) -> set[int]:
+        while number not in known:
+            known.add(number)
+            number = furniture[number].outer
+        return known
+
+    titled, is_under_title = {0}, np.zeros(len(lines), bool)
+    for place in {line.place for line in lines if line.place.block == "h1"}:
+        around(place.furniture, titled)
+        home = boxes[place.article or place.container]
+        is_under_title[home.start : home.stop] = True
+
+    odds, amounts = {0: 1.0}, Counter({0: 0.0})
+    for number, (outer, may_wrap) in furniture.items():
+        odds[number] = min(odds[outer], (may_wrap or number in titled) / TITLE_WEIGHT)
+    for line, has_title in zip(lines, is_under_title.tolist()):
+        if line.place.block not in HEADINGS:
+            weight = odds[line.place.furniture] * (TITLE_WEIGHT if has_title else 1)
+            amounts[line.place.furniture] += weight * (len(line.text) - line.aside_length)
+    return around(max(amounts, key=amounts.get), {0})
 
 
 def _regions(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[set[Hashable]]:
@@ -201,7 +244,7 @@ def _regions(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[set[Hashabl
 
     A container of a single line only wraps a paragraph, and counts with those beside it.
     """
-    menus = {line.place.container for line in lines if not line.is_running_text}
+    menus = {line.place.container for line in lines if line.is_menu}
     own: dict[int, Hashable] = {}
     wrappers = set()
     for number, box in boxes.items():
@@ -223,54 +266,46 @@ def _regions(lines: Sequence[_Line], boxes: dict[int, _Box]) -> list[set[Hashabl
     return [regions(line.place) for line in lines]
 
 
-def _other_pieces(
-    lines: Sequence[_Line], boxes: dict[int, _Box], title: int, middle: int
-) -> set[int]:
-    """The lines past the ``middle`` of the dense text that the page sets apart from the story.
-
-    An article that holds both the title and the middle ends the story. After a story that is in no
-    article, one that opens with its own heading or byline is a teaser or a comment.
-    """
-    marked = [box for box in boxes.values() if box.tag in ("article", "main")]
-    if around := [box.stop for box in marked if box.start <= title and middle < box.stop]:
-        return set(range(max(around), len(lines)))
-    if any(box.tag == "article" and box.start <= middle < box.stop for box in marked):
-        return set()
-    found = set()
-    for box in marked:
-        is_later = box.tag == "article" and middle < box.start < box.stop
-        if is_later and box.start not in found and lines[box.start].place.block != "p":
-            found.update(range(box.start, box.stop))
-    return found
-
-
-def _threads(
-    lines: Sequence[_Line], boxes: dict[int, _Box], is_dense: np.ndarray, first: int
-) -> set[int]:
-    """The lines of unmarked comments on the story that begins at ``first``.
+def _story_bounds(
+    lines: Sequence[_Line],
+    boxes: dict[int, _Box],
+    regions: Sequence[set[Hashable]],
+    is_dense: np.ndarray,
+    is_lowered: np.ndarray,
+) -> tuple[int, np.ndarray]:
+    """The story's title, or else its first dense line, and which lines stand apart from it.
 
-    They are like containers that each open with a byline, in a parent of their own after the story.
-    Sections under a mere lead look the same, so they stay if they usually have as many lines as it.
+    Apart is what comes before the title's element, and what follows an article that holds both the
+    title and the middle of the dense text. So are labelled pieces, such as comments and teasers,
+    after the element in which the story opens, unless that holds a mere lead.
     """
-    families = defaultdict(list)
-    for box in boxes.values():
-        if box.stop - box.start > 1 and boxes[box.parent].start > first and box.tag != "td":
-            families[box.parent, box.tag, box.name].append(box)
-
-    def is_byline(at: int) -> bool:
-        line = lines[at]
-        is_loose = line.place.block in CONTAINERS or line.place.block in ("address", "header")
-        return is_loose and not is_dense[at]
-
-    dense_so_far, found = np.cumsum(is_dense[first:]), set()
-    for (parent, *_), entries in families.items():
-        story_lines = dense_so_far[boxes[parent].start - first - 1]
-        is_signed = len(entries) > 1 and all(is_byline(box.start) for box in entries)
-        if is_signed and median(box.stop - box.start - 1 for box in entries) < story_lines:
-            # Replies lie within the entry that they answer, which is found before them.
-            fresh = [box for box in entries if box.start not in found]
-            found.update(*(range(box.start, box.stop) for box in fresh))
-    return found
+    weights, title_tag = np.where(is_lowered, FURNITURE_WEIGHT, 1) * is_dense, _title_tag(lines)
+    so_far = np.cumsum(weights * [len(line.text) for line in lines])
+    dense, middle = np.flatnonzero(is_dense), np.searchsorted(so_far, so_far[-1] / 2)
+    early = np.flatnonzero(~is_lowered[: middle + 1])
+    titles = [at for at in early if lines[at].place.block == title_tag]
+    title, is_apart = dense[0], np.zeros(len(lines), bool)
+    if titles:
+        # Earlier titles head parts of the story, unless they stand alone, like the site's name.
+        story = regions[titles[-1]].union(*(regions[at] for at in dense))
+        title = next(at for at in titles if not story.isdisjoint(regions[at]))
+        is_apart[: boxes[lines[title].place.article or lines[title].place.container].start] = True
+        marked = (box for box in boxes.values() if box.tag in ("article", "main"))
+        stops = [box.stop for box in marked if box.start <= title and middle < box.stop]
+        is_apart[max(stops, default=len(lines)) :] = True
+
+    body = [at for at in dense if at >= title and lines[at].place.block not in HEADINGS] or [title]
+    article, home = boxes[lines[title].place.article], boxes[lines[title].place.container]
+    while home.stop <= body[0] or article.tag == "article" and home.stop < article.stop:
+        home = boxes[home.parent]
+    if min([middle, *body[1:2]]) < home.stop:
+        for box in boxes.values():
+            if home.stop <= box.start < box.stop - 1 and not is_apart[box.start]:
+                block = lines[box.start].place.block
+                is_byline = block in _BYLINE_BLOCKS and not is_dense[box.start]
+                if is_byline or box.tag == "article" and block != "p":
+                    is_apart[box.start : box.stop] = True
+    return title, is_apart
 
 
 class _LineReader(HTMLParser):
@@ -280,9 +315,10 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.lines: list[_Line] = []
         self.boxes = {0: _Box()}
+        self.furniture: dict[int, _Furniture] = {}
         self._stack = [_Place()]
         self._open: Counter[str] = Counter()
-        self._elements = self._tags = self._link_length = 0
+        self._elements = self._tags = self._aside_length = 0
         self._parts: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -297,7 +333,14 @@ class _LineReader(HTMLParser):
             self._elements += 1
             self._open[tag] += 1
             outer, attributes = self._stack[-1], dict(attrs)
-            self._stack.append(_enter(outer, tag, attributes, self._elements))
+            place = _enter(outer, tag, attributes, self._elements)
+            is_named, may_wrap = _announcements(outer, tag, attributes)
+            if (is_named or may_wrap) and tag in BLOCKS:
+                self.furniture[self._elements] = _Furniture(place.furniture, not is_named)
+                place = place._replace(furniture=self._elements)
+            elif is_named:
+                place = place._replace(is_aside=True)
+            self._stack.append(place)
             if self._stack[-1].container == self._elements:
                 name, start = attributes.get("class"), len(self.lines)
                 kind = "main" if attributes.get("role") == "main" else tag
@@ -312,7 +355,7 @@ class _LineReader(HTMLParser):
         place = self._stack[-1]
         if not place.is_unread:
             self._parts.append(data)
-            self._link_length += len(data.strip()) if place.is_link else 0
+            self._aside_length += len(data.strip()) if place.is_aside else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![`` as browsers do, as a comment; the parser's own way fails on unknown ones."""
@@ -338,39 +381,46 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, self._link_length, self._tags, self._stack[-1]))
+            self.lines.append(_Line(text, self._aside_length, self._tags, self._stack[-1]))
             self._tags = 0
-        self._parts, self._link_length = [], 0
+        self._parts, self._aside_length = [], 0
 
 
 def _enter(outer: _Place, tag: str, attributes: dict[str, str | None], number: int) -> _Place:
     """The place inside a new element."""
-    words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
     is_block = tag in BLOCKS
     is_main = tag == "main" or attributes.get("role") == "main"
     is_article = is_main or tag == "article"
     # Within an article a table holds data; outside, its cells may lay out the page.
     is_container = is_article or tag in CONTAINERS and not (tag == "td" and outer.article)
-    is_page_header = (tag == "header" or "header" in words) and not outer.article
-    is_marked = tag in FURNITURE_TAGS or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
     is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
     return _Place(
         tag=tag,
         block=tag if is_block else outer.block,
         container=number if is_container else outer.container,
         article=number if is_article else outer.article,
-        furniture=0 if is_main else number if is_marked else outer.furniture,
-        is_link=outer.is_link or (tag == "a" and "href" in attributes),
-        is_unread=outer.is_unread or is_hidden or tag in UNREAD_TAGS or is_marked and not is_block,
-        is_form=(outer.is_form or tag == "form") and not is_article,
+        furniture=0 if is_main else outer.furniture,
+        is_aside=outer.is_aside or (tag == "a" and "href" in attributes),
+        is_unread=outer.is_unread or is_hidden or tag in UNREAD_TAGS,
     )
 
 
-def _naming_words(attributes: dict[str, str | None]) -> set[str]:
-    found = set()
-    for attribute in ("class", "id", "role"):
-        for name in (attributes.get(attribute) or "").split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if QUALIFIERS.isdisjoint(words):
-                found |= words
-    return found
+def _announcements(outer: _Place, tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether an element is announced as furniture, and whether as such that may wrap a story."""
+    words = set()
+    if attributes and tag not in ("html", "body", "main"):
+        names = " ".join(attributes.get(kind) or "" for kind in ("class", "id", "role"))
+        words = words.union(*map(_telling_words, names.split()))
+    is_page_header = (tag == "header" or "header" in words) and not outer.article
+    is_named = tag in FURNITURE_TAGS or is_page_header or bool(words - WRAPPER_WORDS - {"header"})
+    return is_named, tag == "form" or not WRAPPER_WORDS.isdisjoint(words)
+
+
+def _telling_words(name: str) -> set[str]:
+    """The words by which one class name, id or role announces furniture."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if not QUALIFIERS.isdisjoint(words):
+        return set()
+    last_noun = [word for word in words if word not in LAYOUT_WORDS][-1:]
+    anywhere = {word for word in words if word in FURNITURE_WORDS or word in WRAPPER_WORDS}
+    return anywhere | {word for word in last_noun if word in EVERYDAY_WORDS or word == "header"}

@@ -1,12 +1,13 @@
 """The pages here, with their reader comments, are made up for the tests."""
 
 import html
+import math
 import re
 
 import numpy as np
 import pytest
 
-from patronkit.llm import queries
+from patronkit.llm import html_text, queries
 from patronkit.llm.html_text import dense_lines, extract_main_text, main_text
 from patronkit.runtime import small_frame
 from tests.llm.corpus import by_id, prose, sample_rows, with_clashing
@@ -108,6 +109,75 @@ def test_ratios_choose_regions_within_an_article_too(tag):
     assert main_text(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<h2>Title</h2>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap">{title}{story}<div class="sidebar">{aside}</div></div>',
+        '<div class="page sidebar-left">{title}{story}</div><div><p>© Us</p></div>',
+        "<form><div>{menu}</div><div>{title}{story}</div><footer>{aside}</footer></form>",
+        '<article>{title}<div class="text-widget">{story}</div></article>',
+        '<div>{title}{story}</div><div class="widget">{aside}</div>',
+        '<div>{title}{story}</div><div class="comment-body">{story}{story}</div>',
+    ],
+)
+def test_no_name_keeps_the_chief_text_out(layout, title):
+    page = layout.format(title=title, story=paragraphs(LONG[:4]), aside=ASIDE, menu=MENU)
+    assert main_text(page).split("\n") == ["Title", *LONG[:4]]
+
+
+@pytest.mark.parametrize(
+    "closing",
+    [
+        f'<section id="social-history"><h2>Then</h2>{paragraphs(LONG[5:7])}</section>',
+        f'<h2 id="related-work">Related work</h2><p>{LONG[5]}</p>',
+        '<pre><code>x = 1 <span class="hljs-comment"># the longer part</span></code></pre>',
+        f"<div>{paragraphs(LONG[5:8], '<div><b>Step</b><p>{}</p></div>')}</div>",
+    ],
+    ids=["section", "heading", "code", "steps"],
+)
+def test_parts_of_an_article_that_look_like_furniture_stay(closing):
+    page = f"<article><h1>Title</h1>{paragraphs(LONG[:5])}{closing}</article>"
+    assert main_text(page).split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def test_a_single_unmarked_comment_goes():
+    page = f"<div>{STORY}</div><div><b>Reader</b>{ASIDE}</div>"
+    assert main_text(page) == "\n".join(BLOCKS)
+
+
+def plain_high_cluster(ratios):
+    roots = [math.sqrt(ratio) for ratio in ratios]
+    bell = {step: math.exp(-step * step / 2) for step in range(-3, 4)}
+    scores = [
+        min(root, sum(r * bell.get(j - at, 0) for j, r in enumerate(roots)) / sum(bell.values()))
+        for at, root in enumerate(roots)
+    ]
+    high = list(range(len(scores)))
+    for _ in scores:
+        high = [at for at in high if scores[at] >= np.mean([scores[each] for each in high]) / 2]
+    return high
+
+
+@pytest.mark.parametrize("story_place", range(4))
+def test_ratios_alone_find_the_story_on_a_page_that_tells_nothing(story_place, monkeypatch):
+    regions = [[f"<p><b>Item</b> <i>{n}</i></p>"] * (n + 2) for n in range(3)]
+    regions.insert(story_place, [f"<p>{text}</p>" for text in [*LONG[:3], "Yes.", LONG[3], "End"]])
+    page = "".join(f"<div>{''.join(region)}</div>" for region in regions)
+
+    lines = [(place, line) for place, region in enumerate(regions) for line in region]
+    texts = [re.sub("<[^>]*>", "", line) for _, line in lines]
+    ratios = [len(text) / line.count("<") for text, (_, line) in zip(texts, lines)]
+    high = plain_high_cluster(ratios)
+    assert np.flatnonzero(dense_lines(np.array(ratios))).tolist() == high
+    assert {lines[at][0] for at in high} == {story_place}
+    story = [text for text, (place, _) in zip(texts, lines) if place == story_place]
+    assert main_text(page).split("\n") == story
+
+    monkeypatch.setattr(html_text, "dense_lines", lambda ratios: ratios > 0)
+    assert main_text(page).split("\n") == texts
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp;\n chips,\t<b>bo</b>ld <a href="/">link</a> &#233;&lt;p&gt; </p>'
     assert main_text(page) == "Fish & chips, bold link é<p>"
