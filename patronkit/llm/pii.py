@@ -32,10 +32,18 @@ LOOK_ALIKES = {
     "−": "-",
 }
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Common last labels of mail domains that are no everyday words.
+TOP_DOMAINS = """
+    au biz br ca ch cn co com de edu es eu fr gov info io jp mil net nl org pl ru se uk
+""".split()
 
 _DIGIT_NAME = f"(?:{'|'.join(DIGIT_NAMES)})"
 _BRACKETED_AT = r" {0,2}[\[({<] ?(?:at|@) ?[\])}>] {0,2}"
-_DISGUISED_DOT = r"(?: {0,2}[\[({<] ?(?:dot|\.) ?[\])}>] {0,2}| dot )"
+_BRACKETED_DOT = r" {0,2}[\[({<] ?(?:dot|\.) ?[\])}>] {0,2}"
+_DISGUISED_DOT = f"(?:{_BRACKETED_DOT}| dot )"
+_DISGUISED_DOMAIN = (
+    rf"[\w-]++(?:(?:\.| dot )[\w-]++)*?(?:{_BRACKETED_DOT}\w| dot (?:{'|'.join(TOP_DOMAINS)})\b)"
+)
 # A text without any of these cannot hold an identifier, plain or disguised.
 _CUE = (
     r"[0-9@]|[^\x00-\x7F\xC0-\x{17E}]"
@@ -162,11 +170,8 @@ _TRANSDUCERS = (
     (regex.compile(r"[Oo](?<=[0-9].)(?=[0-9])"), lambda match: "0"),
     (regex.compile(r"[Il](?<=[0-9].)(?=[0-9])"), lambda match: "1"),
     (_any_case(r"\bplus ?(?=[0-9])"), lambda match: "+"),
-    # A bare "at" is an ordinary word unless the domain after it is disguised too.
-    (
-        _any_case(rf"{_BRACKETED_AT}| @ | at (?=[\w-]++(?:\.[\w-]++)*+{_DISGUISED_DOT}\w)"),
-        lambda match: "@",
-    ),
+    # A bare "at" is an ordinary word unless a plausible, disguised domain follows it.
+    (_any_case(rf"{_BRACKETED_AT}| @ | at (?={_DISGUISED_DOMAIN})"), lambda match: "@"),
     (_any_case(rf"(?<=\w){_DISGUISED_DOT}(?=\w)"), lambda match: "."),
 )
 

@@ -105,3 +105,7 @@ def test_repeats_clashing_columns_and_empty_tables(spark):
     found = pii.find_identifiers(docs.union(docs)).orderBy("doc_id").collect()
     assert [row.identifiers for row in found] == [[(0, 19, "card", True)]] * 2 + [[]] * 2
     assert pii.redact(pii.find_identifiers(documents(spark, []))).collect() == []
+
+
+def test_bare_words_make_no_address_without_a_plausible_domain():
+    assert pii.identifiers("meet me at home dot then we leave") == []
