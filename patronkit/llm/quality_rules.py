@@ -104,10 +104,10 @@ def assess(
     """The columns ``keep`` as the struct ``row``, beside statistics, votes and verdict.
 
     A text is ``base_failed`` if it has under 50 words or over half of them lie in repeated
-    phrases; null and empty texts have no words. It is ``kept`` unless it failed so, or some rule
-    votes against it and ``p_good`` is below ``min_probability``. Every row, repeated or not, counts
-    in the model and gets a result, and no input column can clash with a result column. Long texts
-    are measured whole, a tie with ``min_probability`` is kept, and an empty table stays empty.
+    phrases; null and empty texts have no words. It is ``kept`` unless it failed so, or ``p_good``
+    is below ``min_probability``. Every row, repeated or not, counts in the model and gets a result,
+    and no input column can clash with a result column. Long texts are measured whole, a tie with
+    ``min_probability`` is kept, and an empty table stays empty.
     """
     measured = docs.select(
         F.struct(*keep).alias("row"),
@@ -120,9 +120,8 @@ def assess(
 
     failed = (F.col("n_words") < MIN_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     p_good = model.probability_good(F.col("votes"))
-    is_rejected = F.array_contains("votes", BAD) & (p_good < min_probability)
     return voted.withColumns(
-        {"base_failed": failed, "p_good": p_good, "kept": ~failed & ~is_rejected}
+        {"base_failed": failed, "p_good": p_good, "kept": ~failed & (p_good >= min_probability)}
     )
 
 
