@@ -9,6 +9,7 @@ is a matrix product. A long text would contain nearly every n-gram, so it is rea
 passages whose scores are averaged.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from patronkit.functions.randomness import DEFAULT_SEED, random_below, uniform
 from patronkit.llm.batches import map_texts, whole_text
 from patronkit.runtime import collect_at_most, store
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
@@ -68,7 +71,14 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.3, text: str = "text"
     ) -> DataFrame:
-        """The rows, unchanged, that are in a learned language with at least ``min_score``."""
+        """The rows, unchanged, that are in a learned language with at least ``min_score``.
+
+        A model that learned nothing has no ground to reject a language, so it keeps every text
+        with a letter, and warns.
+        """
+        if not self.languages:
+            log.warning("no language was learned, so only texts without a letter are rejected")
+            return docs.where(F.col(text).rlike(r"\p{L}"))
         judged = self.identify(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
         is_known = F.col("language.code") != UNDETERMINED
         return judged.where(is_known & (F.col("language.score") >= min_score)).select("row.*")
@@ -86,7 +96,8 @@ def fit_language_model(
     """Learn from a sample of at most ``max_training_rows`` rows, shared evenly among the labels.
 
     Rows with a null label or without a letter are not learned from. Tasks sum the normal
-    equations, whose size depends only on the number of landmarks.
+    equations, whose size depends only on the number of landmarks. More than ``MAX_LANGUAGES``
+    labels are an error, since such a column hardly holds language codes.
     """
     sample = store(_balanced_sample(docs, text, label, max_training_rows, seed))
     excerpts = sample.select("label", "rank", _random_excerpt(seed).alias("text"))

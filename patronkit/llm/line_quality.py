@@ -47,7 +47,7 @@ class LineModel:
 
         A null, empty or blank text scores 0, and every line of a long one counts. Rows are scored
         one by one, so repeated rows repeat and an empty table stays empty. An existing ``quality``
-        column is replaced.
+        column is replaced. No labelling is chosen, so a line whose evidence is tied gets 0.5.
         """
         weights, agreement = self.weights, self.agreement
 

@@ -86,3 +86,32 @@ def test_an_empty_table_teaches_nothing(spark, model):
     ignorant = language.fit_language_model(small_frame(spark, [], LABELLED))
     assert ignorant.identify(documents(spark, ["words"])).first().language == ("und", 0)
     assert model.identify(documents(spark, [])).collect() == []
+
+
+def test_scores_equal_dense_kernel_ridge_regression_on_unhashed_ngrams(spark):
+    def grams(text):
+        data = f" {text} ".lower().replace(".", " ").encode()
+        return {data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)}
+
+    def kernel(left, right):
+        pairs = ([(grams(a), grams(b)) for b in right] for a in left)
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for a, b in row] for row in pairs])
+
+    codes = [*SOUNDS] * 6
+    known = [prose(n, 12, SOUNDS[code]) for n, code in enumerate(codes)]
+    asked = [prose(99, 15, SOUNDS[one] * 3 + SOUNDS[other]) for one in SOUNDS for other in SOUNDS]
+    targets = np.array(codes)[:, None] == np.array([*SOUNDS])
+    ridged = kernel(known, known) + 0.05 * np.eye(len(known))
+    expected = kernel(asked, known) @ np.linalg.solve(ridged, targets)
+
+    model = language.fit_language_model(small_frame(spark, zip(range(18), known, codes), LABELLED))
+    found = model.identify(documents(spark, asked)).sort("doc_id").select("language.*").toPandas()
+    assert found.code.tolist() == [[*SOUNDS][best] for best in expected.argmax(axis=1)]
+    assert np.allclose(found.score, expected.max(axis=1).clip(0, 1), atol=0.02)
+
+
+def test_a_tie_goes_to_the_first_code_and_endless_labels_are_refused(spark):
+    undecided = language.LanguageModel(("aa", "bb"), np.ones((1 << language.HASH_BITS, 2), "f4"))
+    assert undecided.identify(documents(spark, ["words"])).first().language.code == "aa"
+    with pytest.raises(ValueError, match="at most 256"):
+        language.fit_language_model(spark.range(257).selectExpr("'words' AS text", "id AS lang"))

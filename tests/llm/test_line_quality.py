@@ -2,6 +2,7 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patronkit.llm import line_quality, queries
@@ -94,3 +95,16 @@ def test_awkward_and_repeated_rows_and_empty_tables(spark, model):
     assert scores[:6] == [0] * 6 and scores[::2] == pytest.approx(scores[1::2])
     assert all(0 <= score <= 1 for score in scores)
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_a_score_is_the_expected_share_of_good_text_over_all_labellings(spark):
+    lines = [prose(1, 20), junk(2, 5), prose(3, 9), "12 | 34", prose(4, 27)]
+    weights = np.random.default_rng(2).normal(0, 0.3, line_quality.CONTEXT_WIDTH)
+    (written,) = line_quality._training_runs(pa.array(["\n".join(lines)]))
+    features = np.frombuffer(b"".join(written), np.float32).reshape(len(lines), -1)
+    states, chances = labellings(features @ weights, 0.8)
+    lengths = np.array(list(map(len, lines)))
+
+    scored = line_quality.LineModel(weights, 0.8).score(documents(spark, ["\n".join(lines)]))
+    expected = chances @ states @ lengths / lengths.sum()
+    assert scored.first().quality.score == pytest.approx(expected, abs=1e-5)
