@@ -25,7 +25,9 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is in one of the languages that ``lang`` names.
 
-    Null, empty and letterless texts go. A null ``lang`` only keeps a row from being learned from.
+    Null, empty and letterless texts go. A null ``lang`` only keeps a row from being learned from,
+    and if no row has one, all texts with a letter stay. Repeated rows share their verdict, and a
+    text whose two best languages tie is judged by that score.
     """
     return fit_language_model(docs.select("doc_id", "text", "lang")).keep_identified(spread(docs))
 
@@ -33,7 +35,8 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the weighted votes of the quality rules accept.
 
-    Null and empty texts go, like all those of under 50 words. Repeated rows share their verdict.
+    Null and empty texts go, like all those of under 50 words. Repeated rows share their verdict,
+    and a text that is as likely good as bad stays.
     """
     return keep_good(docs)
 
@@ -49,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace plain and disguised identifiers by placeholders, and update ``n_chars``.
 
-    No row goes, and a null text stays null.
+    No row goes, so repeated rows repeat, and a null text stays null.
     """
     return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -57,7 +60,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 1,024 tokens.
 
-    A null or empty text is just the end token, a long one is cut, and repeated rows repeat.
+    A null or empty text is just the end token, a long one is cut, and repeated rows repeat. Of
+    pieces that fit equally well, the first in the pool is placed.
     """
     return pack_documents(spread(docs))
 
@@ -75,9 +79,13 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Apply the stages to ``documents``, and write each result as Parquet under ``output``.
 
     A stage that has finished there is not run again, so a job that stopped resumes where it was.
-    Every attempt at a stage gets a folder of its own, so nothing is ever overwritten.
+    Every attempt at a stage gets a folder of its own, so nothing is ever overwritten. An output
+    folder that was begun with other input files is refused.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    source = {"folder": Location(spark, sf_dir).qualified(), "files": _files_fingerprint(docs)}
+    if Location(spark, output).write_json_once("input.json", source) != source:
+        raise ValueError(f"{output} holds the stages of other documents; name a new folder")
     for name, stage in STAGES:
         attempts = Location(spark, f"{output}/{name}")
         if not any(attempts.find("*/_SUCCESS")):
@@ -89,6 +97,13 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     return docs
 
 
+def _files_fingerprint(table: DataFrame) -> str:
+    """A hash of the names, sizes and times of a table's files. No column is read."""
+    file = table.metadataColumn("_metadata")
+    mark = F.xxhash64(file.file_name, file.file_size, file.file_modification_time)
+    return str(table.select(mark.cast("decimal(20)").alias("mark")).agg(F.sum("mark")).first()[0])
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of ``documents``, by way of a new scratch folder."""
     return run_into(spark, sf_dir, scratch_path(spark, "corpus-pipeline"))
