@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from patronkit.runtime import small_frame, store
 from tests.llm.corpus import by_id, prose, sample_rows, with_clashing
@@ -6,7 +8,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
-    clean = [prose(n, 150) for n in range(40)]
+    clean = [prose(n, 150 if n < 39 else 40_000) for n in range(40)]
     # The corrupted text and the address are made up for the test.
     planted = {
         40: f"{prose(40, 150)} Write to jo [at] example [dot] com today.",
@@ -55,7 +57,7 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, tmp_path):
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, data_dir, tmp_path):
     left_over = small_frame(spark, [(1, "left over", "aa", None, 9)], DOCUMENTS)
     for name, _ in corpus_pipeline.STAGES[:3]:
         left_over.write.parquet(f"{tmp_path}/{name}/attempt-1")
@@ -63,3 +65,12 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, tmp_pat
     pieces = corpus_pipeline.run_into(spark, small_dir, str(tmp_path)).collect()
     assert [(piece.doc_id, piece.length) for piece in pieces] == [(1, 3)]
     assert (tmp_path / "pii" / "attempt-2" / "_SUCCESS").exists()
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run_into(spark, data_dir, str(tmp_path))
+    assert corpus_pipeline.run_into(spark, small_dir, str(tmp_path)).collect() == pieces
+
+
+def test_a_corpus_without_language_labels_is_not_lost(spark):
+    rows = [(n, text, None, None, 0) for n, text in enumerate([prose(1, 9), "漢字", "42", None])]
+    kept = corpus_pipeline.filter_language(spark, small_frame(spark, rows, DOCUMENTS), "")
+    assert sorted(kept.collect()) == rows[:2]
