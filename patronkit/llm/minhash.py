@@ -10,6 +10,8 @@
 4. A cell too large for a task is cut into blocks that share an anchor node, which connects a huge
    group of near copies in linear time. Pairs of blocks that are not yet one component follow, so
    no link is lost to the cut.
+5. Texts that share a template crowd a cell without being linked. Before their blocks are paired,
+   they are dealt into new cells by their rarest shingles, which no template has.
 """
 
 import math
@@ -26,22 +28,19 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from patronkit.functions.randomness import DEFAULT_SEED
 from patronkit.llm.batches import map_groups, map_texts, whole_text
-from patronkit.llm.graph import (
-    broadcast_if_small,
-    connected_components,
-    least_in_component,
-    with_root,
-    with_summary,
-)
+from patronkit.llm.graph import broadcast_if_small, least_in_component, with_root, with_summary
+from patronkit.operators.graphs import connected_components
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
 
 SHINGLES_PER_STEP = 1 << 14
 # In a block, a node weighs its shingles plus this, which bounds the number of small nodes too.
 NODE_WEIGHT = 1000
+# A cell whose unlinked nodes fill more blocks than this is dealt anew.
+CROWDED_BLOCKS = 2
 
 _SKETCH_TYPE = "struct<n_shingles: bigint, digest: binary, signature: array<bigint>>"
-_MIXED = -1
+_MIXED, _PROBING = -1, -2
 
 
 @dataclass(frozen=True)
@@ -179,8 +178,7 @@ def _keepers(docs: DataFrame, settings: MinHashSettings, id_column: str, text: s
     roots = connected_components(_link_tiles(_anchored_blocks(members), bodies, settings))
     cut = members.where(F.col("blocks") > 1)
     if not cut.isEmpty():
-        tiles = store(_open_block_pairs(with_root(cut, roots), settings))
-        roots = connected_components(roots.union(_link_tiles(tiles, bodies, settings)))
+        roots = _link_across_blocks(cut, roots, bodies, settings)
 
     classes = nodes.select("node", "digest", F.col("address").alias("keeper"))
     keepers = least_in_component(classes, roots, "keeper").drop("node")
@@ -208,6 +206,47 @@ def _prefix_postings(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
         .select("node", "weight", F.inline(prefix))
         .groupBy("node", "weight", "cell")
         .agg(F.collect_list("coordinate").alias("prefix"))
+        .withColumn("is_indexed", F.lit(True))
+    )
+
+
+def _rare_shingle_postings(bodies: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Postings in new cells, by the exact prefix filter of Xiao et al. (2008).
+
+    With shingles ordered by rarity, two linked sets share one in the probing prefix of the larger
+    and the shorter, *indexed* prefix of the other. So a shingle that nobody indexes gets no cell,
+    and two nodes that only probe a cell need not meet.
+    """
+    sketcher, t = Sketcher(settings), settings.threshold
+
+    def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+        return list(map(sketcher.shingles, texts.cast(pa.binary()).to_pylist()))
+
+    def prefix_end(least_share: float) -> Column:
+        """Shingles that a node shares with nobody are its rarest, and use up part of a prefix."""
+        return F.size("shared") - F.ceil(least_share * F.col("size") - 1e-6)
+
+    sets = map_texts(F.col("text").cast("string"), shingle_sets, "array<bigint>")
+    postings = store(bodies.select("node", sets.alias("set"))).select(
+        "node", F.size("set").alias("size"), F.explode("set").alias("shingle")
+    )
+    lengths = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    probes = store(
+        with_summary(postings, lengths, "shingle")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+        .withColumns({"probed": prefix_end(t), "indexed": prefix_end(2 * t / (1 + t))})
+        .select("node", "size", "probed", "indexed", F.posexplode("shared").alias("at", "shingle"))
+        .where(F.col("at") <= F.col("probed"))
+        .select("node", "size", "shingle", (F.col("at") <= F.col("indexed")).alias("is_indexed"))
+    )
+    # Negative numbers keep these cells apart from the first ones.
+    cells = probes.where("is_indexed").groupBy("shingle").agg((-1 - F.min("node")).alias("cell"))
+    prefix = F.sequence(F.lit(0), F.lit(settings.coordinates - settings.min_collisions))
+    return store(
+        with_summary(probes, cells, "shingle")
+        .groupBy("node", (F.col("size") + NODE_WEIGHT).alias("weight"), "cell")
+        .agg(prefix.alias("prefix"), F.max("is_indexed").alias("is_indexed"))
     )
 
 
@@ -242,21 +281,47 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_block_pairs(members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """A tile for each pair of blocks that can still hold a link between two components.
+def _link_across_blocks(
+    cut: DataFrame, roots: DataFrame, bodies: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """The ``roots`` once the links between the blocks of each cut cell are known too."""
+
+    def linked(known: DataFrame, tiles: DataFrame) -> DataFrame:
+        return connected_components(known.union(_link_tiles(tiles, bodies, settings)))
+
+    members, parts = _in_parts(with_root(cut, roots), settings)
+    crowded = parts.where((F.col("part") == _MIXED) & (F.col("blocks") > CROWDED_BLOCKS))
+    if not crowded.isEmpty():
+        crowd = salted_join(cut, crowded, ["cell"], "left_semi")
+        others = salted_join(cut, crowded, ["cell"], "left_anti")
+        texts = bodies.join(crowd, "node", "left_semi")
+        dealt = store(_cell_members(_rare_shingle_postings(texts, settings), settings))
+        roots = linked(roots, _anchored_blocks(dealt))
+        cut = others.unionByName(dealt.where(F.col("blocks") > 1))
+        members, parts = _in_parts(with_root(cut, roots), settings)
+    return linked(roots, store(_open_block_pairs(members, parts)))
 
-    A heavy component gets blocks of its own, which need not meet each other. Light ones are mixed.
+
+def _in_parts(members: DataFrame, settings: MinHashSettings) -> tuple[DataFrame, DataFrame]:
+    """The members of cells with their ``part``, and the number of ``blocks`` of each part.
+
+    A heavy component is a part of its own. Light ones are mixed, apart from nodes that only probe.
     """
-    members = store(members.select("cell", "node", "root", "weight", "prefix"))
+    members = store(members.select("cell", "node", "root", "weight", "prefix", "is_indexed"))
     components = members.groupBy("cell", "root").agg(F.sum("weight").alias("weight"))
-    is_heavy = 4 * F.col("weight") >= settings.block_weight
-    components = components.withColumn("part", F.when(is_heavy, F.col("root")).otherwise(_MIXED))
-    parts = store(components.groupBy("cell", "part").agg(_block_count(settings)))
+    heavy = components.where(4 * F.col("weight") >= settings.block_weight)
+    named = store(heavy.select("cell", "root", F.col("root").alias("part")))
+    part = F.coalesce("part", F.when(F.col("is_indexed"), _MIXED).otherwise(_PROBING))
+    members = store(salted_join(members, named, ["cell", "root"], "left").withColumn("part", part))
+    return members, store(members.groupBy("cell", "part").agg(_block_count(settings)))
 
-    heavy = parts.select("cell", F.col("part").alias("root"), "part")
-    placed = salted_join(members, heavy, ["cell", "root"], "left").fillna(_MIXED, ["part"])
-    placed = store(salted_join(placed, parts, ["cell", "part"]).withColumn("block", _own_block()))
 
+def _open_block_pairs(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """A tile for each pair of blocks that can still hold a link between two components.
+
+    Only the blocks of the mixed part have to meet each other.
+    """
+    placed = store(salted_join(members, parts, ["cell", "part"]).withColumn("block", _own_block()))
     one, other = F.struct("part", "block"), F.struct("other_part", "other_block")
     partners = (
         parts.join(parts.toDF("cell", "other_part", "other_blocks"), "cell")

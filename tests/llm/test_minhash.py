@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from patronkit.llm import graph, queries
+from patronkit.llm import graph, minhash, queries
 from patronkit.llm.minhash import (
     MinHashSettings,
     Sketcher,
@@ -72,6 +72,23 @@ def test_no_link_is_lost_however_crowded_groups_are_cut(spark, block_weight):
     assert_same_rows(found, all_pairs_result(texts, Fraction(4, 5)))
 
 
+def test_tiles_grow_only_in_step_with_the_texts_of_a_template(spark, monkeypatch):
+    def counted(tiles, bodies, settings):
+        tile_rows[-1] += tiles.count()
+        return link_tiles(tiles, bodies, settings)
+
+    link_tiles, tile_rows, template = minhash._link_tiles, [], prose(3, 150)
+    monkeypatch.setattr(minhash, "_link_tiles", counted)
+    for size in (200, 800):
+        tile_rows.append(0)
+        texts = [f"{template} {numbered(f'own{n}.', 0, 25)}" for n in range(size)]
+        texts += [f"{text} more" for text in texts[::10]]
+        settings = MinHashSettings(block_weight=40_000)
+        found = near_duplicate_groups(documents(spark, texts), settings).orderBy("doc_id")
+        assert [row.component_id for row in found.collect()] == [*range(size), *range(0, size, 10)]
+    assert tile_rows[1] <= 5 * tile_rows[0]
+
+
 def test_the_threshold_is_exact_on_whole_texts(spark):
     at_threshold = [numbered("a", 0, 104), numbered("a", 0, 89)]
     just_below = [numbered("b", 0, 1004), numbered("b", 0, 853)]
