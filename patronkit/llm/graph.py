@@ -1,4 +1,4 @@
-"""Connected components of a link table, and joins that bear large and skewed tables."""
+"""Naming connected components, and joins that bear large and skewed tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +28,6 @@ def with_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner
     return salted_join(rows, store(summary), [on], how)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node that can reach a smaller one; the root is the smallest.
-
-    ``links`` has two bigint columns. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until every component is a star. Both are aggregations and salted joins, so no task
-    holds a component or a node's neighbours.
-    """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = store(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _is_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
-    return edges
-
-
 def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """``nodes`` with the ``root`` of each ``node``, which is the node itself if none is listed."""
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -58,24 +43,3 @@ def least_in_component(nodes: DataFrame, roots: DataFrame, value: str) -> DataFr
     )
     joined = with_summary(rooted, least.drop("members"), "root", "left")
     return joined.withColumn(value, F.coalesce("least", value)).drop("least", "root")
-
-
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node points to one root at most, and no root points on."""
-    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (end, outgoing)")
-    degrees = ends.groupBy("end").agg(F.sum("outgoing").alias("outgoing"), F.count("*").alias("n"))
-    return degrees.where((F.col("outgoing") > 0) & (F.col("n") > 1)).count() == 0
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge on to the smallest neighbour of its smaller end."""
-    onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-    moved = with_summary(edges, onward, "root", "left")
-    return moved.select("node", F.coalesce("onward", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours to the smallest of them."""
-    least = store(edges.groupBy("node").agg(F.min("root").alias("least")))
-    moved = salted_join(edges, least, ["node"]).where(F.col("root") != F.col("least"))
-    return moved.select("root", "least").union(least).toDF("node", "root").distinct()

@@ -16,7 +16,6 @@ The search moves *sketches*, vectors rounded to one byte per coordinate. Roundin
 a bounded angle, so only pairs that close to the threshold are compared again as full vectors.
 """
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,19 +30,14 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from patronkit.functions.arrays import bind
-from patronkit.functions.randomness import DEFAULT_SEED, random_key, uniform
+from patronkit.functions.randomness import DEFAULT_SEED, random_below, random_key
 from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
-from patronkit.llm.graph import (
-    broadcast_if_small,
-    connected_components,
-    least_in_component,
-    with_root,
-    with_summary,
-)
+from patronkit.llm.graph import broadcast_if_small, least_in_component, with_root, with_summary
 from patronkit.operators.blocks import vector_mean
+from patronkit.operators.graphs import connected_components
 from patronkit.operators.joins import salted_join
-from patronkit.runtime import store
+from patronkit.runtime import Succession, store
 
 SIGN_BITS = 48
 SKETCH_PEAK = 127
@@ -57,14 +51,14 @@ _ROUNDING = 1e-9
 _ANGLE_ROUNDING = math.acos(1 - _ROUNDING)
 _POINT = ("node", "copies", "vector")
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class DescentSettings:
     """Vectors are linked from a cosine of ``threshold``.
 
     ``audit_size`` random nodes are compared with all others to measure the recall of links.
+    Where duplicates are rare, up to ``max_audits`` such samples are drawn, until ``audit_links`` of
+    their nodes have a link. A search that is short of ``recall`` after ``max_steps`` is an error.
     """
 
     threshold: float = 0.98
@@ -75,6 +69,8 @@ class DescentSettings:
     leaf_size: int = 512
     block_size: int = 1024
     audit_size: int = 1000
+    audit_links: int = 30
+    max_audits: int = 32
     recall: float = 0.995
     max_steps: int = 30
     seed: int = DEFAULT_SEED
@@ -95,7 +91,9 @@ def near_duplicate_vectors(
 
     Every row counts, so a repeated row is linked with its copy. A null id names a component only
     if it has no other. Ties in a neighbour list don't affect the links. Other columns are ignored,
-    and an empty table stays empty.
+    and an empty table stays empty. Wider vectors leave more pairs in doubt, and are as exact.
+
+    The recall is null, for unknown, if the audit met no link and did not cover all nodes.
     """
     values = F.col(vector)
     is_finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -115,17 +113,19 @@ def near_duplicate_vectors(
         .withColumns({"node": F.monotonically_increasing_id(), "sketch": _sketch(F.col("vector"))})
     )
 
-    audited = _audit(points, settings)
+    audited, covers_all = _audit(points, settings)
     graph, connections = _descend(points, {row.node: row.links for row in audited}, settings)
     found = store(_link_counts(points, graph, connected_components(connections), settings))
-    recall = _final_recall(found, {row.node: row.linked_rows for row in audited})
+    recall = None
+    if audited or covers_all:
+        recall = _final_recall(found, {row.node: row.linked_rows for row in audited})
     component_id = F.coalesce("component_id", "id")
     return salted_join(store(rows.select("id", "content")), found, ["content"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce(F.col("linked_rows") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.col("id").eqNullSafe(component_id).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -142,7 +142,7 @@ def _descend(
     points: DataFrame, true_links: dict[int, int], settings: DescentSettings
 ) -> tuple[DataFrame, DataFrame]:
     """The final neighbour lists, and pairs that span all links seen."""
-    steps, graph = [], None
+    steps, graph, stored_findings, stored_lists = [], None, Succession(), Succession()
     for step in range(settings.max_steps + 1):
         sketches = _with_bar(points.drop("id", "vector"), graph, settings)
         if graph is None:
@@ -150,17 +150,17 @@ def _descend(
         else:
             leaves = _search_leaves(sketches, step, settings.projections_per_step, settings)
             findings = _search_neighbourhoods(sketches, graph, step, settings).union(leaves)
-        steps.append(_without_doubts(store(findings), points, settings))
-        offered = _of_kind(steps[-1], _NEIGHBOUR).withColumn("step", F.lit(step))
+        findings = _without_doubts(stored_findings(findings), points, settings)
+        steps.append(store(_of_kind(findings, _CONNECTION).select("node", "other")))
+        offered = _of_kind(findings, _NEIGHBOUR).withColumn("step", F.lit(step))
         known = offered if graph is None else graph.select(*offered.columns).union(offered)
-        graph = _best_neighbours(known, settings)
+        graph = stored_lists(_best_neighbours(known, settings))
         recall, is_settled = _progress(graph, step, true_links, settings)
         if is_settled and recall >= settings.recall:
             break
-    else:
-        log.warning("NN-descent stopped after %d steps at recall %.3f", settings.max_steps, recall)
-    connections = _of_kind(reduce(DataFrame.union, steps), _CONNECTION)
-    return graph, connections.select("node", "other")
+    if recall < settings.recall:
+        raise RuntimeError(f"the recall is only {recall:.3f} after {settings.max_steps} steps")
+    return graph, reduce(DataFrame.union, steps)
 
 
 def _with_bar(nodes: DataFrame, graph: DataFrame | None, settings: DescentSettings) -> DataFrame:
@@ -338,7 +338,7 @@ def _best_neighbours(proposals: DataFrame, settings: DescentSettings) -> DataFra
         .where(F.col("rank") <= settings.max_neighbours)
         .withColumn("links", F.count_if(F.col("cosine") >= settings.threshold).over(by_node))
     )
-    return store(ranked.where(F.col("rank") <= _capacity(F.col("links"), settings)))
+    return ranked.where(F.col("rank") <= _capacity(F.col("links"), settings))
 
 
 def _capacity(links: Column, settings: DescentSettings) -> Column:
@@ -350,12 +350,19 @@ def _capacity(links: Column, settings: DescentSettings) -> Column:
     return capacity
 
 
-def _audit(points: DataFrame, settings: DescentSettings) -> list[Row]:
+def _audit(points: DataFrame, settings: DescentSettings) -> tuple[list[Row], bool]:
+    """The linked nodes of disjoint random samples, and whether these covered all nodes."""
+    samples, linked = math.ceil(points.count() / settings.audit_size), []
+    sample_no = random_below(max(samples, 1), settings.seed, "audit", "content")
+    for number in range(samples):
+        if len(linked) >= settings.audit_links or number == settings.max_audits:
+            return linked, False
+        linked += _true_links(points.where(sample_no == number), points, settings)
+    return linked, True
+
+
+def _true_links(drawn: DataFrame, points: DataFrame, settings: DescentSettings) -> list[Row]:
     """The true ``links`` to nodes and ``linked_rows``, if any, for a bounded sample of nodes."""
-    # Without the filter, every partition would send a whole sample to the task that picks one.
-    draw = uniform(settings.seed, "audit", "content")
-    shortlist = points.where(draw * points.count() < 2 * settings.audit_size)
-    drawn = shortlist.orderBy(draw).limit(settings.audit_size)
     sample = drawn.select("space", "node", "vector").toArrow().sort_by("space")
     probes = points.sparkSession.sparkContext.broadcast(
         {

@@ -10,6 +10,7 @@ from patronkit.functions.arrays import constant
 from patronkit.llm import bpe, packing, pii, quality_rules
 from patronkit.llm.additive import score_texts
 from patronkit.llm.centroids import cluster_vectors
+from patronkit.llm.conversations import conversation_examples
 from patronkit.llm.html_text import extract_main_text
 from patronkit.llm.language import fit_language_model
 from patronkit.llm.line_quality import fit_line_model
@@ -26,6 +27,7 @@ from patronkit.sources.tables import table_path
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHORTEST_FILLER = 8
+CONVERSATION_LIMITS = packing.Limits(tokens=4096, segments=8, loss_tokens=3072)
 WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD_QUALITY_FROM = 0.7
 
@@ -55,6 +57,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir)).drop("token_ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every conversation lies in sequences of 4,096 tokens; only answers bear loss."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    examples = conversation_examples(turns, read_tokenizer(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    pieces = packing.pack(examples, CONVERSATION_LIMITS, id_column="example")
+    checksums = {"ids_crc32": F.crc32("token_ids"), "mask_crc32": F.crc32("loss_mask")}
+    listed = pieces.select("example.*", "*").withColumns(checksums)
+    return listed.drop("example", "token_ids", "loss_mask")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a model that never saw the held-out quarter."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -128,9 +140,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding's links and group within its label, at a cosine of 0.98."""
-    groups = near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
-    return groups.drop("audited_recall")
+    """Every embedding's links and group within its label, at a cosine of 0.98, with the recall."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ links AS MATERIALIZED (
     WHERE a.id <> b.id AND list_cosine_similarity(a.vector, b.vector) >= 0.98
 ),
 {_COMPONENTS}
-SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept
+SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept,
+    1::DOUBLE AS audited_recall
 FROM components LEFT JOIN links USING (id)
 GROUP BY id, component_id
 """

@@ -79,14 +79,30 @@ def test_neighbours_of_neighbours_mend_a_poor_start_and_the_audit_tells(spark):
     true_links = np.array([links for _, links, *_ in all_pairs_result(matrix, labels)])
     poor_start = DescentSettings(first_projections=3, projections_per_step=0, leaf_size=3)
 
-    def recall(max_steps):
-        settings = replace(poor_start, max_steps=max_steps)
+    def recall(**changes):
+        settings = replace(poor_start, **changes)
         found = by_id(near_duplicate_vectors(frame(spark, matrix, labels), settings), "vec_id")
         shares = [found[n].n_links / true_links[n] for n in np.flatnonzero(true_links)]
         assert max(shares) <= 1 and found[0].audited_recall == pytest.approx(np.mean(shares))
         return np.mean(shares)
 
-    assert recall(max_steps=0) < 0.5 and recall(max_steps=4) > 0.95
+    assert recall(max_steps=0, recall=0) < 0.5 and recall(max_steps=4, recall=0.95) > 0.95
+    with pytest.raises(RuntimeError, match="recall is only"):
+        recall(max_steps=0)
+
+
+def test_the_audit_grows_until_it_meets_a_rare_link_or_reports_nothing(spark):
+    matrix = np.random.default_rng(4).normal(size=(600, 512))
+    matrix[1] = matrix[0] + 0.2 * matrix[1]
+    labels, settings = np.zeros(600, int), DescentSettings(audit_size=200)
+    found = near_duplicate_vectors(frame(spark, matrix, labels), settings)
+    assert_same_rows(found, [(*row, 1.0) for row in all_pairs_result(matrix, labels)])
+
+    blind = replace(settings, leaf_size=1, max_steps=0, threshold=0.97)
+    with pytest.raises(RuntimeError, match="recall is only 0.000"):
+        near_duplicate_vectors(frame(spark, matrix, labels), blind)
+    unlinked = frame(spark, matrix[1:], labels)
+    assert near_duplicate_vectors(unlinked, replace(blind, max_audits=1)).first()[-1] is None
 
 
 def test_unusable_vectors_null_ids_and_repeats(spark):

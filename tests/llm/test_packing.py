@@ -1,11 +1,13 @@
 import zlib
 from collections import defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from patronkit.llm import packing, queries
+from patronkit.llm.conversations import conversation_examples
 from patronkit.llm.packing import Limits
 from patronkit.llm.vocabulary import packed, read_tokenizer
 from patronkit.runtime import small_frame
@@ -108,3 +110,76 @@ def test_an_empty_table_has_no_pieces(spark):
 def test_limits_must_leave_room():
     with pytest.raises(ValueError, match="at least 1"):
         Limits(loss_tokens=0)
+
+
+def test_placement_equals_that_of_a_plain_dot_product_packer(spark):
+    draws, limits = np.random.default_rng(5), Limits(tokens=1009, segments=5, loss_tokens=499)
+    lengths = draws.choice(np.arange(1, 499), 60, replace=False)
+    demands = np.column_stack([lengths, np.ones(60, int), draws.integers(0, lengths + 1)])
+    capacity, waiting, expected = np.array(astuple(limits)), list(range(60)), []
+    while waiting:
+        room, weights = capacity.copy(), (demands[waiting] / capacity).sum(axis=0)
+        expected.append([])
+        while fitting := [n for n in waiting if (demands[n] <= room).all()]:
+            best = max(fitting, key=lambda n: (weights * demands[n] * room / capacity**2).sum())
+            expected[-1].append(best)
+            waiting.remove(best)
+            room -= demands[best]
+
+    rows = [
+        (n, packed([7] * size), (b"\1" * loss).ljust(size, b"\0"))
+        for n, (size, _, loss) in enumerate(demands.tolist())
+    ]
+    pieces = packing.pack(small_frame(spark, rows, EXAMPLES).coalesce(1), limits).collect()
+    sequences = sorted(grouped(pieces, "sequence_id", "offset").items())
+    assert [[piece.doc_id for piece in sequence] for _, sequence in sequences] == expected
+
+    twins = small_frame(spark, [(n, packed([7] * 400), None) for n in (2, 1)], EXAMPLES)
+    assert packing.pack(twins.coalesce(1), limits).first().doc_id == 2
+
+
+def plain_conversations(rows, ids_of):
+    """Each conversation's ids and loss mask."""
+    found = defaultdict(lambda: ([], bytearray()))
+    for conv_id, _, role, text in sorted(rows, key=lambda row: [(x is not None, x) for x in row]):
+        heading, body = ids_of(f"{role or ''}\n"), [*ids_of(text), 0]
+        found[conv_id][0].extend(heading + body)
+        found[conv_id][1].extend([0] * len(heading) + [role == "assistant"] * len(body))
+    return found
+
+
+def test_the_sample_conversations_are_packed_whole_and_every_limit_binds(spark, large_dir, ids_of):
+    rows = [tuple(row.values()) for row in sample_rows(large_dir, "conversations")]
+    pieces = queries.packed_conversations(spark, large_dir).collect()
+    of_conversations = grouped(pieces, "conv_id", "start")
+    for conv_id, (ids, mask) in plain_conversations(rows, ids_of).items():
+        assert sum(piece.length for piece in of_conversations[conv_id]) == len(ids)
+        for piece in of_conversations[conv_id]:
+            own = slice(piece.start, piece.start + piece.length)
+            assert piece[-2:] == (zlib.crc32(packed(ids[own])), zlib.crc32(mask[own]))
+            assert piece.loss_tokens == sum(mask[own])
+
+    # A limit binds where it alone keeps a piece of a later sequence out of an earlier one.
+    sequence_ids = np.array([piece.sequence_id for piece in pieces])
+    demands, binds = np.array([(p.length, 1, p.loss_tokens) for p in pieces]), np.zeros(3, bool)
+    for own in set(sequence_ids):
+        room = astuple(queries.CONVERSATION_LIMITS) - demands[sequence_ids == own].sum(axis=0)
+        exceeds = demands[sequence_ids > own] > room
+        binds |= exceeds[exceeds.sum(axis=1) == 1].any(axis=0)
+        assert (room >= 0).all()
+    assert binds.all()
+
+
+def test_odd_and_endless_conversations_lose_no_turn(spark, spec, ids_of):
+    # The turns are made up for the test.
+    rows = [(1, n // 2, ("user", "assistant")[n % 2], prose(n, 5)) for n in range(7)]
+    rows += [(2, 0, "assistant", None), (2, 0, "assistant", None), (2, None, None, prose(9, 9000))]
+    rows += [(None, 1, "user", ""), (None, 0, "system", "Be brief.")]
+    turns = small_frame(spark, rows, "conv_id bigint, turn int, role string, text string")
+    examples = conversation_examples(with_clashing(turns, "place key"), spec, 0, 3).sort("example")
+    found = examples.select("example.*", "token_ids", "loss_mask").collect()
+    assert [row[:2] for row in found] == [(None, 0), (1, 0), (1, 1), (1, 2), (2, 0)]
+    for conv_id, (ids, mask) in plain_conversations(rows, ids_of).items():
+        parts = [row[2:] for row in found if row.conv_id == conv_id]
+        assert list(map(b"".join, zip(*parts))) == [packed(ids), mask]
+    assert conversation_examples(turns.limit(0), spec, 0).collect() == []
