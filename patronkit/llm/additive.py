@@ -5,7 +5,7 @@ A text's log probability is a sum over the keys that occur in it. The most frequ
 a text's other keys are shuffled, to be joined with the rest of the table, the *tail*.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Protocol
@@ -16,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.llm.batches import bounded_slices, map_texts, whole_text
+from patronkit.llm.batches import OUTPUT_ROWS, bounded_slices, map_texts, whole_text
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
 
-HEAD_BYTES = 32 << 20
 BANDS_PER_DOUBLING = 8
+# A task merges its tallies when they take so many bytes, and hands them on if half of that stays.
+TALLY_BYTES = 32 << 20
 
 # Weights are multiples of this, so a text's sum is the same in whatever order it is added up.
 _WEIGHT_STEP = 2.0**-32
@@ -56,16 +57,20 @@ class Weights:
 
 @dataclass(frozen=True)
 class Lookups:
-    """What the head says about some units of a slice of texts, such as their words.
+    """What the head says about consecutive units of a slice of texts, such as their words.
 
-    Each unit has the number of its text, its weight and its number of hits. ``missed`` is the
-    unit's key where the tail may add to that, and null elsewhere.
+    Each unit has the number of its text, its weight and its number of hits. ``missed`` lists the
+    units to which the tail may add, and ``missed_keys`` has their keys.
     """
 
     rows: np.ndarray
     weights: np.ndarray
     hits: np.ndarray
-    missed: pa.Array
+    missed: np.ndarray
+    missed_keys: pa.Array | np.ndarray
+
+
+HeadLookup = Callable[[pa.Array], Iterable[Lookups]]
 
 
 class AdditiveModel(Protocol):
@@ -73,8 +78,8 @@ class AdditiveModel(Protocol):
 
     weights: Weights
 
-    def head_score(self, text: str) -> Column:
-        """The text's sums as far as the head knows them, as ``sum_lookups`` gives them."""
+    def head_lookup(self) -> HeadLookup:
+        """Broadcast the head. Tasks call the result on each slice of texts."""
 
     def tail_keys(self, missed: Column) -> Column:
         """An array of the keys to look for in the tail, for one missed key."""
@@ -84,46 +89,74 @@ class AdditiveModel(Protocol):
 
 
 def count_keys(
-    docs: DataFrame, text: str, keys_of: Callable[[pa.Array], Iterable[pa.Array]], key_type: str
+    docs: DataFrame,
+    text: str,
+    tally: Callable[[Iterator[pa.Array]], Iterable[Sequence]],
+    key_type: str,
 ) -> DataFrame:
-    """The ``occurrences`` of every ``key`` in all texts, summed in the tasks before the shuffle."""
+    """The ``occurrences`` of every ``key`` in all texts.
+
+    ``tally`` turns a task's slices of texts into pairs of columns, the keys and their counts. The
+    task merges these itself, so the shuffle needs no aggregation before it.
+    """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in bounded_slices(batch[0], pc.binary_length(batch[0])):
-                for keys in keys_of(texts):
-                    yield pa.record_batch(pc.value_counts(keys).flatten(), ["key", "times"])
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        alike = pa.concat_tables(tables).group_by("key", use_threads=False)
+        return alike.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
 
-    tallies = docs.select(whole_text(text)).mapInArrow(tally, f"key {key_type}, times bigint")
-    return tallies.groupBy("key").agg(F.sum("times").alias("occurrences"))
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (batch[0] for batch in batches)
+        slices = (some for each in texts for some in bounded_slices(each, pc.binary_length(each)))
+        held: list[pa.Table] = []
+        for columns in tally(slices):
+            held.append(pa.table(list(columns), ["key", "times"]))
+            if sum(table.nbytes for table in held) > TALLY_BYTES:
+                held = [merged(held)]
+                if 2 * held[0].nbytes > TALLY_BYTES:
+                    yield from held.pop().to_batches(OUTPUT_ROWS)
+        if held:
+            yield from merged(held).to_batches(OUTPUT_ROWS)
 
+    tallies = docs.select(whole_text(text)).mapInArrow(of_task, f"key {key_type}, times bigint")
+    return tallies.repartition("key").groupBy("key").agg(F.sum("times").alias("occurrences"))
 
-def sum_lookups(
-    text: str, look_up: Callable[[pa.Array], Iterable[Lookups]], key_type: str
-) -> Column:
-    """A text's ``units``, ``hits`` and ``weight``, and the ``times`` of each ``missed`` key."""
+
+def _head_sums(text: str, models: Mapping[str, AdditiveModel]) -> Column:
+    """For each model: a text's ``units``, ``hits`` and ``weight``, and its ``missed`` keys.
+
+    One call serves all models, so a text goes to Python once, and workers keep all heads.
+    """
+    lookups = {name: model.head_lookup() for name, model in models.items()}
 
     def of_slice(texts: pa.Array) -> pa.Array:
-        sums, misses = np.zeros((3, len(texts))), []
-        for found in look_up(texts):
-            amounts = None, found.hits, found.weights
-            sums += [np.bincount(found.rows, amount, len(texts)) for amount in amounts]
-            units = pa.table({"row": found.rows, "key": found.missed}).drop_null()
-            alike = units.group_by(["row", "key"], use_threads=False)
-            misses.append(alike.aggregate([([], "count_all")]))
-
-        missed = pa.concat_tables(misses).sort_by("row")
-        keys, times = (missed[name].combine_chunks() for name in ("key", "count_all"))
-        starts = np.searchsorted(missed["row"].to_numpy(), np.arange(len(texts) + 1))
-        entries = pa.StructArray.from_arrays([keys, times], ["key", "times"])
-        return pa.StructArray.from_arrays(
-            [*sums[:2].astype(np.int64), sums[2], pa.ListArray.from_arrays(starts, entries)],
-            ["units", "hits", "weight", "missed"],
-        )
-
-    missed_type = f"array<struct<key: {key_type}, times: bigint>>"
-    sums_type = f"struct<units: bigint, hits: bigint, weight: double, missed: {missed_type}>"
-    return map_texts(text, of_slice, sums_type)
+        sums = [_sum_lookups(look_up(texts), len(texts)) for look_up in lookups.values()]
+        return pa.StructArray.from_arrays(sums, list(lookups))
+
+    def field(name: str) -> str:
+        key_type = dict(models[name].weights.table.dtypes)["key"]
+        missed = f"array<struct<key: {key_type}, times: bigint>>"
+        return f"`{name}`: struct<units: bigint, hits: bigint, weight: double, missed: {missed}>"
+
+    return map_texts(text, of_slice, f"struct<{', '.join(map(field, models))}>")
+
+
+def _sum_lookups(lookups: Iterable[Lookups], texts: int) -> pa.Array:
+    sums, misses = np.zeros((3, texts)), []
+    for found in filter(lambda some: len(some.rows), lookups):
+        bounds = np.searchsorted(found.rows, np.arange(found.rows[0], found.rows[-1] + 2))
+        totals = [np.add.reduceat(amount, bounds[:-1]) for amount in (found.hits, found.weights)]
+        sums[:, found.rows[0] : found.rows[-1] + 1] += [np.diff(bounds), *totals]
+        misses.append(pa.table({"row": found.rows[found.missed], "key": found.missed_keys}))
+
+    alike = pa.concat_tables(misses).group_by(["row", "key"], use_threads=False)
+    missed = alike.aggregate([([], "count_all")]).sort_by("row")
+    keys, times = (missed[name].combine_chunks() for name in ("key", "count_all"))
+    starts = np.searchsorted(missed["row"].to_numpy(), np.arange(texts + 1))
+    entries = pa.StructArray.from_arrays([keys, times], ["key", "times"])
+    return pa.StructArray.from_arrays(
+        [*sums[:2].astype(np.int64), sums[2], pa.ListArray.from_arrays(starts, entries)],
+        ["units", "hits", "weight", "missed"],
+    )
 
 
 def score_texts(
@@ -140,14 +173,14 @@ def score_texts(
     rows = docs.drop(*models).select(
         F.struct("*").withField(text, F.lit("")).alias("row"),
         F.monotonically_increasing_id().alias("row_no"),
-        *(model.head_score(text).alias(f"head_{name}") for name, model in models.items()),
+        _head_sums(text, models).alias("heads"),
     )
     if any(model.weights.tail is not None for model in models.values()):
         rows = store(rows)
 
     joined, scores = rows, []
     for name, model in models.items():
-        head = F.col(f"head_{name}")
+        head = F.col("heads")[name]
         hits, weight = head.hits, head.weight
         if model.weights.tail is not None:
             rest = _tail_sums(rows, head.missed, model).toDF("row_no", f"tail_{name}")

@@ -14,30 +14,34 @@ length is therefore a sum of weights over the nodes that occur in it.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronkit.llm.additive import HEAD_BYTES, Lookups, Weights, count_keys, sum_lookups
-from patronkit.llm.batches import SLICE_SIZE, once_per_worker
+from patronkit.llm.additive import HeadLookup, Lookups, Weights, count_keys
+from patronkit.llm.batches import once_per_worker
 from patronkit.llm.unigram import plain_words
 from patronkit.runtime import store
 
 # All bytes, and the end of a text.
 ALPHABET = 257
 HIGHEST_ORDER = 6
+# Symbols are looked up in stretches that stay in the processor's cache, and counted in longer ones.
+STRETCH_SYMBOLS = 1 << 15
+SORTED_SYMBOLS = 1 << 21
 
 # Two bytes that UTF-8 never uses frame a text. A symbol is its byte plus 1, so none is zero.
 _START, _END = b"\xfd", b"\xfe"
 _MASKS = [(1 << 8 * symbols) - 1 for symbols in range(HIGHEST_ORDER + 2)]
 _PATH_BITS = _MASKS[-1].bit_length()
-# What a Python worker spends on a node: its key, its sums and their place in a hash table.
-_NODE_BYTES = 48
+# What a Python worker spends on a node: its key and weight, its sum and its slots in a hash table.
+_NODE_BYTES = 40
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Escape(NamedTuple):
@@ -67,7 +71,7 @@ class PpmSettings:
     order: int = 5
     escape: Escape = ESCAPE_METHODS["D"]
     as_words: bool = False
-    head_bytes: int = HEAD_BYTES
+    head_bytes: int = 40 << 20
 
     def __post_init__(self) -> None:
         if not 0 <= self.order <= HIGHEST_ORDER:
@@ -87,7 +91,7 @@ class PpmModel:
     per_symbol: float
     settings: PpmSettings
 
-    def head_score(self, text: str) -> Column:
+    def head_lookup(self) -> HeadLookup:
         """Finds each symbol's longest path in the head, which is mostly the first one tried."""
         spark, has_tail = self.weights.table.sparkSession, self.weights.tail is not None
         head, settings = once_per_worker(spark, self.weights.head, _TrieHead), self.settings
@@ -95,11 +99,11 @@ class PpmModel:
         def look_up(texts: pa.Array) -> Iterator[Lookups]:
             for rows, paths in _paths(texts, settings):
                 weights, matched = head().longest_matches(paths, settings.order + 1)
-                is_settled = (matched > settings.order) | (not has_tail)
-                missed = pa.array(paths | matched << _PATH_BITS, mask=is_settled)
-                yield Lookups(rows, weights, matched, missed)
+                missed = np.flatnonzero((matched <= settings.order) & has_tail)
+                keys = paths[missed] | matched[missed] << _PATH_BITS
+                yield Lookups(rows, weights, matched, missed, keys)
 
-        return sum_lookups(text, look_up, "bigint")
+        return look_up
 
     def tail_keys(self, missed: Column) -> Column:
         """The suffixes of a path that are longer than its match in the head."""
@@ -121,11 +125,8 @@ def fit_ppm_model(
     and neither the order of rows nor ties among counts matter. An empty table gives the model that
     finds all symbols equally likely.
     """
-
-    def paths_of(texts: pa.Array) -> Iterator[pa.Array]:
-        return (pa.array(paths) for _, paths in _paths(texts, settings))
-
-    nodes = _trie(count_keys(docs, text, paths_of, "bigint"), settings.order)
+    leaves = count_keys(docs, text, partial(_tally_paths, settings=settings), "bigint")
+    nodes = _trie(leaves, settings.order)
     entries = _node_weights(nodes, settings.escape)
     weights = Weights.split(entries, F.lit(_NODE_BYTES), settings.head_bytes)
 
@@ -149,10 +150,34 @@ def _paths(texts: pa.Array, settings: PpmSettings) -> Iterator[tuple[np.ndarray,
     ends = np.cumsum(pc.binary_length(framed).to_numpy())
     stream = np.frombuffer(framed.buffers()[2], np.uint8, ends[-1])
     last_eight = np.ndarray(len(stream), ">i8", np.pad(stream + 1, (7, 0)), strides=(1,))
-    for start in range(0, len(stream), SLICE_SIZE):
-        places = start + np.flatnonzero(stream[start : start + SLICE_SIZE] != ord(_START))
-        rows = np.searchsorted(ends, places, side="right")
-        yield rows, last_eight[places].astype(np.int64) & _MASKS[settings.order + 1]
+    for start in range(0, len(stream), STRETCH_SYMBOLS):
+        stop = start + STRETCH_SYMBOLS
+        rows = np.repeat(np.arange(len(ends)), np.diff(ends.clip(start, stop), prepend=start))
+        paths = last_eight[start:stop].astype(np.int64) & _MASKS[settings.order + 1]
+        is_coded = stream[start:stop] != ord(_START)
+        yield rows[is_coded], paths[is_coded]
+
+
+def _tally_paths(
+    slices: Iterator[pa.Array], settings: PpmSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct paths with their counts, from sorting one buffer whenever it is full."""
+
+    def counted(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        paths.sort()
+        firsts = np.flatnonzero(np.append(True, paths[1:] != paths[:-1]))
+        return paths[firsts], np.diff(firsts, append=len(paths))
+
+    buffer, filled = np.empty(SORTED_SYMBOLS, np.int64), 0
+    for texts in slices:
+        for _, paths in _paths(texts, settings):
+            if filled + len(paths) > len(buffer):
+                yield counted(buffer[:filled])
+                filled = 0
+            buffer[filled : filled + len(paths)] = paths
+            filled += len(paths)
+    if filled:
+        yield counted(buffer[:filled])
 
 
 def _mask_array() -> Column:
@@ -229,20 +254,47 @@ class _TrieHead:
 
     def __init__(self, nodes: pa.Table) -> None:
         keys, weights = nodes["key"].to_numpy(), nodes["weight"].to_numpy()
-        self._places = pd.Index(keys)
-        self._totals = weights.copy()
+        self._index = _KeyIndex(keys)
+        self._totals = np.append(weights, 0.0)
         for mask in _MASKS[1:]:
-            is_longer = keys > mask
-            self._totals[is_longer] += weights[self._places.get_indexer(keys[is_longer] & mask)]
+            longer = np.flatnonzero(keys > mask)
+            self._totals[longer] += weights[self._index.places(keys[longer] & mask)]
 
     def longest_matches(self, paths: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
         """The summed weights and the length of each path's longest suffix in the head."""
-        totals, lengths = np.zeros(len(paths)), np.zeros(len(paths), np.int64)
-        unmatched = np.arange(len(paths))
-        for length in range(symbols, 0, -1):
-            places = self._places.get_indexer(paths[unmatched] & _MASKS[length])
-            is_found = places >= 0
-            totals[unmatched[is_found]] = self._totals[places[is_found]]
-            lengths[unmatched[is_found]] = length
-            unmatched = unmatched[~is_found]
-        return totals, lengths
+        places, lengths = self._index.places(paths), np.full(len(paths), symbols)
+        unmatched = np.flatnonzero(places < 0)
+        for length in range(symbols - 1, 0, -1):
+            places[unmatched] = found = self._index.places(paths[unmatched] & _MASKS[length])
+            lengths[unmatched] = length
+            unmatched = unmatched[found < 0]
+        lengths[unmatched] = 0
+        return self._totals.take(places), lengths
+
+
+class _KeyIndex:
+    """A hash table of distinct, non-negative keys that is probed for a whole array at a time."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._bits = (3 * len(keys) + 1).bit_length()
+        self._keys, self._slots = np.append(keys, -1), np.full(1 << self._bits, -1, np.int32)
+        waiting, slots = np.arange(len(keys)), self._first_slots(keys)
+        while len(waiting):
+            is_free = self._slots[slots] < 0
+            self._slots[slots[is_free]] = waiting[is_free]
+            is_left = self._slots[slots] != waiting
+            waiting, slots = waiting[is_left], (slots[is_left] + 1) % len(self._slots)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stood among those given at first, or -1."""
+        slots = self._first_slots(keys)
+        places = self._slots.take(slots)
+        probing = np.flatnonzero((self._keys.take(places) != keys) & (places >= 0))
+        while len(probing):
+            slots[probing] += 1
+            places[probing] = found = self._slots.take(slots[probing], mode="wrap")
+            probing = probing[(self._keys.take(found) != keys[probing]) & (found >= 0)]
+        return places
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _GOLDEN_RATIO >> 64 - self._bits).view(np.int64)

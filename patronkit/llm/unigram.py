@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.llm.additive import HEAD_BYTES, Lookups, Weights, count_keys, sum_lookups
-from patronkit.llm.batches import once_per_worker
+from patronkit.llm.additive import HeadLookup, Lookups, Weights, count_keys
 
-# What a dictionary in a Python worker spends on a word beside its letters.
-_ENTRY_BYTES = 100
+HEAD_BYTES = 16 << 20
+
+# What a word of the head takes beside its letters: its offset and its weight.
+_ENTRY_BYTES = 12
 
 
 def plain_words(texts: pa.Array) -> pa.Array:
@@ -43,24 +44,27 @@ class UnigramModel:
     distinct: int
     smoothing: float
 
-    def head_score(self, text: str) -> Column:
-        """Looks up each distinct word of a slice of texts once."""
-        spark, has_tail = self.weights.table.sparkSession, self.weights.tail is not None
-        head = once_per_worker(
-            spark, self.weights.head, lambda table: dict(zip(*table.to_pydict().values()))
-        )
+    def head_lookup(self) -> HeadLookup:
+        """The head's words are sought among a slice's few, so that no large table is built."""
+        head = self.weights.table.sparkSession.sparkContext.broadcast(self.weights.head)
+        has_tail = self.weights.tail is not None
 
         def look_up(texts: pa.Array) -> Iterator[Lookups]:
             lists = _tokens(texts)
             coded = lists.flatten().dictionary_encode()
             codes = coded.indices.to_numpy()
-            weights = np.array(list(map(head().get, coded.dictionary.to_pylist())), float)[codes]
+            places = pc.index_in(head.value["key"].cast(pa.string()), coded.dictionary)
+            found = pa.table({"code": places, "weight": head.value["weight"]}).drop_null()
+            by_code = np.full(len(coded.dictionary), np.nan)
+            by_code[found["code"].to_numpy()] = found["weight"].to_numpy()
+            weights = by_code[codes]
             is_known = ~np.isnan(weights)
-            missed = coded.dictionary.take(pa.array(codes, mask=is_known | (not has_tail)))
+            missed = np.flatnonzero(~is_known & has_tail)
+            words = coded.dictionary.take(codes[missed])
             rows = pc.list_parent_indices(lists).to_numpy()
-            yield Lookups(rows, np.nan_to_num(weights), is_known, missed)
+            yield Lookups(rows, np.nan_to_num(weights), is_known, missed, words)
 
-        return sum_lookups(text, look_up, "string")
+        return look_up
 
     def tail_keys(self, missed: Column) -> Column:
         """Just the word."""
@@ -79,7 +83,11 @@ def fit_unigram_model(
 
     A null or empty text is just an end, and repeated rows count again. No other column is read.
     """
-    counts = count_keys(docs, text, lambda texts: [_tokens(texts).flatten()], "string")
+
+    def tally(slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        return (pc.value_counts(_tokens(texts).flatten()).flatten() for texts in slices)
+
+    counts = count_keys(docs, text, tally, "string")
     entries = counts.withColumn("weight", F.log10(F.col("occurrences") / smoothing + 1))
     weights = Weights.split(entries, F.octet_length("key") + _ENTRY_BYTES, head_bytes)
     tokens, distinct = weights.table.agg(F.zeroifnull(F.sum("occurrences")), F.count("*")).first()
