@@ -22,7 +22,7 @@ from patronkit.runtime import store
 
 BANDS_PER_DOUBLING = 8
 # A task merges its tallies when they take so many bytes, and hands them on if half of that stays.
-TALLY_BYTES = 32 << 20
+TALLY_BYTES = 24 << 20
 
 # Weights are multiples of this, so a text's sum is the same in whatever order it is added up.
 _WEIGHT_STEP = 2.0**-32
@@ -102,7 +102,10 @@ def count_keys(
 
     def merged(tables: list[pa.Table]) -> pa.Table:
         alike = pa.concat_tables(tables).group_by("key", use_threads=False)
-        return alike.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
+        sums = alike.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
+        # Arrow would keep the hash table's memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return sums
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (batch[0] for batch in batches)
@@ -115,7 +118,9 @@ def count_keys(
                 if 2 * held[0].nbytes > TALLY_BYTES:
                     yield from held.pop().to_batches(OUTPUT_ROWS)
         if held:
-            yield from merged(held).to_batches(OUTPUT_ROWS)
+            held = [merged(held)]
+            yield from held.pop().to_batches(OUTPUT_ROWS)
+        pa.default_memory_pool().release_unused()
 
     tallies = docs.select(whole_text(text)).mapInArrow(of_task, f"key {key_type}, times bigint")
     return tallies.repartition("key").groupBy("key").agg(F.sum("times").alias("occurrences"))

@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -256,8 +257,8 @@ class _TrieHead:
         keys, weights = nodes["key"].to_numpy(), nodes["weight"].to_numpy()
         self._index = _KeyIndex(keys)
         self._totals = np.append(weights, 0.0)
-        for mask in _MASKS[1:]:
-            longer = np.flatnonzero(keys > mask)
+        for start, mask in product(range(0, len(keys), STRETCH_SYMBOLS), _MASKS[1:]):
+            longer = start + np.flatnonzero(keys[start : start + STRETCH_SYMBOLS] > mask)
             self._totals[longer] += weights[self._index.places(keys[longer] & mask)]
 
     def longest_matches(self, paths: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
@@ -278,7 +279,11 @@ class _KeyIndex:
     def __init__(self, keys: np.ndarray) -> None:
         self._bits = (3 * len(keys) + 1).bit_length()
         self._keys, self._slots = np.append(keys, -1), np.full(1 << self._bits, -1, np.int32)
-        waiting, slots = np.arange(len(keys)), self._first_slots(keys)
+        for start in range(0, len(keys), STRETCH_SYMBOLS):
+            self._insert(np.arange(start, min(start + STRETCH_SYMBOLS, len(keys))))
+
+    def _insert(self, waiting: np.ndarray) -> None:
+        slots = self._first_slots(self._keys[waiting])
         while len(waiting):
             is_free = self._slots[slots] < 0
             self._slots[slots[is_free]] = waiting[is_free]

@@ -54,9 +54,8 @@ class UnigramModel:
             coded = lists.flatten().dictionary_encode()
             codes = coded.indices.to_numpy()
             places = pc.index_in(head.value["key"].cast(pa.string()), coded.dictionary)
-            found = pa.table({"code": places, "weight": head.value["weight"]}).drop_null()
             by_code = np.full(len(coded.dictionary), np.nan)
-            by_code[found["code"].to_numpy()] = found["weight"].to_numpy()
+            by_code[places.drop_null().to_numpy()] = head.value["weight"].filter(places.is_valid())
             weights = by_code[codes]
             is_known = ~np.isnan(weights)
             missed = np.flatnonzero(~is_known & has_tail)
