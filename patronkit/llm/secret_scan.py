@@ -96,7 +96,8 @@ class BlobLedger:
         Findings are in order of position, and only those of ``rules`` are returned. A null text is
         the empty blob. Other columns, such as path and revision, pass through whatever they hold,
         repeated rows repeat, and columns with the two result names are replaced. Texts of any
-        length are scanned whole, and an empty table stays empty.
+        length are scanned whole, findings of several rules at one place all stay, and an empty
+        table stays empty.
         """
         blob_id = F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
         paths = store(versions.withColumn("blob_id", blob_id).drop(text, "findings"))
