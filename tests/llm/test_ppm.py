@@ -128,7 +128,8 @@ def test_null_ids_repeats_clashing_columns_and_empty_tables(spark):
     docs = documents(spark, ["a b", "b c", None]).selectExpr("nullif(doc_id, 1) AS doc_id", "text")
     docs = with_clashing(docs.union(docs), "key row row_no weight head_lm lm")
     model = fit_unigram_model(docs, head_bytes=0)
-    rows = Counter((r.doc_id, r.row_no, *r.lm[1:]) for r in score_texts(docs, {"lm": model}).collect())
+    scored = score_texts(docs, {"lm": model}).collect()
+    rows = Counter((row.doc_id, row.row_no, *row.lm[1:]) for row in scored)
     assert rows == {(0, "extra", 3, 3): 2, (None, "extra", 3, 3): 2, (2, "extra", 1, 1): 2}
     assert (model.tokens, model.distinct) == (14, 4)
     assert score_texts(docs.limit(0), {"lm": model}).collect() == []
