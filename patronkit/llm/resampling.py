@@ -11,22 +11,26 @@ Logarithms are kept as whole thousandths, so that sums and ties are exact.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from string import ascii_lowercase, ascii_uppercase
+from itertools import chain
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.functions.arrays import constant
-from patronkit.llm.batches import whole_text
+from patronkit.functions.arrays import bind, constant
+from patronkit.llm.batches import map_texts
 from patronkit.llm.quickselect import kth_key
 from patronkit.operators.ordering import with_position
 from patronkit.runtime import store
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UNITS_PER_NAT = 1000
 
 _DRAW_DIGITS = 8
+# Words are made of letters, digits and everything beyond ASCII.
+_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,8 @@ def resample(
     empty, and an empty target makes all buckets equally wanted.
     """
     corpus = store(_featured(docs, text, settings, F.col(id_column).alias("id")))
-    gains = constant(bucket_gains(corpus, _featured(target, text, settings), settings), "array<int>")
+    wanted = _featured(target, text, settings)
+    gains = constant(bucket_gains(corpus, wanted, settings), "array<int>")
 
     features = F.size("buckets").cast("bigint")
     total = F.aggregate("buckets", F.lit(0).cast("bigint"), lambda so_far, at: so_far + gains[at])
@@ -94,20 +99,26 @@ def bucket_gains(corpus: DataFrame, target: DataFrame, settings: ResamplingSetti
 
 def _featured(docs: DataFrame, text: str, settings: ResamplingSettings, *kept: Column) -> DataFrame:
     """Each text's ``n_words`` and the ``buckets`` of all its features."""
-    lower_case = F.translate(whole_text(text), ascii_uppercase, ascii_lowercase)
-    worded = docs.select(*kept, F.regexp_extract_all(lower_case, F.lit(WORD), 0).alias("words"))
 
-    def runs(length: int) -> Column:
-        firsts = F.slice("words", 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice("words", at + 1, length)))
-
-    features = F.concat("words", *map(runs, range(2, settings.longest_run + 1)))
-    buckets = F.transform(features, lambda run: (F.crc32(run) % settings.buckets).cast("int"))
-    return worded.withColumns({"n_words": F.size("words"), "buckets": buckets}).drop("words")
+    def of_text(body: bytes) -> tuple[int, np.ndarray]:
+        words = body.lower().translate(_TO_SPACES).split()
+        longer_runs = (
+            map(b" ".join, zip(*(words[shift:] for shift in range(length))))
+            for length in range(2, settings.longest_run + 1)
+        )
+        hashes = np.fromiter(map(crc32, chain(words, *longer_runs)), np.uint32)
+        return len(words), (hashes % settings.buckets).astype(np.int32)
+
+    features = map_texts(
+        text,
+        lambda texts: list(map(of_text, texts.cast(pa.binary()).to_pylist())),
+        "struct<n_words: int, buckets: array<int>>",
+    )
+    return docs.select(*kept, features.alias("found")).select("*", "found.*").drop("found")
 
 
 def _floor_divide(total: Column, count: Column) -> Column:
-    return F.call_function("div", total - F.pmod(total, count), count)
+    return bind(total, lambda whole: F.call_function("div", whole - F.pmod(whole, count), count))
 
 
 def _gumbel_noise(key: Column, seed: int) -> Column:
