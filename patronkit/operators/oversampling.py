@@ -1,7 +1,7 @@
 """Balancing two classes with synthetic rows between near neighbours (SMOTE, Chawla et al. 2002).
 
-Examples have a unique bigint id, a 0/1 ``label`` and a vector ``features``. Dense vectors are near by
-their distance, and sparse ones, which hold term weights, by their cosine.
+Examples have a unique bigint id, a 0/1 ``label`` and a vector ``features``. Dense vectors are
+near by their distance, and sparse ones, which hold term weights, by their cosine.
 """
 
 from pyspark.sql import DataFrame

@@ -45,6 +45,6 @@ def test_an_early_round_is_saved_when_later_ones_validate_worse(spark, tmp_path)
     assert_same_rows(reloaded.select(*scores), best.select(*scores).collect())
 
     agreeing = F.when(in_split("train"), F.col("label")).otherwise(1 - F.col("label"))
-    again = train_keeping_best(corpus.withColumn("label", agreeing), f"{tmp_path}/next", 3, settings)
+    again = train_keeping_best(corpus.withColumn("label", agreeing), f"{tmp_path}/new", 3, settings)
     assert_same_rows(again.select("round_no", *scores), found.select("round_no", *scores).collect())
     assert again.where("is_best").first().round_no == 3
