@@ -31,12 +31,15 @@ from patronkit.plans.referrals.payouts import Ledgers, run_payouts
 from patronkit.plans.referrals.segments import run_segment_report
 from patronkit.plans.referrals.status import run_status_report
 from patronkit.plans.reviews import recommendation
-from patronkit.plans.reviews.text import load_review_csv
+from patronkit.plans.reviews.scoring import RecommendationModel
+from patronkit.plans.reviews.text import load_review_csv, read_review_csv
 from patronkit.plans.sizing import prediction as sizing
+from patronkit.plans.sizing import scoring as size_scoring
 from patronkit.plans.sizing.bodies import read_measurement_csv
 from patronkit.plans.warehouse import workbook_load
 from patronkit.plans.warehouse.extract import AccountExtract
 from patronkit.plans.warehouse.segment_history import SegmentHistory
+from patronkit.runtime import spread
 from patronkit.session import build_session
 from patronkit.sources.history import History
 from patronkit.sources.jdbc import Database
@@ -224,6 +227,20 @@ def choose_threshold(spark: SparkSession, args: Namespace) -> None:
     scored.write.parquet(f"{args.output}/predictions")
 
 
+@_command("input", "data", "model", settings=recommendation.FOREST)
+def train_recommendation(spark: SparkSession, args: Namespace) -> None:
+    """Fit the recommendation model on a review CSV and save it; a fit that stopped is resumed."""
+    reviews, lexicon = load_review_csv(spark, args.input), read_lexicon(spark, args.data)
+    recommendation.train_model(reviews, lexicon, args.model, args.settings)
+
+
+@_command("input", "model", "output")
+def score_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Score every line of a review CSV with a saved recommendation model."""
+    reviews = spread(read_review_csv(spark, args.input))
+    RecommendationModel.load(spark, args.model).score(reviews).write.parquet(args.output)
+
+
 @_command("input", "output", settings=loyalty.FOREST)
 def predict_loyalty(spark: SparkSession, args: Namespace) -> None:
     """Train and test the loyalty model on a shopper CSV."""
@@ -262,6 +279,20 @@ def estimate_chests(spark: SparkSession, args: Namespace) -> None:
     sizing.estimate_chests(spark.read.parquet(args.input), args.model).write.parquet(args.output)
 
 
+@_command("input", "model", settings=sizing.FOREST)
+def train_size(spark: SparkSession, args: Namespace) -> None:
+    """Fit the size forest on a measurement CSV and save it; a fit that stopped is resumed."""
+    examples = sizing.split_examples(read_measurement_csv(spark, args.input), args.settings.seed)
+    sizing.fit_size_forest(examples, args.model, args.settings)
+
+
+@_command("input", "model", "output")
+def recommend_sizes(spark: SparkSession, args: Namespace) -> None:
+    """Add a saved size forest's shirt size to a Parquet table of sexes, weights and heights."""
+    people = spark.read.parquet(args.input)
+    size_scoring.recommend_sizes(people, args.model).write.parquet(args.output)
+
+
 @_command("name", "data", "output")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write any one report as Parquet."""

@@ -5,21 +5,25 @@ A document stays one row from start to end. Its ``bag`` is its distinct terms wi
 """
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.functions.arrays import bind, lookup_table
 from patronkit.functions.vectors import length, sparse_vector
+from patronkit.locations import Location
 from patronkit.operators.joins import salted_join
 from patronkit.operators.ordering import with_position
 
 # How many of the most frequent terms are looked up inside the row instead of by a join.
 INLINE_TERMS = 32_768
 
+VOCABULARY_RECORD = "vocabulary.json"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -34,6 +38,32 @@ class Vocabulary:
         table = with_position(terms, order, "term_id")
         return cls(table.withColumn("term_id", F.col("term_id").cast("int")), table.count())
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":
+        """Open a saved vocabulary. An unfinished one is an error."""
+        record = Location(spark, folder).read_json(VOCABULARY_RECORD)
+        if record is None:
+            raise FileNotFoundError(f"{folder} holds no finished vocabulary")
+        return cls(spark.read.parquet(f"{folder}/{record['path']}"), record["size"])
+
+    def save_once(self, folder: str) -> None:
+        """Write the table unless the folder has it already. One with other terms is refused."""
+        home = Location(self.table.sparkSession, folder)
+        hashes = F.sum(F.xxhash64(*self.table.columns).cast("decimal(20)"))
+        fingerprint = str(self.table.agg(hashes).first()[0])
+        if (record := home.read_json(VOCABULARY_RECORD)) is None:
+            path = f"attempt-{uuid.uuid4().hex}"
+            self.table.write.parquet(f"{folder}/{path}")
+            written = {"path": path, "size": self.size, "fingerprint": fingerprint}
+            record = home.write_json_once(VOCABULARY_RECORD, written)
+        if record["fingerprint"] != fingerprint:
+            raise ValueError(f"{folder} holds other terms; name a new folder")
+
+    @property
+    def is_inline(self) -> bool:
+        """Whether ``look_up`` resolves all terms in place, and so reads its rows only once."""
+        return self.size <= INLINE_TERMS
+
     def look_up(self, docs: DataFrame, key: str, terms: Column, fields: Sequence[str]) -> DataFrame:
         """Add ``found``: for each of a document's terms its ``fields``, or null if it is unknown.
 
@@ -48,7 +78,7 @@ class Vocabulary:
             {row.term: row.entry.asDict() for row in entries.where(is_frequent).collect()},
             entries.schema["entry"].dataType.simpleString(),
         )
-        if self.size <= INLINE_TERMS:
+        if self.is_inline:
             return docs.withColumn("found", F.transform(terms, frequent))
 
         others = F.array_distinct(F.filter(terms, lambda term: frequent(term).isNull()))

@@ -219,6 +219,12 @@ def review_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.run_recommendation(*_inputs(spark, data_dir), output)
 
 
+def review_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the recommendation model, load it again, and score every line of the review file."""
+    folder = scratch_path(spark, "review-model")
+    return recommendation.save_and_score(*_inputs(spark, data_dir), folder)
+
+
 def review_threshold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's decision threshold on validation reviews; every review's prediction."""
     output = scratch_path(spark, "review-threshold")

@@ -32,9 +32,14 @@ def with_lengths(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(text_lengths(F.col("review_text")))
 
 
+def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of review CSV files, typed."""
+    return read_csv(spark, path, SCHEMAS["reviews"])
+
+
 def load_review_csv(spark: SparkSession, path: str) -> DataFrame:
     """The complete reviews of CSV files, typed and with their text lengths."""
-    return with_lengths(complete_reviews(read_csv(spark, path, SCHEMAS["reviews"])))
+    return with_lengths(complete_reviews(read_review_csv(spark, path)))
 
 
 def lemmatized(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

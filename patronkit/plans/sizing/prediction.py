@@ -1,5 +1,6 @@
 """Predicting a shirt size from the two numbers that people know: their weight and height."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.numbers import all_of, is_finite
 from patronkit.functions.vectors import dense_vector
+from patronkit.locations import Location
 from patronkit.models import metrics, validation
 from patronkit.models.forests import (
     REGRESSION,
     Forest,
     ForestSettings,
+    Grove,
     grow_forest,
     regression_forest,
 )
@@ -26,6 +29,8 @@ from patronkit.runtime import materialize, small_frame, spread
 from patronkit.sources.delimited import write_reports
 
 PREDICTORS = ("weight", "stature")
+# Beside a saved forest: the least and greatest value of each predictor in its training rows.
+RANGES = "ranges.json"
 TEST_SHARE = 0.2
 FOREST = ForestSettings(tree_count=200, min_leaf_rows=5, split_candidates=64)
 VALIDATION_FOLDS = 10
@@ -47,6 +52,26 @@ def _examples(measurements: DataFrame) -> DataFrame:
     return people.withColumns({"label": F.col(CHEST), "features": dense_vector(*PREDICTORS)})
 
 
+def split_examples(measurements: DataFrame, seed: int) -> DataFrame:
+    """The people on the size chart as examples, a random fifth of them in the split ``test``."""
+    return holdout_split(_examples(measurements), "row_id", TEST_SHARE, seed)
+
+
+def fit_size_forest(
+    examples: DataFrame,
+    model: str,
+    settings: ForestSettings = FOREST,
+    before_saving: Callable[[Grove], None] | None = None,
+) -> Forest:
+    """Grow the forest of the training split in the folder ``model``, or resume it."""
+    rows = examples.where(in_split("train"))
+    train = TrainingSet.of(rows, "row_id")
+    forest = grow_forest(REGRESSION, train, settings, model, PREDICTORS, before_saving)
+    ranges = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in PREDICTORS))
+    Location(examples.sparkSession, model).write_json_once(RANGES, ranges.first().asDict())
+    return forest
+
+
 def _r_squared_table(scored: DataFrame) -> DataFrame:
     """The forest's ``r2`` on each split, beside that of linear fits to the same training rows."""
     splits = grouped_moments(scored, [*PREDICTORS, CHEST], by=["split_name"])
@@ -68,9 +93,8 @@ def run_size_prediction(
     measurements: DataFrame, output: str, settings: ForestSettings = FOREST
 ) -> DataFrame:
     """Train and test a forest; it and its reports go under ``output``. Returns all predictions."""
-    examples = holdout_split(_examples(measurements), "row_id", TEST_SHARE, settings.seed)
-    train = TrainingSet.of(examples.where(in_split("train")), "row_id")
-    forest = grow_forest(REGRESSION, train, settings, f"{output}/model", PREDICTORS)
+    examples = split_examples(measurements, settings.seed)
+    forest = fit_size_forest(examples, f"{output}/model", settings)
 
     estimated = forest(spread(examples)).drop("features", "label")
     scored = materialize(estimated.withColumnRenamed("score", "predicted_chest"))

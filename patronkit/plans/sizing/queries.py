@@ -10,7 +10,7 @@ from patronkit.models.forests import ForestSettings
 from patronkit.operators.cleaning import sparse_column_report
 from patronkit.operators.distributions import describe_approximately
 from patronkit.operators.profiling import pairwise_trends
-from patronkit.plans.sizing import bodies, chest, prediction, selection, shapes
+from patronkit.plans.sizing import bodies, chest, prediction, scoring, selection, shapes
 from patronkit.runtime import scratch_path, spread
 from patronkit.sources.tables import read_table
 
@@ -153,3 +153,8 @@ def garment_size_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the size model; every person's true and predicted girth and size."""
     output = scratch_path(spark, "garment-size")
     return prediction.run_size_prediction(_measurements(spark, data_dir), output)
+
+
+def garment_size_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the size forest, load it again, and size everyone, with or without a measured chest."""
+    return scoring.save_and_size(_measurements(spark, data_dir), scratch_path(spark, "size-model"))
