@@ -40,7 +40,7 @@ class Weights:
     def split(cls, entries: DataFrame, entry_bytes: Column, head_bytes: int) -> "Weights":
         """Store ``entries``, and fetch those with the most ``occurrences`` that fit the bytes.
 
-        Entries that occur equally often stay together.
+        Entries that occur equally often stay together, and the head lists the most frequent first.
         """
         rounded = F.rint(F.col("weight") / _WEIGHT_STEP) * _WEIGHT_STEP
         table = store(entries.withColumn("weight", rounded))
@@ -50,7 +50,8 @@ class Weights:
         totals = accumulate(map(sizes.get, bands))
         last_left = next((each for each, size in zip(bands, totals) if size > head_bytes), -1)
 
-        head = table.where(band > last_left).select("key", "weight").toArrow()
+        frequent = table.where(band > last_left).select("key", "weight", "occurrences").toArrow()
+        head = frequent.sort_by([("occurrences", "descending")]).drop_columns("occurrences")
         tail = table.where(band <= last_left).select("key", "weight")
         return cls(table, head, tail if last_left >= 0 else None)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from patronkit.llm.additive import HeadLookup, Lookups, Weights, count_keys
 from patronkit.llm.batches import once_per_worker
+from patronkit.llm.key_index import KeyIndex, first_slots
 from patronkit.llm.unigram import plain_words
 from patronkit.runtime import store
 
@@ -33,7 +34,7 @@ from patronkit.runtime import store
 ALPHABET = 257
 HIGHEST_ORDER = 6
 # Symbols are looked up in stretches that stay in the processor's cache, and counted in longer ones.
-STRETCH_SYMBOLS = 1 << 15
+STRETCH_SYMBOLS = 1 << 16
 SORTED_SYMBOLS = 1 << 21
 
 # Two bytes that UTF-8 never uses frame a text. A symbol is its byte plus 1, so none is zero.
@@ -42,7 +43,8 @@ _MASKS = [(1 << 8 * symbols) - 1 for symbols in range(HIGHEST_ORDER + 2)]
 _PATH_BITS = _MASKS[-1].bit_length()
 # What a Python worker spends on a node: its key and weight, its sum and its slots in a hash table.
 _NODE_BYTES = 40
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# The most frequent whole paths also have a slot of their own, in a table with so many bits.
+_SHORTCUT_BITS = 19
 
 
 class Escape(NamedTuple):
@@ -95,11 +97,12 @@ class PpmModel:
     def head_lookup(self) -> HeadLookup:
         """Finds each symbol's longest path in the head, which is mostly the first one tried."""
         spark, has_tail = self.weights.table.sparkSession, self.weights.tail is not None
-        head, settings = once_per_worker(spark, self.weights.head, _TrieHead), self.settings
+        settings, build = self.settings, partial(_TrieHead, symbols=self.settings.order + 1)
+        head = once_per_worker(spark, self.weights.head, build)
 
         def look_up(texts: pa.Array) -> Iterator[Lookups]:
             for rows, paths in _paths(texts, settings):
-                weights, matched = head().longest_matches(paths, settings.order + 1)
+                weights, matched = head().longest_matches(paths)
                 missed = np.flatnonzero((matched <= settings.order) & has_tail)
                 keys = paths[missed] | matched[missed] << _PATH_BITS
                 yield Lookups(rows, weights, matched, missed, keys)
@@ -253,53 +256,41 @@ class _TrieHead:
     A suffix occurs at least as often as its node, so it is in the head too.
     """
 
-    def __init__(self, nodes: pa.Table) -> None:
+    def __init__(self, nodes: pa.Table, symbols: int) -> None:
         keys, weights = nodes["key"].to_numpy(), nodes["weight"].to_numpy()
-        self._index = _KeyIndex(keys)
+        self._index, self._symbols = KeyIndex(keys), symbols
         self._totals = np.append(weights, 0.0)
         for start, mask in product(range(0, len(keys), STRETCH_SYMBOLS), _MASKS[1:]):
             longer = start + np.flatnonzero(keys[start : start + STRETCH_SYMBOLS] > mask)
             self._totals[longer] += weights[self._index.places(keys[longer] & mask)]
 
-    def longest_matches(self, paths: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-        """The summed weights and the length of each path's longest suffix in the head."""
-        places, lengths = self._index.places(paths), np.full(len(paths), symbols)
+        self._shortcuts = np.full((1 << _SHORTCUT_BITS, 2), -1)
+        whole = np.flatnonzero(keys > _MASKS[symbols - 1])
+        for start in reversed(range(0, min(len(whole), len(self._shortcuts)), STRETCH_SYMBOLS)):
+            some = whole[start : start + STRETCH_SYMBOLS]
+            slots, firsts = np.unique(first_slots(keys[some], _SHORTCUT_BITS), return_index=True)
+            entries = np.column_stack([keys[some], self._totals[some].view(np.int64)])
+            self._shortcuts[slots] = entries[firsts]
+
+    def longest_matches(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The summed weights and the length of each path's longest suffix in the head.
+
+        A shortcut holds a path beside its sum, so most paths cost one read from memory.
+        """
+        keys, totals = self._shortcuts.take(first_slots(paths, _SHORTCUT_BITS), axis=0).T
+        totals, lengths = totals.view(np.float64), np.full(len(paths), self._symbols)
+        others = np.flatnonzero(keys != paths)
+        totals[others], lengths[others] = self._searched(paths[others])
+        return totals, lengths
+
+    def _searched(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places, lengths = self._index.places(paths), np.full(len(paths), self._symbols)
         unmatched = np.flatnonzero(places < 0)
-        for length in range(symbols - 1, 0, -1):
+        for length in range(self._symbols - 1, 0, -1):
+            if not len(unmatched):
+                break
             places[unmatched] = found = self._index.places(paths[unmatched] & _MASKS[length])
             lengths[unmatched] = length
             unmatched = unmatched[found < 0]
         lengths[unmatched] = 0
         return self._totals.take(places), lengths
-
-
-class _KeyIndex:
-    """A hash table of distinct, non-negative keys that is probed for a whole array at a time."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        self._bits = (3 * len(keys) + 1).bit_length()
-        self._keys, self._slots = np.append(keys, -1), np.full(1 << self._bits, -1, np.int32)
-        for start in range(0, len(keys), STRETCH_SYMBOLS):
-            self._insert(np.arange(start, min(start + STRETCH_SYMBOLS, len(keys))))
-
-    def _insert(self, waiting: np.ndarray) -> None:
-        slots = self._first_slots(self._keys[waiting])
-        while len(waiting):
-            is_free = self._slots[slots] < 0
-            self._slots[slots[is_free]] = waiting[is_free]
-            is_left = self._slots[slots] != waiting
-            waiting, slots = waiting[is_left], (slots[is_left] + 1) % len(self._slots)
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Where each key stood among those given at first, or -1."""
-        slots = self._first_slots(keys)
-        places = self._slots.take(slots)
-        probing = np.flatnonzero((self._keys.take(places) != keys) & (places >= 0))
-        while len(probing):
-            slots[probing] += 1
-            places[probing] = found = self._slots.take(slots[probing], mode="wrap")
-            probing = probing[(self._keys.take(found) != keys[probing]) & (found >= 0)]
-        return places
-
-    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _GOLDEN_RATIO >> 64 - self._bits).view(np.int64)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.llm.additive import HeadLookup, Lookups, Weights, count_keys
+from patronkit.llm.batches import once_per_worker
+from patronkit.llm.key_index import WordIndex
 
 HEAD_BYTES = 16 << 20
 
@@ -31,6 +33,12 @@ def _tokens(texts: pa.Array) -> pa.Array:
     return pc.split_pattern(ended, " ")
 
 
+def _indexed(head: pa.Table) -> tuple[WordIndex, np.ndarray]:
+    """The head's words, and their weights with a last one of zero for all other words."""
+    words = head["key"].combine_chunks().cast(pa.string())
+    return WordIndex(words), np.append(head["weight"].to_numpy(), 0.0)
+
+
 @dataclass(frozen=True)
 class UnigramModel:
     """Gives a token with count ``c`` the probability ``(c + s) / (tokens + s * (distinct + 1))``.
@@ -45,23 +53,21 @@ class UnigramModel:
     smoothing: float
 
     def head_lookup(self) -> HeadLookup:
-        """The head's words are sought among a slice's few, so that no large table is built."""
-        head = self.weights.table.sparkSession.sparkContext.broadcast(self.weights.head)
+        """Each distinct word of a slice is sought in the head once."""
+        head = once_per_worker(self.weights.table.sparkSession, self.weights.head, _indexed)
         has_tail = self.weights.tail is not None
 
         def look_up(texts: pa.Array) -> Iterator[Lookups]:
             lists = _tokens(texts)
             coded = lists.flatten().dictionary_encode()
             codes = coded.indices.to_numpy()
-            places = pc.index_in(head.value["key"].cast(pa.string()), coded.dictionary)
-            by_code = np.full(len(coded.dictionary), np.nan)
-            by_code[places.drop_null().to_numpy()] = head.value["weight"].filter(places.is_valid())
-            weights = by_code[codes]
-            is_known = ~np.isnan(weights)
+            index, weights = head()
+            places = index.places(coded.dictionary)
+            is_known = (places >= 0)[codes]
             missed = np.flatnonzero(~is_known & has_tail)
             words = coded.dictionary.take(codes[missed])
             rows = pc.list_parent_indices(lists).to_numpy()
-            yield Lookups(rows, np.nan_to_num(weights), is_known, missed, words)
+            yield Lookups(rows, weights[places][codes], is_known, missed, words)
 
         return look_up
 
