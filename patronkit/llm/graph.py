@@ -2,16 +2,27 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from patronkit.operators.joins import salted_join
 from patronkit.runtime import store
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
+
+_FIELD_BYTES = 8
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether a stored table of narrow rows has few enough to be sent to every task."""
-    return stored.count() <= BROADCAST_ROWS
+    """Whether a stored table has few enough rows and bytes to be sent to every task.
+
+    Values other than numbers are measured as text, since their files may be far smaller than they.
+    """
+    varying = [field.name for field in stored.schema if not isinstance(field.dataType, NumericType)]
+    written = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
+    row_bytes = _FIELD_BYTES * len(stored.columns) + F.octet_length(written)
+    rows, size = stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

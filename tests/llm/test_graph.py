@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+from patronkit.llm import graph
 from patronkit.operators.graphs import connected_components
 from patronkit.runtime import small_frame
 from tests.llm.corpus import smallest_reachable
@@ -15,3 +16,12 @@ def test_components_match_union_find(spark):
     found = connected_components(small_frame(spark, links * 2, "a bigint, b bigint")).collect()
     roots = smallest_reachable(nodes, links)
     assert sorted(map(tuple, found)) == sorted(item for item in roots.items() if item[0] != item[1])
+
+
+def test_a_few_wide_rows_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_BYTES", 1000)
+    assert graph.is_small(spark.range(0)) and graph.is_small(spark.range(125))
+    assert not graph.is_small(spark.range(126))
+    for value in ("array(repeat('x', 200))", "struct(id, unhex(repeat('ff', 200)))"):
+        wide = spark.range(10).selectExpr(f"{value} AS value")
+        assert graph.is_small(wide.limit(1)) and not graph.is_small(wide)
