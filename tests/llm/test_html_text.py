@@ -204,3 +204,9 @@ def test_nulls_repeats_broken_and_huge_pages(spark):
     rows = extract_main_text(pages.union(pages)).collect()
     assert len(rows) == 2 * len(expected) and dict(rows) == expected
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_equally_dense_regions_all_stay():
+    region = "".join(f"<p>{block}</p>" for block in LONG[:4])
+    page = f'{MENU}<div class="a">{region}</div>{MENU}<div class="b">{region}</div>{MENU}'
+    assert main_text(page) == "\n".join(LONG[:4] * 2)

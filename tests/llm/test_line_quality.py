@@ -1,5 +1,6 @@
 import zlib
 from itertools import pairwise, product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +109,15 @@ def test_a_score_is_the_expected_share_of_good_text_over_all_labellings(spark):
     scored = line_quality.LineModel(weights, 0.8).score(documents(spark, ["\n".join(lines)]))
     expected = chances @ states @ lengths / lengths.sum()
     assert scored.first().quality.score == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_score_right_at_the_cut_predicts_good_quality(spark, tmp_path, monkeypatch):
+    def score_as_written(docs):
+        return docs.selectExpr("doc_id", "struct(double(text) AS score) AS quality")
+
+    model = SimpleNamespace(score=score_as_written)
+    monkeypatch.setattr(queries, "fit_line_model", lambda docs, labels: model)
+    documents(spark, ["0.6999999999", "0.7"]).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    found = by_id(queries.document_quality_scores(spark, str(tmp_path)))
+    assert (found[0].predicted, found[1].predicted) == (0, 1)

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,13 @@ def test_the_filter_keeps_rows_unchanged_and_repeats_repeated(spark):
     assert kept.collect() == 2 * docs.where("doc_id = 0").collect()
 
 
+def test_a_tie_with_the_least_probability_is_kept(spark):
+    docs = documents(spark, [prose(1, 80)])
+    own = quality_rules.assess(docs).first().p_good
+    assert quality_rules.assess(docs, min_probability=own).first().kept
+    assert not quality_rules.assess(docs, min_probability=math.nextafter(own, 2)).first().kept
+
+
 def test_an_empty_table_stays_empty(spark):
     assert quality_rules.keep_good(documents(spark, [])).collect() == []
 
