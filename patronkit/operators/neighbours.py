@@ -4,7 +4,8 @@ Space is divided into small cells around k-means centres, and a row searches the
 until it has seen a certain number of candidates. How many that takes depends on the data, so it is
 measured: a sample of rows is searched exactly, and all rows get the budget that this sample needed.
 
-Cells are grouped into districts. A vector is shuffled once to each district that it visits.
+A vector is shuffled once to each district of cells that it visits. So a district's cells lie side
+by side, and districts grow with the number of candidates that a row must see.
 """
 
 import logging
@@ -43,7 +44,10 @@ log = logging.getLogger(__name__)
 Vectors = np.ndarray | SparseRows
 
 DEFAULT_RECALL = 0.96
+# A district holds a few times a row's candidates, within these bounds.
 DISTRICT_ROWS = 2048
+MAX_DISTRICT_ROWS = 16_384
+BUDGETS_PER_DISTRICT = 8
 LEAST_DISTRICTS = 8
 CALIBRATION_ROWS = 512
 TRAINING_ROWS_PER_CELL = 64
@@ -112,7 +116,7 @@ def nearest_neighbours(
         searched = points.drop("copy_no").repartition(task_count(size, DISTRICT_ROWS), "id")
         cells = _Cells.fit(searched, size, width, entries, count, recall, seed)
         placed = materialize(searched.withColumn("route", cells.route("vector")))
-        district_rows = max(size // len(cells.centres), DISTRICT_ROWS)
+        district_rows = max(size * cells.per_district // len(cells.centres), DISTRICT_ROWS)
         pairs = _search_districts(placed, min(2 * district_rows, rows_per_block(entries)), count)
 
     by_distance = Window.partitionBy("id").orderBy("euclidean_distance", "neighbour_id")
@@ -178,10 +182,17 @@ class _Cells:
         seen = _seen_before(remoteness(sample, centres), sizes)
         needed = np.append(np.take_along_axis(seen, cells_of_neighbours, 1), 0) + 1
         budget = max(int(np.quantile(needed, recall, method="higher")), LEAST_CANDIDATES * count)
+        rows = min(BUDGETS_PER_DISTRICT * budget, MAX_DISTRICT_ROWS, rows_per_block(2 * entries))
+        wanted = max(rows, DISTRICT_ROWS) * cell_count // size
+        per_district = max(min(wanted, cell_count // LEAST_DISTRICTS), 1)
+        order = _side_by_side(centres, per_district)
+
+        firsts = np.arange(0, cell_count, per_district)
+        visits = np.logical_or.reduceat(seen[:, order] < budget, firsts, axis=1).sum(axis=1).mean()
         candidates = ((seen < budget) @ sizes).mean()
-        log.info("%d rows in %d cells; %.0f candidates per row", size, cell_count, candidates)
-        per_district = min(DISTRICT_ROWS * cell_count // size, cell_count // LEAST_DISTRICTS)
-        return cls(centres, sizes, max(per_district, 1), budget)
+        summary = "%d rows in %d cells; %.1f districts and %.0f candidates per row"
+        log.info(summary, size, cell_count, visits, candidates)
+        return cls(centres[order], sizes[order], per_district, budget)
 
     def route(self, vector: str) -> Column:
         """A row's ``home`` and its ``visits``, each of them a ``district`` and ``cells`` there."""
@@ -211,6 +222,15 @@ class _Cells:
         )
 
 
+def _side_by_side(centres: np.ndarray, run: int) -> np.ndarray:
+    """An order in which each ``run`` of centres is close, from cuts across their widest axis."""
+    if len(centres) <= run or run == 1:
+        return np.arange(len(centres))
+    along = np.argsort(centres[:, centres.var(axis=0).argmax()], kind="stable")
+    halves = np.split(along, [math.ceil(len(centres) / run) // 2 * run])
+    return np.concatenate([half[_side_by_side(centres[half], run)] for half in halves])
+
+
 def _seen_before(squares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each row and cell, how many rows live in the cells that are nearer to that row."""
     order = np.argsort(squares, axis=1, kind="stable")
@@ -298,12 +318,14 @@ def _search(task: pa.Table, count: int) -> pa.Table:
     ids, vectors = task["id"].to_numpy(), read_vectors(task["vector"])
     rows = pc.list_parent_indices(task["cells"]).to_numpy()
     cells = pc.list_flatten(task["cells"]).to_numpy()
-    is_home = task["is_member"].to_numpy()[rows]
+    is_member, by_cell = task["is_member"].to_numpy(), np.argsort(cells, kind="stable")
 
     least, nearest = np.full((len(ids), count), np.inf), np.full((len(ids), count), -1)
     keep_nearest = partial(_nearest, count=count)
-    for cell in np.unique(cells[is_home]):
-        members, visitors = rows[(cells == cell) & is_home], rows[(cells == cell) & ~is_home]
+    for present in np.split(rows[by_cell], np.flatnonzero(np.diff(cells[by_cell])) + 1):
+        members, visitors = present[is_member[present]], present[~is_member[present]]
+        if not len(members):
+            continue
         for part in row_slices(len(visitors), len(members)):
             some = visitors[part]
             found = keep_nearest(remoteness(vectors[some], vectors[members]), members)

@@ -31,6 +31,21 @@ def test_recall_holds_without_seeing_all_rows(spark, caplog, dimensions, most_ca
     assert caplog.records[-1].args[-1] <= most_candidates
 
 
+def test_a_vector_travels_to_few_districts_because_their_cells_adjoin(spark, monkeypatch):
+    visits, search = [], neighbours._search_districts
+
+    def counted(placed, *arguments):
+        visits.append(placed.agg(F.avg(F.size("route.visits"))).first()[0])
+        return search(placed, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search_districts", counted)
+    df = vector_frame(spark, np.random.default_rng(8).normal(size=(4000, 4)))
+    found = sorted(neighbours.nearest_neighbours(df, "id", "vector", 5).collect())
+    monkeypatch.setattr(neighbours, "_side_by_side", lambda centres, _: np.arange(len(centres)))
+    assert sorted(neighbours.nearest_neighbours(df, "id", "vector", 5).collect()) == found
+    assert visits[0] < 0.7 * visits[1]
+
+
 def test_a_third_of_the_rows_may_be_equal(spark):
     random = np.random.default_rng(5)
     matrix = random.random((600, 12)) * (random.random((600, 12)) < 0.4)
