@@ -23,10 +23,14 @@ from patronkit.models.classifiers import with_prediction
 from patronkit.models.training import TrainingSet
 from patronkit.operators.blocks import with_ml_vectors
 from patronkit.operators.joins import salted_join
-from patronkit.runtime import materialize, small_frame, store
+from patronkit.runtime import Succession, materialize, small_frame, store
 
 # The chi-square at which a term's leaning is half believed.
 HALF_TRUST = 10
+# Joining a vocabulary up to this size costs a batch less than narrowing it would.
+SMALL_VOCABULARY = 200_000
+# The most distinct words of a batch that are broadcast, as eight bytes each.
+BROADCAST_WORDS = 1_000_000
 # Entries are multiples of this, so their sums are exact in any order.
 _ENTRY_STEP = 2.0**-24
 
@@ -127,6 +131,36 @@ class SentimentModel:
         return with_prediction(self.network.transform(encoded).select("row.*", score))
 
 
+class BatchScorer:
+    """Scores one small batch after another, without shuffling a large vocabulary for each.
+
+    A single scan picks the terms whose words the batch uses, and only those are joined. The scores
+    are the model's own. Each result must be used before the next batch is scored.
+    """
+
+    def __init__(self, model: SentimentModel) -> None:
+        self._model, self._words, self._terms = model, Succession(), Succession()
+        self._is_large = model.vocabulary.count() > SMALL_VOCABULARY
+
+    def score(self, batch: DataFrame, text: str) -> DataFrame:
+        """Like ``SentimentModel.score``. The batch may be read twice."""
+        return SentimentModel(self.terms_for(batch, text), self._model.network).score(batch, text)
+
+    def terms_for(self, batch: DataFrame, text: str) -> DataFrame:
+        """A part of the vocabulary with every word and every pair that the batch can form."""
+        terms = self._model.vocabulary
+        if not self._is_large:
+            return terms
+        words = batch.select(F.explode(message_words(F.col(text))).alias("word"))
+        used = self._words(words.select(F.xxhash64("word").alias("word_hash")).distinct())
+        if used.count() > BROADCAST_WORDS:
+            return terms
+        for end in (1, -1):
+            is_used = F.xxhash64(F.substring_index("term", " ", end)) == F.col("word_hash")
+            terms = terms.join(F.broadcast(used), is_used, "left_semi")
+        return self._terms(terms)
+
+
 def _excerpts(messages: DataFrame, seed: int) -> DataFrame:
     """A random, mostly short stretch of each message, to teach the network short texts as well."""
     total = F.size("words")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from patronkit.locations import Location
-from patronkit.models.sentiment import SentimentModel
+from patronkit.models.sentiment import BatchScorer, SentimentModel
 from patronkit.models.weak_labels import sentiment_classes, weak_label
 from patronkit.runtime import small_frame
 from patronkit.sources.lexicon import Lexicon
@@ -89,11 +89,11 @@ def score_messages(
     Scoring joins the vocabulary and regroups by message, so it runs on one batch at a time. Each
     batch has a partition of its own, which a replay replaces.
     """
-    messages = tracked_messages(feed, tracking)
+    messages, scorer = tracked_messages(feed, tracking), BatchScorer(model)
     label = weak_label(F.col("tweet"), lexicon).alias("weak_label")
 
     def write_scores(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(batch, "tweet").drop("tweet").withColumn("batch_id", F.lit(batch_id))
+        scored = scorer.score(batch, "tweet").drop("tweet").withColumn("batch_id", F.lit(batch_id))
         _replace_partitions(scored, "batch_id", target)
 
     writer = messages.select("arrival_id", label, "tweet").writeStream.foreachBatch(write_scores)

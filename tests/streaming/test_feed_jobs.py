@@ -4,7 +4,8 @@ import json
 from datetime import datetime
 from pathlib import Path
 
-from patronkit.models.sentiment import SentimentModel
+from patronkit.models import sentiment
+from patronkit.models.sentiment import BatchScorer, NetworkSettings, SentimentModel
 from patronkit.plans.messages.feed_report import daily_report
 from patronkit.runtime import small_frame
 from patronkit.streaming import jobs
@@ -109,6 +110,21 @@ def test_scoring_survives_a_replayed_batch(spark, lexicon, tmp_path):
     assert scored() == rows
 
 
+def test_batches_get_the_same_scores_from_their_own_part_of_the_vocabulary(spark, monkeypatch):
+    texts = ["not good", "very good", "quite bad", "not bad"]
+    rows = [(number, texts[number % 4], number % 2) for number in range(40)]
+    examples = small_frame(spark, rows, "id bigint, tweet string, label int")
+    model = SentimentModel.train(examples, "id", "tweet", NetworkSettings(max_iterations=3))
+    monkeypatch.setattr(sentiment, "SMALL_VOCABULARY", 0)
+    scorer = BatchScorer(model)
+
+    # The unknown word drops out, so its neighbours form a pair.
+    for tweet, terms in (("not xyzzy good", {"not", "good", "not good"}), ("", set())):
+        batch = small_frame(spark, [(1, tweet), (2, None)], "id bigint, tweet string")
+        assert {row.term for row in scorer.terms_for(batch, "tweet").collect()} == terms
+        assert {*scorer.score(batch, "tweet").collect()} == {*model.score(batch, "tweet").collect()}
+
+
 def test_counts_take_late_messages_and_survive_a_replayed_batch(spark, lexicon, tmp_path):
     source, target = f"{tmp_path}/feed", jobs.StreamTarget(f"{tmp_path}/counts")
 
