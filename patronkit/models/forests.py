@@ -105,6 +105,11 @@ class ForestSettings:
             "checkpointInterval": LEVELS_PER_CHECKPOINT,
         }
 
+    @property
+    def pruning(self) -> Pruning:
+        """The pruning that gives the forest of these very settings."""
+        return Pruning(self.tree_count, self.max_depth, self.min_split_rows)
+
     def covers(self, pruning: Pruning) -> bool:
         """Whether a forest of these settings holds all the nodes that a pruning keeps."""
         return (
@@ -141,9 +146,21 @@ class Forest:
 
     def __call__(self, examples: DataFrame) -> DataFrame:
         """Add ``score``: the probability of label 1, or the estimate of a numeric label."""
-        own = self.settings
-        whole = Pruning(own.tree_count, own.max_depth, own.min_split_rows)
-        return self.pruned_scores(examples, [whole], "score").withColumn("score", F.col("score")[0])
+        scored = self.pruned_scores(examples, [self.settings.pruning], "score")
+        return scored.withColumn("score", F.col("score")[0])
+
+    def explain(self, examples: DataFrame) -> DataFrame:
+        """Add ``baseline``, the score before any split, and each feature's share of ``effects``.
+
+        The baseline and a row's effects add up to its score.
+        """
+        if self.nodes is None:
+            none = F.array_repeat(F.lit(0.0), max(self.width, len(self.feature_names)))
+            return examples.withColumns({"baseline": F.lit(self.mean_label), "effects": none})
+        summed = self.nodes.with_effects(examples, self.settings.pruning, "effects")
+        means = F.transform("effects", lambda total: total / len(self.nodes.tree_sizes))
+        parts = {"baseline": means[self.width], "effects": F.slice(means, 1, self.width)}
+        return summed.withColumns(parts)
 
     def pruned_scores(
         self, examples: DataFrame, prunings: Sequence[Pruning], name: str = "scores"

@@ -7,7 +7,7 @@ Whole trees grow with their training rows, so tasks get the table in pages of bo
 ends in one leaf of each tree, and that leaf is on one page, so the pages' votes just add up.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -64,10 +64,28 @@ class TreeNodes:
 
         Nothing is shuffled, and the rows are stored only between two pages.
         """
+        return self._with_sums(rows, prunings, name, lambda page: page.votes)
+
+    def with_effects(self, rows: DataFrame, pruning: Pruning, name: str) -> DataFrame:
+        """Add an array that divides a row's summed votes among its ``features``.
+
+        Each split on the way to a leaf changes the answer, and that change counts for the split's
+        feature. A last entry holds what the roots answer before any split.
+        """
+        return self._with_sums(rows, [pruning], name, lambda page: page.effects)
+
+    def _with_sums(
+        self,
+        rows: DataFrame,
+        prunings: Sequence[Pruning],
+        name: str,
+        work_of: Callable[["_Page"], Callable[[pa.Array], np.ndarray]],
+    ) -> DataFrame:
         shapes = {(each.max_depth, each.min_split_rows) for each in prunings}
         stored = Succession()
         for number, nodes in enumerate(self._pages(max(PAGE_VALUES // (3 + len(shapes)), 1))):
-            votes = map_batches("features", _Page(nodes, prunings, self.width), "array<double>")
+            work = work_of(_Page(nodes, prunings, self.width))
+            votes = map_batches("features", work, "array<double>")
             if number:
                 rows, votes = stored(rows), F.zip_with(name, votes, add)
             rows = rows.withColumn(name, votes)
@@ -115,10 +133,33 @@ class _Page:
         self._answers = {shape: np.append(nodes.value, 0.0) for shape in shapes}
         self._hand_down_answers(nodes.row_count.to_numpy())
 
-    def __call__(self, features: pa.Array) -> np.ndarray:
+    def votes(self, features: pa.Array) -> np.ndarray:
+        """For each row and pruning, the summed answers of its leaves on this page."""
+        return np.vstack(list(map(self._votes, self._walks(features))))
+
+    def effects(self, features: pa.Array) -> np.ndarray:
+        """The votes under the only pruning, by feature, from climbing back up from the leaves."""
+        (pruning,), (answers,) = self._prunings, self._answers.values()
+        # The leaf at the end is every root's parent, so a root's answer lands in the last column.
+        parents = np.full(len(answers), -1)
+        parents[self._children[self._children >= 0]] = np.nonzero(self._children >= 0)[0]
+
+        def climb(leaves: np.ndarray) -> np.ndarray:
+            totals = np.zeros((leaves.shape[1], self._width + 1))
+            at = leaves[self._trees < pruning.tree_count].ravel()
+            rows = np.arange(len(at)) % len(totals)
+            while (is_node := at >= 0).any():
+                rows, below = rows[is_node], at[is_node]
+                at = parents[below]
+                np.add.at(totals, (rows, self._feature[at]), answers[below] - answers[at])
+            return totals
+
+        return np.vstack(list(map(climb, self._walks(features))))
+
+    def _walks(self, features: pa.Array) -> Iterator[np.ndarray]:
         per_row = self._width + _VALUES_PER_WALK * len(self._roots)
-        blocks = (read_matrix(features[rows]) for rows in row_slices(len(features), per_row))
-        return np.vstack([self._votes(self._leaves(block)) for block in blocks])
+        for rows in row_slices(len(features), per_row):
+            yield self._leaves(read_matrix(features[rows]))
 
     def _hand_down_answers(self, row_counts: np.ndarray) -> None:
         """Below a split that a pruning undoes, every node answers as that split's node does."""

@@ -12,7 +12,7 @@ from patronkit.operators.oversampling import synthetic_rows
 from patronkit.operators.profiling import pairwise_trends
 from patronkit.plans.loyalty import linear_models, prediction, scoring, shoppers
 from patronkit.plans.loyalty.shoppers import FEATURES, NUMBERS
-from patronkit.runtime import scratch_path, small_frame
+from patronkit.runtime import scratch_path, small_frame, spread
 from patronkit.sources.tables import read_table
 
 JITTER_WIDTH = 0.3
@@ -144,3 +144,10 @@ def loyalty_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def loyalty_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the loyalty forest, load it again, and score every line of the shopper file."""
     return scoring.save_and_score(_raw(spark, data_dir), scratch_path(spark, "loyalty-model"))
+
+
+def loyalty_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each attribute raises or lowers every shopper's score from the saved forest."""
+    raw, model = _raw(spark, data_dir), scratch_path(spark, "explained-model")
+    scoring.fit_loyalty_forest(scoring.split_examples(raw, scoring.FOREST.seed), model)
+    return scoring.explain_shoppers(spread(raw), model)

@@ -1,10 +1,11 @@
 """Keeping the loyalty forest, and scoring new shopper files with it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.functions.arrays import array_sum
 from patronkit.functions.vectors import dense_vector
 from patronkit.models.classifiers import with_prediction
 from patronkit.models.forests import (
@@ -56,20 +57,48 @@ def score_shoppers(shoppers: DataFrame, model: str) -> DataFrame:
     value is ``incomplete``, and one with a value that can't be true ``impossible``; these get no
     score. All others are ``scored``, outliers and shoppers of unknown membership included.
     """
+    forest, rows = _forest_and_inputs(shoppers.drop("score", "prediction"), model)
+    return _with_results(with_prediction(forest(rows)), ["score", "prediction"])
+
+
+def explain_shoppers(shoppers: DataFrame, model: str) -> DataFrame:
+    """Add ``status`` and ``score`` as ``score_shoppers`` does, with the reasons for the score.
+
+    The score is the forest's ``baseline`` plus an ``<attribute>_effect`` for each attribute.
+    ``main_reason`` names the one that moves it furthest, the first on a tie, if any moves it.
+    """
+    forest, rows = _forest_and_inputs(shoppers, model)
+    effects, sizes = F.col("effects"), F.transform("effects", lambda effect: F.abs(effect))
+    largest = F.array_max(sizes)
+    reason = F.lit(list(forest.feature_names))[F.array_position(sizes, largest) - 1]
+    results = {
+        "score": F.least(F.greatest(F.col("baseline") + array_sum(effects), F.lit(0)), F.lit(1)),
+        "baseline": F.col("baseline"),
+        **{f"{name}_effect": effects[place] for place, name in enumerate(forest.feature_names)},
+        "main_reason": F.when(largest > 0, reason),
+    }
+    explained = forest.explain(rows.withColumn("row", F.col("row").dropFields(*results)))
+    return _with_results(explained.withColumns(results), results)
+
+
+def _forest_and_inputs(shoppers: DataFrame, model: str) -> tuple[Forest, DataFrame]:
+    """The saved forest, and each whole ``row`` with its ``status`` and ``features``."""
     forest, coded = Forest.load(shoppers.sparkSession, model), coded_features()
     if not forest.feature_names or not coded.keys() >= set(forest.feature_names):
         raise ValueError(f"{model} is no forest of shoppers; it takes {forest.feature_names}")
 
     status = F.when(~is_complete(), "incomplete").when(~is_possible(), "impossible")
     features = dense_vector(*(F.zeroifnull(coded[name]) for name in forest.feature_names))
-    rows = shoppers.drop("status", "score", "prediction").select(
+    return forest, shoppers.drop("status").select(
         F.struct("*").alias("row"),
         status.otherwise("scored").alias("status"),
         features.alias("features"),
     )
+
+
+def _with_results(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     is_scored = F.col("status") == "scored"
-    results = [F.when(is_scored, F.col(name)).alias(name) for name in ("score", "prediction")]
-    return with_prediction(forest(rows)).select("row.*", "status", *results)
+    return rows.select("row.*", "status", *(F.when(is_scored, F.col(n)).alias(n) for n in names))
 
 
 def save_and_score(shoppers: DataFrame, model: str, settings: ForestSettings = FOREST) -> DataFrame:

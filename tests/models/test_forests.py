@@ -58,6 +58,8 @@ def test_a_hand_made_tree_answers_each_pruning(spark):
         [4, 3, 4, 3, 105],
         [8, 8, 8, 8, 105],
     ]
+    effects = trees.with_effects(rows, Pruning(2, 9, 2), "effects")
+    assert scores(effects, "effects").tolist() == [[-2, -1, 105], [-2, 1, 105], [3, 0, 105]]
     assert trees.gains(2).tolist() == [[6, 2], [0, 0]] and trees.gains(7)[0].tolist() == [6, 0]
 
 
@@ -82,6 +84,25 @@ def test_pruned_scores_equal_a_plain_walk(examples, deep_forest, monkeypatch, pa
     assert np.allclose(scores(deep_forest.pruned_scores(examples, prunings), "scores"), expected)
 
 
+@pytest.mark.parametrize("page_values", [tree_nodes.PAGE_VALUES, 4 * 71])
+def test_effects_are_the_steps_of_a_plain_walk(examples, deep_forest, monkeypatch, page_values):
+    nodes = {row[:2]: row for row in deep_forest.nodes.table.collect()}
+    expected = np.zeros_like(FEATURES)
+    for (features, effects), tree_no in product(zip(FEATURES, expected), range(6)):
+        node = nodes[tree_no, 0]
+        while node.feature >= 0 and node.row_count >= 30:
+            goes_left = features[node.feature] <= node.threshold
+            split, node = node, nodes[tree_no, node.left if goes_left else node.right]
+            effects[split.feature] += (node.value - split.value) / 6
+
+    forest = replace(deep_forest, settings=replace(SETTINGS, min_split_rows=30))
+    whole = scores(forest(examples))
+    monkeypatch.setattr(tree_nodes, "PAGE_VALUES", page_values)
+    explained = forest.explain(examples)
+    assert np.allclose(scores(explained, "effects"), expected)
+    assert np.allclose(scores(explained, "baseline") + expected.sum(axis=1), whole)
+
+
 def test_a_depth_limit_gives_the_forest_that_would_be_grown(examples, train, deep_forest):
     shallow = grow_forest(REGRESSION, train, replace(SETTINGS, max_depth=2))
     cut = deep_forest.pruned_scores(examples, [Pruning(6, 2, 2)])
