@@ -59,6 +59,7 @@ _OPTIONS = {
     "name": {"help": "a report's name, as the README lists them"},
     "url": {"help": "JDBC URL of the database"},
     "run-date": {"type": date.fromisoformat, "help": "the day of the run, as YYYY-MM-DD"},
+    "day": {"type": date.fromisoformat, "help": "the date of a snapshot"},
     "first-day": {"type": date.fromisoformat, "help": "start of the period"},
     "last-day": {"type": date.fromisoformat, "help": "end of the period"},
     "text-column": {"default": "tweet", "help": "the column that holds the text"},
@@ -132,6 +133,13 @@ def update_segments(spark: SparkSession, args: Namespace) -> None:
     SegmentHistory.at(spark, args.output).update(snapshots)
 
 
+@_command("data", "output", "day")
+def restate_segments(spark: SparkSession, args: Namespace) -> None:
+    """Take one corrected or late snapshot into the versioned dimension of household segments."""
+    snapshots = read_table(spark, args.data, "household_snapshots")
+    SegmentHistory.at(spark, args.output).restate(snapshots, args.day)
+
+
 @_command("input", "data", "output")
 def load_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Append a drop folder's new workbooks to the cross-reference history."""
@@ -264,6 +272,13 @@ def score_shoppers(spark: SparkSession, args: Namespace) -> None:
     loyalty_scoring.score_shoppers(shoppers, args.model).write.parquet(args.output)
 
 
+@_command("input", "model", "output")
+def explain_shoppers(spark: SparkSession, args: Namespace) -> None:
+    """Divide a saved loyalty forest's score of every shopper in a CSV among their attributes."""
+    shoppers = read_shopper_csv(spark, args.input)
+    loyalty_scoring.explain_shoppers(shoppers, args.model).write.parquet(args.output)
+
+
 @_command("input", "output", settings=sizing.FOREST)
 def predict_size(spark: SparkSession, args: Namespace) -> None:
     """Train and test the shirt size model on a CSV of body measurements."""

@@ -37,10 +37,23 @@ class VersionedDimension:
         self, versions: DataFrame, so_far: date, later: DataFrame, newest: date
     ) -> DataFrame:
         """Carry the versions as of ``so_far`` on through just the ``later`` snapshots."""
-        closed = F.coalesce("valid_to", self.next_day(F.lit(so_far)))
-        earlier = versions.withColumn("valid_to", closed).drop("version_no", "is_current")
+        earlier = self._closed(versions, so_far)
         return self._merged(earlier.unionByName(self._periods(later)), newest)
 
+    def restated(
+        self, versions: DataFrame, newest: date, corrected: DataFrame, day: date
+    ) -> DataFrame:
+        """The versions as they would be, had the snapshot of ``day`` been the one in ``corrected``.
+
+        That date is cut out of every version and filled anew, so no other snapshot is needed.
+        """
+        start, end = F.col("valid_from"), F.col("valid_to")
+        periods, following = self._closed(versions, newest), self.next_day(F.lit(day))
+        before = periods.withColumn("valid_to", F.least(end, F.lit(day)))
+        after = periods.withColumn("valid_from", F.greatest(start, following))
+        anew = self._periods(corrected.where(F.col(self.day) == day))
+        return self._merged(before.union(after).where(start < end).unionByName(anew), newest)
+
     def join_current(
         self, facts: DataFrame, versions: DataFrame, on: str, columns: Mapping[str, str]
     ) -> DataFrame:
@@ -71,6 +84,11 @@ class VersionedDimension:
         added = [held[name].alias(new_name) for name, new_name in columns.items()]
         return salted_join(facts, lists, [on], "left").select(*facts.columns, *added)
 
+    def _closed(self, versions: DataFrame, newest: date) -> DataFrame:
+        """The versions as periods, of which the current ones end with the next snapshot."""
+        end = F.coalesce("valid_to", self.next_day(F.lit(newest)))
+        return versions.withColumn("valid_to", end).drop("version_no", "is_current")
+
     def _periods(self, snapshots: DataFrame) -> DataFrame:
         """One row for each key and date, which bounds the windows however often rows repeat."""
         rows = snapshots.select(self.key, F.col(self.day).alias("valid_from"), *self.attributes)

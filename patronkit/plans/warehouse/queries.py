@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronkit.operators.profiling import approximate_column_profile
-from patronkit.plans.warehouse.segment_history import SegmentHistory, links_by_line_then_and_now
+from patronkit.plans.warehouse.segment_history import (
+    SegmentHistory,
+    links_by_line_then_and_now,
+    monthly_moves,
+)
 from patronkit.plans.warehouse.segments import links_by_current_segment
 from patronkit.plans.warehouse.workbook_load import XrefHistory, load_workbooks
 from patronkit.runtime import scratch_path
@@ -35,6 +39,11 @@ def household_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def household_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's households that came, left, returned or changed segment, by business line."""
+    return monthly_moves(household_segment_history(spark, data_dir))
+
+
 def xref_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-reference history, counted by each household's business line then and now."""
     versions = household_segment_history(spark, data_dir)

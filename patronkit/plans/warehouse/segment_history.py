@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronkit.functions.dates import snapshot_day
@@ -17,7 +17,7 @@ SEGMENTS = VersionedDimension(
 )
 EDITION_SCHEMA = """
     household_id bigint, version_no int, business_line string, household_type string,
-    valid_from date, valid_to date, is_current boolean, up_to date
+    valid_from date, valid_to date, is_current boolean, up_to string
 """
 
 
@@ -25,7 +25,8 @@ EDITION_SCHEMA = """
 class SegmentHistory:
     """Editions of the dimension, each named after the newest snapshot that it covers.
 
-    An update writes a new edition beside the last, so readers never see a half-updated one.
+    An update writes a new edition beside the last, so readers never see a half-updated one. So does
+    a correction, whose name also has a serial number.
     """
 
     editions: History
@@ -39,13 +40,17 @@ class SegmentHistory:
         """The versions of the newest edition."""
         return self.editions.read(self.editions.runs()[-1:]).drop("up_to")
 
+    def newest_date(self) -> date | None:
+        """The date of the newest snapshot taken in, if there is one."""
+        days = (edition.partition(".")[0] for edition in self.editions.runs())
+        return max(map(date.fromisoformat, days), default=None)
+
     def update(self, snapshots: DataFrame) -> None:
         """Take in the monthly snapshots after the last edition. Earlier months are not read.
 
         Rows that are not dated their month's snapshot day are ignored.
         """
-        day = F.col("snapshot_date")
-        so_far = max(map(date.fromisoformat, self.editions.runs()), default=None)
+        day, so_far = F.col("snapshot_date"), self.newest_date()
         later = snapshots.where(day > so_far) if so_far else snapshots
         later = later.where(day == snapshot_day(day))
         (newest,) = later.agg(F.max(day)).first()
@@ -54,6 +59,49 @@ class SegmentHistory:
         elif newest:
             self.editions.write(SEGMENTS.versions(later, newest), newest)
 
+    def restate(self, snapshots: DataFrame, day: date) -> None:
+        """Replace one month that was taken in by its corrected, whole snapshot dated ``day``.
+
+        A month that arrives late fills its gap in the same way. No other month is read. A date
+        without rows is refused, since it would end every household's version.
+        """
+        so_far, dated = self.newest_date(), F.col("snapshot_date")
+        if so_far is None or day > so_far:
+            raise ValueError(f"the dimension doesn't reach {day} yet; update it instead")
+        corrected = snapshots.where((dated == day) & (dated == snapshot_day(dated)))
+        if corrected.isEmpty():
+            raise ValueError(f"there is no monthly snapshot dated {day}")
+        versions = SEGMENTS.restated(self.read(), so_far, corrected, day)
+        self.editions.write(versions, f"{so_far}.{self._corrections_of_newest() + 1:06d}")
+
+    def _corrections_of_newest(self) -> int:
+        return int(self.editions.runs()[-1].partition(".")[2] or 0)
+
+
+def monthly_moves(versions: DataFrame) -> DataFrame:
+    """How many households made each ``move`` in each snapshot, by their lines before and after.
+
+    A household is ``first_seen``, has ``changed_line``, has only ``changed_type``, has ``left`` in
+    the first snapshot that lacks it, or has ``returned``, from the line that it left.
+    """
+    in_time, line = Window.partitionBy("household_id").orderBy("version_no"), F.col("business_line")
+    last_end, last_line = F.lag("valid_to").over(in_time), F.lag(line).over(in_time)
+    opening = (
+        F.when(F.col("version_no") == 1, "first_seen")
+        .when(last_end < F.col("valid_from"), "returned")
+        .when(last_line.eqNullSafe(line), "changed_type")
+        .otherwise("changed_line")
+    )
+    left_on = F.nullif(F.col("valid_to"), F.lead("valid_from").over(in_time))
+    ends = versions.withColumns({"opening": opening, "last_line": last_line, "left_on": left_on})
+    moves = ends.selectExpr("""
+        stack(2, valid_from, opening, last_line, business_line,
+                 left_on, 'left', business_line, NULL)
+        AS (snapshot_date, move, line_before, line_after)
+    """)
+    dated = moves.where(F.isnotnull("snapshot_date"))
+    return dated.groupBy(*moves.columns).agg(F.count("*").alias("households"))
+
 
 def links_by_line_then_and_now(xref: DataFrame, versions: DataFrame) -> DataFrame:
     """Each date's links and households, by their business line on that date and today.

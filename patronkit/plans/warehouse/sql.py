@@ -19,15 +19,40 @@ XREF_CURRENT_SEGMENTS = """
 
 _SNAPSHOT_DAY = "(last_day({day}) - greatest(isodow(last_day({day})) - 5, 0)::INT)"
 
+_MONTHLY_SEGMENTS = f"""
+    FROM household_snapshots
+    WHERE snapshot_date = {_SNAPSHOT_DAY.format(day="snapshot_date")}
+    QUALIFY row_number() OVER (
+        PARTITION BY household_id, snapshot_date
+        ORDER BY business_line NULLS LAST, household_type NULLS LAST) = 1
+"""
+
+# Each month is compared with the one before it, without forming versions.
+HOUSEHOLD_SEGMENT_MOVES = f"""
+    WITH monthly AS ({_MONTHLY_SEGMENTS}), seen AS (
+        SELECT *, {_SNAPSHOT_DAY.format(day="last_day(snapshot_date) + 1")} AS next_day FROM monthly
+    ), moves AS (
+        SELECT snapshot_date,
+               CASE WHEN row_number() OVER in_time = 1 THEN 'first_seen'
+                    WHEN lag(next_day) OVER in_time < snapshot_date THEN 'returned'
+                    WHEN lag(business_line) OVER in_time IS DISTINCT FROM business_line
+                        THEN 'changed_line'
+                    WHEN lag(household_type) OVER in_time IS DISTINCT FROM household_type
+                        THEN 'changed_type' END AS move,
+               lag(business_line) OVER in_time AS line_before, business_line AS line_after
+        FROM seen WINDOW in_time AS (PARTITION BY household_id ORDER BY snapshot_date)
+        UNION ALL
+        SELECT next_day, 'left', business_line, NULL
+        FROM seen ANTI JOIN monthly later
+            ON later.household_id = seen.household_id AND later.snapshot_date = seen.next_day
+        WHERE next_day <= (SELECT max(snapshot_date) FROM monthly)
+    )
+    SELECT *, count(*) AS households FROM moves WHERE move IS NOT NULL GROUP BY ALL
+"""
+
 # Within a run of one segment, a month's number and its rank in that segment rise together.
 HOUSEHOLD_SEGMENT_VERSIONS = f"""
-    WITH monthly AS (
-        FROM household_snapshots
-        WHERE snapshot_date = {_SNAPSHOT_DAY.format(day="snapshot_date")}
-        QUALIFY row_number() OVER (
-            PARTITION BY household_id, snapshot_date
-            ORDER BY business_line NULLS LAST, household_type NULLS LAST) = 1
-    ), marked AS (
+    WITH monthly AS ({_MONTHLY_SEGMENTS}), marked AS (
         SELECT *, 12 * year(snapshot_date) + month(snapshot_date) - row_number() OVER (
             PARTITION BY household_id, business_line, household_type ORDER BY snapshot_date) AS run
         FROM monthly

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from patronkit import cli
 from patronkit.plans.referrals.segments import run_segment_report
 from patronkit.plans.warehouse import queries
-from patronkit.plans.warehouse.segment_history import SEGMENTS, SegmentHistory
+from patronkit.plans.warehouse.segment_history import SEGMENTS, SegmentHistory, monthly_moves
 from patronkit.runtime import small_frame
 from patronkit.sources.snapshots import SnapshotStore
 from patronkit.sources.tables import SCHEMAS, read_table
@@ -53,6 +53,15 @@ def test_gaps_changes_and_returns_each_start_a_version(spark, snapshots, tmp_pat
         (2, 3, "Retail", "Mixed", OCT, NOV, False),
     ]
 
+    assert sorted(monthly_moves(history.read()).collect()) == [
+        (AUG, "first_seen", None, "Retail", 2),
+        (SEP, "changed_line", "Retail", "retail", 1),
+        (OCT, "changed_line", "retail", "Retail", 1),
+        (OCT, "left", "Retail", None, 1),
+        (NOV, "left", "Retail", None, 1),
+        (NOV, "returned", "Retail", "Retail", 1),
+    ]
+
     asked = {(1, day("2019-08-29")): None, (1, AUG): 1, (1, day("2019-10-30")): 1, (1, OCT): None}
     asked |= {(1, day("2030-01-01")): 2, (2, SEP): 2, (1, None): None, (None, AUG): None}
     facts = small_frame(spark, asked, "home bigint, asked_on date")
@@ -71,6 +80,26 @@ def test_monthly_updates_equal_one_build_from_all_months(spark, untidy_dir, tmp_
     assert_same_rows(history.read(), queries.household_segment_history(spark, untidy_dir).collect())
 
 
+def test_corrected_and_late_months_give_the_build_from_the_right_ones(spark, untidy_dir, tmp_path):
+    snapshots, dated = read_table(spark, untidy_dir, "household_snapshots"), F.col("snapshot_date")
+    # Made-up faults: September is missing, and two months give some households a wrong line.
+    is_wrong = dated.isin(NOV, day("2020-01-31")) & (F.col("household_id") % 3 == 0)
+    line = F.when(is_wrong, "Wrong").otherwise(F.col("business_line"))
+    history = SegmentHistory.at(spark, str(tmp_path))
+    history.update(snapshots.withColumn("business_line", line).where(dated != SEP))
+
+    history.restate(snapshots.where(dated == NOV), NOV)
+    history.restate(snapshots, SEP)
+    cli.main(f"restate-segments --data {untidy_dir} --output {tmp_path} --day 2020-01-31".split())
+    history.update(snapshots)
+    assert len(history.editions.runs()) == 4
+    assert_same_rows(history.read(), queries.household_segment_history(spark, untidy_dir).collect())
+
+    for refused, reason in (("2020-02-28", "doesn't reach"), ("2019-11-30", "no monthly snapshot")):
+        with pytest.raises(ValueError, match=reason):
+            history.restate(snapshots, day(refused))
+
+
 def test_only_the_files_of_the_wanted_dates_are_read(spark, tmp_path):
     store = SnapshotStore.at(spark, str(tmp_path), SCHEMAS["account_xref"])
     assert store.newest().collect() == []
