@@ -6,10 +6,10 @@
    few new projections are added. A node is offered only what beats the last entry of its list.
 3. A list that is full of links may be hiding more, so it doubles, up to ``max_neighbours``.
 4. Steps go on until they stop finding links and a brute-force audit shows the wanted recall.
-5. Where a list is still full, the links in its component are counted exactly: by the triangle
-   inequality in its core, and block by block around it. They are never listed, so a huge group of
-   near copies does not become a table of pairs.
-6. Full lists also hide links that leave the component. So its blocks meet every other node within
+5. Where a list is still full, the links in its component are counted exactly, mostly by the
+   triangle inequality (see ``crowds``). They are never listed, so a huge group of near copies does
+   not become a table of pairs.
+6. Full lists also hide links that leave the component. So its members meet every other node within
    its radius plus the linking angle of its centre, and components that touch are merged.
 
 The search moves *sketches*, vectors rounded to one byte per coordinate. Rounding turns a vector by
@@ -33,6 +33,13 @@ from patronkit.functions.arrays import bind
 from patronkit.functions.randomness import DEFAULT_SEED, random_below, random_key
 from patronkit.functions.vectors import cosine, unit_length
 from patronkit.llm.batches import gather, map_groups, runs
+from patronkit.llm.crowds import (
+    ANGLE_ROUNDING,
+    COSINE_ROUNDING,
+    CrowdSettings,
+    count_links,
+    unit_rows,
+)
 from patronkit.llm.graph import broadcast_if_small, least_in_component, with_root, with_summary
 from patronkit.operators.blocks import vector_mean
 from patronkit.operators.graphs import connected_components
@@ -47,8 +54,6 @@ SETTLED_SHARE = 0.001
 # Then ``other`` names the group in which it must be compared again.
 _NEIGHBOUR, _CONNECTION, _DOUBT = range(3)
 _FINDINGS = "kind tinyint, node bigint, other bigint, other_copies bigint, cosine double"
-_ROUNDING = 1e-9
-_ANGLE_ROUNDING = math.acos(1 - _ROUNDING)
 _POINT = ("node", "copies", "vector")
 
 
@@ -191,7 +196,7 @@ def _search_leaves(
         widths = vectors.value_lengths().to_numpy()
         codes = np.zeros((len(vectors), projections), np.int64)
         for width in np.unique(widths):
-            units = _unit_rows(vectors.filter(widths == width))
+            units = unit_rows(vectors.filter(widths == width))
             draws = np.random.default_rng([settings.seed, step])
             for column, planes in enumerate(draws.normal(size=(projections, width, SIGN_BITS))):
                 codes[widths == width, column] = (units @ planes > 0) @ (1 << np.arange(SIGN_BITS))
@@ -232,7 +237,7 @@ def _without_doubts(findings: DataFrame, points: DataFrame, settings: DescentSet
     """Stored findings, with each group in doubt replaced by what its full vectors show."""
 
     def compare(group: pa.RecordBatch) -> list[np.ndarray]:
-        units = _unit_rows(group["vector"])
+        units = unit_rows(group["vector"])
         return _stacked(_propose(group, units @ units.T, np.full(len(group), -np.inf), settings))
 
     doubts = _of_kind(findings, _DOUBT).select("node", F.col("other").alias("group"))
@@ -276,7 +281,7 @@ def _doubtful_cosines(threshold: float, turn: float) -> tuple[float, float]:
     """The cosines of two sketches at which their vectors may or may not reach the threshold."""
     angle = math.acos(threshold)
     widest, narrowest = min(angle + 2 * turn, math.pi), max(angle - 2 * turn, 0)
-    return math.cos(widest) - _ROUNDING, math.cos(narrowest) + _ROUNDING
+    return math.cos(widest) - COSINE_ROUNDING, math.cos(narrowest) + COSINE_ROUNDING
 
 
 def _propose(
@@ -321,12 +326,6 @@ def _first_reachable(is_link: np.ndarray) -> np.ndarray:
     return first
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-
-
 def _best_neighbours(proposals: DataFrame, settings: DescentSettings) -> DataFrame:
     """Each node's list, with the number of its ``links`` and the ``step`` that found each entry."""
     by_node = Window.partitionBy("node")
@@ -366,7 +365,7 @@ def _true_links(drawn: DataFrame, points: DataFrame, settings: DescentSettings)
     sample = drawn.select("space", "node", "vector").toArrow().sort_by("space")
     probes = points.sparkSession.sparkContext.broadcast(
         {
-            run["space"][0].as_py(): (run["node"].to_numpy(), _unit_rows(run["vector"]))
+            run["space"][0].as_py(): (run["node"].to_numpy(), unit_rows(run["vector"]))
             for run in runs(sample.to_batches(), ["space"])
         }
     )
@@ -377,7 +376,7 @@ def _true_links(drawn: DataFrame, points: DataFrame, settings: DescentSettings)
                 nodes, units = probes.value.get(run["space"][0].as_py(), ((), None))
                 for start in range(0, len(run) if len(nodes) else 0, settings.block_size):
                     block = run.slice(start, settings.block_size)
-                    is_link = units @ _unit_rows(block["vector"]).T >= settings.threshold
+                    is_link = units @ unit_rows(block["vector"]).T >= settings.threshold
                     is_link &= nodes[:, None] != block["node"].to_numpy()
                     links, rows = is_link.sum(axis=1), is_link @ block["copies"].to_numpy()
                     tally = pa.record_batch({"node": nodes, "links": links, "linked_rows": rows})
@@ -442,7 +441,7 @@ def _link_counts(
     crowded = store(points.select("space", *_POINT).join(saturated, "node"))
     members, balls = _around_centres(crowded, settings)
     compared = members.unionByName(_visitors(points, nodes, balls, settings))
-    counts = store(_count_in_blocks(compared, settings))
+    counts = store(count_links(compared, CrowdSettings(settings.threshold, seed=settings.seed)))
 
     bridges = connected_components(counts.select("root", "home"))
     parts = components.select(F.col("root").alias("node"), "component_id")
@@ -470,7 +469,7 @@ def _around_centres(members: DataFrame, settings: DescentSettings) -> tuple[Data
     has_direction, ones = F.exists(centre, lambda x: x != 0), F.transform(centre, lambda x: x + 1)
     centres = store(means.withColumn("centre", F.when(has_direction, centre).otherwise(ones)))
 
-    angle = F.acos(F.coalesce(cosine(direction, centre), F.lit(-1.0))) + _ANGLE_ROUNDING
+    angle = F.acos(F.coalesce(cosine(direction, centre), F.lit(-1.0))) + ANGLE_ROUNDING
     centred = salted_join(members, centres, ["root"])
     placed = store(centred.select(*members.columns, angle.alias("angle")))
     linking = math.acos(settings.threshold)
@@ -503,7 +502,7 @@ def _in_balls(points: DataFrame, balls: DataFrame, settings: DescentSettings) ->
         units, turn = _sketch_directions(tile["sketch"])
         names, reach = tile["node"].to_numpy(), tile["reach"].to_numpy(zero_copy_only=False)
         is_ball = ~np.isnan(reach)
-        least = np.cos(np.minimum(reach[is_ball] + 2 * turn, math.pi)) - _ROUNDING
+        least = np.cos(np.minimum(reach[is_ball] + 2 * turn, math.pi)) - COSINE_ROUNDING
         ball, node = np.nonzero(units[is_ball] @ units[~is_ball].T >= least[:, None])
         return names[is_ball][ball], names[~is_ball][node]
 
@@ -524,50 +523,3 @@ def _in_balls(points: DataFrame, balls: DataFrame, settings: DescentSettings) ->
         allowMissingColumns=True,
     )
     return map_groups(tiles, ["space", "ball_block", "node_block"], inside, "root long, node long")
-
-
-def _count_in_blocks(compared: DataFrame, settings: DescentSettings) -> DataFrame:
-    """``(root, home, node, links)``: the exact number of rows of other nodes that each links with.
-
-    Members count members and visitors of their ``root``, and visitors count its members.
-    """
-
-    def count(tile: pa.RecordBatch) -> list[np.ndarray]:
-        units, block = _unit_rows(tile["vector"]), tile["block"].to_numpy()
-        is_link = units @ units.T >= settings.threshold
-        np.fill_diagonal(is_link, False)
-        if tile["low"][0] != tile["high"][0]:
-            is_link &= block[:, None] != block
-        links = is_link @ tile["copies"].to_numpy()
-        return [*(tile[name].to_numpy()[links > 0] for name in names), links[links > 0]]
-
-    names = ["root", "home", "node"]
-    is_core, is_visitor = F.col("is_core"), F.col("home") != F.col("root")
-    visiting, outer, core = F.col("visiting_blocks"), F.col("outer_blocks"), F.col("core_blocks")
-    layouts = compared.groupBy("root").agg(
-        F.ceil(F.count_if(is_visitor) / settings.block_size).alias("visiting_blocks"),
-        F.ceil(F.count_if(~is_core & ~is_visitor) / settings.block_size).alias("outer_blocks"),
-        F.ceil(F.count_if(is_core) / settings.block_size).alias("core_blocks"),
-        F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
-    )
-    placed = with_summary(compared, layouts, "root")
-
-    # Visiting, outer and core blocks follow in that order. Only outer blocks meet their own kind.
-    draw = F.xxhash64("node")
-    block = (
-        F.when(is_visitor, F.pmod(draw, visiting))
-        .when(is_core, visiting + outer + F.pmod(draw, core))
-        .otherwise(visiting + F.pmod(draw, outer))
-    )
-    first = F.when(is_visitor, visiting).otherwise(0)
-    last = visiting + outer + F.when(is_core, 0).otherwise(core) - 1
-    tiles = (
-        placed.where(visiting + outer > 0)
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(first, last)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-    keys, schema = ["root", "low", "high"], "root long, home long, node long, links long"
-    counts = map_groups(tiles.select(*keys, "block", "home", *_POINT), keys, count, schema)
-    in_core = placed.where(is_core).select(*names, F.col("core_rows") - F.col("copies"))
-    return counts.union(in_core).groupBy(*names).agg(F.sum("links").alias("links"))
