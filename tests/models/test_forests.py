@@ -1,13 +1,15 @@
+import json
 import shutil
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from patronkit import runtime
-from patronkit.models import forests, tree_nodes, validation
+from patronkit.models import forests, tree_growth, tree_nodes, validation
 from patronkit.models.forests import CLASSIFICATION, REGRESSION, ControlScores, Forest, grow_forest
 from patronkit.models.metrics import r_squared
 from patronkit.models.training import TrainingSet
@@ -174,3 +176,47 @@ def test_a_grid_grows_nothing_again_for_depth_split_or_size(examples, train, dee
     whole, coarse, unsplit = fits.sort_values("min_split_rows").mean_score
     error = np.mean((scores(deep_forest(examples)) - labels) ** 2)
     assert whole == pytest.approx(1 - error / labels.var()) and whole > coarse > 0 >= unsplit
+
+
+def test_deeper_trees_take_no_more_jobs(spark, train):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "growing")
+        try:
+            grow_forest(REGRESSION, train, replace(SETTINGS, tree_count=2, max_depth=depth))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert 0 < jobs(30) <= jobs(1)
+
+
+@pytest.mark.parametrize("task", [CLASSIFICATION, REGRESSION])
+def test_trees_too_large_for_a_task_equal_those_grown_in_one(train, monkeypatch, task):
+    def nodes():
+        table = grow_forest(task, train, settings).nodes.table
+        return table.toPandas().sort_values(["tree_no", "node_no"]).to_numpy()
+
+    settings = replace(SETTINGS, tree_count=3, trees_per_grove=3, max_depth=7)
+    binned = tree_growth.BinnedRows.of(train, settings.split_candidates, settings.seed)
+    monkeypatch.setattr(tree_growth.BinnedRows, "of", lambda *_: binned)
+    whole = nodes()
+    monkeypatch.setattr(tree_growth, "TASK_ROWS", 60)
+    assert len(whole) > 60 and np.array_equal(nodes(), whole, equal_nan=True)
+
+
+def test_a_forest_in_mllibs_own_files_still_loads(spark, examples, train, tmp_path):
+    settings = replace(SETTINGS, tree_count=2)
+    grow_forest(REGRESSION, train, settings, f"{tmp_path}/new")
+    grove = RandomForestRegressor(**settings.parameters(range(2))).fit(train.rows)
+    grove.save(f"{tmp_path}/old/groves/first_tree=0/attempt-0")
+    record = {
+        "path": "groves/first_tree=0/attempt-0",
+        "tree_sizes": [tree.numNodes for tree in grove.trees],
+    }
+    manifest = json.loads((tmp_path / "new/manifest.json").read_text()) | {"groves": [record]}
+    (tmp_path / "old/manifest.json").write_text(json.dumps(manifest))
+
+    control = ControlScores(examples, "id")
+    control(grove)
+    loaded = Forest.load(spark, f"{tmp_path}/old")
+    assert np.allclose(scores(loaded(examples)), scores(control.scores(0.0)), rtol=0, atol=1e-12)
