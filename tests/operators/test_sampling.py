@@ -73,3 +73,11 @@ def test_jitter_is_bounded_centred_and_independent(spark):
     assert noise.abs().max().max() <= 0.3
     assert np.allclose(noise.mean(), 0, atol=0.01) and np.allclose(noise.std(), 0.173, atol=0.01)
     assert abs(noise.a.corr(noise.b)) < 0.06
+
+
+def test_only_the_drawn_wide_rows_are_read_whole(spark):
+    read = spark.sparkContext.accumulator(0)
+    costly = F.udf(lambda key: read.add(1) or key, "bigint")
+    rows = spark.range(0, 400, numPartitions=4).withColumn("wide", costly("id"))
+    found = sampling.draw_wide_rows(rows, "id", 10).collect()
+    assert read.value == 10 and found == sampling.draw_rows(rows, "id", 10).collect()
