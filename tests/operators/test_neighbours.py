@@ -1,9 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from patronkit.operators import neighbours
-from patronkit.operators.blocks import read_vectors
+from patronkit.operators.blocks import read_vectors, to_arrow
 from patronkit.operators.oversampling import balanced, synthetic_rows
 from patronkit.operators.sampling import class_sizes
 from tests.builders import distance_matrix, sparse_frame, vector_frame
@@ -100,3 +103,22 @@ def test_synthetic_rows_lie_between_near_neighbours_of_the_rarer_class(spark):
 def test_balancing_needs_two_rows_of_the_rarer_class(spark, rare_rows, sizes):
     df = examples(spark, np.arange(10.0)[:, None], rare_rows)
     assert class_sizes(balanced(df, "id")) == sizes
+
+
+def test_a_search_task_holds_no_vector_for_each_pair():
+    size = 10_000
+    task = pa.table(
+        {
+            "id": np.arange(size),
+            "vector": to_arrow(np.random.default_rng(1).normal(size=(size, 64))),
+            "cells": to_arrow(np.zeros((size, 1), np.int32)),
+            "is_member": np.arange(size) < 20,
+        }
+    )
+    tracemalloc.start()
+    try:
+        pairs = neighbours._search(task, 6)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(pairs) == 6 * size and peak < 6 * task["vector"].nbytes
