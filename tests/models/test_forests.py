@@ -14,6 +14,7 @@ from patronkit.models.forests import CLASSIFICATION, REGRESSION, ControlScores,
 from patronkit.models.metrics import r_squared
 from patronkit.models.training import TrainingSet
 from patronkit.models.tree_nodes import Pruning, TreeNodes
+from patronkit.operators.blocks import to_arrow
 from patronkit.runtime import small_frame
 from tests.builders import SMALL_FOREST, sparse_frame, vector_frame
 
@@ -220,3 +221,11 @@ def test_a_forest_in_mllibs_own_files_still_loads(spark, examples, train, tmp_pa
     control(grove)
     loaded = Forest.load(spark, f"{tmp_path}/old")
     assert np.allclose(scores(loaded(examples)), scores(control.scores(0.0)), rtol=0, atol=1e-12)
+
+
+def test_rows_between_the_same_thresholds_walk_once(deep_forest, monkeypatch):
+    (page,) = deep_forest.nodes._pages([SETTINGS.pruning])
+    expected, leaves, walked = page.votes(to_arrow(FEATURES)), page._leaves, []
+    monkeypatch.setattr(page, "_leaves", lambda rows: walked.append(len(rows)) or leaves(rows))
+    votes = page.votes(to_arrow(np.tile(FEATURES, (5, 1))))
+    assert (votes == np.tile(expected, (5, 1))).all() and sum(walked) <= len(FEATURES)
