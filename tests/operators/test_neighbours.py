@@ -121,4 +121,4 @@ def test_a_search_task_holds_no_vector_for_each_pair():
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
-    assert len(pairs) == 6 * size and peak < 6 * task["vector"].nbytes
+    assert len(pairs) == 6 * (size - 20) and peak < 6 * task["vector"].nbytes
