@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from patronkit import cli
+from patronkit.models.tree_growth import TreeGrower
 from patronkit.plans.sizing import queries, scoring
 from patronkit.plans.sizing.bodies import CHEST, FEMALE_SIZES, MALE, MALE_SIZES
 from patronkit.runtime import small_frame
@@ -42,6 +43,7 @@ def test_the_commands_reuse_a_finished_forest_for_any_people(
     spark, data_dir, sized, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    monkeypatch.setattr(TreeGrower, "grow", None)
     model = f"--model {latest_scratch(spark, 'size-model')}"
     write_csv(read_table(spark, data_dir, "measurements"), f"{tmp_path}/raw")
     cli.main(f"train-size --input {tmp_path}/raw {model}".split())
