@@ -1,5 +1,6 @@
 import json
 import shutil
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
@@ -14,6 +15,7 @@ from patronkit.models.forests import CLASSIFICATION, REGRESSION, ControlScores,
 from patronkit.models.metrics import r_squared
 from patronkit.models.training import TrainingSet
 from patronkit.models.tree_nodes import Pruning, TreeNodes
+from patronkit.models.tree_splits import SplitRules
 from patronkit.operators.blocks import to_arrow
 from patronkit.runtime import small_frame
 from tests.builders import SMALL_FOREST, sparse_frame, vector_frame
@@ -42,6 +44,14 @@ def scores(scored, column="score"):
     return np.array([row[column] for row in scored.orderBy("id").collect()])
 
 
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_hand_made_tree_answers_each_pruning(spark):
     schema = """tree_no int, node_no int, row_count bigint, value double, feature int,
                 threshold double, left int, right int, gain double"""
@@ -229,3 +239,16 @@ def test_rows_between_the_same_thresholds_walk_once(deep_forest, monkeypatch):
     monkeypatch.setattr(page, "_leaves", lambda rows: walked.append(len(rows)) or leaves(rows))
     votes = page.votes(to_arrow(np.tile(FEATURES, (5, 1))))
     assert (votes == np.tile(expected, (5, 1))).all() and sum(walked) <= len(FEATURES)
+
+
+def test_histograms_copy_no_sums_for_each_feature():
+    random, rules = np.random.default_rng(4), SplitRules(12, 12, 32, 30, 1, 1.0)
+    codes, sums = random.integers(32, size=(10_000, 12), dtype="u1"), random.random((2, 10_000))
+    rows, of = np.arange(10_000), rules.features(np.zeros(2, "u8"))
+    at = rows // 5000
+    found, peak = with_peak_bytes(lambda: rules.histograms(codes, sums, rows, at, of))
+    expected = [
+        [0, *np.bincount(column[at == node], amounts[at == node])[1:]]
+        for amounts, node, column in product(sums, (0, 1), codes.T)
+    ]
+    assert np.allclose(found.ravel(), np.ravel(expected)) and peak < 8 * codes.size
