@@ -252,3 +252,11 @@ def test_histograms_copy_no_sums_for_each_feature():
         for amounts, node, column in product(sums, (0, 1), codes.T)
     ]
     assert np.allclose(found.ravel(), np.ravel(expected)) and peak < 8 * codes.size
+
+
+def test_many_rows_pass_a_few_trees_at_a_time(deep_forest, monkeypatch):
+    (page,) = deep_forest.nodes._pages([SETTINGS.pruning])
+    expected, descend, runs = page._leaves(FEATURES), page._descend, []
+    monkeypatch.setattr(tree_nodes, "_PATHS_PER_WALK", 4 * len(FEATURES))
+    monkeypatch.setattr(page, "_descend", lambda *walk: runs.append(len(walk[0])) or descend(*walk))
+    assert (page._leaves(FEATURES) == expected).all() and runs == [4, 2]
