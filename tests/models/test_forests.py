@@ -260,3 +260,22 @@ def test_many_rows_pass_a_few_trees_at_a_time(deep_forest, monkeypatch):
     monkeypatch.setattr(tree_nodes, "_PATHS_PER_WALK", 4 * len(FEATURES))
     monkeypatch.setattr(page, "_descend", lambda *walk: runs.append(len(walk[0])) or descend(*walk))
     assert (page._leaves(FEATURES) == expected).all() and runs == [4, 2]
+
+
+def test_the_driver_holds_only_compressed_pages(spark):
+    # A hundred made-up trees, each a chain of splits with a leaf to the left.
+    table = spark.range(100 * 2001).selectExpr(
+        "int(id div 2001) AS tree_no",
+        "int(id % 2001) AS node_no",
+        "2L AS row_count",
+        "double(node_no) AS value",
+        "if(node_no % 2 = 0 AND node_no < 2000, 0, -1) AS feature",
+        "double(node_no) AS threshold",
+        "if(feature < 0, -1, node_no + 1) AS `left`",
+        "if(feature < 0, -1, node_no + 2) AS `right`",
+        "0D AS gain",
+    )
+    trees = TreeNodes(table, [2001] * 100, width=1)
+    (page,), peak = with_peak_bytes(lambda: list(trees._pages([Pruning(100, 2000, 2)])))
+    assert page.votes(to_arrow(np.array([[3.0], [9999.0]]))).tolist() == [[500], [200_000]]
+    assert peak < 24 * 100 * 2001
