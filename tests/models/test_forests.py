@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patronkit import runtime
@@ -279,3 +280,12 @@ def test_the_driver_holds_only_compressed_pages(spark):
     (page,), peak = with_peak_bytes(lambda: list(trees._pages([Pruning(100, 2000, 2)])))
     assert page.votes(to_arrow(np.array([[3.0], [9999.0]]))).tolist() == [[500], [200_000]]
     assert peak < 24 * 100 * 2001
+
+
+def test_a_grove_of_small_trees_is_one_task_and_is_written_once(train, tmp_path, monkeypatch):
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *to: paths.append(to[1]) or write(*to))
+    settings = replace(SETTINGS, tree_count=25, trees_per_grove=25)
+    forest = grow_forest(REGRESSION, train, settings, str(tmp_path))
+    assert len(paths) == len(list(tmp_path.rglob("part-*.parquet"))) == 1
+    assert forest.nodes.table.select("tree_no").distinct().count() == 25
