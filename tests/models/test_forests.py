@@ -1,4 +1,5 @@
 import json
+import pickle
 import shutil
 import tracemalloc
 from dataclasses import replace
@@ -289,3 +290,25 @@ def test_a_grove_of_small_trees_is_one_task_and_is_written_once(train, tmp_path,
     forest = grow_forest(REGRESSION, train, settings, str(tmp_path))
     assert len(paths) == len(list(tmp_path.rglob("part-*.parquet"))) == 1
     assert forest.nodes.table.select("tree_no").distinct().count() == 25
+
+
+def term_examples(spark, frame):
+    random = np.random.default_rng(6)
+    matrix = random.random((400, 200)) * (random.random((400, 200)) < 4 / np.arange(4, 204))
+    matrix[5] = 0
+    rows = frame(spark, matrix, "features").withColumn("label", F.expr("int(sin(id) > 0)"))
+    return TrainingSet.of(rows, "id")
+
+
+def grown_nodes(train):
+    settings = replace(SETTINGS, tree_count=2, max_depth=8)
+    table = grow_forest(CLASSIFICATION, train, settings).nodes.table
+    return table.toPandas().sort_values(["tree_no", "node_no"]).to_numpy()
+
+
+def test_sparse_rows_stay_sparse_and_give_the_trees_of_dense_ones(spark):
+    dense, sparse = term_examples(spark, vector_frame), term_examples(spark, sparse_frame)
+    expected = grown_nodes(dense)
+    assert len(expected) > 40 and np.array_equal(grown_nodes(sparse), expected, equal_nan=True)
+    codes, *_ = tree_growth._unpacked(tree_growth.BinnedRows.of(sparse, 32, 0).blocks.first().block)
+    assert len(pickle.dumps(codes)) < sparse.size * sparse.width / 3
