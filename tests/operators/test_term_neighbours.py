@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.operators import term_neighbours
+from patronkit.operators.blocks import read_vectors
 from patronkit.operators.oversampling import synthetic_rows
 from patronkit.operators.term_neighbours import SearchSettings, cosine_neighbours
 from patronkit.plans.reviews import queries
@@ -91,3 +93,16 @@ def test_the_sample_reviews_get_their_most_similar_reviews(spark, untidy_dir):
         place = alike.index.get_indexer
         pairs = pairs.assign(id=place(pairs.row_id), neighbour_id=place(pairs.neighbour_id))
         assert true_recall(pairs, alike.to_numpy()) >= 0.9
+
+
+def test_a_leaf_measures_few_pairs_exactly_and_finds_the_best_of_all(spark):
+    matrix = term_weights(200)
+    matrix[100:] = matrix[7]
+    leaf = sparse_frame(spark, matrix, "vector").toArrow()
+    vectors = read_vectors(leaf["vector"])
+    cosines = vectors.dots_with(vectors) * (1 - np.eye(200))
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
+    found = term_neighbours._compare(leaf, 5)
+    assert found["neighbour_id"].to_pylist() == best.ravel().tolist()
+    assert found["cosine"].to_pylist() == np.take_along_axis(cosines, best, 1).ravel().tolist()
+    assert len(term_neighbours._contenders(vectors, 5)[0]) < 7 * 200
