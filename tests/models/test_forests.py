@@ -312,3 +312,16 @@ def test_sparse_rows_stay_sparse_and_give_the_trees_of_dense_ones(spark):
     assert len(expected) > 40 and np.array_equal(grown_nodes(sparse), expected, equal_nan=True)
     codes, *_ = tree_growth._unpacked(tree_growth.BinnedRows.of(sparse, 32, 0).blocks.first().block)
     assert len(pickle.dumps(codes)) < sparse.size * sparse.width / 3
+
+
+def test_sparse_rows_fill_a_task_by_their_bytes_and_not_their_width(spark, monkeypatch):
+    train = term_examples(spark, sparse_frame)
+    binned = tree_growth.BinnedRows.of(train, SETTINGS.split_candidates, SETTINGS.seed)
+    scans, scan = [], tree_growth.summarise
+    monkeypatch.setattr(tree_growth.BinnedRows, "of", lambda *_: binned)
+    monkeypatch.setattr(tree_growth, "summarise", lambda *a, **k: scans.append(1) or scan(*a, **k))
+    monkeypatch.setattr(tree_growth, "TASK_CODES", train.size * train.width // 2)
+    whole = grown_nodes(train)
+    assert not scans
+    monkeypatch.setattr(tree_growth, "TASK_ROWS", 250)
+    assert np.array_equal(grown_nodes(train), whole, equal_nan=True) and scans
