@@ -106,3 +106,15 @@ def test_a_leaf_measures_few_pairs_exactly_and_finds_the_best_of_all(spark):
     assert found["neighbour_id"].to_pylist() == best.ravel().tolist()
     assert found["cosine"].to_pylist() == np.take_along_axis(cosines, best, 1).ravel().tolist()
     assert len(term_neighbours._contenders(vectors, 5)[0]) < 7 * 200
+
+
+def test_a_larger_table_shuffles_a_vector_no_more_often(spark, monkeypatch):
+    search, searched, trees = term_neighbours._search, [], []
+    monkeypatch.setattr(term_neighbours, "_search", lambda *a: searched.append(a[3]) or search(*a))
+    settings = SearchSettings(leaf_rows=16, first_trees=12, wanted_leaves=25)
+    for matrix in map(term_weights, (400, 3200)):
+        found = cosine_neighbours(sparse_frame(spark, matrix), "id", "features", 5, settings)
+        assert true_recall(found.pairs.toPandas(), matrix) >= 0.9
+        trees.append(searched[-1].stop)
+    assert trees[1] <= 1.25 * trees[0]
+    assert settings.leaves(1000 * settings.most_leaf_rows) == 1000
