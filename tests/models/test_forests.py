@@ -325,3 +325,10 @@ def test_sparse_rows_fill_a_task_by_their_bytes_and_not_their_width(spark, monke
     assert not scans
     monkeypatch.setattr(tree_growth, "TASK_ROWS", 250)
     assert np.array_equal(grown_nodes(train), whole, equal_nan=True) and scans
+
+
+def test_trees_of_few_features_go_to_mllib_in_whole_groves(train, monkeypatch):
+    monkeypatch.setattr(forests, "GROVE_NODES", 200)
+    settings, shown = replace(SETTINGS, max_depth=30, split_candidates=2, trees_per_grove=6), []
+    grow_forest(REGRESSION, train, settings, before_saving=shown.append)
+    assert [grove.getNumTrees for grove in shown] == [6] and shown[0].totalNumNodes <= 200
