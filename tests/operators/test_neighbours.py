@@ -122,3 +122,23 @@ def test_a_search_task_holds_no_vector_for_each_pair():
     finally:
         tracemalloc.stop()
     assert len(pairs) == 6 * (size - 20) and peak < 6 * task["vector"].nbytes
+
+
+def test_a_search_task_needs_no_more_memory_for_fuller_cells():
+    vectors, peaks = to_arrow(np.random.default_rng(1).normal(size=(10_000, 64))), []
+    for members in (50, 400):
+        task = pa.table(
+            {
+                "id": np.arange(10_000),
+                "vector": vectors,
+                "cells": to_arrow(np.zeros((10_000, 1), np.int32)),
+                "is_member": np.arange(10_000) < members,
+            }
+        )
+        tracemalloc.start()
+        try:
+            assert len(neighbours._search(task, 6)) == 6 * (10_000 - members)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
