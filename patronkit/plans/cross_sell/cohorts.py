@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.dates import is_open_on, month_start
 from patronkit.functions.numbers import flag, row_total
-from patronkit.operators.joins import first_per_key, reconcile, salted_join
+from patronkit.operators.joins import first_per_key, narrowed, reconcile, salted_join
 from patronkit.plans.accounts import (
     balance_total_and_count,
     is_checking,
@@ -204,7 +204,8 @@ def new_households(tables: BankTables, settings: CrossSellSettings) -> DataFrame
     accounts = materialize(
         qualifying_accounts(tables.accounts, tables.xref, tables.customers, settings)
     )
-    prior = prior_relationships(tables.accounts, tables.xref, settings)
+    links = narrowed(tables.xref, accounts, "household_id", "customer_id")
+    prior = prior_relationships(tables.accounts, links, settings)
     first_accounts = first_per_key(
         _without_prior_relationship(accounts, prior),
         COHORT_KEY,
@@ -212,7 +213,7 @@ def new_households(tables: BankTables, settings: CrossSellSettings) -> DataFrame
     )
 
     consumers = consumer_checking_rows(tables.snapshots, settings).select(*COHORT_KEY).distinct()
-    cohort_links = tables.xref.where(F.col("snapshot_date").isin(settings.snapshot_dates()))
+    cohort_links = links.where(F.col("snapshot_date").isin(settings.snapshot_dates()))
     retitled = mixed_role_accounts(cohort_links).select(
         month_start(F.col("snapshot_date")).alias("cohort_month"),
         "household_id",

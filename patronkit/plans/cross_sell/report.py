@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.numbers import any_of, rounded_quotient
+from patronkit.operators.joins import narrowed
 from patronkit.plans.cross_sell.cohorts import BankTables, new_households
 from patronkit.plans.cross_sell.holdings import (
     FAMILIES,
@@ -27,8 +28,9 @@ def cohorts_and_matrix(
 ) -> tuple[DataFrame, DataFrame]:
     """The new households of all cohorts, and their product matrix."""
     cohorts = materialize(new_households(tables, settings))
-    of_customers = customer_holdings(tables.accounts, tables.xref, settings)
-    of_households = household_holdings(tables.xref, tables.customers, settings)
+    links = partial(narrowed, tables.xref, cohorts)
+    of_customers = customer_holdings(tables.accounts, links("customer_id"), settings)
+    of_households = household_holdings(links("household_id"), tables.customers, settings)
     return cohorts, product_matrix(cohorts, of_customers, of_households, settings)
 
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.operators import joins
 from patronkit.operators.joins import first_per_key, reconcile, salted_join
 from patronkit.runtime import small_frame
 from tests.comparison import assert_same_rows
@@ -57,3 +58,14 @@ def test_reconciliation_lists_both_directions(spark):
         reconcile(actual, expected, ["key"]),
         [(1, "a", "false_positive"), (2, "b", "match"), (3, None, "false_negative")],
     )
+
+
+def test_narrowing_keeps_every_row_that_shares_any_id(spark, monkeypatch):
+    schema = "household int, customer int"
+    kept, others = [(1, 7), (1, 7), (1, None), (None, 20), (3, 20)], [(3, 7), (None, None)]
+    facts = spark.createDataFrame(kept + others, schema)
+    wanted = spark.createDataFrame([(1, None), (1, 20), (None, 20)], schema)
+    found = joins.narrowed(facts, wanted, "household", "customer")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(kept, key=str)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 2)
+    assert joins.narrowed(facts, wanted, "household") is facts
