@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from patronkit import runtime
-from patronkit.models import validation
+from patronkit.models import classifiers, svm, tree_nodes, validation
 from patronkit.models.classifiers import classify, standard_learners, train_classifier
 from patronkit.models.forests import classification_forest, mean_importances, regression_forest
 from patronkit.models.training import TrainingSet
@@ -113,3 +113,21 @@ def test_a_grid_search_scores_every_combination_and_marks_one_best(spark):
     assert np.allclose(found.mean_score, np.stack(found.fold_scores).mean(axis=1))
     assert found.mean_score[0].max() <= 0.5 and found.mean_score[100, 5] > 0.9
     assert found.mean_score[found.is_best].tolist() == [found.mean_score.max()]
+
+
+@pytest.mark.parametrize("name", ["linear_svm", "random_forest"])
+def test_dense_vectors_reach_python_without_null_lists(spark, monkeypatch, name):
+    def refusing_null_lists(read):
+        def checked(vectors):
+            if vectors.field("indices").null_count:
+                raise ValueError("null lists take quadratic time to write")
+            return read(vectors)
+
+        return checked
+
+    readers = {svm: "read_matrix", tree_nodes: "read_matrix", classifiers: "read_vectors"}
+    for module, reader in readers.items():
+        monkeypatch.setattr(module, reader, refusing_null_lists(getattr(module, reader)))
+    learners = {name: standard_learners(SMALL_FOREST)[name]}
+    counts = validation.run_trials([trial(separable(spark), 1)], learners).first()
+    assert counts.true_pos + counts.true_neg >= 190
