@@ -332,3 +332,12 @@ def test_trees_of_few_features_go_to_mllib_in_whole_groves(train, monkeypatch):
     settings, shown = replace(SETTINGS, max_depth=30, split_candidates=2, trees_per_grove=6), []
     grow_forest(REGRESSION, train, settings, before_saving=shown.append)
     assert [grove.getNumTrees for grove in shown] == [6] and shown[0].totalNumNodes <= 200
+
+
+def test_a_task_walks_alike_rows_once_in_all_its_batches(deep_forest):
+    (page,) = deep_forest.nodes._pages([SETTINGS.pruning])
+    expected = np.vstack(list(map(page._votes, page._walks(to_arrow(FEATURES)))))
+    assert (page.votes(to_arrow(FEATURES[:50])) == expected[:50]).all()
+    assert (page.votes(to_arrow(FEATURES)) == expected).all()
+    page._leaves = lambda _: pytest.fail("these rows have been walked")
+    assert (page.votes(to_arrow(FEATURES[::-1])) == expected[::-1]).all()
