@@ -48,3 +48,15 @@ def test_a_vocabulary_too_large_to_inline_gives_the_same_weights(spark, monkeypa
     expected = weights(docs, limits).collect()
     monkeypatch.setattr(terms, "INLINE_TERMS", 2)
     assert_same_rows(weights(docs, limits), expected)
+
+
+@pytest.mark.parametrize("least_documents", [2, 99])
+def test_vectors_are_weighted_in_batches_to_the_last_bit(spark, least_documents):
+    docs = documents(spark, "a b c d d x", "d c b a", "a b é", "a é é", "a", "y", "", "z")
+    docs = docs.withColumn("bag", F.when(F.col("id") < 7, F.col("bag")))
+    vocabulary = terms.fit_tfidf(docs, terms.TermLimits(least_documents))
+    weighted = terms.with_tfidf(docs, "id", vocabulary)
+    expected = weighted.select("id", F.lit(vocabulary.size), "weights.term_id", "weights.weight")
+    vectors = terms.tfidf_vectors(docs, "id", vocabulary).select("id", "features.*")
+    assert sorted(map(tuple, vectors.collect())) == sorted(map(tuple, expected.collect()))
+    assert "ArrowEvalPython" in vectors._jdf.queryExecution().executedPlan().toString()
