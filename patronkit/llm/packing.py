@@ -9,9 +9,9 @@ travel as little-endian unsigned 32-bit integers in a binary column, and a loss
 or 1, for each token. A null mask means that every token bears loss.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from functools import cached_property
+from functools import cache
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from patronkit.llm.batches import map_texts, once_per_worker
+from patronkit.llm.batches import map_texts, once_per_worker, whole_text
 from patronkit.llm.vocabulary import (
     BYTE_LEVEL_PATTERN,
     ID_BYTES,
@@ -32,6 +32,7 @@ from patronkit.llm.vocabulary import (
     packed,
     word_by_word,
 )
+from patronkit.operators.blocks import computed_first
 
 POOL_SIZE = 1024
 ROWS_PER_BATCH = 512
@@ -56,13 +57,27 @@ class Limits:
             raise ValueError("every limit must be at least 1")
 
 
+class DeferredExamples(NamedTuple):
+    """Documents whose ``text`` becomes token ids only in the task that packs them."""
+
+    docs: DataFrame
+    text: str
+    encode: Callable[[str], bytes]
+
+
 def document_examples(
-    docs: DataFrame, tokenizer_json: str, end_id: int, text: str = "text"
-) -> DataFrame:
+    docs: DataFrame, tokenizer_json: str, end_id: int, text: str = "text", deferred: bool = False
+) -> DataFrame | DeferredExamples:
     """``docs`` with the ``token_ids`` of each whole text, then ``end_id``, all bearing loss.
 
     A null text counts as empty. Columns named ``token_ids`` or ``loss_mask`` are replaced.
+
+    Examples that go straight to ``pack`` should be ``deferred``. The pieces are the same, but a
+    task needs one Python worker instead of two, each of which ends up holding a tokenizer.
     """
+    if deferred:
+        encoder = once_per_worker(docs.sparkSession, tokenizer_json, _Encoder)
+        return DeferredExamples(docs, text, lambda one: encoder().encode(one) + packed([end_id]))
     ids = F.concat(_token_ids(docs.sparkSession, tokenizer_json, text), F.lit(packed([end_id])))
     return docs.withColumns({"token_ids": ids, "loss_mask": F.lit(None).cast("binary")})
 
@@ -80,7 +95,7 @@ def instruction_examples(pairs: DataFrame, tokenizer_json: str, end_id: int) ->
 
 
 def pack(
-    examples: DataFrame,
+    examples: DataFrame | DeferredExamples,
     limits: Limits = Limits(),
     id_column: str = "doc_id",
     fill_gaps_from: int | None = None,
@@ -95,16 +110,22 @@ def pack(
     ones. Repeated rows and null ids are packed like any others, ties go to the first place in the
     pool, and other columns are ignored. An empty table gives no pieces.
     """
+    contents, encode = ["token_ids", "loss_mask"], None
+    if isinstance(examples, DeferredExamples):
+        examples, text, encode = examples
+        contents = [whole_text(text), F.lit(None).cast("binary")]
     schema = StructType([examples.schema[id_column], *StructType.fromDDL(PIECE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _piece_rows(_Pool(limits, fill_gaps_from).sequences(_read_examples(batches)))
+        rows = _piece_rows(_Pool(limits, fill_gaps_from).sequences(_read_examples(batches, encode)))
         while part := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*part)), schema=arrow_schema)
 
-    inputs = examples.select(F.spark_partition_id(), id_column, "token_ids", "loss_mask")
-    return inputs.mapInArrow(pack_partition, schema)
+    inputs = examples.select(id_column, *contents).toDF("example", "content", "mask")
+    # Straight on a local table, Catalyst would fold the partition's number to 0 for all rows.
+    numbered = computed_first(inputs, "mask").select(F.spark_partition_id(), "*")
+    return numbered.mapInArrow(pack_partition, schema)
 
 
 def assemble(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -137,7 +158,8 @@ def _token_ids(spark: SparkSession, tokenizer_json: str, text: str) -> Column:
 class _Encoder:
     """Gives the ids of the ``tokenizers`` library, by the much faster merges of ``tiktoken``.
 
-    Those fail on an endless run of characters, which therefore goes to the library itself.
+    Those fail on an endless run of characters, which therefore goes to the library itself. Nothing
+    here refers back to the encoder, so a worker frees its tables as soon as it turns to other work.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -150,20 +172,17 @@ class _Encoder:
             for token, token_id in vocabulary.ids.items()
             if token not in vocabulary.specials
         }
-        self._quick = tiktoken.Encoding(
+        quick = tiktoken.Encoding(
             "packing", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
         )
-        self._json, self._vocabulary = tokenizer_json, vocabulary
-        self._ordinary = word_by_word(self._word_ids)
+        library = cache(lambda: Tokenizer.from_str(tokenizer_json))
 
-    @cached_property
-    def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self._json)
+        def word_ids(word: str) -> bytes:
+            if len(word) > LONGEST_QUICK_WORD:
+                return packed(library().encode(word, add_special_tokens=False).ids)
+            return packed(quick.encode_ordinary(word))
 
-    def _word_ids(self, word: str) -> bytes:
-        if len(word) > LONGEST_QUICK_WORD:
-            return packed(self._library.encode(word, add_special_tokens=False).ids)
-        return packed(self._quick.encode_ordinary(word))
+        self._vocabulary, self._ordinary = vocabulary, word_by_word(word_ids)
 
     def encode(self, text: str) -> bytes:
         normalise = self._vocabulary.normalise
@@ -263,11 +282,14 @@ class _Pool:
         return pieces.pop()
 
 
-def _read_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
+def _read_examples(
+    batches: Iterable[pa.RecordBatch], encode: Callable[[str], bytes] | None = None
+) -> Iterator[_Piece]:
     for batch in batches:
         for first in range(0, len(batch), ROWS_PER_BATCH):
             columns = (column.to_pylist() for column in batch.slice(first, ROWS_PER_BATCH).columns)
-            for partition, example, ids, mask in zip(*columns):
+            for partition, example, content, mask in zip(*columns):
+                ids = encode(content) if encode else content
                 if length := len(ids or b"") // ID_BYTES:
                     fitted = None if mask is None else mask[:length].ljust(length, b"\1")
                     yield _Piece(partition, example, length, 0, ids[: length * ID_BYTES], fitted)

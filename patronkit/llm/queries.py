@@ -39,7 +39,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of the documents in sequences of 1,024 tokens, with their ids and a checksum."""
-    examples = packing.document_examples(docs, read_tokenizer(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    tokenizer = read_tokenizer(PACKING_TOKENIZER)
+    examples = packing.document_examples(docs, tokenizer, END_OF_DOCUMENT, deferred=True)
     return packing.pack(examples, fill_gaps_from=SHORTEST_FILLER).select(
         "doc_id",
         "start",

@@ -1,3 +1,4 @@
+import weakref
 import zlib
 from collections import defaultdict
 from dataclasses import astuple
@@ -183,3 +184,22 @@ def test_odd_and_endless_conversations_lose_no_turn(spark, spec, ids_of):
         parts = [row[2:] for row in found if row.conv_id == conv_id]
         assert list(map(b"".join, zip(*parts))) == [packed(ids), mask]
     assert conversation_examples(turns.limit(0), spec, 0).collect() == []
+
+
+def test_one_python_worker_tokenises_and_packs(spark, spec):
+    docs = documents(spark, [None, "", *(prose(n, 90 * n) for n in range(1, 20))])
+    plan = queries.pack_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "EvalPython" not in plan
+    apart, together = (
+        packing.pack(packing.document_examples(docs, spec, 0, deferred=deferred)).collect()
+        for deferred in (False, True)
+    )
+    assert together == apart
+
+
+def test_an_encoder_is_freed_without_a_garbage_collection(spec):
+    encoder = packing._Encoder(spec)
+    encoder.encode("a few words")
+    held = weakref.ref(encoder)
+    del encoder
+    assert held() is None

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from patronkit.llm import batches
 from patronkit.runtime import small_frame, store
 from tests.llm.corpus import by_id, prose, sample_rows, with_clashing
 
@@ -74,3 +75,15 @@ def test_a_corpus_without_language_labels_is_not_lost(spark):
     rows = [(n, text, None, None, 0) for n, text in enumerate([prose(1, 9), "漢字", "42", None])]
     kept = corpus_pipeline.filter_language(spark, small_frame(spark, rows, DOCUMENTS), "")
     assert sorted(kept.collect()) == rows[:2]
+
+
+def test_stages_bound_their_batches_unless_the_session_does(spark):
+    def bound_after_a_stage() -> int:
+        corpus_pipeline.redact_personal_data(spark, small_frame(spark, [], DOCUMENTS), "")
+        bound = spark.conf.get(batches.BATCH_BYTES_SETTING)
+        spark.conf.unset(batches.BATCH_BYTES_SETTING)
+        return int(bound)
+
+    spark.conf.set(batches.BATCH_BYTES_SETTING, 1000)
+    assert bound_after_a_stage() == 1000
+    assert bound_after_a_stage() == batches.BATCH_BYTES
